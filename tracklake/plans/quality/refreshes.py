@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklake.functions.dates import EPOCH, seconds_between, utc_literal
+from tracklake.functions.payloads import has_items
 
 REFRESH_SECONDS = 8 * 3600
 TOLERATED_GAP_SECONDS = 12 * 3600
@@ -20,7 +21,7 @@ def missed_refreshes(playlist_fetches: DataFrame) -> DataFrame:
         "fetch_id",
         "fetched_at",
         _slot(F.col("fetched_at")).alias("slot"),
-        F.col("payload.items.added_at").isNotNull().alias("good"),
+        has_items().alias("good"),
     )
     in_order = Window.partitionBy("playlist_id").orderBy("slot")
     length = seconds_between(F.col("gap_start"), F.col("gap_end"))

@@ -27,20 +27,20 @@ class KeyedTable:
         max_changes: int = 16,
     ) -> None:
         self.store = store
+        self.name = name
         self._schema = schema
         self._keys = list(keys)
         self._max_changes = max_changes
-        self._copies = name
         self._changes = f"{name}_changes"
 
     def exists(self) -> bool:
         """Whether the table has been written to."""
-        return bool(self.store.batches_of(self._copies))
+        return bool(self.store.batches_of(self.name))
 
     def read(self) -> DataFrame:
         """The table as it is now; later upserts do not show in the returned frame."""
         copy, changes = self._live_batches()
-        rows = self.store.read(self._copies, self._schema, copy)
+        rows = self.store.read(self.name, self._schema, copy)
         if not changes:
             return rows
         changed = self.store.read(self._changes, struct(self._schema, batch=TEXT), changes)
@@ -59,7 +59,7 @@ class KeyedTable:
         if copy and len(changes) < self._max_changes:
             own = {self._changes: rows}
         else:
-            own = {self._copies: self._overlay(self.read(), rows) if copy else rows}
+            own = {self.name: self._overlay(self.read(), rows) if copy else rows}
         self.store.commit(batch or self.store.next_batch("upsert"), {**own, **(alongside or {})})
 
     def _overlay(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
@@ -67,5 +67,5 @@ class KeyedTable:
 
     def _live_batches(self) -> tuple[list[str], list[str]]:
         """The last full copy, if there is one, and the changes since."""
-        copy = self.store.batches_of(self._copies)[-1:]
+        copy = self.store.batches_of(self.name)[-1:]
         return copy, [batch for batch in self.store.batches_of(self._changes) if [batch] > copy]
