@@ -46,6 +46,11 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return DataFolder(tmp_path_factory.mktemp("odd")).add(**OddData(seed=1).tables())
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return DataFolder(tmp_path_factory.mktemp("empty")).path
+
+
 @pytest.fixture
 def data(tmp_path: Path) -> DataFolder:
     return DataFolder(tmp_path / "data")
@@ -67,7 +72,7 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
             spark.conf.set(key, value)
 
     yield apply
-    for key, value in before.items():
+    for key, value in reversed(before.items()):
         if value is None:
             spark.conf.unset(key)
         else:

@@ -18,9 +18,11 @@ class DataFolder:
         self.add(**dict.fromkeys(SCHEMAS, ()))
 
     def add(self, **tables: Sequence[dict]) -> str:
-        for name, rows in tables.items():
-            folder = Path(self.path, f"{name}.parquet")
+        for table, rows in tables.items():
+            folder = Path(self.path, f"{table}.parquet")
             folder.mkdir(parents=True, exist_ok=True)
-            content = pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[name]))
-            pq.write_table(content, folder / f"part-{len(list(folder.iterdir())):04d}.parquet")
+            content = pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[table]))
+            name = f"part-{len(list(folder.iterdir())):04d}.parquet"
+            pq.write_table(content, folder / f".{name}")
+            (folder / f".{name}").rename(folder / name)
         return self.path

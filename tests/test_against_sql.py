@@ -18,15 +18,7 @@ STATEMENTS = {name: statement for name in JOBS if (statement := statement_of(nam
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_data(spark, sample_dir, name):
-    assert_matches_sql(JOBS[name](spark, sample_dir), STATEMENTS[name], sample_dir)
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_rows(spark, odd_dir, name):
-    assert_matches_sql(JOBS[name](spark, odd_dir), STATEMENTS[name], odd_dir)
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_empty_tables(spark, data, name):
-    assert_matches_sql(JOBS[name](spark, data.path), STATEMENTS[name], data.path)
+@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir", "empty_dir"])
+def test_job_matches_its_statement(spark, request, folder, name):
+    data_dir = request.getfixturevalue(folder)
+    assert_matches_sql(JOBS[name](spark, data_dir), STATEMENTS[name], data_dir)
