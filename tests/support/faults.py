@@ -20,6 +20,8 @@ def stopped_before_move(target_part: str, skip: int = 0) -> Iterator[None]:
                 raise RuntimeError("stopped by the test")
         move(files, source, target)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(
+        Exception, match="stopped by the test"
+    ):
         patch.setattr(FileSystem, "move", move_or_stop)
         yield

@@ -10,9 +10,26 @@ from tracklake.schemas import ALBUM, ARTIST, SONG, Entity
 NAMES = [None, "", "NULL", "0", " x ", "x", "X", 'a "b", c', "two\nlines", "\\", "é", "é", "～", "🎺"]
 RUNS = range(-9, 36)
 
-_DAYS = [None, date(1970, 1, 1), date(2024, 2, 29), date(2025, 1, 5), date(2025, 1, 6), date(2026, 1, 1)]
+_DAYS = [
+    None,
+    date(1970, 1, 1),
+    date(2024, 2, 29),
+    date(2025, 1, 5),
+    date(2025, 1, 6),
+    date(2026, 1, 1),
+]
 _INSTANTS = [None, "", "soon", "2025-01-03", "2025-03-09T02:30:00Z", "2025-01-03T23:30:00.5-02:00"]
-_RELEASES = [None, "", "0000", "1600", "1999", "1999-07", "2024-02-29", "2023-02-30", "2024-11-01 x"]
+_RELEASES = [
+    None,
+    "",
+    "0000",
+    "1600",
+    "1999",
+    "1999-07",
+    "2024-02-29",
+    "2023-02-30",
+    "2024-11-01 x",
+]
 _BROKEN_BODIES = ["", " ", "[]", "{}", "null", '{"A": {"items": [', "{} trailing", "{'A': null}"]
 
 
@@ -150,7 +167,10 @@ class OddData:
         return ",".join(self._pick(*faults, [], [" "], *[fields] * 40))
 
     def _staged_files(self) -> list[dict]:
-        files = [rows.staged("scratch/stray", rows.SONG_HEADER), rows.staged("Songs_data/case", "x")]
+        files = [
+            rows.staged("scratch/stray", rows.SONG_HEADER),
+            rows.staged("Songs_data/case", "x"),
+        ]
         for entity in (SONG, ALBUM, ARTIST):
             bodies = [
                 "\n".join([",".join(entity.columns), *[self._line(entity) for _ in self._times(8)]])

@@ -77,7 +77,9 @@ def playlist(playlist_id: int, name: str, list_pos: int = 0, **values: object) -
     }
 
 
-def fetch(playlist_id: int, run: int, items: list | None, attempt: int = 0, **values: object) -> dict:
+def fetch(
+    playlist_id: int, run: int, items: list | None, attempt: int = 0, **values: object
+) -> dict:
     """A call for a playlist. Without ``items`` it is a failed call."""
     return {
         "fetch_id": (playlist_id * 10_000 + run) * 10 + attempt,

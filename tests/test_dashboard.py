@@ -24,7 +24,11 @@ SONGS = [
 EXPECTED = {
     "top_5_artists_view": [("Ana", 7), ("Bo", 1)],
     "bottom_5_artists_view": [("Bo", 1), ("Ana", 7)],
-    "album_performance_comparison": [("a1", "First", 162), ("a2", "Second", 90), ("a3", "Third", 40)],
+    "album_performance_comparison": [
+        ("a1", "First", 162),
+        ("a2", "Second", 90),
+        ("a3", "Third", 40),
+    ],
     "album_release_periods": [(date(2024, 3, 1), 172), (None, 40)],
     "listener_engagement_heatmap": [
         ("Sunday", 90),
@@ -71,7 +75,9 @@ def test_a_pooled_song_brings_all_of_its_entries(tables):
 
 def test_ties_at_the_edge_of_the_pool_go_to_the_smaller_ids(spark, data):
     ids = [f"s{number:02d}" for number in range(60)]
-    pool = queries.top_song_entries(spark, data.add(song=[rows.song(key) for key in reversed(ids)]))
+    pool = queries.semi_join_top_songs(
+        spark, data.add(song=[rows.song(key) for key in reversed(ids)])
+    )
     assert sorted(row.song_id for row in pool.collect()) == ids[:50]
 
 

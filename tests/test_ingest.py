@@ -48,7 +48,9 @@ def test_a_landed_document_holds_whole_payloads_in_feed_order(spark, data, outpu
 
 
 def test_fetches_reach_the_warehouse_once(spark, data, output_dir):
-    data.add(playlists=[rows.playlist(1, "Hits")], playlist_fetches=[rows.fetch(1, 0, [rows.item("s1")])])
+    data.add(
+        playlists=[rows.playlist(1, "Hits")], playlist_fetches=[rows.fetch(1, 0, [rows.item("s1")])]
+    )
     queries.ingest_fetches(spark, data.path, output_dir)
     data.add(playlist_fetches=[rows.fetch(1, 1, [rows.item("s1"), rows.item("s2")])])
     queries.ingest_fetches(spark, data.path, output_dir)
@@ -61,7 +63,9 @@ def test_fetches_reach_the_warehouse_once(spark, data, output_dir):
 
 
 def test_the_transform_reads_the_landing_folder(spark, data, output_dir):
-    data.add(playlists=[rows.playlist(1, "Hits")], playlist_fetches=[rows.fetch(1, 0, [rows.item("s1")])])
+    data.add(
+        playlists=[rows.playlist(1, "Hits")], playlist_fetches=[rows.fetch(1, 0, [rows.item("s1")])]
+    )
     for _ in range(2):
         assert queries.land_snapshots(spark, data.path, output_dir).count() == 1
     staged = queries.transform_snapshots(spark, output_dir).select("entity", "entity_id")
@@ -72,7 +76,9 @@ def test_the_first_occurrence_in_a_snapshot_wins(spark, data):
     compilation = rows.track_album("a1", artists=[{"id": "various"}])
     document = {
         "Z": {"items": [rows.item("s1", added_at="2025-01-02T00:00:00Z", album=compilation)]},
-        "A": {"items": [rows.item("s1"), rows.item("s2", album=rows.track_album("a2", artists=[]))]},
+        "A": {
+            "items": [rows.item("s1"), rows.item("s2", album=rows.track_album("a2", artists=[]))]
+        },
     }
     data.add(raw_snapshots=[rows.snapshot(0, document), rows.snapshot(1, [rows.item("s1")])])
     songs = queries.normalize_songs(spark, data.path)
@@ -92,7 +98,9 @@ def test_any_text_survives_staging(spark, data, output_dir):
     items = [
         rows.item(text, (text,), name=text, album=rows.track_album(text, name=text)) for text in texts
     ]
-    queries.transform_snapshots(spark, data.add(raw_snapshots=[rows.snapshot(0, items)]), output_dir)
+    queries.transform_snapshots(
+        spark, data.add(raw_snapshots=[rows.snapshot(0, items)]), output_dir
+    )
 
     staging = StagingArea(spark, output_dir)
     snapshots = decode_snapshots(Tables(spark, data.path).raw_snapshots)

@@ -50,7 +50,9 @@ def test_a_stopped_merge_leaves_the_old_or_the_new_table(spark, data, output_dir
 
 
 def album_file(run, name):
-    return rows.staged(f"album_data/{run}", rows.ALBUM_HEADER, f"a1,{name},2024-03-08,10,", "x", run=run)
+    return rows.staged(
+        f"album_data/{run}", rows.ALBUM_HEADER, f"a1,{name},2024-03-08,10,", "x", run=run
+    )
 
 
 def test_a_late_album_file_does_not_undo_a_newer_one(spark, data, output_dir):
@@ -74,7 +76,9 @@ def test_a_refresh_needs_only_the_new_rows_and_can_be_repeated(spark, data, outp
     )
     tables, view = Tables(spark, data.path), AlbumPerformance(Store(spark, output_dir))
     for run in (0, LATER, LATER):
-        view.refresh(*(table.where(f"snapshot_id = {run}") for table in (tables.album, tables.song)))
+        view.refresh(
+            *(table.where(f"snapshot_id = {run}") for table in (tables.album, tables.song))
+        )
     assert_same_rows(view.table.read(), [("a1", "Album", 87), ("a1", None, 87), ("a2", "Album", 5)])
 
 

@@ -42,7 +42,10 @@ def songs(spark, sample_dir):
 
 def test_written_vectors_serve_spark_ml(spark, data, output_dir):
     data.add(
-        song=[rows.song(key, album_id=key, duration_ms=ms) for key, ms in (("b", 10), ("a", None), ("c", 40))],
+        song=[
+            rows.song(key, album_id=key, duration_ms=ms)
+            for key, ms in (("b", 10), ("a", None), ("c", 40))
+        ],
         album=[rows.album(key, name=key, release_date=None) for key in "bac"],
         artist=[rows.artist("r1")],
     )
@@ -59,7 +62,9 @@ def test_the_split_is_balanced_and_independent_of_partitioning(spark, sample_dir
     split = queries.train_test_split(spark, sample_dir)
     result = split.collect()
     assert len(result) == len(query_rows(sample_dir, sql.TRAINING_FRAME))
-    train, test = ([row.popularity for row in result if row.split == side] for side in ("train", "test"))
+    train, test = (
+        [row.popularity for row in result if row.split == side] for side in ("train", "test")
+    )
     assert 0.17 <= len(test) / len(result) <= 0.23
     assert abs(fmean(train) - fmean(test)) < 0.2 * pstdev(train + test)
     assert_same_rows(examples.train_test_split(split.drop("split").repartition(5)), result)
@@ -67,7 +72,9 @@ def test_the_split_is_balanced_and_independent_of_partitioning(spark, sample_dir
 
 def test_the_training_job_scores_and_reports_held_out_rows(spark, sample_dir, output_dir):
     scored = queries.train_popularity_model(spark, sample_dir, output_dir).collect()
-    assert_same_rows([row[:10] for row in scored], rows_of(queries.train_test_split(spark, sample_dir)))
+    assert_same_rows(
+        [row[:10] for row in scored], rows_of(queries.train_test_split(spark, sample_dir))
+    )
     assert all((row.predicted is None) == (row.split == "train") for row in scored)
     test = [row for row in scored if row.split == "test"]
     assert all(row.residual == row.popularity - row.predicted for row in test)
@@ -92,13 +99,17 @@ def test_the_residual_profile_adds_up_to_the_metrics(spark, odd_dir):
     tested = [row for row in profile if row.test_rows]
     assert metrics.frame_rows == sum(row.frame_rows for row in profile)
     assert metrics.frame_rows == len(query_rows(odd_dir, sql.TRAINING_FRAME))
-    assert metrics.mse * metrics.test_rows == pytest.approx(sum(r.mse * r.test_rows for r in tested))
+    assert metrics.mse * metrics.test_rows == pytest.approx(
+        sum(r.mse * r.test_rows for r in tested)
+    )
     assert metrics.r2 == pytest.approx(1 - metrics.mse / metrics.test_variance)
     assert all(r.mean_residual == pytest.approx(r.actual - r.mean_predicted) for r in tested)
 
 
 def test_importances_are_ranked_shares(spark, sample_dir):
-    ranks, names, shares = zip(*rows_of(queries.top_feature_importances(spark, sample_dir)), strict=True)
+    ranks, names, shares = zip(
+        *rows_of(queries.top_feature_importances(spark, sample_dir)), strict=True
+    )
     assert ranks == tuple(range(1, 11)) and list(shares) == sorted(shares, reverse=True)
     assert sum(shares) == pytest.approx(1) and "release_year" in names[:4]
 
@@ -114,14 +125,18 @@ def test_cross_validation_beats_the_mean_on_unseen_songs(spark, sample_dir, outp
     result = queries.cross_validate_by_song(spark, sample_dir, output_dir).collect()
     assert_same_rows([row[:2] for row in result], query_rows(sample_dir, LABELLED_SONGS))
     by_fold = {f: [(r.actual, r.predicted) for r in result if r.fold == f] for f in (1, 2, 3)}
-    assert all(0.27 <= len(pairs) / len(result) <= 0.4 and r2(pairs) > 0.4 for pairs in by_fold.values())
+    assert all(
+        0.27 <= len(pairs) / len(result) <= 0.4 and r2(pairs) > 0.4 for pairs in by_fold.values()
+    )
     reported = spark.read.parquet(Store(spark, output_dir).current_path("fold_metrics"))
     assert_same_rows(reported, [(f, len(p), mse(p), r2(p)) for f, p in by_fold.items()])
 
 
 def test_no_label_of_a_fold_reaches_its_predictions(songs):
     def first_fold(labelled):
-        return rows_of(cross_validate(labelled, size=TINY_FOREST).where("fold = 1"), "song_id", "predicted")
+        return rows_of(
+            cross_validate(labelled, size=TINY_FOREST).where("fold = 1"), "song_id", "predicted"
+        )
 
     before = first_fold(songs)
     in_fold = F.col("song_id").isin([song_id for song_id, _ in before])
@@ -206,13 +221,17 @@ def test_the_forecast_does_not_see_the_week_it_predicts(spark, sample_dir):
 
 @pytest.mark.parametrize(("weeks", "expected"), [([40, 60], 40), ([40, 40, 40, 60], 40)])
 def test_without_a_change_to_learn_the_forecast_is_last_week(spark, data, weeks, expected):
-    data.add(song=[rows.song("s1", 21 * week, popularity=value) for week, value in enumerate(weeks)])
+    data.add(
+        song=[rows.song("s1", 21 * week, popularity=value) for week, value in enumerate(weeks)]
+    )
     assert rows_of(queries.forecast_next_week(spark, data.path), "predicted") == [(expected,)]
 
 
 def test_suggested_swaps_are_the_best_possible(spark):
     pick, max_swaps = random.Random(8), 2
-    artist = {f"s{n}": pick.choice([None, "hot", "hot", "r1", "r2", "r3", f"solo{n}"]) for n in range(24)}
+    artist = {
+        f"s{n}": pick.choice([None, "hot", "hot", "r1", "r2", "r3", f"solo{n}"]) for n in range(24)
+    }
     score = {key: float(pick.randrange(10)) for key in artist}
     lineups = {key: pick.sample(sorted(artist), pick.randint(1, 9)) for key in range(25)}
 
@@ -228,7 +247,11 @@ def test_suggested_swaps_are_the_best_possible(spark):
         )
 
     swaps = curation.suggest_swaps(
-        frame(spark, "playlist_id int, song_id string", [(p, s) for p in lineups for s in lineups[p] * 2]),
+        frame(
+            spark,
+            "playlist_id int, song_id string",
+            [(p, s) for p in lineups for s in lineups[p] * 2],
+        ),
         frame(
             spark,
             "song_id string, song_name string, artist_id string, predicted double",

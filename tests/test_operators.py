@@ -27,7 +27,9 @@ def test_rows_are_numbered_across_partitions(spark, configure):
 def test_ties_share_a_rank_across_partitions(spark, configure):
     configure(UNCOALESCED)
     scores = random.Random(2).choices([None, 1.5, 2.0, 2.0, 2.0, 7.0, 9.0], k=600)
-    ranked = rank_descending(frame(spark, "id int, score double", enumerate(scores)), "score", "rank")
+    ranked = rank_descending(
+        frame(spark, "id int, score double", enumerate(scores)), "score", "rank"
+    )
     expected = [
         (key, score, score and 1 + sum((other or 0) > score for other in scores))
         for key, score in enumerate(scores)
@@ -39,15 +41,25 @@ def test_ties_share_a_rank_across_partitions(spark, configure):
 def test_runs_do_not_depend_on_their_blocks(spark, block_length):
     values = random.Random(3).choices("aaaab", k=200)
     runs = merge_runs(
-        frame(spark, "key int, start int, value string, size int", [(1, *v, 1) for v in enumerate(values)]),
+        frame(
+            spark,
+            "key int, start int, value string, size int",
+            [(1, *v, 1) for v in enumerate(values)],
+        ),
         keys=["key"],
         start="start",
         block=F.floor(F.col("start") / block_length),
         continues=lambda in_order: F.col("value") == F.lag("value").over(in_order),
-        totals=[F.min("start").alias("start"), F.min("value").alias("value"), F.sum("size").alias("size")],
+        totals=[
+            F.min("start").alias("start"),
+            F.min("value").alias("value"),
+            F.sum("size").alias("size"),
+        ],
         number="run",
     )
-    expected = [(n, value, len(list(run))) for n, (value, run) in enumerate(groupby(values), start=1)]
+    expected = [
+        (n, value, len(list(run))) for n, (value, run) in enumerate(groupby(values), start=1)
+    ]
     assert_same_rows(runs.select("run", "value", "size"), expected)
 
 
@@ -112,7 +124,8 @@ def test_graph_results_do_not_depend_on_how_groups_are_stored(spark, linked_grou
     assert found_components(graph) == components_of(neighbours)
 
 
-def test_a_long_chain_is_one_component(spark):
+def test_a_long_chain_over_many_partitions_is_one_component(spark, configure):
+    configure(UNCOALESCED)
     nodes = [f"n{number:04d}" for number in range(1000)]
     links = [([a, b],) for a, b in zip(nodes, nodes[1:], strict=False)]
     assert found_components(GroupGraph(frame(spark, "members array<string>", links))) == [nodes]
@@ -120,5 +133,9 @@ def test_a_long_chain_is_one_component(spark):
 
 def test_huge_groups_are_not_expanded_into_links(spark):
     nodes = [f"n{number}" for number in range(60_000)]
-    graph = GroupGraph(frame(spark, "members array<string>", [(nodes[:40_000],), (nodes[20_000:],)]))
-    assert_same_rows(graph.degrees().groupBy("degree").count(), [(39_999, 40_000), (59_999, 20_000)])
+    graph = GroupGraph(
+        frame(spark, "members array<string>", [(nodes[:40_000],), (nodes[20_000:],)])
+    )
+    assert_same_rows(
+        graph.degrees().groupBy("degree").count(), [(39_999, 40_000), (59_999, 20_000)]
+    )

@@ -13,7 +13,9 @@ from tracklake.registry import JOBS
 from tracklake.schemas import SONG
 
 READ_ONLY_PACKAGES = ("dashboard", "trends", "estimates", "quality", "playlists")
-REPORTS = [name for name, job in JOBS.items() if job.__module__.split(".")[-2] in READ_ONLY_PACKAGES]
+REPORTS = [
+    name for name, job in JOBS.items() if job.__module__.split(".")[-2] in READ_ONLY_PACKAGES
+]
 
 
 @pytest.fixture
@@ -53,10 +55,14 @@ def test_a_lookup_splits_a_hot_key_even_between_aggregations(spark, configure):
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 999).alias("key")
     rows = spark.range(100_000, numPartitions=8).select("id", key)
     joined = lookup(rows, rows.groupBy("key").count(), "key")
-    assert "skew=true" in executed_plan(joined.groupBy("key").agg(F.sum(F.col("id") / F.col("count"))))
+    assert "skew=true" in executed_plan(
+        joined.groupBy("key").agg(F.sum(F.col("id") / F.col("count")))
+    )
 
 
-@pytest.mark.parametrize("name", ["top_songs_per_artist", "daily_top_artists", "weekly_popularity_movers"])
+@pytest.mark.parametrize(
+    "name", ["top_songs_per_artist", "daily_top_artists", "weekly_popularity_movers"]
+)
 def test_top_lists_are_cut_before_their_shuffle(spark, small_dir, name):
     assert re.search("WindowGroupLimit.*Partial", executed_plan(JOBS[name](spark, small_dir)))
 

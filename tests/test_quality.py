@@ -37,8 +37,17 @@ def test_snapshots_are_graded_and_the_invalid_quarantined(spark, data, output_di
 
 
 def test_faults_are_placed_by_record_rather_than_by_line(spark, data, output_dir):
-    lines = [rows.ALBUM_HEADER, 'a1,"two\nlines",,,', "", "a2,x,soon,twelve,", "a3", rows.ALBUM_HEADER]
-    queries.rejected_rows(spark, data.add(staged_files=[rows.staged("album_data/1", *lines)]), output_dir)
+    lines = [
+        rows.ALBUM_HEADER,
+        'a1,"two\nlines",,,',
+        "",
+        "a2,x,soon,twelve,",
+        "a3",
+        rows.ALBUM_HEADER,
+    ]
+    queries.rejected_rows(
+        spark, data.add(staged_files=[rows.staged("album_data/1", *lines)]), output_dir
+    )
     assert_same_rows(
         written(spark, output_dir, "error_log").select("record_no", "reason", "column_name", "fields"),
         [
@@ -53,8 +62,19 @@ def test_a_gap_is_more_than_twelve_hours_between_good_fetches(spark, data):
     def at(hours):
         return rows.START + timedelta(hours=hours)
 
-    calls = [(0, []), (12, []), (12, None), (13, None), (31, None), (32, []), (32, None), (90, None)]
-    fetches = [rows.fetch(1, n, items, fetched_at=at(hours)) for n, (hours, items) in enumerate(calls)]
+    calls = [
+        (0, []),
+        (12, []),
+        (12, None),
+        (13, None),
+        (31, None),
+        (32, []),
+        (32, None),
+        (90, None),
+    ]
+    fetches = [
+        rows.fetch(1, n, items, fetched_at=at(hours)) for n, (hours, items) in enumerate(calls)
+    ]
     gaps = queries.missed_refreshes(spark, data.add(playlist_fetches=fetches * 2))
     assert rows_of(gaps) == [(1, at(12), at(32), 2, 2)]
 

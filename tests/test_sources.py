@@ -57,8 +57,9 @@ def test_a_new_version_replaces_the_old_without_disturbing_its_readers(spark, ou
     assert (old.count(), new.count()) == (2, 3)
 
 
-def test_a_keyed_table_follows_its_upserts_through_full_copies(spark, output_dir):
-    table = KeyedTable(Store(spark, output_dir), "t", struct(key=TEXT, value=INT), ["key"], 2)
+def test_a_keyed_table_follows_its_upserts_through_full_copies(spark, output_dir, monkeypatch):
+    monkeypatch.setattr("tracklake.sources.keyed_table._MAX_CHANGES", 2)
+    table = KeyedTable(Store(spark, output_dir), "t", struct(key=TEXT, value=INT), ["key"])
     expected = {}
     assert not table.exists() and table.read().isEmpty()
     for changes in ({"a": 1, None: 2}, {"b": 3}, {"b": None, None: 4}, {"c": 5}, {}, {"a": 6}):

@@ -2,6 +2,7 @@
 
 import random
 import time
+from pathlib import Path
 from threading import Thread
 
 import pytest
@@ -23,7 +24,8 @@ STOPS = {
     "stream_snapshots_to_dashboard": "/song/batch=",
     "stream_load_monitor": "/_commits/",
     "stream_current_songs": "/song_status_changes/",
-    "stream_artist_popularity_windows": "/artist_windows_changes/",
+    "stream_artist_popularity_windows": "/artist_intervals_seen_rows/",
+    "stream_songs_with_albums": "/songs_with_albums_seen_snapshots/",
 }
 
 
@@ -44,10 +46,11 @@ def test_a_stopped_stream_neither_loses_nor_doubles_rows(spark, data, output_dir
     assert_matches_sql(result, getattr(sql, name.upper()), data.path)
 
 
-def test_songs_meet_albums_across_restarts(spark, data, output_dir):
-    for delivery in deliveries(3):
-        result = queries.stream_songs_with_albums(spark, data.add(**delivery), output_dir)
-    assert_matches_sql(result, sql.STREAM_SONGS_WITH_ALBUMS, data.path)
+def test_aggregation_state_is_kept_on_disk_without_changing_the_session(spark, data, output_dir):
+    settings = spark.conf.getAll
+    queries.stream_current_songs(spark, data.add(song=[rows.song("s1")]), output_dir)
+    assert list(Path(output_dir).rglob("*.changelog"))
+    assert spark.conf.getAll == settings
 
 
 def test_a_file_delivered_again_is_not_loaded_again(spark, data, output_dir):

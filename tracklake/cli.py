@@ -15,8 +15,15 @@ _OPTIONS = {
     "output_dir": {"help": "where the job writes; reuse it to continue an earlier run"},
     "namespace": {"help": "the catalog namespace of the loaded table"},
     "interval": {"help": "keep running and look for new files this often, such as '1 minute'"},
-    "cutoff": {"type": datetime.fromisoformat, "help": "take in the rows loaded from this UTC time"},
-    "as_of": {"type": date.fromisoformat, "default": None, "help": "the report date; default today"},
+    "cutoff": {
+        "type": datetime.fromisoformat,
+        "help": "take in the rows loaded from this UTC time",
+    },
+    "as_of": {
+        "type": date.fromisoformat,
+        "default": None,
+        "help": "the report date; default today",
+    },
 }
 
 
@@ -25,12 +32,16 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name, help=description.splitlines()[0], description=description
+        )
         command.add_argument("data_dir", help="the folder of the input tables")
         for parameter in list(inspect.signature(job).parameters)[2:]:
             option = {"default": argparse.SUPPRESS, **_OPTIONS[parameter]}
             command.add_argument(f"--{parameter.replace('_', '-')}", **option)
-        command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
+        command.add_argument(
+            "--save", metavar="PATH", help="write the result to a new Parquet folder"
+        )
         command.add_argument("--show", type=int, default=20, help="otherwise print this many rows")
     return parser
 

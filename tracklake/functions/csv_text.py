@@ -5,7 +5,7 @@ field count. The loader needs both to judge a file and to say where it went wron
 
 Fields are separated by commas and may stand in double quotes, which then protect commas, line
 breaks, outer spaces and doubled quotes. A quote that does not enclose a whole field is plain text.
-The patterns use possessive quantifiers, so long fields neither backtrack nor grow the stack.
+The patterns are atomic, so long fields neither backtrack nor grow the stack.
 """
 
 from pyspark.sql import Column
@@ -16,8 +16,8 @@ from tracklake.schemas import DATE, INT
 
 NULL_WORD = "NULL"
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf"(?: *+{_QUOTED} *+(?=[,\r\n]|\z)|[^,\r\n]*+)"
+_QUOTED = r'"(?:[^"]+|"")*+"'
+_FIELD = rf"(?> *+{_QUOTED} *+(?=[,\r\n]|\z)|[^,\r\n]*)"
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 
 _INT_SHAPE = r"\A[+-]?\d+\z"

@@ -10,9 +10,15 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ENVELOPE = struct(document=SNAPSHOT_DOCUMENT, end=TEXT)
 
 
-def encode_document(playlists: Column) -> Column:
-    """A map of payloads as JSON text, keeping its order and writing null fields out."""
-    return F.to_json(playlists, {"ignoreNullFields": "false"})
+def encode_member(name: Column, payload: Column) -> Column:
+    """One ``"name":{...}`` member of a document as JSON text, with null fields written out."""
+    alone = F.to_json(F.create_map(name, payload), {"ignoreNullFields": "false"})
+    return let(alone, lambda text: F.substring(text, 2, F.length(text) - 2))
+
+
+def encode_document(members: Column) -> Column:
+    """The JSON object of an array of encoded members, in their order."""
+    return F.concat(F.lit("{"), F.concat_ws(",", members), F.lit("}"))
 
 
 def decode_document(body: Column) -> Column:

@@ -1,10 +1,9 @@
 """Graphs in which two nodes are neighbours when some group holds both."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracklake.operators.components import connected_components
 from tracklake.operators.joins import lookup
 from tracklake.sources.scratch import materialize
 
@@ -24,7 +23,9 @@ class GroupGraph:
     """
 
     def __init__(self, groups: DataFrame, linked_group_size: int = _LINKED_GROUP_SIZE) -> None:
-        self._groups = materialize(groups.select(F.sort_array("members").alias("members")).distinct())
+        self._groups = materialize(
+            groups.select(F.sort_array("members").alias("members")).distinct()
+        )
         is_small = F.size("members") <= linked_group_size
         links = (
             self._groups.where(is_small)
@@ -125,41 +126,3 @@ class _Circles:
             (F.col("size") - 1).alias("degree"),
             (F.col("total") - F.col("value")).alias("total"),
         )
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of the edges ``a``-``b`` with a label of its ``component``; loops are ignored.
-
-    Every node merges into the neighbour, itself included, that a fresh hash puts first, until no
-    edge is left. That takes a logarithmic number of ever smaller steps even on a long chain; see
-    Boegeholz, Brand and Todor, "In-database connected component analysis" (2020).
-    """
-    edges = _simplified(edges)
-    labels = edges.toDF("node", "component").limit(0)
-    merges = []
-    for step in count():
-        if edges.isEmpty():
-            break
-        a_is_first = F.xxhash64(F.lit(step), "a") < F.xxhash64(F.lit(step), "b")
-        ends = edges.select(
-            F.explode(F.array("a", "b")).alias("node"),
-            F.when(a_is_first, F.col("a")).otherwise(F.col("b")).alias("into"),
-        )
-        merge = materialize(
-            ends.groupBy("node").agg(F.min_by("into", F.xxhash64(F.lit(step), "into")).alias("into"))
-        )
-        merges.append(merge)
-        for end in ("a", "b"):
-            edges = lookup(edges, merge.toDF(end, "into"), end).drop(end)
-            edges = edges.withColumnRenamed("into", end)
-        edges = _simplified(edges)
-    for merge in reversed(merges):
-        labels = lookup(merge, labels.toDF("into", "component"), "into", how="left").select(
-            "node", F.coalesce("component", "into").alias("component")
-        )
-    return labels
-
-
-def _simplified(edges: DataFrame) -> DataFrame:
-    ordered = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-    return materialize(edges.where(F.col("a") != F.col("b")).select(*ordered).distinct())

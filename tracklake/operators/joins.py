@@ -10,11 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracklake.sources.scratch import materialize
+
 # Products of copy counts pass 64 bits long before the tables themselves do.
 WEIGHT = "decimal(38,0)"
 
 
-def count_copies(rows: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
+def count_copies(rows: DataFrame, columns: Sequence[str], name: str = "copies") -> DataFrame:
     """The distinct combinations of ``columns``, with how often each occurs as ``name``."""
     return rows.groupBy(*columns).agg(F.count("*").alias(name))
 
@@ -27,7 +29,7 @@ def lookup(rows: DataFrame, details: DataFrame, *keys: str, how: str = "inner")
     from a shuffle, which is not so when ``details`` was just grouped by the same key or the result
     is grouped by it next. Joining on the key's hash as well gives the join shuffles of its own.
     """
-    key_hash = F.hash(*keys)
+    key_hash = F.hash(*[F.col(key).cast("string") for key in keys])
     return (
         rows.withColumn("_key_hash", key_hash)
         .join(details.withColumn("_key_hash", key_hash), [*keys, "_key_hash"], how)
@@ -35,8 +37,31 @@ def lookup(rows: DataFrame, details: DataFrame, *keys: str, how: str = "inner")
     )
 
 
+def counted_join(rows: DataFrame, details: DataFrame, key: str) -> DataFrame:
+    """The inner join of two frames of distinct rows and their ``copies``, in the same form."""
+    joined = lookup(rows, details.withColumnRenamed("copies", "_detail_copies"), key)
+    copies = F.col("copies").cast(WEIGHT) * F.col("_detail_copies")
+    columns = rows.drop("copies").columns + details.drop(key, "copies").columns
+    return joined.select(*columns, copies.alias("copies"))
+
+
 def without_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose ``keys`` do not occur in ``other``. Null equals null."""
     known = other.select(*[F.col(key).alias(f"_known_{key}") for key in keys])
     same = [F.col(key).eqNullSafe(F.col(f"_known_{key}")) for key in keys]
     return rows.join(known, same, "left_anti")
+
+
+def not_in_ledger(documents: DataFrame, ledger: DataFrame, key: str) -> DataFrame:
+    """The documents whose ``key`` a written ledger does not list.
+
+    A ledger outgrows any broadcast, and a plain anti join would then shuffle every body. Only keys
+    are compared here. If all are new there is no join; if few are, Spark broadcasts them.
+    """
+    if not ledger.inputFiles():
+        return documents
+    keys = documents.select(key).distinct()
+    listed = materialize(ledger.select(key).join(keys, key, "left_semi"))
+    if listed.isEmpty():
+        return documents
+    return documents.join(materialize(keys.join(listed, key, "left_anti")), key, "left_semi")

@@ -42,6 +42,24 @@ def explode_playlists(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def explode_items(snapshots: DataFrame) -> DataFrame:
+    """One row per item that has a track, with its playlist and its place in the document."""
+    return (
+        explode_playlists(snapshots)
+        .select("*", F.posexplode("items").alias("item_pos", "item"))
+        .where(F.col("item.track").isNotNull())
+        .select(
+            "snapshot_id",
+            "playlist_pos",
+            "item_pos",
+            "playlist_name",
+            F.col("item.track.id").alias("song_id"),
+            "item.track.popularity",
+            parse_added_at(F.col("item.added_at")).alias("added_at"),
+        )
+    )
+
+
 def all_items(playlists: Column) -> Column:
     """The items of all playlists of a snapshot, in document order."""
     return F.flatten(F.array_compact(F.map_values(playlists)["items"]))

@@ -45,7 +45,9 @@ def _postings(sets: DataFrame, threshold: float) -> DataFrame:
     ``reach`` is the size of the largest set for which that is possible: similar sets share at least
     ``threshold / (1 + threshold)`` of their summed sizes, all of it from this member on.
     """
-    members = sets.select("id", F.size("members").alias("size"), F.explode("members").alias("member"))
+    members = sets.select(
+        "id", F.size("members").alias("size"), F.explode("members").alias("member")
+    )
     commonest_first = Window.partitionBy("id").orderBy(F.desc("holders"), "member")
     remaining = F.row_number().over(commonest_first)
     return (

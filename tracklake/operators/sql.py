@@ -104,7 +104,7 @@ ROUTED_FILES = """(
     FROM staged_files
 )"""
 
-_SPLIT_RECORDS = rf"""(
+SPLIT_RECORDS = rf"""(
     SELECT file_key, table_name, modified_at, record_no,
            [nullif(CASE WHEN starts_with(field, '"') THEN replace(field[2:-2], '""', '"')
                         ELSE nullif(field, '') END, 'NULL')
@@ -134,7 +134,7 @@ def _checked_records(entity: Entity) -> str:
                CASE WHEN len(fields) <> {width} THEN NULL {" ".join(misfits)} END AS bad_column,
                len(fields) <> {width} OR bad_column IS NOT NULL AS is_bad,
                fields IS NOT DISTINCT FROM {entity.columns} AS is_header
-        FROM {_SPLIT_RECORDS} WHERE table_name = '{entity.table}'
+        FROM {SPLIT_RECORDS} WHERE table_name = '{entity.table}'
     )"""
 
 

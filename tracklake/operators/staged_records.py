@@ -57,16 +57,26 @@ def loadable_records(files: DataFrame, entity: Entity, on_error: OnError) -> Dat
         for position, field in enumerate(entity.schema)
     ]
     return (
-        explode_records(files.where(F.col("table_name") == entity.table), records)
+        _explode_records(files.where(F.col("table_name") == entity.table), records)
         .where(~F.col("is_bad"))
         .select(*values, "record_no", *files.drop("records").columns)
     )
 
 
+def record_fields(files: DataFrame) -> DataFrame:
+    """One row per field of the parsed files' records, with its place and its ``value`` as text."""
+    place = ["file_key", "table_name", "record_no"]
+    return (
+        _explode_records(files, F.col("records"))
+        .select(*place, F.posexplode("fields").alias("position", "value"))
+        .select(*place, (F.col("position") + 1).alias("field_no"), "value")
+    )
+
+
 def faulty_records(files: DataFrame) -> DataFrame:
     """The records of parsed files that have a fault, with their place, reason and fields."""
     return (
-        explode_records(files, F.col("records"))
+        _explode_records(files, F.col("records"))
         .where(F.col("reason").isNotNull())
         .select("file_key", "record_no", "table_name", "reason", "column_name", "is_bad", "fields")
     )
@@ -109,7 +119,7 @@ def file_verdicts(files: DataFrame, on_error: OnError) -> DataFrame:
     )
 
 
-def explode_records(files: DataFrame, records: Column) -> DataFrame:
+def _explode_records(files: DataFrame, records: Column) -> DataFrame:
     """One row per record, with its ``record_no``, and a row of nulls for a file without any.
 
     For an inner explode Spark would first test each array for emptiness, parsing the file twice.

@@ -85,7 +85,11 @@ def release_drilldown(song: DataFrame, album: DataFrame) -> DataFrame:
 
     # A rollup would lose the grand total when nothing matches.
     return union_all(
-        [level("all"), level("year", "release_year"), level("month", "release_year", "release_month")]
+        [
+            level("all"),
+            level("year", "release_year"),
+            level("month", "release_year", "release_month"),
+        ]
     )
 
 

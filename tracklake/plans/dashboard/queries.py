@@ -3,8 +3,9 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tracklake.plans.dashboard import drilldowns, publishing, views
+from tracklake.plans.dashboard import drilldowns, publishing, star, views
 from tracklake.sources.store import Store
 from tracklake.sources.tables import Tables
 
@@ -36,9 +37,9 @@ def bottom_5_artists_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.bottom_5_artists_view(tables.song, tables.artist)
 
 
-def top_song_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def semi_join_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of the 50 most popular songs, which the two top-artist views count."""
-    return views.top_song_entries(Tables(spark, data_dir).song)
+    return views.semi_join_top_songs(Tables(spark, data_dir).song)
 
 
 def album_performance_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,3 +105,26 @@ def release_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Albums, songs and popularity in total, by release year and by release month."""
     tables = Tables(spark, data_dir)
     return drilldowns.release_drilldown(tables.song, tables.album)
+
+
+def join_song_artist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Songs joined to their artists, each distinct row once with its number of copies."""
+    tables = Tables(spark, data_dir)
+    return _with_integer_copies(star.join_song_artist(tables.song, tables.artist))
+
+
+def join_album_song(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Songs joined to their albums, each distinct row once with its number of copies."""
+    tables = Tables(spark, data_dir)
+    return _with_integer_copies(star.join_album_song(tables.album, tables.song))
+
+
+def join_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Songs joined to both albums and artists, each distinct row once with its number of copies."""
+    tables = Tables(spark, data_dir)
+    return _with_integer_copies(star.join_star(tables.song, tables.album, tables.artist))
+
+
+def _with_integer_copies(joined: DataFrame) -> DataFrame:
+    """Dashboard tools take 64-bit integers at most; a greater count is shown as null."""
+    return joined.withColumn("copies", F.col("copies").try_cast("long"))

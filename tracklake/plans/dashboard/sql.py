@@ -4,7 +4,7 @@ from tracklake.operators.sql import CURRENT_ALBUMS, CURRENT_SONGS
 
 _SONG_CATEGORY = "CASE WHEN song_added >= DATE '2025-01-26' - 20 THEN 'New' ELSE 'Old' END"
 
-TOP_SONG_ENTRIES = """
+SEMI_JOIN_TOP_SONGS = """
 WITH placed AS (
     SELECT song_id, popularity, artist_id, row_number() OVER (
         ORDER BY popularity DESC NULLS FIRST, song_id NULLS LAST, artist_id NULLS LAST) AS place
@@ -16,7 +16,7 @@ QUALIFY min(place) OVER (PARTITION BY song_id) <= 50
 
 _ENTRIES_PER_NAME = f"""
 SELECT artist_name, count(*) AS song_count
-FROM ({TOP_SONG_ENTRIES}) JOIN artist USING (artist_id) GROUP BY ALL
+FROM ({SEMI_JOIN_TOP_SONGS}) JOIN artist USING (artist_id) GROUP BY ALL
 """
 
 TOP_5_ARTISTS_VIEW = f"{_ENTRIES_PER_NAME} ORDER BY song_count DESC, artist_name NULLS LAST LIMIT 5"
@@ -113,3 +113,19 @@ FROM (SELECT album_id, popularity, year(release_date)::INT AS release_year,
       FROM {CURRENT_SONGS} JOIN {CURRENT_ALBUMS} USING (album_id))
 GROUP BY ROLLUP (release_year, release_month)
 """
+
+JOIN_SONG_ARTIST = """
+SELECT song_id, album_id, artist_id, duration_ms, popularity, artist_name, count(*) AS copies
+FROM song JOIN artist USING (artist_id) GROUP BY ALL
+"""
+
+JOIN_ALBUM_SONG = """
+SELECT song_id, album_id, artist_id, duration_ms, popularity, name AS album_name, release_date,
+       total_tracks, count(*) AS copies
+FROM song JOIN album USING (album_id) GROUP BY ALL
+"""
+
+JOIN_STAR = f"""
+SELECT pairs.* EXCLUDE (copies), artist_name, sum(copies)::BIGINT AS copies
+FROM ({JOIN_ALBUM_SONG}) AS pairs JOIN artist USING (artist_id) GROUP BY ALL
+"""

@@ -17,13 +17,13 @@ from tracklake.functions.tracks import (
     duration_minutes,
     label_recency,
 )
-from tracklake.operators.joins import WEIGHT, count_copies, lookup
+from tracklake.operators.joins import WEIGHT, count_copies, counted_join, lookup
 
 POOL_SIZE = 50
 LIST_SIZE = 5
 
 
-def top_song_entries(song: DataFrame, pool: int = POOL_SIZE) -> DataFrame:
+def semi_join_top_songs(song: DataFrame, pool: int = POOL_SIZE) -> DataFrame:
     """The distinct (song, popularity, artist) entries of the songs in the ``pool`` best entries.
 
     A song seen with two popularity values can take two places, and once it is in the pool all of
@@ -71,8 +71,7 @@ def album_release_periods(album: DataFrame, song: DataFrame) -> DataFrame:
     months = album.select("album_id", month_start(F.col("release_date")).alias("release_month"))
     scores = song.select("album_id", "popularity")
     return (
-        scores.distinct()
-        .join(months.distinct(), "album_id")
+        lookup(scores.distinct(), months.distinct(), "album_id")
         .groupBy("release_month")
         .agg(F.sum_distinct("popularity").alias("total_popularity"))
         .orderBy(F.asc_nulls_last("release_month"))
@@ -188,10 +187,9 @@ def worst_first() -> list[Column]:
 
 
 def _entries_per_name(song: DataFrame, artist: DataFrame, pool: int) -> DataFrame:
-    entries = count_copies(top_song_entries(song, pool), ["artist_id"], "entries")
+    entries = count_copies(semi_join_top_songs(song, pool), ["artist_id"])
     return (
-        count_copies(artist, ["artist_id", "artist_name"], "copies")
-        .join(entries, "artist_id")
+        counted_join(entries, count_copies(artist, ["artist_id", "artist_name"]), "artist_id")
         .groupBy("artist_name")
-        .agg(F.sum(F.col("entries") * F.col("copies")).alias("song_count"))
+        .agg(F.sum("copies").cast("long").alias("song_count"))
     )

@@ -7,24 +7,23 @@ the cluster's shared folder. Run again on the same ``output_dir``, it takes only
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.functions.dates import parse_added_at
 from tracklake.operators import normalize
-from tracklake.operators.staged_records import OnError
+from tracklake.operators.frames import union_all
+from tracklake.operators.staged_records import OnError, parse_files, record_fields
 from tracklake.plans.ingest.landing import LandingArea, landed_members
 from tracklake.plans.ingest.staging import StagingArea
 from tracklake.plans.ingest.warehouse import Warehouse
 from tracklake.schemas import ALBUM, ARTIST, SONG, Entity
+from tracklake.sources.catalog import create_namespace, create_or_replace_table, namespace_of
 from tracklake.sources.scratch import scratch_folder
-from tracklake.sources.tables import Tables
-
-NAMESPACE = "tracklake"
+from tracklake.sources.tables import Tables, spread
 
 
 def land_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bundle each run's playlist answers into one JSON snapshot, and list the pending members."""
     tables = Tables(spark, data_dir)
     landing = LandingArea(spark, output_dir or scratch_folder(spark))
-    landing.land(tables.playlist_fetches, tables.playlists)
+    landing.land(spread(tables.playlist_fetches, "snapshot_id"), tables.playlists)
     return landed_members(landing.pending())
 
 
@@ -37,20 +36,7 @@ def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every track of the raw snapshots with its place, before repeats are removed."""
-    return (
-        normalize.explode_playlists(_snapshots(spark, data_dir))
-        .select("*", F.posexplode("items").alias("item_pos", "item"))
-        .where(F.col("item.track").isNotNull())
-        .select(
-            "snapshot_id",
-            "playlist_pos",
-            "item_pos",
-            "playlist_name",
-            F.col("item.track.id").alias("song_id"),
-            "item.track.popularity",
-            parse_added_at(F.col("item.added_at")).alias("added_at"),
-        )
-    )
+    return normalize.explode_items(_snapshots(spark, data_dir))
 
 
 def normalize_songs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,29 +66,53 @@ def transform_snapshots(
     return staging.listing()
 
 
+def read_staged_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every field of the staged files as the loader reads it, before any is typed."""
+    return record_fields(parse_files(Tables(spark, data_dir).staged_files))
+
+
+def create_tables(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+    """Make the warehouse tables of a folder available to SQL, and describe and count them there."""
+    tables = Tables(spark, data_dir)
+    namespace = namespace or namespace_of(tables.folder)
+    create_namespace(spark, namespace, scratch_folder(spark))
+
+    def create(entity: Entity) -> DataFrame:
+        name = f"{namespace}.{entity.table}"
+        create_or_replace_table(spark, name, entity.table_schema, tables.location(entity.table))
+        table = spark.table(name)
+        return table.agg(
+            F.lit(entity.table).alias("table_name"),
+            F.lit(", ".join(table.columns)).alias("column_names"),
+            F.count("*").alias("row_count"),
+        )
+
+    return union_all(map(create, tables.warehouse))
+
+
 def load_song_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, namespace: str = NAMESPACE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, namespace: str | None = None
 ) -> DataFrame:
     """Load the staged song files into the song table, skipping every file with a bad record."""
     return _load_table(spark, data_dir, output_dir, namespace, SONG, OnError.SKIP_FILE)
 
 
 def load_album_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, namespace: str = NAMESPACE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, namespace: str | None = None
 ) -> DataFrame:
     """Load the staged album files into the album table, skipping every file with a bad record."""
     return _load_table(spark, data_dir, output_dir, namespace, ALBUM, OnError.SKIP_FILE)
 
 
 def load_artist_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, namespace: str = NAMESPACE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, namespace: str | None = None
 ) -> DataFrame:
     """Load the staged artist files into the artist table, skipping every file with a bad record."""
     return _load_table(spark, data_dir, output_dir, namespace, ARTIST, OnError.SKIP_FILE)
 
 
 def load_songs_continue(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, namespace: str = NAMESPACE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, namespace: str | None = None
 ) -> DataFrame:
     """Load the good records of the staged song files, and quarantine only the bad ones."""
     return _load_table(spark, data_dir, output_dir, namespace, SONG, OnError.CONTINUE)
@@ -119,7 +129,7 @@ def refresh_warehouse(
     tables = Tables(spark, data_dir)
     root = output_dir or scratch_folder(spark)
     staging, warehouse = StagingArea(spark, root), Warehouse(spark, root)
-    if tables.has(SONG.table) and tables.folder != warehouse.store.folder:
+    if tables.location(SONG.table) not in (None, warehouse.store.path(SONG.table)):
         warehouse.import_tables(tables.warehouse)
     if tables.has("raw_snapshots"):
         staging.stage(tables.raw_snapshots)
@@ -135,7 +145,7 @@ def ingest_fetches(spark: SparkSession, data_dir: str, output_dir: str | None =
     root = output_dir or scratch_folder(spark)
     landing, staging = LandingArea(spark, root), StagingArea(spark, root)
     warehouse = Warehouse(spark, root)
-    landing.land(tables.playlist_fetches, tables.playlists)
+    landing.land(spread(tables.playlist_fetches, "snapshot_id"), tables.playlists)
     landing.transform_and_archive(staging)
     warehouse.load_staged_batches(staging)
     return warehouse.row_counts().select(
@@ -151,13 +161,12 @@ def _load_table(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None,
-    namespace: str,
+    namespace: str | None,
     entity: Entity,
     on_error: OnError,
 ) -> DataFrame:
     warehouse = Warehouse(spark, output_dir or scratch_folder(spark))
-    warehouse.create_tables(namespace, [entity])
+    table = warehouse.create_table(entity, namespace)
     warehouse.load_files(Tables(spark, data_dir).staged_files, [entity], on_error)
-    table = f"{namespace}.{entity.table}"
     spark.catalog.refreshTable(table)
     return spark.table(table).select("file_key", *entity.columns)

@@ -7,6 +7,7 @@ from tracklake.operators.sql import (
     SNAPSHOT_ITEMS,
     SNAPSHOT_PLAYLISTS,
     SNAPSHOT_SONGS,
+    SPLIT_RECORDS,
     STAGED_RECORDS,
     instant,
 )
@@ -74,6 +75,22 @@ TRANSFORM_SNAPSHOTS = " UNION ALL ".join(
     for entity, records in SNAPSHOT_RECORDS.items()
 )
 
+READ_STAGED_CSV = f"""
+SELECT file_key, table_name, record_no, generate_subscripts(fields, 1)::INT AS field_no,
+       unnest(fields) AS value
+FROM {SPLIT_RECORDS} WHERE table_name IS NOT NULL
+"""
+
+CREATE_TABLES = " UNION ALL ".join(
+    f"""
+    SELECT '{entity.table}' AS table_name,
+           (SELECT string_agg(column_name, ', ') FROM (DESCRIBE {entity.table})) AS column_names,
+           count(*) AS row_count
+    FROM {entity.table}
+    """
+    for entity in SNAPSHOT_RECORDS
+)
+
 LOAD_SONG_TABLE = f"SELECT file_key, {', '.join(SONG.columns)} FROM {ACCEPTED_RECORDS[SONG]}"
 
 LOAD_ALBUM_TABLE = f"SELECT file_key, {', '.join(ALBUM.columns)} FROM {ACCEPTED_RECORDS[ALBUM]}"

@@ -30,7 +30,9 @@ class CurrentSongs:
     def initialize(self, song: DataFrame) -> None:
         """Fill the table from warehouse rows, unless it exists."""
         if not self.table.exists():
-            self.table.upsert(current_songs(song, *self._VALUES).withColumn("action", F.lit("kept")))
+            self.table.upsert(
+                current_songs(song, *self._VALUES).withColumn("action", F.lit("kept"))
+            )
 
     def merge(self, song: DataFrame) -> None:
         """Take in newly loaded rows. A late row of an older snapshot replaces nothing."""
@@ -121,13 +123,14 @@ class AlbumPerformance:
         """Take in newly loaded rows of the two tables. The first call builds the view."""
         names = self.table.store.read("album_names", self._NAMES)
         scores = self.table.store.read("album_scores", self._SCORES)
-        new_names, new_scores = _unseen(album, names), _unseen(song, scores)
-        touched = new_names.select("album_id").union(new_scores.select("album_id"))
-        totals = album_totals(
-            names.join(touched, "album_id", "left_semi").union(new_names),
-            scores.join(touched, "album_id", "left_semi").union(new_scores),
-        )
-        self.table.upsert(totals, alongside={"album_names": new_names, "album_scores": new_scores})
+        with cached(_unseen(album, names)) as new_names, cached(_unseen(song, scores)) as new_scores:
+            touched = new_names.select("album_id").union(new_scores.select("album_id"))
+            totals = album_totals(
+                names.join(touched, "album_id", "left_semi").union(new_names),
+                scores.join(touched, "album_id", "left_semi").union(new_scores),
+            )
+            additions = {"album_names": new_names, "album_scores": new_scores}
+            self.table.upsert(totals, alongside=additions)
 
     def compared_with(self, earlier: DataFrame) -> DataFrame:
         """The view, with each row's ``previous_total`` in an earlier read and if it ``is_new``."""

@@ -1,5 +1,7 @@
 """Putting predicted popularity to use in playlist curation."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +11,10 @@ from tracklake.operators.latest import latest
 from tracklake.operators.normalize import first_items
 from tracklake.operators.ranking import number_rows, top_k_per_group
 from tracklake.plans.modelling.examples import EXAMPLE_COLUMNS, LABEL, item_examples, song_examples
-from tracklake.plans.modelling.forest import LIGHT_FOREST, PopularityModel
+from tracklake.plans.modelling.forest import LIGHT_FOREST, MODEL_DATASET, PopularityModel
 from tracklake.plans.playlists.contents import FETCH_ORDER, latest_answers
 from tracklake.sources.scratch import materialize
+from tracklake.sources.store import Store
 
 _SONG_VALUES = [name for name in EXAMPLE_COLUMNS if name != "song_id"]
 
@@ -25,6 +28,20 @@ def fit_catalog_model(catalog: DataFrame) -> PopularityModel:
     return PopularityModel.fit(materialize(song_examples(catalog)), LIGHT_FOREST)
 
 
+def saved_model(store: Store, catalog: Callable[[], DataFrame]) -> PopularityModel:
+    """The newest model in ``store``. If there is none, one is first fitted to ``catalog()``."""
+    if not store.batches_of(MODEL_DATASET, last=1):
+        store.add_version({MODEL_DATASET: fit_catalog_model(catalog())})
+    return PopularityModel.load(store)
+
+
+def score_catalog(catalog: DataFrame, model: PopularityModel) -> DataFrame:
+    """Each current song's ``actual`` and ``predicted`` popularity, and the ``residual``."""
+    residual = (F.col(LABEL) - F.col("predicted")).alias("residual")
+    actual = F.col(LABEL).alias("actual")
+    return model.predict(catalog).select("song_id", actual, "predicted", residual)
+
+
 def score_snapshots(snapshots: DataFrame, model: PopularityModel) -> DataFrame:
     """The ``actual`` and ``predicted`` popularity of every song of each decoded snapshot."""
     predictions = model.predict(item_examples(first_items(snapshots), "snapshot_id"))

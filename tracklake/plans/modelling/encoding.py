@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -20,11 +20,11 @@ from tracklake.plans.modelling.features import (
     CATEGORIES,
     NUMERIC_FEATURES,
     SCALED_FEATURES,
-    Ranges,
-    fit_ranges,
+    feature_ranges,
     numeric_features,
 )
-from tracklake.schemas import DOUBLE, INT, LONG, TEXT, struct
+from tracklake.schemas import DOUBLE, LONG, TEXT, struct
+from tracklake.session import run_concurrently
 from tracklake.sources.scratch import materialize
 
 FEATURE_NAMES = [
@@ -37,89 +37,82 @@ _FOLDS = 10
 # A name's mean is drawn towards the overall mean as if by this many average examples.
 _PRIOR_WEIGHT = 1.0
 
-_NAME_TOTALS = struct(column_name=TEXT, category=TEXT, name_fold=INT, total=LONG, examples=LONG)
-_SUMMARY = struct(
+_NAME = ["column_name", "category"]
+_FIGURES = ["total", "examples"]
+_NAMES_SCHEMA = struct(column_name=TEXT, category=TEXT, total=LONG, examples=LONG)
+_SUMMARY_SCHEMA = struct(
     example_count=LONG, mean_label=DOUBLE, **{name: ArrayType(DOUBLE) for name in SCALED_FEATURES}
 )
 
 
 @dataclass(frozen=True)
 class FeatureEncoding:
-    """What the training examples say about ranges and names."""
+    """What the training examples say: their count, mean label and ranges, and totals per name."""
 
-    ranges: Ranges
-    name_totals: DataFrame
-    example_count: int
-    mean_label: float
+    summary: Row
+    names: DataFrame
 
     @classmethod
-    def fit(cls, examples: DataFrame) -> Self:
-        filled = _with_folds(examples)
-        name_totals = materialize(
-            filled.unpivot([LABEL, "name_fold"], CATEGORIES, "column_name", "category")
-            .groupBy("column_name", "category", "name_fold")
+    def fit_encode(cls, examples: DataFrame) -> tuple[Self, DataFrame]:
+        """The encoding of labelled examples, and their own label and ``features``.
+
+        An example's names are described by the other folds only. Its own label would otherwise be
+        part of its features, and the forest would learn to trust them too much.
+        """
+        fold = stable_fold(EXAMPLE_COLUMNS, _FOLDS, SEED, "name encoding")
+        filled = fill_missing(examples, *_INPUTS).withColumn("name_fold", fold)
+        overall = filled.agg(
+            F.count("*").alias("example_count"),
+            F.zeroifnull(F.avg(LABEL)).alias("mean_label"),
+            *feature_ranges(),
+        )
+        per_fold = (
+            filled.unpivot([LABEL, "name_fold"], CATEGORIES, *_NAME)
+            .groupBy(*_NAME, "name_fold")
             .agg(F.sum(LABEL).alias("total"), F.count("*").alias("examples"))
         )
-        count, mean = examples.agg(F.count("*"), F.zeroifnull(F.avg(LABEL))).first()
-        return cls(fit_ranges(filled), name_totals, count, mean)
+        summary, folds = run_concurrently(
+            examples.sparkSession, [overall.first, lambda: materialize(per_fold)]
+        )
+        encoding = cls(summary, folds.groupBy(*_NAME).agg(*[F.sum(f).alias(f) for f in _FIGURES]))
+        other_folds = folds.withColumns(
+            {f: F.sum(f).over(Window.partitionBy(*_NAME)) - F.col(f) for f in _FIGURES}
+        )
+        encoded = encoding._with_features(filled, other_folds, "name_fold")
+        return encoding, encoded.select(LABEL, "features")
+
+    @property
+    def example_count(self) -> int:
+        return self.summary.example_count
 
     def encode(self, examples: DataFrame) -> DataFrame:
         """Add ``features`` to examples with any nulls and any names. Their labels are not read."""
-        names = self.name_totals.groupBy("column_name", "category").agg(
-            F.sum("total").alias("total"), F.sum("examples").alias("examples")
-        )
         filled = fill_missing(examples.withColumn("_given", F.struct("*")), *_INPUTS)
-        return self._with_features(filled, names).select("_given.*", "features")
-
-    def encode_training(self, examples: DataFrame) -> DataFrame:
-        """The label and ``features`` of the examples that this encoding was fitted to.
-
-        An example's names are described by the other folds only. Its own label would otherwise be
-        part of its features, and the forest would learn to trust them too much.
-        """
-        name = Window.partitionBy("column_name", "category")
-        other_folds = self.name_totals.withColumns(
-            {figure: F.sum(figure).over(name) - F.col(figure) for figure in ("total", "examples")}
-        )
-        encoded = self._with_features(_with_folds(examples), other_folds, "name_fold")
-        return encoded.select(LABEL, "features")
+        return self._with_features(filled, self.names).select("_given.*", "features")
 
     def save(self, path: str) -> None:
-        figures = {
-            "example_count": self.example_count,
-            "mean_label": self.mean_label,
-            **{name: list(bounds) for name, bounds in self.ranges.items()},
-        }
-        summary = [F.lit(figures[f.name]).cast(f.dataType).alias(f.name) for f in _SUMMARY]
-        one_row = self.name_totals.sparkSession.range(1, numPartitions=1)
-        one_row.select(*summary).write.parquet(f"{path}/summary")
-        self.name_totals.write.parquet(f"{path}/names")
+        values = [
+            F.lit(self.summary[f.name]).cast(f.dataType).alias(f.name) for f in _SUMMARY_SCHEMA
+        ]
+        one_row = self.names.sparkSession.range(1, numPartitions=1)
+        one_row.select(*values).write.parquet(f"{path}/summary")
+        self.names.write.parquet(f"{path}/names")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        summary = spark.read.schema(_SUMMARY).parquet(f"{path}/summary").first()
         return cls(
-            ranges={name: tuple(summary[name]) for name in SCALED_FEATURES},
-            name_totals=spark.read.schema(_NAME_TOTALS).parquet(f"{path}/names"),
-            example_count=summary.example_count,
-            mean_label=summary.mean_label,
+            spark.read.schema(_SUMMARY_SCHEMA).parquet(f"{path}/summary").first(),
+            spark.read.schema(_NAMES_SCHEMA).parquet(f"{path}/names"),
         )
 
     def _with_features(self, filled: DataFrame, names: DataFrame, *fold: str) -> DataFrame:
-        features = list(numeric_features(self.ranges).values())
+        features = list(numeric_features(self.summary).values())
+        prior = _PRIOR_WEIGHT * self.summary.mean_label
         for column in CATEGORIES:
             figures = names.where(F.col("column_name") == column).select(
-                F.col("category").alias(column),
-                *fold,
-                F.col("total").alias(f"_{column}_total"),
-                F.col("examples").alias(f"_{column}_examples"),
+                F.col("category").alias(column), *fold, F.struct(*_FIGURES).alias(f"_{column}")
             )
             filled = lookup(filled, figures, column, *fold, how="left")
-            total, count = F.zeroifnull(f"_{column}_total"), F.zeroifnull(f"_{column}_examples")
-            features += [(total + _PRIOR_WEIGHT * self.mean_label) / (count + _PRIOR_WEIGHT), count]
+            total, count = (F.zeroifnull(f"_{column}.{figure}") for figure in _FIGURES)
+            features += [(total + prior) / (count + _PRIOR_WEIGHT), count]
         return filled.withColumn("features", array_to_vector(F.array(*features)))
-
-
-def _with_folds(examples: DataFrame) -> DataFrame:
-    fold = stable_fold(EXAMPLE_COLUMNS, _FOLDS, SEED, "name encoding")
-    return fill_missing(examples, *_INPUTS).withColumn("name_fold", fold)

@@ -1,9 +1,7 @@
 """Numeric features and one-hot indicators of filled examples."""
 
-from collections.abc import Mapping
-
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.functions.tracks import duration_minutes
@@ -23,31 +21,32 @@ NUMERIC_FEATURES = [
 SCALED_FEATURES = ["duration_ms", "total_tracks", "duration_minutes"]
 CATEGORIES = ["album_name", "artist_name"]
 
-# The least and the greatest value of each scaled feature.
-Ranges = Mapping[str, tuple[float, float]]
-
 
-def fit_ranges(examples: DataFrame) -> Ranges:
-    """Measure the ranges of the scaled features, in one pass."""
+def feature_ranges() -> list[Column]:
+    """Aggregates of the least and the greatest value of each scaled feature, under its name."""
     raw = _raw_features()
-    bounds = [
+    return [
         F.array(F.min(raw[name]), F.max(raw[name])).cast("array<double>").alias(name)
         for name in SCALED_FEATURES
     ]
-    return {name: tuple(pair) for name, pair in examples.agg(*bounds).first().asDict().items()}
 
 
-def numeric_features(ranges: Ranges) -> dict[str, Column]:
-    """The ``NUMERIC_FEATURES``, with ``ranges`` mapped onto 0 to 1. A constant feature is 0."""
+def numeric_features(ranges: Row) -> dict[str, Column]:
+    """The ``NUMERIC_FEATURES``, scaled to between 0 and 1 by a row of :func:`feature_ranges`.
+
+    A constant feature is 0, and a value outside the measured range counts as the nearer end.
+    """
     features = _raw_features()
-    for name, (low, high) in ranges.items():
-        features[name] = F.lit(0.0) if low == high else (features[name] - low) / (high - low)
+    for name in SCALED_FEATURES:
+        low, high = ranges[name]
+        scaled = F.lit(0.0) if low == high else (features[name] - low) / (high - low)
+        features[name] = F.greatest(F.lit(0.0), F.least(F.lit(1.0), scaled))
     return features
 
 
 def song_features(examples: DataFrame) -> DataFrame:
     """Each example's names, label, date parts and scaled measures."""
-    features = numeric_features(fit_ranges(examples))
+    features = numeric_features(examples.agg(*feature_ranges()).first())
     return examples.select(
         "song_id",
         *CATEGORIES,
@@ -85,10 +84,8 @@ def feature_vectors(examples: DataFrame, indicators: DataFrame) -> DataFrame:
     The vector is built as the struct that Spark ML stores vectors as, so no row passes through
     Python. Once written, :func:`read_feature_vectors` reads it as a vector column.
     """
-    entries = [
-        _entry(F.lit(index), value)
-        for index, value in enumerate(numeric_features(fit_ranges(examples)).values())
-    ]
+    numeric = numeric_features(examples.agg(*feature_ranges()).first())
+    entries = [_entry(F.lit(index), value) for index, value in enumerate(numeric.values())]
     for column in CATEGORIES:
         indices = indicators.where(F.col("column_name") == column).select(
             F.col("category").alias(column), F.col("feature_index").alias(f"{column}_index")

@@ -35,7 +35,9 @@ def weekly_history(song: DataFrame) -> DataFrame:
     history = weeks.withColumns(
         {
             "previous": F.when(previous_week == F.date_sub("week_start", 7), previous),
-            "momentum": F.zeroifnull((previous - before) * 7 / F.datediff(previous_week, week_before)),
+            "momentum": F.zeroifnull(
+                (previous - before) * 7 / F.datediff(previous_week, week_before)
+            ),
             "excess": previous - mean_so_far,
         }
     )
@@ -62,4 +64,6 @@ def forecast_latest_week(song: DataFrame) -> DataFrame:
         regression = LinearRegression(labelCol="change", regParam=0.01, solver="normal")
         present = regression.fit(past).transform(present)
         predicted += F.col("prediction") * (examples / (examples + _EXAMPLES_TO_BELIEVE))
-    return present.select("song_id", "week_start", "previous", "actual", predicted.alias("predicted"))
+    return present.select(
+        "song_id", "week_start", "previous", "actual", predicted.alias("predicted")
+    )

@@ -16,6 +16,8 @@ from tracklake.plans.modelling.examples import LABEL, SEED
 from tracklake.session import cached, run_concurrently
 from tracklake.sources.store import Store
 
+MODEL_DATASET = "model"
+
 # Every partition sends statistics on all open tree nodes, so small ones cost more than they gain.
 _MIN_PARTITION_ROWS = 10_000
 _MAX_PARTITION_ROWS = 1_000_000
@@ -51,11 +53,10 @@ class PopularityModel:
         cls, examples: DataFrame, sizes: Sequence[ForestSize], seed: int = SEED
     ) -> list[Self]:
         """Fit one model per size, side by side and on the same encoded examples."""
-        encoding = FeatureEncoding.fit(examples)
+        encoding, encoded = FeatureEncoding.fit_encode(examples)
         if not encoding.example_count:
             return [cls(encoding, None) for _ in sizes]
-        encoded = _in_stable_order(encoding.encode_training(examples), encoding.example_count)
-        with cached(encoded) as training:
+        with cached(_in_stable_order(encoded, encoding.example_count)) as training:
             fits = [partial(_estimator(size, seed).fit, training) for size in sizes]
             return [cls(encoding, fit) for fit in run_concurrently(examples.sparkSession, fits)]
 
@@ -72,7 +73,7 @@ class PopularityModel:
             F.lit(FEATURE_NAMES[: len(shares)]).cast("array<string>"),
             F.lit(shares).cast("array<double>"),
         )
-        spark = self.encoding.name_totals.sparkSession
+        spark = self.encoding.names.sparkSession
         features = spark.tvf.explode(importances).toDF("feature", "importance")
         ranked = top_k(features, [F.desc("importance"), "feature"], k, "importance_rank")
         return ranked.select("importance_rank", "feature", "importance")
@@ -84,8 +85,8 @@ class PopularityModel:
 
     @classmethod
     def load(cls, store: Store) -> Self:
-        """The newest model that was written to ``store`` as the dataset ``model``."""
-        path = store.current_path("model")
+        """The newest model that was written to ``store`` as ``MODEL_DATASET``."""
+        path = store.current_path(MODEL_DATASET)
         has_forest = store.files.exists(f"{path}/forest")
         forest = RandomForestRegressionModel.load(f"{path}/forest") if has_forest else None
         return cls(FeatureEncoding.load(store.spark, f"{path}/encoding"), forest)

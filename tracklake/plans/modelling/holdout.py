@@ -1,13 +1,11 @@
 """The main modelling job: fit the forest on most of the training frame, and test it on the rest."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.operators.frames import null_profile
 from tracklake.plans.modelling.examples import LABEL, fill_missing, train_test_split
-from tracklake.plans.modelling.forest import FULL_FOREST, ForestSize, PopularityModel
+from tracklake.plans.modelling.forest import FULL_FOREST, MODEL_DATASET, ForestSize, PopularityModel
 from tracklake.plans.modelling.metrics import mean_squared_error, r_squared
 from tracklake.sources.scratch import materialize
 from tracklake.sources.store import Store
@@ -20,18 +18,13 @@ class HoldoutRun:
         self._frame = materialize(frame)
         rows = train_test_split(fill_missing(self._frame))
         self._train = rows.where(F.col("split") == "train")
-        self._test = rows.where(F.col("split") == "test")
         self.model = PopularityModel.fit(self._train, size)
-
-    @cached_property
-    def test_predictions(self) -> DataFrame:
-        """The test rows, with ``predicted`` and the ``residual`` that it leaves."""
-        predictions = self.model.predict(self._test)
-        return predictions.withColumn("residual", F.col(LABEL) - F.col("predicted"))
+        predictions = self.model.predict(rows.where(F.col("split") == "test"))
+        self._test = predictions.withColumn("residual", F.col(LABEL) - F.col("predicted"))
 
     def scored(self) -> DataFrame:
-        """All rows with their ``split``. Training rows have no prediction or residual."""
-        return self._train.unionByName(self.test_predictions, allowMissingColumns=True)
+        """All rows with their ``split``; test rows have ``predicted`` and its ``residual``."""
+        return self._train.unionByName(self._test, allowMissingColumns=True)
 
     def metrics(self) -> DataFrame:
         """One row: the sizes of the frame and its test side, and the errors on the latter."""
@@ -61,10 +54,11 @@ class HoldoutRun:
 
     def write_results(self, store: Store) -> None:
         """Write the model, its test predictions and its reports, as one new version."""
+        self._test = materialize(self._test)
         store.add_version(
             {
-                "model": self.model,
-                "test_predictions": self.test_predictions,
+                MODEL_DATASET: self.model,
+                "test_predictions": self._test,
                 "metrics": self.metrics(),
                 "top_features": self.model.top_features(),
                 "null_profile": null_profile(self._frame),

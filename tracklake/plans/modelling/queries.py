@@ -10,7 +10,7 @@ from tracklake.operators.frames import null_profile
 from tracklake.operators.normalize import decode_snapshots
 from tracklake.plans.maintenance.rebuilds import current_catalog
 from tracklake.plans.modelling import curation, examples, features, forecast, metrics, validation
-from tracklake.plans.modelling.forest import PopularityModel
+from tracklake.plans.modelling.forest import MODEL_DATASET, PopularityModel
 from tracklake.plans.modelling.holdout import HoldoutRun
 from tracklake.sources.scratch import materialize
 from tracklake.sources.store import Store
@@ -28,19 +28,24 @@ def training_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return null_profile(training_frame(spark, data_dir))
 
 
+def fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the training frame's missing values by the zero of their type."""
+    return examples.fill_missing(training_frame(spark, data_dir))
+
+
 def song_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the training frame's missing values, derive its date parts and scale its measures."""
-    return features.song_features(materialize(_filled_frame(spark, data_dir)))
+    return features.song_features(materialize(fill_missing(spark, data_dir)))
 
 
 def category_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the dictionary of one-hot features for album and artist names."""
-    return features.category_indicators(_filled_frame(spark, data_dir))
+    return features.category_indicators(fill_missing(spark, data_dir))
 
 
 def feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every training row's label and sparse feature vector, and list the non-zero entries."""
-    filled = materialize(_filled_frame(spark, data_dir))
+    filled = materialize(fill_missing(spark, data_dir))
     indicators = features.category_indicators(filled)
     written = Store(spark, output_dir).replace_all(
         {"vectors": features.feature_vectors(filled, indicators), "indicators": indicators}
@@ -50,7 +55,7 @@ def feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the filled training frame 80/20 into training and test rows, repeatably."""
-    return examples.train_test_split(_filled_frame(spark, data_dir))
+    return examples.train_test_split(fill_missing(spark, data_dir))
 
 
 def train_popularity_model(
@@ -97,14 +102,23 @@ def tune_popularity_model(
 ) -> DataFrame:
     """Choose the forest's depth by its error on held-out songs, and save the chosen model."""
     model, errors = validation.tune_depth(examples.song_examples(_catalog(Tables(spark, data_dir))))
-    Store(spark, output_dir).add_version({"model": model, "depth_errors": errors})
+    Store(spark, output_dir).add_version({MODEL_DATASET: model, "depth_errors": errors})
     return errors
 
 
+def predict_popularity(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Score every current song with the model in ``output_dir``, training one if there is none."""
+    catalog = materialize(_catalog(Tables(spark, data_dir)))
+    model = curation.saved_model(Store(spark, output_dir), lambda: catalog)
+    return curation.score_catalog(catalog, model)
+
+
 def hit_candidates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank the songs that are new in the pending snapshots by predicted popularity."""
     tables, store = Tables(spark, data_dir), Store(spark, output_dir)
-    store.add_version({"model": curation.fit_catalog_model(_catalog(tables))})
+    store.add_version({MODEL_DATASET: curation.fit_catalog_model(_catalog(tables))})
     snapshots = decode_snapshots(tables.raw_snapshots)
     ranked = curation.hit_candidates(snapshots, tables.song, PopularityModel.load(store))
     return store.replace("hit_candidates", ranked)
@@ -126,9 +140,5 @@ def forecast_next_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_latest_week(Tables(spark, data_dir).song)
 
 
-def _filled_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    return examples.fill_missing(training_frame(spark, data_dir))
-
-
 def _catalog(tables: Tables) -> DataFrame:
     return current_catalog(tables.song, tables.album, tables.artist)

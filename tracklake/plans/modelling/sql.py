@@ -11,12 +11,15 @@ JOIN (SELECT DISTINCT album_id, name, release_date, total_tracks FROM album) USI
 JOIN (SELECT DISTINCT artist_id, artist_name FROM artist) USING (artist_id)
 """
 
-_FILLED = f"""(
-    SELECT coalesce(COLUMNS(['song_id', 'album_name', 'artist_name']), '0') AS '\\0',
-           coalesce(COLUMNS(['duration_ms', 'popularity', 'total_tracks']), 0) AS '\\0',
-           coalesce(COLUMNS(['song_added', 'release_date']), DATE '1970-01-01') AS '\\0'
-    FROM ({TRAINING_FRAME})
-)"""
+FILL_MISSING = f"""
+SELECT coalesce(song_id, '0') AS song_id, coalesce(song_name, '0') AS song_name,
+       coalesce(duration_ms, 0) AS duration_ms, coalesce(popularity, 0) AS popularity,
+       coalesce(song_added, DATE '1970-01-01') AS song_added,
+       coalesce(album_name, '0') AS album_name,
+       coalesce(release_date, DATE '1970-01-01') AS release_date,
+       coalesce(total_tracks, 0) AS total_tracks, coalesce(artist_name, '0') AS artist_name
+FROM ({TRAINING_FRAME})
+"""
 
 
 def _scaled(value: str) -> str:
@@ -37,7 +40,7 @@ SELECT song_id, album_name, artist_name, popularity, year(song_added)::INT AS so
        {_scaled("duration_ms::DOUBLE")} AS duration_ms_scaled,
        {_scaled("total_tracks::DOUBLE")} AS total_tracks_scaled,
        {_scaled("(duration_ms / 60000)")} AS duration_minutes_scaled
-FROM {_FILLED}
+FROM ({FILL_MISSING})
 """
 
 CATEGORY_INDICATORS = f"""
@@ -50,7 +53,7 @@ FROM (SELECT column_name, category, count(*) AS row_count,
              category > min(category) OVER (PARTITION BY column_name) AS kept
       FROM (SELECT unnest(['album_name', 'artist_name']) AS column_name,
                    unnest([album_name, artist_name]) AS category
-            FROM {_FILLED})
+            FROM ({FILL_MISSING}))
       GROUP BY column_name, category)
 """
 

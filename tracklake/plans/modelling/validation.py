@@ -51,7 +51,9 @@ def tune_depth(
     songs = materialize(songs)
     held_out = stable_fraction(["song_id"], SEED, "validation") < TEST_SHARE
     sizes = [ForestSize(trees, depth) for depth in depths]
-    models = dict(zip(depths, PopularityModel.fit_sizes(songs.where(~held_out), sizes), strict=True))
+    models = dict(
+        zip(depths, PopularityModel.fit_sizes(songs.where(~held_out), sizes), strict=True)
+    )
     errors = materialize(
         union_all(
             model.predict(songs.where(held_out)).agg(

@@ -27,7 +27,10 @@ def snapshot_faults(snapshots: DataFrame) -> DataFrame:
             tracks, lambda track: F.coalesce(F.array_size(track["album"]["artists"]), F.lit(0)) == 0
         ),
     }
-    sizes = {"playlist_count": F.array_size(F.map_keys(playlists)), "item_count": F.array_size(items)}
+    sizes = {
+        "playlist_count": F.array_size(F.map_keys(playlists)),
+        "item_count": F.array_size(items),
+    }
     status = (
         F.when(F.col("item_count").isNull(), "invalid")
         .when(F.col("item_count") == 0, "empty")

@@ -74,6 +74,11 @@ def daily_record_counts(
     return Store(spark, output_dir).replace("daily_record_counts", counts)
 
 
+def load_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the days on which a table received nothing, or far less or more than usual."""
+    return table_checks.load_alerts(Tables(spark, data_dir).warehouse)
+
+
 def consistency_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -97,3 +102,8 @@ def orphan_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the songs that the views and the model lose because their album or artist is missing."""
     tables = Tables(spark, data_dir)
     return table_checks.orphan_songs(tables.song, tables.album, tables.artist)
+
+
+def namesake_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the artists that the views merge with a namesake or split over several names."""
+    return table_checks.namesake_artists(Tables(spark, data_dir).artist)

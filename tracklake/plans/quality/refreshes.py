@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tracklake.functions.dates import EPOCH, seconds_between, utc_literal
 from tracklake.functions.payloads import has_items
+from tracklake.operators.joins import count_copies, lookup
 
 REFRESH_SECONDS = 8 * 3600
 TOLERATED_GAP_SECONDS = 12 * 3600
@@ -25,22 +26,21 @@ def missed_refreshes(playlist_fetches: DataFrame) -> DataFrame:
     )
     in_order = Window.partitionBy("playlist_id").orderBy("slot")
     length = seconds_between(F.col("gap_start"), F.col("gap_end"))
-    gap_slots = (
+    missed_runs = F.floor((F.floor(length) + REFRESH_SECONDS / 2) / REFRESH_SECONDS) - 1
+    gaps = (
         calls.where("good")
         .groupBy("playlist_id", "slot")
         .agg(F.min("fetched_at").alias("gap_end"), F.max("fetched_at").alias("last_good"))
         .withColumn("gap_start", F.lag("last_good").over(in_order))
         .where(length > TOLERATED_GAP_SECONDS)
-        .withColumn("slot", F.explode(F.sequence(_slot(F.col("gap_start")), "slot")))
+        .select("playlist_id", "gap_start", "gap_end", missed_runs.alias("missed_runs"))
     )
-    failures = calls.where(~F.col("good")).distinct()
+    slots = F.explode(F.sequence(_slot(F.col("gap_start")), _slot(F.col("gap_end"))))
     inside = (F.col("fetched_at") > F.col("gap_start")) & (F.col("fetched_at") < F.col("gap_end"))
-    missed_runs = F.floor((F.floor(length) + REFRESH_SECONDS / 2) / REFRESH_SECONDS) - 1
-    return (
-        gap_slots.join(failures, ["playlist_id", "slot"], "left")
-        .groupBy("playlist_id", "gap_start", "gap_end", missed_runs.alias("missed_runs"))
-        .agg(F.count_if(inside).alias("failed_calls"))
-    )
+    failures = calls.where(~F.col("good")).distinct()
+    in_gaps = lookup(failures, gaps.withColumn("slot", slots), "playlist_id", "slot").where(inside)
+    gap = ["playlist_id", "gap_start"]
+    return gaps.join(count_copies(in_gaps, gap, "failed_calls"), gap, "left").fillna(0, "failed_calls")
 
 
 def _slot(moment: Column) -> Column:

@@ -111,6 +111,22 @@ FROM (SELECT *, loaded_at::DATE AS load_date,
 GROUP BY table_name, load_date
 """
 
+LOAD_ALERTS = f"""
+WITH loads AS (SELECT table_name, loaded_at::DATE AS load_date, loaded_at FROM ({_ALL_ROWS})),
+calendar AS (
+    SELECT table_name,
+           unnest(generate_series(
+               min(load_date), (SELECT max(load_date) FROM loads), INTERVAL 1 DAY))::DATE AS load_date
+    FROM loads GROUP BY table_name
+)
+SELECT *, CASE WHEN row_count = 0 THEN 'silent' WHEN 2 * row_count < usual_rows THEN 'low'
+               WHEN row_count > 2 * usual_rows THEN 'high' ELSE 'ok' END AS status
+FROM (SELECT table_name, load_date, count(loaded_at) AS row_count,
+             avg(count(loaded_at)) OVER (PARTITION BY table_name ORDER BY load_date
+                 ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS usual_rows
+      FROM calendar LEFT JOIN loads USING (table_name, load_date) GROUP BY table_name, load_date)
+"""
+
 _KEY_CHECKS = " UNION ALL ".join(
     f"""
     SELECT '{entity.table}' AS table_name,
@@ -163,3 +179,11 @@ FROM (SELECT *, NOT EXISTS (FROM album WHERE album.album_id = song.album_id) AS
       FROM song WHERE song_id IS NOT NULL)
 WHERE album_missing OR artist_missing GROUP BY ALL
 """
+
+NAMESAKE_ARTISTS = """
+SELECT artist_id, artist_name, count(*) AS artist_rows,
+       count(*) OVER (PARTITION BY artist_name) AS ids_of_name,
+       count(*) OVER (PARTITION BY artist_id) AS names_of_id
+FROM artist WHERE artist_id IS NOT NULL GROUP BY artist_id, artist_name
+QUALIFY ids_of_name > 1 OR names_of_id > 1
+"""

@@ -28,7 +28,7 @@ def preview(tables: WarehouseTables, n: int = 10) -> DataFrame:
 
 def daily_record_counts(tables: WarehouseTables) -> DataFrame:
     """Per table and day of loading: rows, snapshots, ids seen for the first time, rows so far."""
-    rows = _stacked(tables).withColumn("load_date", F.to_date("loaded_at"))
+    rows = _stacked(tables)
     day = ["table_name", "load_date"]
     loads = rows.groupBy(*day).agg(
         F.count("*").alias("row_count"), F.count_distinct("snapshot_id").alias("snapshot_count")
@@ -44,6 +44,37 @@ def daily_record_counts(tables: WarehouseTables) -> DataFrame:
     )
 
 
+def load_alerts(tables: WarehouseTables, factor: float = 2.0) -> DataFrame:
+    """Each table's rows per day against the mean of the seven days before, with a ``status``.
+
+    A day is ``silent`` without rows, and ``low`` or ``high`` when it is off by more than ``factor``.
+    Days run from a table's first load to the last load of any, so a loader that died shows.
+    """
+    day = ["table_name", "load_date"]
+    loads = count_copies(_stacked(tables), day, "row_count")
+    last_day = loads.agg(F.max("load_date")).scalar()
+    calendar = (
+        loads.groupBy("table_name")
+        .agg(F.min("load_date").alias("first_day"))
+        .withColumn("last_day", last_day)
+        .select("table_name", F.explode(F.sequence("first_day", "last_day")).alias("load_date"))
+    )
+    week_before = Window.partitionBy("table_name").orderBy("load_date").rowsBetween(-7, -1)
+    rows, usual = F.col("row_count"), F.col("usual_rows")
+    status = (
+        F.when(rows == 0, "silent")
+        .when(rows * factor < usual, "low")
+        .when(rows > usual * factor, "high")
+        .otherwise("ok")
+    )
+    return (
+        calendar.join(loads, day, "left")
+        .fillna(0, "row_count")
+        .withColumn("usual_rows", F.avg(rows).over(week_before))
+        .withColumn("status", status)
+    )
+
+
 def consistency_report(tables: WarehouseTables) -> DataFrame:
     """The number of ``violations`` of each key and link check, 0 where it passes."""
     copies = F.col("copies")
@@ -143,13 +174,28 @@ def orphan_songs(song: DataFrame, album: DataFrame, artist: DataFrame) -> DataFr
     )
 
 
+def namesake_artists(artist: DataFrame) -> DataFrame:
+    """The artists that grouping by name distorts: merged with a namesake, or split by a rename."""
+    names = count_copies(
+        with_values(artist, "artist_id"), ["artist_id", "artist_name"], "artist_rows"
+    )
+    # As a struct, a null name joins like any other.
+    names = names.withColumn("name", F.struct("artist_name"))
+    with_ids = lookup(names, count_copies(names, ["name"], "ids_of_name"), "name")
+    return (
+        lookup(with_ids, count_copies(names, ["artist_id"], "names_of_id"), "artist_id")
+        .where(F.greatest("ids_of_name", "names_of_id") > 1)
+        .select("artist_id", "artist_name", "artist_rows", "ids_of_name", "names_of_id")
+    )
+
+
 def _stacked(tables: WarehouseTables) -> DataFrame:
     return union_all(
         rows.select(
             F.lit(entity.table).alias("table_name"),
             F.col(entity.id_column).alias("id"),
             "snapshot_id",
-            "loaded_at",
+            F.to_date("loaded_at").alias("load_date"),
         )
         for entity, rows in tables.items()
     )

@@ -1,9 +1,16 @@
 """Catalog entries that make written Parquet folders available to SQL."""
 
+import re
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 
+def namespace_of(folder: str) -> str:
+    """A namespace named after a folder, so that a trial run does not take over the real tables."""
+    return "tracklake_" + re.sub(r"\W", "_", folder.rsplit("/", 1)[-1], flags=re.ASCII)
+
+
 def create_namespace(spark: SparkSession, name: str, location: str) -> None:
     """Create a namespace unless it exists."""
     spark.sql(

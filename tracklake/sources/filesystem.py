@@ -21,10 +21,15 @@ class FileSystem:
     def is_file(self, path: str) -> bool:
         return self._fs.isFile(self._path(path))
 
-    def glob(self, pattern: str) -> list[str]:
-        """The sorted paths that match ``pattern``."""
+    def count(self, pattern: str) -> int:
+        """The number of paths that match ``pattern``."""
+        return len(self._fs.globStatus(self._path(pattern)) or [])
+
+    def glob(self, pattern: str, last: int | None = None) -> list[str]:
+        """The paths that match ``pattern`` in order, or only the ``last`` few of them."""
         matches = self._fs.globStatus(self._path(pattern)) or []
-        return sorted(status.getPath().toString() for status in matches)
+        first = 0 if last is None else max(len(matches) - last, 0)
+        return [matches[index].getPath().toString() for index in range(first, len(matches))]
 
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))

@@ -10,32 +10,26 @@ from tracklake.operators.latest import latest
 from tracklake.schemas import TEXT, struct
 from tracklake.sources.store import Outputs, Store
 
+_MAX_CHANGES = 16
+
 
 class KeyedTable:
     """Upserts into Parquet, at a cost that follows the changes rather than the table.
 
     An upsert writes only the changed rows, and a read lays them over the last full copy. After
-    ``max_changes`` such upserts the next one writes a full copy again, which keeps reads cheap.
+    a number of such upserts the next one writes a full copy again, which keeps reads cheap.
     """
 
-    def __init__(
-        self,
-        store: Store,
-        name: str,
-        schema: StructType,
-        keys: Sequence[str],
-        max_changes: int = 16,
-    ) -> None:
+    def __init__(self, store: Store, name: str, schema: StructType, keys: Sequence[str]) -> None:
         self.store = store
         self.name = name
         self._schema = schema
         self._keys = list(keys)
-        self._max_changes = max_changes
         self._changes = f"{name}_changes"
 
     def exists(self) -> bool:
         """Whether the table has been written to."""
-        return bool(self.store.batches_of(self.name))
+        return bool(self.store.batches_of(self.name, last=1))
 
     def read(self) -> DataFrame:
         """The table as it is now; later upserts do not show in the returned frame."""
@@ -56,7 +50,7 @@ class KeyedTable:
         """
         rows = rows.select(*self._schema.fieldNames())
         copy, changes = self._live_batches()
-        if copy and len(changes) < self._max_changes:
+        if copy and len(changes) < _MAX_CHANGES:
             own = {self._changes: rows}
         else:
             own = {self.name: self._overlay(self.read(), rows) if copy else rows}
@@ -67,5 +61,6 @@ class KeyedTable:
 
     def _live_batches(self) -> tuple[list[str], list[str]]:
         """The last full copy, if there is one, and the changes since."""
-        copy = self.store.batches_of(self.name)[-1:]
-        return copy, [batch for batch in self.store.batches_of(self._changes) if [batch] > copy]
+        copy = self.store.batches_of(self.name, last=1)
+        changes = self.store.batches_of(self._changes, last=_MAX_CHANGES)
+        return copy, [batch for batch in changes if batch > copy[0]]

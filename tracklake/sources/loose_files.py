@@ -1,6 +1,7 @@
 """Folders of single JSON and CSV files, as other tools leave them, read as tables of files.
 
-Both readers take a batch or a stream reader. Spark's file sources pass over files of zero bytes.
+Both functions take a batch or a stream reader. They leave out the batches that this library wrote
+into the same folders, and Spark's file sources pass over files of zero bytes.
 """
 
 from pyspark.sql import DataFrame, DataFrameReader
@@ -37,16 +38,10 @@ def read_snapshot_files(reader: Reader, root: str) -> DataFrame:
 
 
 def read_staged_files(reader: Reader, root: str) -> DataFrame:
-    """The ``.csv`` files in the staging folder under the URI ``root``, as ``staged_files``.
-
-    The batches that this library staged there are left out; the warehouse loads those by batch.
-    """
+    """The ``.csv`` files in the staging folder under the URI ``root``, as ``staged_files``."""
     key = F.col("file_key")
-    return (
-        _read_files(reader, root, STAGING_FOLDER, "*.csv")
-        .where(~key.contains("/batch="))
-        .select("file_key", run_id_of(key).alias("snapshot_id"), "modified_at", "body")
-    )
+    files = _read_files(reader, root, STAGING_FOLDER, "*.csv")
+    return files.select("file_key", run_id_of(key).alias("snapshot_id"), "modified_at", "body")
 
 
 def _read_files(reader: Reader, root: str, folder: str, pattern: str) -> DataFrame:
@@ -55,6 +50,7 @@ def _read_files(reader: Reader, root: str, folder: str, pattern: str) -> DataFra
         .schema(_BINARY_FILES)
         .options(recursiveFileLookup=True, pathGlobFilter=pattern)
         .load(f"{root}/{folder}")
+        .where(~F.col("_metadata.file_path").rlike("/batch=[^/]*/[^/]*$"))
     )
     return files.select(
         F.substr("path", F.lit(len(root) + 2)).alias("file_key"),

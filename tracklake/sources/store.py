@@ -60,13 +60,14 @@ class Store:
         """The committed batches of a kind, oldest first."""
         return [path.rsplit("/", 1)[1] for path in self.files.glob(self._commit(f"{kind}-*"))]
 
-    def batches_of(self, dataset: str, kind: str = "*") -> list[str]:
-        """The batches of a kind that a dataset holds, oldest first."""
-        return [path.rsplit("=", 1)[1] for path in self.files.glob(self.path(dataset, f"{kind}-*"))]
+    def batches_of(self, dataset: str, kind: str = "*", last: int | None = None) -> list[str]:
+        """The batches of a kind that a dataset holds, oldest first: all, or the ``last`` few."""
+        paths = self.files.glob(self.path(dataset, f"{kind}-*"), last)
+        return [path.rsplit("=", 1)[1] for path in paths]
 
     def next_batch(self, kind: str) -> str:
         """The name for the next batch of a kind."""
-        return batch_name(kind, len(self.batches(kind)))
+        return batch_name(kind, self.files.count(self._commit(f"{kind}-*")))
 
     def has_batch(self, batch: str) -> bool:
         return self.files.exists(self._commit(batch))
@@ -105,7 +106,7 @@ class Store:
 
     def current_path(self, dataset: str) -> str:
         """Where the newest version of a dataset lies."""
-        versions = self.batches_of(dataset, _VERSION)
+        versions = self.batches_of(dataset, _VERSION, last=1)
         if not versions:
             raise FileNotFoundError(f"no version of {self.path(dataset)} has been written")
         return self.path(dataset, versions[-1])

@@ -23,11 +23,8 @@ SCHEMAS = {
 
 FILES_PER_TRIGGER = 1000
 
-# Tables that a folder of files can stand for: the folder, and the reader of its single files.
-_FILE_AREAS = {
-    "raw_snapshots": (f"{RAW_FOLDER}/{PENDING_FOLDER}", read_snapshot_files),
-    "staged_files": (STAGING_FOLDER, read_staged_files),
-}
+# The folders whose files can stand for a table.
+_FILE_AREAS = {"raw_snapshots": f"{RAW_FOLDER}/{PENDING_FOLDER}", "staged_files": STAGING_FOLDER}
 
 # By default a stream ignores files dated a week before its newest one, such as restored backups.
 _NO_AGE_LIMIT = "36500d"
@@ -58,11 +55,11 @@ class Tables:
 
     @cached_property
     def raw_snapshots(self) -> DataFrame:
-        return _spread(self._batch("raw_snapshots"), "snapshot_id")
+        return spread(self._batch("raw_snapshots"), "snapshot_id")
 
     @cached_property
     def staged_files(self) -> DataFrame:
-        return _spread(self._batch("staged_files"), "file_key")
+        return spread(self._batch("staged_files"), "file_key")
 
     @cached_property
     def song(self) -> DataFrame:
@@ -88,7 +85,7 @@ class Tables:
         """Where a table lies, if the folder holds it."""
         places = [f"{name}.parquet", f"{name}/{VERSION_PATTERN}", name]
         if name in _FILE_AREAS:
-            places.append(_FILE_AREAS[name][0])
+            places.append(_FILE_AREAS[name])
         for place in places:
             if matches := self._files.glob(f"{self.folder}/{place}"):
                 return matches[-1]
@@ -107,18 +104,19 @@ class Tables:
         if location is None:
             raise FileNotFoundError(f"{self.folder} holds no table {name}")
         reader = new_reader().schema(SCHEMAS[name]).option("recursiveFileLookup", True)
-        area, read_single_files = _FILE_AREAS.get(name, (None, None))
-        if location == f"{self.folder}/{area}":
+        if location.endswith(_FILE_AREAS["staged_files"]):
+            return read_staged_files(new_reader(), self.folder)
+        if location.endswith(_FILE_AREAS["raw_snapshots"]):
             packed = reader.option("pathGlobFilter", "*.parquet").parquet(location)
-            return packed.unionByName(read_single_files(new_reader(), self.folder))
+            return packed.unionByName(read_snapshot_files(new_reader(), self.folder))
         if isinstance(reader, DataStreamReader) and self._files.is_file(location):
             # A stream takes a folder or a pattern, so a single file is given as a pattern.
             location = f"{location[:-1]}[{location[-1]}]"
         return reader.parquet(location)
 
 
-def _spread(documents: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a table of documents.
+def spread(documents: DataFrame, key: str) -> DataFrame:
+    """Give every core a share of a freshly read table of documents.
 
     Documents compress so well that much text to parse can arrive in very few splits. A table that
     has a split per core is left where it is, so large inputs are never shuffled.

@@ -1,6 +1,7 @@
-"""Figures over streams of warehouse rows.
+"""Streaming aggregations over warehouse rows.
 
-All are built from aggregates and joins whose result does not depend on the order of arrival.
+Their state holds one entry per song, artist or interval, not per row, and their results do not
+depend on the order of arrival.
 """
 
 from collections.abc import Mapping
@@ -24,12 +25,16 @@ def load_monitor(tables: Mapping[Entity, DataFrame]) -> DataFrame:
         rows.select(F.lit(entity.table).alias("table_name"), "snapshot_at", delay.alias("delay"))
         for entity, rows in tables.items()
     )
-    windows = loads.groupBy("table_name", F.window("snapshot_at", REFRESH_INTERVAL)).agg(
-        F.count("*").alias("row_count"),
-        F.count_if(F.col("delay") > LATE_AFTER_SECONDS).alias("late_rows"),
-        F.max("delay").alias("max_delay_seconds"),
+    return (
+        loads.groupBy("table_name", F.window("snapshot_at", REFRESH_INTERVAL))
+        .agg(
+            F.col("window.start").alias("window_start"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.col("delay") > LATE_AFTER_SECONDS).alias("late_rows"),
+            F.max("delay").alias("max_delay_seconds"),
+        )
+        .drop("window")
     )
-    return _by_window_start(windows)
 
 
 def current_songs(song: DataFrame) -> DataFrame:
@@ -48,34 +53,6 @@ def current_songs(song: DataFrame) -> DataFrame:
     )
 
 
-def artist_popularity_windows(song: DataFrame) -> DataFrame:
-    """Each artist's popularity over a day that slides by one refresh. Reloaded rows count once."""
-    observed = ["snapshot_id", "snapshot_at", "song_id", "artist_id", "popularity"]
-    windows = (
-        with_values(song.select(*observed), *observed)
-        .dropDuplicates()
-        .groupBy("artist_id", F.window("snapshot_at", "24 hours", REFRESH_INTERVAL))
-        .agg(
-            F.count("*").alias("observations"),
-            F.avg("popularity").alias("avg_popularity"),
-            F.max("popularity").alias("max_popularity"),
-        )
-    )
-    return _by_window_start(windows)
-
-
-def songs_with_albums(song: DataFrame, album: DataFrame) -> DataFrame:
-    """Each song with the album details of its own snapshot, whichever of them arrives first.
-
-    Both sides are deduplicated first, so batches that were loaded twice do not multiply.
-    """
-    key = ["snapshot_id", "album_id"]
-    details = [F.col("name").alias("album_name"), "release_date", "total_tracks"]
-    songs = song.select(*key, "song_id", "popularity").dropDuplicates()
-    albums = album.select(*key, "name", "release_date", "total_tracks").dropDuplicates()
-    return songs.join(albums, key).select("snapshot_id", "song_id", "popularity", "album_id", *details)
-
-
 def artist_figures(song: DataFrame, artist: DataFrame) -> DataFrame:
     """Song rows, distinct songs and mean popularity of each artist that is in both tables.
 
@@ -100,9 +77,3 @@ def artist_figures(song: DataFrame, artist: DataFrame) -> DataFrame:
         .where((F.col("song_rows") > 0) & (F.col("artist_rows") > 0))
         .drop("artist_rows")
     )
-
-
-def _by_window_start(windows: DataFrame) -> DataFrame:
-    return windows.withColumn("window", F.col("window.start")).withColumnRenamed(
-        "window", "window_start"
-    )

@@ -17,15 +17,21 @@ from tracklake.plans.ingest.landing import LandingArea
 from tracklake.plans.ingest.staging import StagingArea
 from tracklake.plans.ingest.warehouse import Warehouse
 from tracklake.plans.maintenance.rebuilds import current_catalog
-from tracklake.plans.modelling.curation import fit_catalog_model, score_snapshots
-from tracklake.plans.modelling.forest import PopularityModel
+from tracklake.plans.modelling.curation import saved_model, score_snapshots
 from tracklake.schemas import ENTITIES
 from tracklake.sources.keyed_table import KeyedTable
 from tracklake.sources.scratch import scratch_folder
 from tracklake.sources.store import Store
 from tracklake.sources.tables import Tables
 from tracklake.streaming import figures
-from tracklake.streaming.runner import append_to, await_all, for_each_delivery, upsert_into
+from tracklake.streaming.incremental import ArtistWindows, SongsWithAlbums
+from tracklake.streaming.runner import (
+    append_to,
+    await_all,
+    for_each_batch,
+    for_each_delivery,
+    upsert_into,
+)
 
 
 def stream_transform_snapshots(
@@ -57,7 +63,9 @@ def archive_processed_snapshots(
         landing.transform_and_archive(staging)
 
     snapshots = tables.stream("raw_snapshots")
-    await_all(for_each_delivery(snapshots, "snapshot_id", process, landing.store, "admit", interval))
+    await_all(
+        for_each_delivery(snapshots, "snapshot_id", process, landing.store, "admit", interval)
+    )
     return landing.inventory()
 
 
@@ -68,7 +76,9 @@ def stream_auto_ingest(
     warehouse = Warehouse(spark, output_dir or scratch_folder(spark))
     files = Tables(spark, data_dir).stream("staged_files")
     await_all(
-        for_each_delivery(files, "file_key", warehouse.load_files, warehouse.store, "load", interval)
+        for_each_delivery(
+            files, "file_key", warehouse.load_files, warehouse.store, "load", interval
+        )
     )
     return union_all(
         warehouse.table(entity).select(
@@ -121,19 +131,20 @@ def stream_artist_popularity_windows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep each artist's popularity over a sliding day, unaffected by batches loaded twice."""
-    windows = figures.artist_popularity_windows(Tables(spark, data_dir).stream("song"))
-    keys = ["artist_id", "window_start"]
-    return _keep_current(windows, keys, Store(spark, output_dir), "artist_windows", interval)
+    windows = ArtistWindows(Store(spark, output_dir))
+    arrivals = windows.arrivals(Tables(spark, data_dir).stream("song"))
+    await_all(for_each_batch(arrivals, windows.add, windows.store, "artist_windows", interval))
+    return windows.read()
 
 
 def stream_songs_with_albums(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Join the song and album streams, so that each song gets the album of its own snapshot."""
-    tables, store = Tables(spark, data_dir), Store(spark, output_dir)
-    joined = figures.songs_with_albums(tables.stream("song"), tables.stream("album"))
-    await_all(append_to(joined, store, "songs_with_albums", interval))
-    return store.read("songs_with_albums", joined.schema)
+    tables, joined = Tables(spark, data_dir), SongsWithAlbums(Store(spark, output_dir))
+    arrivals = joined.arrivals(tables.stream("song"), tables.stream("album"))
+    await_all(for_each_batch(arrivals, joined.add, joined.store, "songs_with_albums", interval))
+    return joined.read()
 
 
 def stream_score_songs(
@@ -144,11 +155,8 @@ def stream_score_songs(
     A model is trained on the warehouse only if ``output_dir`` holds none yet.
     """
     tables, store = Tables(spark, data_dir), Store(spark, output_dir)
-    if not store.batches_of("model"):
-        catalog = current_catalog(tables.song, tables.album, tables.artist)
-        store.add_version({"model": fit_catalog_model(catalog)})
-    snapshots = decode_snapshots(tables.stream("raw_snapshots"))
-    predictions = score_snapshots(snapshots, PopularityModel.load(store))
+    model = saved_model(store, lambda: current_catalog(tables.song, tables.album, tables.artist))
+    predictions = score_snapshots(decode_snapshots(tables.stream("raw_snapshots")), model)
     await_all(append_to(predictions, store, "predictions", interval))
     return store.read("predictions", predictions.schema)
 

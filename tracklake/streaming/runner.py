@@ -48,21 +48,35 @@ def for_each_delivery(
     return _start(documents.writeStream.foreachBatch(handle_batch), store, name, interval)
 
 
-def upsert_into(
-    aggregates: DataFrame, table: KeyedTable, interval: str | None = None
+def for_each_batch(
+    rows: DataFrame,
+    commit: Callable[[DataFrame, str], None],
+    store: Store,
+    name: str,
+    interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep ``table`` equal to a streaming aggregation, by writing the rows that change."""
+    """Pass the new or changed rows of each micro-batch to ``commit``, once.
+
+    ``commit`` must write to ``store`` under the batch name that it is given.
+    """
 
-    def handle_batch(changed: DataFrame, number: int) -> None:
-        batch = batch_name(table.name, number)
-        if table.store.has_batch(batch):
+    def handle_batch(batch_rows: DataFrame, number: int) -> None:
+        batch = batch_name(name, number)
+        if store.has_batch(batch):
             # A replayed micro-batch must still run, or its state would not be saved.
-            changed.write.format("noop").mode("append").save()
+            batch_rows.write.format("noop").mode("append").save()
         else:
-            table.upsert(changed, batch)
+            commit(batch_rows, batch)
+
+    writer = rows.writeStream.outputMode("update").foreachBatch(handle_batch)
+    return _start(writer, store, name, interval)
 
-    writer = aggregates.writeStream.outputMode("update").foreachBatch(handle_batch)
-    return _start(writer, table.store, table.name, interval)
+
+def upsert_into(
+    aggregates: DataFrame, table: KeyedTable, interval: str | None = None
+) -> StreamingQuery:
+    """Keep ``table`` equal to a streaming aggregation, by writing the rows that change."""
+    return for_each_batch(aggregates, table.upsert, table.store, table.name, interval)
 
 
 def append_to(
