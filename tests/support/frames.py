@@ -17,7 +17,10 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
 
 
 def evaluate(
-    spark: SparkSession, function: Callable[[Column], Column], values: Iterable, kind: str = "string"
+    spark: SparkSession,
+    function: Callable[[Column], Column],
+    values: Iterable,
+    kind: str = "string",
 ) -> list:
     """``function`` of each value, in order."""
     inputs = frame(spark, f"value {kind}", [(value,) for value in values])

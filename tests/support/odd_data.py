@@ -7,7 +7,9 @@ from datetime import date, timedelta
 from tests.support import rows
 from tracklake.schemas import ALBUM, ARTIST, SONG, Entity
 
-NAMES = [None, "", "NULL", "0", " x ", "x", "X", 'a "b", c', "two\nlines", "\\", "é", "é", "～", "🎺"]
+NAMES = [None, "", "NULL", "0", " x ", "x", "X", 'a "b", c', "two\nlines", "\\"]
+# One letter in two Unicode forms, and two that UTF-16 would sort the other way.
+NAMES += ["\u00e9", "e\u0301", "\uff5e", "\U0001f3ba"]
 RUNS = range(-9, 36)
 
 _DAYS = [
@@ -154,7 +156,7 @@ class OddData:
     def _field(self, value: object) -> str:
         if value is None:
             return self._pick("", "  ", "NULL", '"NULL"')
-        text = f"{value}{self._pick('', ' 04:00:00+00:00')}" if isinstance(value, date) else str(value)
+        text = str(value) + (self._pick("", " 04:00:00+00:00") if isinstance(value, date) else "")
         quoted = '"' + text.replace('"', '""') + '"'
         if not text or text != text.strip() or set(text) & set('",\n'):
             return quoted

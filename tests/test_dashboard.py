@@ -86,4 +86,5 @@ def test_publishing_again_replaces_the_views(spark, data, tables, output_dir):
     data.add(album=[rows.album("a4")])
     assert spark.table("top_albums_by_total_tracks").count() == 3
     counts = dict(rows_of(queries.publish_views(spark, data.path, output_dir)))
-    assert counts["top_albums_by_total_tracks"] == spark.table("top_albums_by_total_tracks").count() == 4
+    assert counts["top_albums_by_total_tracks"] == 4
+    assert spark.table("top_albums_by_total_tracks").count() == 4

@@ -108,7 +108,7 @@ def test_csv_with_very_long_fields_and_records(spark):
 
 
 @settings(max_examples=25, deadline=None)
-@given(st.lists(st.lists(st.text(' ,"\n\r\\aé🎺 ', max_size=6), min_size=1), max_size=20))
+@given(st.lists(st.lists(st.text(' ,"\n\r\\aé🎺\u2028', max_size=6), min_size=1), max_size=20))
 def test_csv_reads_what_the_standard_writer_quotes(spark, records):
     body = io.StringIO()
     csv.writer(body, quoting=csv.QUOTE_ALL, lineterminator="\n").writerows(records)

@@ -4,8 +4,6 @@ import json
 from datetime import date, datetime
 from pathlib import Path
 
-import pytest
-
 from tests.support import rows
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.faults import stopped_before_move
@@ -94,9 +92,10 @@ def test_the_first_occurrence_in_a_snapshot_wins(spark, data):
 
 def test_any_text_survives_staging(spark, data, output_dir):
     texts = [None, "", "NULL", " a ", "a\r\nb", "\r", "\n", '"', '""', '"a"', "a\\", '\\"', "#x"]
-    texts += ["\x00x", "﻿x", "a,b", "\t", "🎺", " ", "song_id", "long " * 20_000]
+    texts += ["\x00x", "\ufeffx", "a,b", "\t", "🎺", "\u2028", "song_id", "long " * 20_000]
     items = [
-        rows.item(text, (text,), name=text, album=rows.track_album(text, name=text)) for text in texts
+        rows.item(text, (text,), name=text, album=rows.track_album(text, name=text))
+        for text in texts
     ]
     queries.transform_snapshots(
         spark, data.add(raw_snapshots=[rows.snapshot(0, items)]), output_dir
@@ -174,3 +173,17 @@ def test_a_refresh_survives_a_stop_at_every_stage(spark, odd_dir, output_dir):
         assert_matches_sql(counts, sql.REFRESH_WAREHOUSE, odd_dir)
     imported = Warehouse(spark, output_dir).table(SONG).where("file_key IS NULL").drop("file_key")
     assert_same_rows(imported, rows_of(Tables(spark, odd_dir).song))
+
+
+def test_a_folder_of_single_files_is_refreshed_in_place(spark, data, tmp_path):
+    bucket = tmp_path / "my bucket"
+    data.add(playlists=[rows.playlist(1, "Hits")])
+    (bucket / "transformed_data/songs_data").mkdir(parents=True)
+    for run in (1, 2):
+        data.add(playlist_fetches=[rows.fetch(1, run, [rows.item("s2")])])
+        queries.write_snapshots(spark, data.path, str(bucket))
+        (bucket / f"transformed_data/songs_data/{run}.csv").write_text(SONG_FILES[0]["body"])
+        counts = queries.refresh_warehouse(spark, str(bucket), str(bucket))
+        assert ("song", 0, run, 2 * run, 3 * run, 2) in rows_of(counts)
+    landed = sorted(file.name for file in (bucket / "raw_data/to_process").iterdir())
+    assert landed == ["raw_20250106T080000_1.json", "raw_20250106T160000_2.json"]

@@ -85,8 +85,9 @@ def test_a_refresh_needs_only_the_new_rows_and_can_be_repeated(spark, data, outp
 def test_going_back_to_an_old_name_is_a_new_version(spark, data):
     names = ["Old"] * 30 + ["New", "Old"]
     data.add(album=[rows.album("a1", run, name=name) for run, name in enumerate(names)])
+    history = queries.album_history(spark, data.path)
     assert_same_rows(
-        queries.album_history(spark, data.path).select("version", "name", "valid_to", "observations"),
+        history.select("version", "name", "valid_to", "observations"),
         [(1, "Old", rows.run_time(30), 30), (2, "New", rows.run_time(31), 1), (3, "Old", None, 1)],
     )
 
@@ -96,7 +97,8 @@ def test_compaction_keeps_the_first_load_and_is_final(spark, data, output_dir):
     reloaded = first | {"loaded_at": first["loaded_at"] + timedelta(days=1)}
     data.add(artist=[reloaded, first, rows.artist("r1", 1), rows.artist("artist_id")])
     figures = ("rows_before", "header_rows", "duplicate_rows", "rows_after")
-    assert rows_of(queries.compact_warehouse(spark, data.path, output_dir), *figures) == [(4, 1, 1, 2)]
+    report = queries.compact_warehouse(spark, data.path, output_dir)
+    assert rows_of(report, *figures) == [(4, 1, 1, 2)]
     kept = Tables(spark, output_dir).artist.where("snapshot_id = 0")
     assert rows_of(kept, "loaded_at") == [(first["loaded_at"],)]
     assert rows_of(queries.compact_warehouse(spark, output_dir), *figures) == [(2, 0, 0, 2)]

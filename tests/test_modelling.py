@@ -87,7 +87,8 @@ def test_the_training_job_scores_and_reports_held_out_rows(spark, sample_dir, ou
         return spark.read.parquet(store.current_path(name)).collect()
 
     [metrics] = report("metrics")
-    assert (metrics.test_rows, metrics.mse, metrics.r2) == pytest.approx((len(test), mse(pairs), r2(pairs)))
+    assert metrics.test_rows == len(test)
+    assert (metrics.mse, metrics.r2) == pytest.approx((mse(pairs), r2(pairs)))
     assert_same_rows(report("test_predictions"), test)
     assert (len(report("null_profile")), len(report("top_features"))) == (9, 10)
     assert PopularityModel.load(store).forest.getNumTrees == 100
@@ -172,6 +173,15 @@ def test_hit_candidates_are_the_unseen_songs_by_prediction(spark, request, folde
         assert correlation(*zip(*pairs, strict=True)) > 0.6
 
 
+def test_the_whole_catalog_is_scored_by_one_saved_model(spark, odd_dir, output_dir):
+    scores = queries.predict_popularity(spark, odd_dir, output_dir).collect()
+    current = query_rows(odd_dir, f"SELECT song_id, popularity FROM {CURRENT_SONGS}")
+    assert_same_rows([row[:2] for row in scores], current)
+    assert all(0 <= row.predicted <= 100 for row in scores)
+    assert_same_rows(queries.predict_popularity(spark, odd_dir, output_dir), scores)
+    assert len(Store(spark, output_dir).batches()) == 1
+
+
 def test_streamed_predictions_are_accurate(spark, sample_dir):
     predictions = stream_score_songs(spark, sample_dir).where("actual IS NOT NULL")
     assert r2(rows_of(predictions, "actual", "predicted")) > 0.6
@@ -185,10 +195,11 @@ def test_a_restarted_stream_keeps_its_model(spark, data, output_dir):
     data.add(**OddData(seed=3).tables())
     stream_score_songs(spark, data.add(raw_snapshots=[unknown_song(100, 1)]), output_dir)
     data.add(song=[rows.song(f"hit {number}", popularity=100) for number in range(200)])
-    result = stream_score_songs(spark, data.add(raw_snapshots=[unknown_song(101, 99)]), output_dir).collect()
+    data.add(raw_snapshots=[unknown_song(101, 99)])
+    result = stream_score_songs(spark, data.path, output_dir).collect()
 
-    expected = f"SELECT snapshot_id, song_id, popularity FROM {SNAPSHOT_SONGS} WHERE song_id NOTNULL"
-    assert_same_rows([row[:3] for row in result], query_rows(data.path, expected))
+    songs = f"SELECT snapshot_id, song_id, popularity FROM {SNAPSHOT_SONGS} WHERE song_id NOTNULL"
+    assert_same_rows([row[:3] for row in result], query_rows(data.path, songs))
     assert all(0 <= row.predicted <= 100 for row in result)
     assert len({row.predicted for row in result if row.song_id == "unknown"}) == 1
 
@@ -207,7 +218,8 @@ def test_the_forecast_is_no_worse_than_last_week(spark, sample_dir):
         WHERE now.week = before.week + 7 AND now.week = (SELECT max(week) FROM weeks)
     """
     assert_same_rows([row[:4] for row in result], query_rows(sample_dir, expected))
-    assert mse((r.actual, r.predicted) for r in result) <= mse((r.actual, r.previous) for r in result)
+    unchanged = mse((row.actual, row.previous) for row in result)
+    assert mse((row.actual, row.predicted) for row in result) <= unchanged
 
 
 def test_the_forecast_does_not_see_the_week_it_predicts(spark, sample_dir):

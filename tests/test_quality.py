@@ -22,7 +22,8 @@ def test_snapshots_are_graded_and_the_invalid_quarantined(spark, data, output_di
         "Up": {"items": [None, rows.item(None), rows.item("s1", album=None)]},
     }
     bodies = [[rows.item("s1")], flawed, {"Down": None}, '{"Up": ']
-    data.add(raw_snapshots=[rows.snapshot(run, body) for run, body in enumerate(bodies)])
+    snapshots = [rows.snapshot(run, body) for run, body in enumerate(bodies)]
+    data.add(raw_snapshots=snapshots)
     assert_same_rows(
         queries.validate_snapshots(spark, data.path, output_dir),
         [
@@ -33,7 +34,7 @@ def test_snapshots_are_graded_and_the_invalid_quarantined(spark, data, output_di
         ],
     )
     quarantine = written(spark, output_dir, "invalid_snapshots")
-    assert rows_of(quarantine, "file_key", "body") == [("raw_data/to_process/raw_3.json", '{"Up": ')]
+    assert rows_of(quarantine, "file_key", "body") == [(snapshots[3]["file_key"], bodies[3])]
 
 
 def test_faults_are_placed_by_record_rather_than_by_line(spark, data, output_dir):
@@ -48,8 +49,9 @@ def test_faults_are_placed_by_record_rather_than_by_line(spark, data, output_dir
     queries.rejected_rows(
         spark, data.add(staged_files=[rows.staged("album_data/1", *lines)]), output_dir
     )
+    log = written(spark, output_dir, "error_log")
     assert_same_rows(
-        written(spark, output_dir, "error_log").select("record_no", "reason", "column_name", "fields"),
+        log.select("record_no", "reason", "column_name", "fields"),
         [
             (3, "bad_value", "release_date", ["a2", "x", "soon", "twelve", None]),
             (4, "field_count", None, ["a3"]),

@@ -43,6 +43,19 @@ def test_a_stopped_commit_is_all_or_nothing(spark, output_dir, stop, expected):
     assert sizes(Store(spark, output_dir)) == expected
 
 
+def test_a_reader_may_open_the_store_in_the_middle_of_a_commit(spark, output_dir, monkeypatch):
+    writer = Store(spark, output_dir)
+    move = writer.files.move
+
+    def move_after_a_reader(source, target):
+        Store(spark, output_dir)
+        move(source, target)
+
+    monkeypatch.setattr(writer.files, "move", move_after_a_reader)
+    writer.commit("load-0", {"left": spark.range(2), "right": spark.range(3)})
+    assert sizes(writer) == [2, 3]
+
+
 def test_a_batch_cannot_be_committed_twice(spark, output_dir):
     store = Store(spark, output_dir)
     store.commit("load-0", {"left": spark.range(2)})
@@ -104,7 +117,8 @@ def write_file(root: Path, key: str, text: str) -> None:
 def test_single_files_stand_in_for_their_tables(spark, tmp_path):
     root = tmp_path / "my bucket"
     document = json.dumps({"Hits é": {"items": [rows.item("s1")]}}, indent=1, ensure_ascii=False)
-    named, unnamed = "raw_data/to_process/raw_20250103T080005_17.json", "raw_data/to_process/x y.json"
+    named = "raw_data/to_process/raw_20250103T080005_17.json"
+    unnamed = "raw_data/to_process/x y.json"
     staged = "transformed_data/artist_data/artist_transformed_20250103T080005_17.csv"
     write_file(root, named, document)
     write_file(root, unnamed, "{}")

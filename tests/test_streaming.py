@@ -55,18 +55,32 @@ def test_aggregation_state_is_kept_on_disk_without_changing_the_session(spark, d
 
 def test_a_file_delivered_again_is_not_loaded_again(spark, data, output_dir):
     file = rows.staged("artist_data/one", rows.ARTIST_HEADER, "r1,Ana,")
-    assert queries.stream_auto_ingest(spark, data.add(staged_files=[file] * 2), output_dir).count() == 1
+    data.add(staged_files=[file, file])
+    assert queries.stream_auto_ingest(spark, data.path, output_dir).count() == 1
     same_body = rows.staged("artist_data/two", body=file["body"])
     data.add(staged_files=[file, same_body])
     assert queries.stream_auto_ingest(spark, data.path, output_dir).count() == 2
 
 
+def test_single_files_are_picked_up_as_they_arrive(spark, tmp_path, output_dir):
+    bucket = tmp_path / "bucket"
+    pending, staged = bucket / "raw_data/to_process", bucket / "transformed_data/artist_data"
+    pending.mkdir(parents=True)
+    staged.mkdir(parents=True)
+    for count in (1, 2):
+        (pending / f"{count}.json").write_text(rows.snapshot(0, [rows.item("s1")])["body"])
+        (staged / f"{count}.csv").write_text(f"{rows.ARTIST_HEADER}\nr1,Ana,")
+        assert queries.stream_transform_snapshots(spark, str(bucket), output_dir).count() == count
+        assert queries.stream_auto_ingest(spark, str(bucket), output_dir).count() == count
+
+
 def test_a_snapshot_is_archived_only_after_it_is_staged(spark, data, output_dir):
     data.add(raw_snapshots=[rows.snapshot(0, "[]"), rows.snapshot(1, [rows.item("s1")])])
 
     def progress():
         places = LandingArea(spark, output_dir).inventory().orderBy("snapshot_id")
-        return [row.status for row in places.collect()], StagingArea(spark, output_dir).listing().count()
+        staged = StagingArea(spark, output_dir).listing()
+        return [row.status for row in places.collect()], staged.count()
 
     with stopped_before_move("/transformed_data/_commits/"):
         queries.archive_processed_snapshots(spark, data.path, output_dir)

@@ -31,7 +31,7 @@ def run_time_of(file_key: Column) -> Column:
 
 def run_id_of(file_key: Column) -> Column:
     """The snapshot id in a file name's :func:`run_label`; null if it has none."""
-    return F.regexp_extract(last_path_segment(file_key), r"\d{8}T\d{6}_(\d+)", 1).try_cast("long")
+    return F.regexp_extract(last_path_segment(file_key), r"\d{8}T\d{6}_(-?\d+)", 1).try_cast("long")
 
 
 def pending_key(snapshot_at: Column, snapshot_id: Column) -> Column:

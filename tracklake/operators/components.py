@@ -23,7 +23,7 @@ _BATCHES_IN_MEMORY = 200
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of the edges ``a``-``b`` with a label of its ``component``. Loops are ignored."""
+    """Each ``node`` of the edges ``a``-``b``, loops aside, with a label of its ``component``."""
     edges = _simplified(edges)
     labels = edges.toDF("node", "component").limit(0)
     merges = []

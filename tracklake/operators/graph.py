@@ -41,7 +41,7 @@ class GroupGraph:
         return self._groups.select(F.explode("members").alias("node")).distinct()
 
     def neighbour_sums(self, values: DataFrame) -> DataFrame:
-        """For each node that has neighbours, its ``degree`` and the ``total`` of their ``value``."""
+        """For each node with neighbours, its ``degree`` and the ``total`` of their ``value``."""
         if self._circles:
             values = materialize(values)
         parts = lookup(self._links, values.toDF("neighbour", "total"), "neighbour").select(
@@ -49,13 +49,15 @@ class GroupGraph:
         )
         if self._circles:
             parts = parts.unionByName(self._circles.neighbour_sums(values))
-        return parts.groupBy("node").agg(F.sum("degree").alias("degree"), F.sum("total").alias("total"))
+        return parts.groupBy("node").agg(
+            F.sum("degree").alias("degree"), F.sum("total").alias("total")
+        )
 
     def degrees(self) -> DataFrame:
         """Every ``node`` with its number of neighbours as ``degree``."""
         nodes = self.nodes()
         linked = self.neighbour_sums(nodes.withColumn("value", F.lit(0)))
-        return nodes.join(linked, "node", "left").select("node", F.zeroifnull("degree").alias("degree"))
+        return nodes.join(linked.drop("total"), "node", "left").fillna(0, "degree")
 
     def components(self) -> DataFrame:
         """Every ``node`` with a label of its connected ``component``.

@@ -13,7 +13,8 @@ Order = Sequence[Column | str]
 
 def top_k(rows: DataFrame, order: Order, k: int, rank: str) -> DataFrame:
     """The first ``k`` rows, numbered from 1 as ``rank``. Only those ``k`` meet in one task."""
-    return rows.orderBy(*order).limit(k).withColumn(rank, F.row_number().over(Window.orderBy(*order)))
+    first = rows.orderBy(*order).limit(k)
+    return first.withColumn(rank, F.row_number().over(Window.orderBy(*order)))
 
 
 def top_k_per_group(

@@ -125,7 +125,8 @@ def _checked_records(entity: Entity) -> str:
         if column.dataType == INT:
             value = rf"TRY_CAST(regexp_extract({field}, '^[+-]?\d+$') AS INT)"
         elif column.dataType == DATE:
-            value = rf"TRY_CAST(regexp_extract({field}, '^(\d{{4}}-\d\d-\d\d)( [\d:.+]+)?$', 1) AS DATE)"
+            day = rf"regexp_extract({field}, '^(\d{{4}}-\d\d-\d\d)( [\d:.+]+)?$', 1)"
+            value = f"TRY_CAST({day} AS DATE)"
         values.append(f"{value} AS {column.name}")
         misfits.append(f"WHEN {field} IS NOT NULL AND {column.name} IS NULL THEN '{column.name}'")
     width = len(entity.columns)

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.functions.dates import weekday_name, weekday_number
@@ -41,7 +41,7 @@ def slicer_totals(song: DataFrame, as_of: date | None = None) -> DataFrame:
         .agg(
             F.sum("rows").alias("row_count"),
             F.count_distinct("song_id").alias("song_count"),
-            F.try_divide(F.sum("popularity_sum"), F.sum("popularity_count")).alias("avg_popularity"),
+            _mean_popularity(),
         )
         .fillna("All", slicers)
     )
@@ -74,7 +74,7 @@ def release_drilldown(song: DataFrame, album: DataFrame) -> DataFrame:
         totals = months.groupBy(*keys).agg(
             F.zeroifnull(F.sum("albums")).alias("album_count"),
             F.zeroifnull(F.sum("songs")).alias("song_count"),
-            F.try_divide(F.sum("popularity_sum"), F.sum("popularity_count")).alias("avg_popularity"),
+            _mean_popularity(),
         )
         periods = [
             (F.col(period) if period in keys else F.lit(None).cast("int")).alias(period)
@@ -97,3 +97,7 @@ def rank_both_ends(song: DataFrame, album: DataFrame, artist: DataFrame) -> Data
     """Every artist name's metrics and its place from the top and from the bottom."""
     from_top = number_rows(artist_metrics(song, album, artist), best_first(), "popularity_rank_top")
     return number_rows(from_top, worst_first(), "popularity_rank_bottom")
+
+
+def _mean_popularity() -> Column:
+    return F.try_divide(F.sum("popularity_sum"), F.sum("popularity_count")).alias("avg_popularity")

@@ -7,15 +7,18 @@ the cluster's shared folder. Run again on the same ``output_dir``, it takes only
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracklake.functions.paths import PENDING_FOLDER, RAW_FOLDER
 from tracklake.operators import normalize
 from tracklake.operators.frames import union_all
 from tracklake.operators.staged_records import OnError, parse_files, record_fields
-from tracklake.plans.ingest.landing import LandingArea, landed_members
+from tracklake.plans.ingest.landing import LandingArea, bundle_snapshots, landed_members
 from tracklake.plans.ingest.staging import StagingArea
 from tracklake.plans.ingest.warehouse import Warehouse
 from tracklake.schemas import ALBUM, ARTIST, SONG, Entity
 from tracklake.sources.catalog import create_namespace, create_or_replace_table, namespace_of
+from tracklake.sources.loose_files import write_files
 from tracklake.sources.scratch import scratch_folder
+from tracklake.sources.store import Store
 from tracklake.sources.tables import Tables, spread
 
 
@@ -23,10 +26,18 @@ def land_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Bundle each run's playlist answers into one JSON snapshot, and list the pending members."""
     tables = Tables(spark, data_dir)
     landing = LandingArea(spark, output_dir or scratch_folder(spark))
-    landing.land(spread(tables.playlist_fetches, "snapshot_id"), tables.playlists)
+    landing.land(_fetches(tables), tables.playlists)
     return landed_members(landing.pending())
 
 
+def write_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Land each run as a JSON file of its own, for tools that need one, and list the playlists."""
+    tables, store = Tables(spark, data_dir), Store(spark, output_dir)
+    store.files.make_folder(store.path(f"{RAW_FOLDER}/{PENDING_FOLDER}"))
+    write_files(bundle_snapshots(_fetches(tables), tables.playlists), store.folder)
+    return read_snapshots(spark, store.folder)
+
+
 def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the playlists inside each raw snapshot, with their size; null for a failed call."""
     return normalize.explode_playlists(_snapshots(spark, data_dir)).select(
@@ -145,7 +156,7 @@ def ingest_fetches(spark: SparkSession, data_dir: str, output_dir: str | None =
     root = output_dir or scratch_folder(spark)
     landing, staging = LandingArea(spark, root), StagingArea(spark, root)
     warehouse = Warehouse(spark, root)
-    landing.land(spread(tables.playlist_fetches, "snapshot_id"), tables.playlists)
+    landing.land(_fetches(tables), tables.playlists)
     landing.transform_and_archive(staging)
     warehouse.load_staged_batches(staging)
     return warehouse.row_counts().select(
@@ -153,6 +164,10 @@ def ingest_fetches(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+def _fetches(tables: Tables) -> DataFrame:
+    return spread(tables.playlist_fetches, "snapshot_id")
+
+
 def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize.decode_snapshots(Tables(spark, data_dir).raw_snapshots)
 

@@ -22,7 +22,8 @@ _MEMBERS = """(
         QUALIFY row_number() OVER (
             PARTITION BY snapshot_id, playlist_id ORDER BY fetched_at DESC, fetch_id DESC) = 1
     ), placed AS (
-        SELECT *, row_number() OVER (PARTITION BY snapshot_id ORDER BY list_pos, playlist_id) AS place
+        SELECT *,
+               row_number() OVER (PARTITION BY snapshot_id ORDER BY list_pos, playlist_id) AS place
         FROM answers
     )
     SELECT *, min(place) OVER namesakes AS first_place FROM placed
@@ -44,6 +45,13 @@ JOIN (SELECT snapshot_id, min(fetched_at) AS started_at FROM playlist_fetches GR
     USING (snapshot_id)
 """
 
+WRITE_SNAPSHOTS = f"""
+SELECT snapshot_id,
+       (row_number() OVER (PARTITION BY snapshot_id ORDER BY first_place) - 1)::INT AS playlist_pos,
+       playlist_name, len(payload.items)::INT AS item_count
+FROM {_MEMBERS}
+"""
+
 READ_SNAPSHOTS = f"""
 SELECT snapshot_id, playlist_pos, playlist_name,
        CASE WHEN json_type(payload, '$.items') = 'ARRAY'

@@ -123,7 +123,10 @@ class AlbumPerformance:
         """Take in newly loaded rows of the two tables. The first call builds the view."""
         names = self.table.store.read("album_names", self._NAMES)
         scores = self.table.store.read("album_scores", self._SCORES)
-        with cached(_unseen(album, names)) as new_names, cached(_unseen(song, scores)) as new_scores:
+        with (
+            cached(_unseen(album, names)) as new_names,
+            cached(_unseen(song, scores)) as new_scores,
+        ):
             touched = new_names.select("album_id").union(new_scores.select("album_id"))
             totals = album_totals(
                 names.join(touched, "album_id", "left_semi").union(new_names),

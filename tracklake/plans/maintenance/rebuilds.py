@@ -65,7 +65,8 @@ def album_history(album: DataFrame) -> DataFrame:
 def compact(rows: DataFrame, entity: Entity) -> DataFrame:
     """A table without loaded header lines, and with only the first load of each repeated row."""
     content = [name for name in rows.columns if name != "loaded_at"]
-    return rows.where(~_is_header(entity)).groupBy(*content).agg(F.min("loaded_at").alias("loaded_at"))
+    records = rows.where(~_is_header(entity))
+    return records.groupBy(*content).agg(F.min("loaded_at").alias("loaded_at"))
 
 
 def compact_warehouse(tables: Mapping[Entity, DataFrame], store: Store) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType
 
 from tracklake.functions.hashing import stable_fold
 from tracklake.operators.joins import lookup
-from tracklake.plans.modelling.examples import EXAMPLE_COLUMNS, LABEL, SEED, fill_missing
+from tracklake.plans.modelling.examples import LABEL, SEED, fill_missing
 from tracklake.plans.modelling.features import (
     CATEGORIES,
     NUMERIC_FEATURES,
@@ -56,10 +56,10 @@ class FeatureEncoding:
     def fit_encode(cls, examples: DataFrame) -> tuple[Self, DataFrame]:
         """The encoding of labelled examples, and their own label and ``features``.
 
-        An example's names are described by the other folds only. Its own label would otherwise be
-        part of its features, and the forest would learn to trust them too much.
+        An example's names are described by the songs of other folds only. Its own song's labels
+        would otherwise be part of its features, and the forest would learn to trust them too much.
         """
-        fold = stable_fold(EXAMPLE_COLUMNS, _FOLDS, SEED, "name encoding")
+        fold = stable_fold(["song_id"], _FOLDS, SEED, "name encoding")
         filled = fill_missing(examples, *_INPUTS).withColumn("name_fold", fold)
         overall = filled.agg(
             F.count("*").alias("example_count"),

@@ -21,9 +21,8 @@ def weekly_history(song: DataFrame) -> DataFrame:
     """
     weeks = (
         with_values(song, "song_id", "popularity")
-        .select(
-            "song_id", week_start(F.col("snapshot_at")).alias("week_start"), "snapshot_id", "popularity"
-        )
+        .withColumn("week_start", week_start(F.col("snapshot_at")))
+        .select("song_id", "week_start", "snapshot_id", "popularity")
         .distinct()
         .groupBy("song_id", "week_start")
         .agg(F.avg("popularity").alias("actual"))

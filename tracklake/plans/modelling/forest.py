@@ -56,7 +56,7 @@ class PopularityModel:
         encoding, encoded = FeatureEncoding.fit_encode(examples)
         if not encoding.example_count:
             return [cls(encoding, None) for _ in sizes]
-        with cached(_in_stable_order(encoded, encoding.example_count)) as training:
+        with cached(_in_stable_order(_weighted(encoded), encoding.example_count)) as training:
             fits = [partial(_estimator(size, seed).fit, training) for size in sizes]
             return [cls(encoding, fit) for fit in run_concurrently(examples.sparkSession, fits)]
 
@@ -95,6 +95,7 @@ class PopularityModel:
 def _estimator(size: ForestSize, seed: int) -> RandomForestRegressor:
     return RandomForestRegressor(
         labelCol=LABEL,
+        weightCol="weight",
         predictionCol="predicted",
         numTrees=size.trees,
         maxDepth=size.max_depth,
@@ -103,6 +104,15 @@ def _estimator(size: ForestSize, seed: int) -> RandomForestRegressor:
     )
 
 
+def _weighted(encoded: DataFrame) -> DataFrame:
+    """Merge examples with equal features into one, with their mean label and their count as weight.
+
+    A song recurs with each popularity it has had. No split can part such examples, and merging them
+    leaves every split's gain and every leaf's mean as it was.
+    """
+    return encoded.groupBy("features").agg(F.avg(LABEL).alias(LABEL), F.count("*").alias("weight"))
+
+
 def _in_stable_order(encoded: DataFrame, row_count: int) -> DataFrame:
     """Place and sort rows by their values.
 

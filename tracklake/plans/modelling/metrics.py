@@ -20,7 +20,8 @@ def baseline_metrics(song: DataFrame) -> DataFrame:
     """How well the other songs of its album, or of its artist, predict a song's popularity."""
     songs = with_values(current_songs(song, "album_id", "artist_id", "popularity"), "popularity")
     return union_all(
-        _leave_one_out_errors(songs, f"{group}_id", f"{group}_mean") for group in ("album", "artist")
+        _leave_one_out_errors(songs, f"{group}_id", f"{group}_mean")
+        for group in ("album", "artist")
     )
 
 

@@ -16,7 +16,7 @@ FETCH_ORDER = ("fetched_at", "fetch_id")
 
 
 def latest_answers(playlist_fetches: DataFrame, keys: Sequence[str], **values: Column) -> DataFrame:
-    """Per ``keys``, the time, id and ``values`` of the latest fetch that brought a list of items."""
+    """Per ``keys``, the time, id and ``values`` of the latest fetch that brought items."""
     answers = playlist_fetches.where(has_items()).withColumns(values)
     return latest(answers, keys, [*FETCH_ORDER, *values], order=FETCH_ORDER)
 

@@ -13,7 +13,8 @@ _LATEST_FETCHES = """(
 
 _STATES_AND_SIGHTINGS = f"""
 states AS (
-    SELECT *, row_number() OVER (PARTITION BY playlist_id ORDER BY fetched_at, fetch_id) AS state_no,
+    SELECT *,
+           row_number() OVER (PARTITION BY playlist_id ORDER BY fetched_at, fetch_id) AS state_no,
            count(*) OVER (PARTITION BY playlist_id) AS last_state_no
     FROM (SELECT * FROM playlist_fetches WHERE payload.items IS NOT NULL
           QUALIFY row_number() OVER (

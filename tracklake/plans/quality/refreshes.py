@@ -40,7 +40,8 @@ def missed_refreshes(playlist_fetches: DataFrame) -> DataFrame:
     failures = calls.where(~F.col("good")).distinct()
     in_gaps = lookup(failures, gaps.withColumn("slot", slots), "playlist_id", "slot").where(inside)
     gap = ["playlist_id", "gap_start"]
-    return gaps.join(count_copies(in_gaps, gap, "failed_calls"), gap, "left").fillna(0, "failed_calls")
+    failed_calls = count_copies(in_gaps, gap, "failed_calls")
+    return gaps.join(failed_calls, gap, "left").fillna(0, "failed_calls")
 
 
 def _slot(moment: Column) -> Column:

@@ -36,7 +36,8 @@ WHERE gap_end > gap_start + INTERVAL 12 HOURS
 VALIDATE_SNAPSHOTS = f"""
 WITH members AS (
     SELECT snapshot_id, count(*) AS playlist_count,
-           count(*) FILTER (json_type(payload, '$.items') IS DISTINCT FROM 'ARRAY') AS failed_playlists
+           count(*) FILTER (json_type(payload, '$.items') IS DISTINCT FROM 'ARRAY')
+               AS failed_playlists
     FROM {SNAPSHOT_PLAYLISTS} GROUP BY ALL
 ), items AS (
     SELECT snapshot_id, count(*) AS item_count, count(*) FILTER (NOT has_track) AS null_tracks,
@@ -115,8 +116,8 @@ LOAD_ALERTS = f"""
 WITH loads AS (SELECT table_name, loaded_at::DATE AS load_date, loaded_at FROM ({_ALL_ROWS})),
 calendar AS (
     SELECT table_name,
-           unnest(generate_series(
-               min(load_date), (SELECT max(load_date) FROM loads), INTERVAL 1 DAY))::DATE AS load_date
+           unnest(generate_series(min(load_date), (SELECT max(load_date) FROM loads),
+                                  INTERVAL 1 DAY))::DATE AS load_date
     FROM loads GROUP BY table_name
 )
 SELECT *, CASE WHEN row_count = 0 THEN 'silent' WHEN 2 * row_count < usual_rows THEN 'low'

@@ -34,7 +34,9 @@ def daily_record_counts(tables: WarehouseTables) -> DataFrame:
         F.count("*").alias("row_count"), F.count_distinct("snapshot_id").alias("snapshot_count")
     )
     first_loads = (
-        with_values(rows, "id").groupBy("table_name", "id").agg(F.min("load_date").alias("load_date"))
+        with_values(rows, "id")
+        .groupBy("table_name", "id")
+        .agg(F.min("load_date").alias("load_date"))
     )
     so_far = Window.partitionBy("table_name").orderBy("load_date")
     return (
@@ -47,7 +49,7 @@ def daily_record_counts(tables: WarehouseTables) -> DataFrame:
 def load_alerts(tables: WarehouseTables, factor: float = 2.0) -> DataFrame:
     """Each table's rows per day against the mean of the seven days before, with a ``status``.
 
-    A day is ``silent`` without rows, and ``low`` or ``high`` when it is off by more than ``factor``.
+    A day is ``silent`` without rows, and ``low`` or ``high`` when off by more than ``factor``.
     Days run from a table's first load to the last load of any, so a loader that died shows.
     """
     day = ["table_name", "load_date"]

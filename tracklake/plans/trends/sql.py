@@ -29,7 +29,8 @@ FROM charts WHERE artist_id IS NOT NULL GROUP BY snapshot_date, artist_id QUALIF
 
 TOP_SONGS_PER_ARTIST = """
 WITH peaks AS (
-    SELECT * FROM song WHERE song_id IS NOT NULL AND artist_id IS NOT NULL AND popularity IS NOT NULL
+    SELECT * FROM song
+    WHERE song_id IS NOT NULL AND artist_id IS NOT NULL AND popularity IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY artist_id, song_id ORDER BY popularity DESC, snapshot_at) = 1
 )

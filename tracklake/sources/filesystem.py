@@ -1,5 +1,6 @@
 """Folder operations on whichever Hadoop file system a path names."""
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -39,5 +40,10 @@ class FileSystem:
         if self.exists(target):
             raise FileExistsError(target)
         self._fs.mkdirs(self._path(target).getParent())
-        if not self._fs.rename(self._path(source), self._path(target)):
-            raise OSError(f"could not move {source} to {target}")
+        failure = OSError(f"could not move {source} to {target}")
+        try:
+            moved = self._fs.rename(self._path(source), self._path(target))
+        except Py4JJavaError as error:
+            raise failure from error
+        if not moved:
+            raise failure

@@ -1,9 +1,16 @@
-"""Folders of single JSON and CSV files, as other tools leave them, read as tables of files.
+"""Folders of single JSON and CSV files, the form in which other tools exchange them.
 
-Both functions take a batch or a stream reader. They leave out the batches that this library wrote
-into the same folders, and Spark's file sources pass over files of zero bytes.
+The reading functions take a batch or a stream reader. They leave out the batches that this library
+wrote into the same folders, and Spark's file sources pass over files of zero bytes.
 """
 
+import posixpath
+from collections.abc import Iterator
+from urllib.parse import quote
+from uuid import uuid4
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -44,6 +51,31 @@ def read_staged_files(reader: Reader, root: str) -> DataFrame:
     return files.select("file_key", run_id_of(key).alias("snapshot_id"), "modified_at", "body")
 
 
+def write_files(documents: DataFrame, root: str) -> None:
+    """Write each ``body`` to a file of its own, at its ``file_key`` under the URI ``root``.
+
+    Spark's writers choose their own file names, so the tasks write through Arrow's file systems. A
+    file appears whole and an existing one is left alone, which makes retries and reruns harmless.
+    """
+    uri = quote(root.replace("s3a://", "s3://", 1), safe=":/@")
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, folder = fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            for key, body in zip(batch["file_key"], batch["body"], strict=True):
+                parent, name = posixpath.split(f"{folder}/{key}")
+                if files.get_file_info(f"{parent}/{name}").type == fs.FileType.NotFound:
+                    draft = f"{parent}/_{uuid4().hex}"
+                    files.create_dir(parent)
+                    with files.open_output_stream(draft) as stream:
+                        stream.write(body.as_buffer())
+                    files.move(draft, f"{parent}/{name}")
+            yield batch.select(["file_key"])
+
+    written = documents.select("file_key", "body").mapInArrow(write, "file_key string")
+    written.write.format("noop").mode("append").save()
+
+
 def _read_files(reader: Reader, root: str, folder: str, pattern: str) -> DataFrame:
     files = (
         reader.format("binaryFile")

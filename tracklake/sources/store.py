@@ -66,7 +66,11 @@ class Store:
         return [path.rsplit("=", 1)[1] for path in paths]
 
     def next_batch(self, kind: str) -> str:
-        """The name for the next batch of a kind."""
+        """The name for the next batch of a kind.
+
+        Take it before reading a ledger. Of two overlapping runs, the second then fails to commit
+        instead of adding the same rows again.
+        """
         return batch_name(kind, self.files.count(self._commit(f"{kind}-*")))
 
     def has_batch(self, batch: str) -> bool:
@@ -129,7 +133,12 @@ class Store:
     def _publish(self, batch_pattern: str) -> None:
         for path in self.files.glob(f"{self._commit(batch_pattern)}/*"):
             _, batch, dataset = path.rsplit("/", 2)
-            self.files.move(path, self.path(dataset, batch))
+            try:
+                self.files.move(path, self.path(dataset, batch))
+            except OSError:
+                # Someone who has just opened the store may have finished the move first.
+                if self.files.exists(path):
+                    raise
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -21,13 +21,14 @@ SCHEMAS = {
     **{entity.table: entity.table_schema for entity in ENTITIES},
 }
 
-FILES_PER_TRIGGER = 1000
-
 # The folders whose files can stand for a table.
 _FILE_AREAS = {"raw_snapshots": f"{RAW_FOLDER}/{PENDING_FOLDER}", "staged_files": STAGING_FOLDER}
 
-# By default a stream ignores files dated a week before its newest one, such as restored backups.
-_NO_AGE_LIMIT = "36500d"
+_STREAM_OPTIONS = {
+    "maxFilesPerTrigger": 1000,
+    # By default a stream ignores files dated a week before its newest, such as restored backups.
+    "maxFileAge": "36500d",
+}
 
 
 class Tables:
@@ -91,10 +92,9 @@ class Tables:
                 return matches[-1]
         return None
 
-    def stream(self, name: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    def stream(self, name: str) -> DataFrame:
         """A table as a stream of its present and future files."""
-        limits = {"maxFilesPerTrigger": files_per_trigger, "maxFileAge": _NO_AGE_LIMIT}
-        return self._read(name, lambda: self._spark.readStream.options(**limits))
+        return self._read(name, lambda: self._spark.readStream.options(**_STREAM_OPTIONS))
 
     def _batch(self, name: str) -> DataFrame:
         return self._read(name, lambda: self._spark.read)

@@ -44,7 +44,8 @@ FROM {SNAPSHOT_SONGS} SEMI JOIN {SNAPSHOT_ARTISTS} USING (artist_id) GROUP BY AL
 
 STREAM_LOAD_MONITOR = " UNION ALL ".join(
     f"""
-    SELECT '{entity.table}' AS table_name, time_bucket(INTERVAL 8 HOURS, snapshot_at) AS window_start,
+    SELECT '{entity.table}' AS table_name,
+           time_bucket(INTERVAL 8 HOURS, snapshot_at) AS window_start,
            count(*) AS row_count, count(*) FILTER (delay > 3600) AS late_rows,
            max(delay) AS max_delay_seconds
     FROM (SELECT *, floor((epoch_us(loaded_at) - epoch_us(snapshot_at)) / 1e6)::BIGINT AS delay
@@ -64,7 +65,8 @@ JOIN (SELECT song_id, max(popularity) AS peak_popularity, min(snapshot_at) AS fi
 
 STREAM_ARTIST_POPULARITY_WINDOWS = """
 SELECT artist_id, time_bucket(INTERVAL 8 HOURS, snapshot_at) - to_hours(back) AS window_start,
-       count(*) AS observations, avg(popularity) AS avg_popularity, max(popularity) AS max_popularity
+       count(*) AS observations, avg(popularity) AS avg_popularity,
+       max(popularity) AS max_popularity
 FROM (SELECT DISTINCT snapshot_id, snapshot_at, song_id, artist_id, popularity,
              unnest([0, 8, 16]) AS back
       FROM song WHERE song_id IS NOT NULL AND artist_id IS NOT NULL AND popularity IS NOT NULL)
