@@ -109,6 +109,12 @@ def test_a_missing_table_is_named(spark, tmp_path):
         Tables(spark, str(tmp_path)).song.count()
 
 
+def test_a_table_may_be_partitioned_by_its_own_columns(spark, data, tmp_path):
+    song = Tables(spark, data.add(song=[rows.song("s1", run) for run in range(3)])).song
+    song.write.partitionBy("snapshot_id").parquet(str(tmp_path / "song"))
+    assert_same_rows(Tables(spark, str(tmp_path)).song, rows_of(song))
+
+
 def write_file(root: Path, key: str, text: str) -> None:
     (root / key).parent.mkdir(parents=True, exist_ok=True)
     (root / key).write_text(text, encoding="utf-8")

@@ -46,6 +46,16 @@ def test_a_stopped_stream_neither_loses_nor_doubles_rows(spark, data, output_dir
     assert_matches_sql(result, getattr(sql, name.upper()), data.path)
 
 
+def test_a_stream_goes_on_through_full_copies_of_its_table(spark, data, output_dir, monkeypatch):
+    monkeypatch.setattr("tracklake.sources.keyed_table._MAX_CHANGES", 1)
+    monkeypatch.setattr("tracklake.sources.tables._STREAM_OPTIONS", {"maxFilesPerTrigger": 1})
+    for delivery in deliveries(3):
+        data.add(song=delivery["song"])
+    result = queries.stream_current_songs(spark, data.path, output_dir)
+    assert_matches_sql(result, sql.STREAM_CURRENT_SONGS, data.path)
+    assert len(Store(spark, output_dir).batches_of("song_status")) == 2
+
+
 def test_aggregation_state_is_kept_on_disk_without_changing_the_session(spark, data, output_dir):
     settings = spark.conf.getAll
     queries.stream_current_songs(spark, data.add(song=[rows.song("s1")]), output_dir)

@@ -1,11 +1,11 @@
 """Gaps in the regular refresh of playlists."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracklake.functions.dates import EPOCH, seconds_between, utc_literal
+from tracklake.functions.dates import seconds_between
 from tracklake.functions.payloads import has_items
-from tracklake.operators.joins import count_copies, lookup
+from tracklake.operators.frames import with_values
 
 REFRESH_SECONDS = 8 * 3600
 TOLERATED_GAP_SECONDS = 12 * 3600
@@ -14,36 +14,44 @@ TOLERATED_GAP_SECONDS = 12 * 3600
 def missed_refreshes(playlist_fetches: DataFrame) -> DataFrame:
     """The stretches of over 12 hours between good fetches of a playlist, and the failures in them.
 
-    No gap fits inside a 12-hour slot, so each slot is reduced to its first and last good fetch
-    before a playlist's slots are put in order. Failed calls meet their gap by slot as well.
+    No gap fits inside a 12-hour slot, so each slot is summed up on its own, and only one row per
+    slot has to be put in order. A gap's failures are the difference of two running counts.
     """
-    calls = playlist_fetches.select(
+    in_order = Window.partitionBy("playlist_id").orderBy("slot")
+    in_earlier_slots = F.sum("failed").over(in_order) - F.col("failed")
+    slots = _slots(playlist_fetches).withColumns(
+        {name: in_earlier_slots + F.col(name) for name in ("failed_before_first", "failed_by_last")}
+    )
+    failed_calls = F.col("failed_before_first") - F.lag("failed_by_last").over(in_order)
+    gaps = with_values(slots, "first_good").select(
         "playlist_id",
-        "fetch_id",
-        "fetched_at",
-        _slot(F.col("fetched_at")).alias("slot"),
-        has_items().alias("good"),
+        F.lag("last_good").over(in_order).alias("gap_start"),
+        F.col("first_good").alias("gap_end"),
+        failed_calls.alias("failed_calls"),
     )
-    in_order = Window.partitionBy("playlist_id").orderBy("slot")
     length = seconds_between(F.col("gap_start"), F.col("gap_end"))
     missed_runs = F.floor((F.floor(length) + REFRESH_SECONDS / 2) / REFRESH_SECONDS) - 1
-    gaps = (
-        calls.where("good")
-        .groupBy("playlist_id", "slot")
-        .agg(F.min("fetched_at").alias("gap_end"), F.max("fetched_at").alias("last_good"))
-        .withColumn("gap_start", F.lag("last_good").over(in_order))
-        .where(length > TOLERATED_GAP_SECONDS)
-        .select("playlist_id", "gap_start", "gap_end", missed_runs.alias("missed_runs"))
+    return gaps.where(length > TOLERATED_GAP_SECONDS).select(
+        "playlist_id", "gap_start", "gap_end", missed_runs.alias("missed_runs"), "failed_calls"
+    )
+
+
+def _slots(playlist_fetches: DataFrame) -> DataFrame:
+    """Per playlist and slot: the first and last good fetch, and the failures up to each of them."""
+    at, failed = F.col("fetched_at"), ~F.col("good")
+    slot = F.window(at, f"{TOLERATED_GAP_SECONDS} seconds")["start"]
+    same_slot = Window.partitionBy("playlist_id", "slot")
+    good_at = F.when(F.col("good"), at)
+    return (
+        playlist_fetches.select("playlist_id", "fetch_id", at, has_items().alias("good"))
+        .distinct()
+        .withColumn("slot", slot)
+        .withColumn("first_good", F.min(good_at).over(same_slot))
+        .withColumn("last_good", F.max(good_at).over(same_slot))
+        .groupBy("playlist_id", "slot", "first_good", "last_good")
+        .agg(
+            F.count_if(failed).alias("failed"),
+            F.count_if(failed & (at < F.col("first_good"))).alias("failed_before_first"),
+            F.count_if(failed & (at <= F.col("last_good"))).alias("failed_by_last"),
+        )
     )
-    slots = F.explode(F.sequence(_slot(F.col("gap_start")), _slot(F.col("gap_end"))))
-    inside = (F.col("fetched_at") > F.col("gap_start")) & (F.col("fetched_at") < F.col("gap_end"))
-    failures = calls.where(~F.col("good")).distinct()
-    in_gaps = lookup(failures, gaps.withColumn("slot", slots), "playlist_id", "slot").where(inside)
-    gap = ["playlist_id", "gap_start"]
-    failed_calls = count_copies(in_gaps, gap, "failed_calls")
-    return gaps.join(failed_calls, gap, "left").fillna(0, "failed_calls")
-
-
-def _slot(moment: Column) -> Column:
-    seconds = F.floor(seconds_between(utc_literal(EPOCH), moment)).cast("long")
-    return F.floor(seconds / TOLERATED_GAP_SECONDS)

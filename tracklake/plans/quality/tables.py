@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tracklake.operators.frames import union_all, with_values
 from tracklake.operators.joins import WEIGHT, count_copies, lookup
 from tracklake.schemas import ALBUM, ARTIST, ENTITIES, SONG, Entity
+from tracklake.sources.scratch import materialize
 
 WarehouseTables = Mapping[Entity, DataFrame]
 
@@ -53,7 +54,7 @@ def load_alerts(tables: WarehouseTables, factor: float = 2.0) -> DataFrame:
     Days run from a table's first load to the last load of any, so a loader that died shows.
     """
     day = ["table_name", "load_date"]
-    loads = count_copies(_stacked(tables), day, "row_count")
+    loads = materialize(count_copies(_stacked(tables), day, "row_count"))
     last_day = loads.agg(F.max("load_date")).scalar()
     calendar = (
         loads.groupBy("table_name")
@@ -182,7 +183,7 @@ def namesake_artists(artist: DataFrame) -> DataFrame:
         with_values(artist, "artist_id"), ["artist_id", "artist_name"], "artist_rows"
     )
     # As a struct, a null name joins like any other.
-    names = names.withColumn("name", F.struct("artist_name"))
+    names = materialize(names).withColumn("name", F.struct("artist_name"))
     with_ids = lookup(names, count_copies(names, ["name"], "ids_of_name"), "name")
     return (
         lookup(with_ids, count_copies(names, ["artist_id"], "names_of_id"), "artist_id")

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from tracklake.operators.joins import without_keys_of
 from tracklake.operators.latest import latest
 from tracklake.schemas import TEXT, struct
+from tracklake.sources.scratch import materialize
 from tracklake.sources.store import Outputs, Store
 
 _MAX_CHANGES = 16
@@ -16,8 +17,8 @@ _MAX_CHANGES = 16
 class KeyedTable:
     """Upserts into Parquet, at a cost that follows the changes rather than the table.
 
-    An upsert writes only the changed rows, and a read lays them over the last full copy. After
-    a number of such upserts the next one writes a full copy again, which keeps reads cheap.
+    An upsert writes only the changed rows, and a read lays them over the last full copy. After a
+    number of such upserts the next one writes a full copy again, which keeps reads cheap.
     """
 
     def __init__(self, store: Store, name: str, schema: StructType, keys: Sequence[str]) -> None:
@@ -50,10 +51,13 @@ class KeyedTable:
         """
         rows = rows.select(*self._schema.fieldNames())
         copy, changes = self._live_batches()
-        if copy and len(changes) < _MAX_CHANGES:
+        if not copy:
+            own = {self.name: rows}
+        elif len(changes) < _MAX_CHANGES:
             own = {self._changes: rows}
         else:
-            own = {self.name: self._overlay(self.read(), rows) if copy else rows}
+            # The overlay reads the rows twice, and a stream's stateful plan should run only once.
+            own = {self.name: self._overlay(self.read(), materialize(rows))}
         self.store.commit(batch or self.store.next_batch("upsert"), {**own, **(alongside or {})})
 
     def _overlay(self, rows: DataFrame, changed: DataFrame) -> DataFrame:

@@ -103,16 +103,22 @@ class Tables:
         location = self.location(name)
         if location is None:
             raise FileNotFoundError(f"{self.folder} holds no table {name}")
-        reader = new_reader().schema(SCHEMAS[name]).option("recursiveFileLookup", True)
         if location.endswith(_FILE_AREAS["staged_files"]):
             return read_staged_files(new_reader(), self.folder)
         if location.endswith(_FILE_AREAS["raw_snapshots"]):
-            packed = reader.option("pathGlobFilter", "*.parquet").parquet(location)
+            packed = self._parquet(
+                new_reader().option("pathGlobFilter", "*.parquet"), name, location
+            )
             return packed.unionByName(read_snapshot_files(new_reader(), self.folder))
+        return self._parquet(new_reader(), name, location)
+
+    def _parquet(self, reader: Reader, name: str, location: str) -> DataFrame:
         if isinstance(reader, DataStreamReader) and self._files.is_file(location):
             # A stream takes a folder or a pattern, so a single file is given as a pattern.
             location = f"{location[:-1]}[{location[-1]}]"
-        return reader.parquet(location)
+        # A stream has to know of the batch partitions of a store before the first one appears.
+        schema = schemas.struct(SCHEMAS[name], batch=schemas.TEXT)
+        return reader.schema(schema).parquet(location).select(*SCHEMAS[name].fieldNames())
 
 
 def spread(documents: DataFrame, key: str) -> DataFrame:
