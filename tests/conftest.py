@@ -21,10 +21,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
-            # Thousands of tiny jobs: start-up costs matter, peak speed does not.
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
-            "spark.sql.codegen.cache.maxEntries": "5000",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             # Far from UTC and with summer time, to show that no result depends on the zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         }

@@ -84,7 +84,7 @@ def test_the_training_job_scores_and_reports_held_out_rows(spark, sample_dir, ou
     store = Store(spark, output_dir)
 
     def report(name):
-        return spark.read.parquet(store.current_path(name)).collect()
+        return store.current(name).collect()
 
     [metrics] = report("metrics")
     assert metrics.test_rows == len(test)
@@ -129,7 +129,7 @@ def test_cross_validation_beats_the_mean_on_unseen_songs(spark, sample_dir, outp
     assert all(
         0.27 <= len(pairs) / len(result) <= 0.4 and r2(pairs) > 0.4 for pairs in by_fold.values()
     )
-    reported = spark.read.parquet(Store(spark, output_dir).current_path("fold_metrics"))
+    reported = Store(spark, output_dir).current("fold_metrics")
     assert_same_rows(reported, [(f, len(p), mse(p), r2(p)) for f, p in by_fold.items()])
 
 
@@ -279,9 +279,14 @@ def test_suggested_swaps_are_the_best_possible(spark):
 
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
 def test_every_suggested_swap_is_a_gain(spark, request, folder):
-    swaps = queries.optimize_playlist_lineups(spark, request.getfixturevalue(folder)).collect()
+    data_dir = request.getfixturevalue(folder)
+    swaps = queries.optimize_playlist_lineups(spark, data_dir).collect()
     assert swaps and all(0 < swap.gain < math.inf for swap in swaps)
     assert max(Counter(swap.playlist_id for swap in swaps).values()) <= 5
+    if folder == "sample_dir":
+        actual = dict(query_rows(data_dir, LABELLED_SONGS))
+        known = [swap for swap in swaps if {swap.add_song_id, swap.drop_song_id} <= actual.keys()]
+        assert fmean(actual[swap.add_song_id] > actual[swap.drop_song_id] for swap in known) > 0.9
 
 
 @pytest.mark.parametrize(

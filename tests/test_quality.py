@@ -12,10 +12,6 @@ from tracklake.schemas import ENTITIES
 from tracklake.sources.store import Store
 
 
-def written(spark, output_dir, dataset):
-    return spark.read.parquet(Store(spark, output_dir).current_path(dataset))
-
-
 def test_snapshots_are_graded_and_the_invalid_quarantined(spark, data, output_dir):
     flawed = {
         "Down": {"error": {"status": 503}},
@@ -33,7 +29,7 @@ def test_snapshots_are_graded_and_the_invalid_quarantined(spark, data, output_di
             (3, "invalid", *[None] * 6),
         ],
     )
-    quarantine = written(spark, output_dir, "invalid_snapshots")
+    quarantine = Store(spark, output_dir).current("invalid_snapshots")
     assert rows_of(quarantine, "file_key", "body") == [(snapshots[3]["file_key"], bodies[3])]
 
 
@@ -49,7 +45,7 @@ def test_faults_are_placed_by_record_rather_than_by_line(spark, data, output_dir
     queries.rejected_rows(
         spark, data.add(staged_files=[rows.staged("album_data/1", *lines)]), output_dir
     )
-    log = written(spark, output_dir, "error_log")
+    log = Store(spark, output_dir).current("error_log")
     assert_same_rows(
         log.select("record_no", "reason", "column_name", "fields"),
         [

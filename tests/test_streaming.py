@@ -13,6 +13,7 @@ from tests.support.faults import stopped_before_move
 from tests.support.odd_data import OddData
 from tracklake.plans.ingest.landing import LandingArea
 from tracklake.plans.ingest.staging import StagingArea
+from tracklake.sources.keyed_table import KeyedTable
 from tracklake.sources.store import Store
 from tracklake.streaming import queries, sql
 
@@ -119,7 +120,7 @@ def test_with_an_interval_the_flow_keeps_running(spark, data, output_dir):
     try:
         for run in range(2):
             data.add(raw_snapshots=[rows.snapshot(run, [rows.item(f"s{run}")])])
-            wait_until(lambda songs=run + 1: written_song_counts(store) == songs)
+            wait_until(lambda songs=run + 1: written_figures(store) == [("r1", songs, songs, 50.0)])
     finally:
         for stream in spark.streams.active:
             stream.stop()
@@ -128,10 +129,10 @@ def test_with_an_interval_the_flow_keeps_running(spark, data, output_dir):
     assert rows_of(figures) == [("r1", 2, 2, 50.0)]
 
 
-def written_song_counts(store):
-    folders = store.files.glob(store.path("artist_figures*", "*"))
-    reader = store.spark.read.schema("song_count long")
-    return max((row.song_count for row in reader.parquet(*folders).collect()), default=0)
+def written_figures(store):
+    if not store.batches_of("artist_figures"):
+        return []
+    return rows_of(KeyedTable.open(store, "artist_figures", ["artist_id"]).read())
 
 
 def wait_until(condition, seconds=120):

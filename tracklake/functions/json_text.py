@@ -12,8 +12,9 @@ _ENVELOPE = struct(document=SNAPSHOT_DOCUMENT, end=TEXT)
 
 def encode_member(name: Column, payload: Column) -> Column:
     """One ``"name":{...}`` member of a document as JSON text, with null fields written out."""
-    alone = F.to_json(F.create_map(name, payload), {"ignoreNullFields": "false"})
-    return let(alone, lambda text: F.substring(text, 2, F.length(text) - 2))
+    in_brackets = F.to_json(F.array(name))
+    quoted_name = F.substring(in_brackets, 2, F.length(in_brackets) - 2)
+    return F.concat(quoted_name, F.lit(":"), F.to_json(payload, {"ignoreNullFields": "false"}))
 
 
 def encode_document(members: Column) -> Column:

@@ -1,6 +1,7 @@
 """A written table with one current row per key."""
 
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -28,6 +29,11 @@ class KeyedTable:
         self._keys = list(keys)
         self._changes = f"{name}_changes"
 
+    @classmethod
+    def open(cls, store: Store, name: str, keys: Sequence[str]) -> Self:
+        """A table that a job has written, with the schema that it was written with."""
+        return cls(store, name, store.current(name).schema, keys)
+
     def exists(self) -> bool:
         """Whether the table has been written to."""
         return bool(self.store.batches_of(self.name, last=1))

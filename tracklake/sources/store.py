@@ -110,11 +110,15 @@ class Store:
 
     def current_path(self, dataset: str) -> str:
         """Where the newest version of a dataset lies."""
-        versions = self.batches_of(dataset, _VERSION, last=1)
+        versions = self.batches_of(dataset, last=1)
         if not versions:
             raise FileNotFoundError(f"no version of {self.path(dataset)} has been written")
         return self.path(dataset, versions[-1])
 
+    def current(self, dataset: str) -> DataFrame:
+        """The newest version of a table."""
+        return self.spark.read.parquet(self.current_path(dataset))
+
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write a new version of several tables together, and return them as read back."""
         self.add_version(tables)

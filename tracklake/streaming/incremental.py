@@ -115,7 +115,8 @@ def _deduplicated(
     snapshots = arrivals.select("snapshot_id").distinct()
     index = store.read(seen_snapshots, struct(snapshot_id=LONG, batch=TEXT))
     related = index.join(snapshots, "snapshot_id", "left_semi").select("batch").distinct()
-    earlier = store.read(seen_rows, arrivals.schema, [row.batch for row in related.collect()])
+    batch_names = [row.batch for row in related.collect()]
+    earlier = store.read(seen_rows, arrivals.schema, batch_names)
     earlier = earlier.join(snapshots, "snapshot_id", "left_semi")
     with cached(without_keys_of(arrivals.distinct(), earlier, arrivals.columns)) as new:
         yield new, earlier, {seen_rows: new, seen_snapshots: new.select("snapshot_id").distinct()}
