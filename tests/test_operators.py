@@ -64,7 +64,8 @@ def test_runs_do_not_depend_on_their_blocks(spark, block_length):
 
 
 @pytest.mark.parametrize(("threshold", "block_size"), [(0.1, 512), (0.1, 2), (1 / 3, 3), (1.0, 2)])
-def test_similar_sets_finds_every_pair(spark, threshold, block_size):
+def test_similar_sets_finds_every_pair(spark, monkeypatch, threshold, block_size):
+    monkeypatch.setattr("tracklake.operators.joins._BLOCK_SIZE", block_size)
     pick = random.Random(4)
     weights = [1 / (member + 1) for member in range(300)]
     sets = [set(pick.choices(range(300), weights, k=pick.randint(0, 25))) for _ in range(150)]
@@ -75,7 +76,7 @@ def test_similar_sets_finds_every_pair(spark, threshold, block_size):
         if x & y and len(x & y) / len(x | y) >= threshold
     ]
     table = frame(spark, "id int, members array<int>", enumerate(map(list, sets)))
-    assert_same_rows(similar_sets(table, threshold, block_size), expected)
+    assert_same_rows(similar_sets(table, threshold), expected)
 
 
 def neighbours_of(groups):

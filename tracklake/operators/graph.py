@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.operators.components import connected_components
-from tracklake.operators.joins import lookup
+from tracklake.operators.joins import block_join, lookup
 from tracklake.sources.scratch import materialize
 
 # Up to this size a group is stored as links, which is cheapest. Larger ones go through circles.
@@ -102,7 +102,7 @@ class _Circles:
         self._members = materialize(memberships.groupBy("node").agg(signature.alias("circle")))
         in_group = memberships.join(self._members, "node").select("group", "circle").distinct()
         self._overlaps = materialize(
-            lookup(in_group, in_group.toDF("group", "other"), "group").drop("group").distinct()
+            block_join(in_group, in_group.toDF("group", "other"), "group").drop("group").distinct()
         )
 
     def uncovered(self, links: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ from tracklake.sources.scratch import materialize
 # Products of copy counts pass 64 bits long before the tables themselves do.
 WEIGHT = "decimal(38,0)"
 
+_BLOCK_SIZE = 64
+
 
 def count_copies(rows: DataFrame, columns: Sequence[str], name: str = "copies") -> DataFrame:
     """The distinct combinations of ``columns``, with how often each occurs as ``name``."""
@@ -37,6 +39,25 @@ def lookup(rows: DataFrame, details: DataFrame, *keys: str, how: str = "inner")
     )
 
 
+def block_join(rows: DataFrame, partners: DataFrame, *keys: str) -> DataFrame:
+    """An inner join in which a key may be hot on both sides, so that the output dwarfs the input.
+
+    Adaptive execution sizes tasks by their input, and would leave such a key to a single one. Here
+    a key's partners are dealt into blocks, and the blocks are spread over all partitions.
+    """
+    sizes = partners.groupBy(*keys).agg(F.ceil(F.count("*") / _BLOCK_SIZE).alias("_blocks"))
+    own_block = F.pmod(F.xxhash64(*partners.columns), "_blocks")
+    every_block = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left, right = (
+        lookup(side, sizes, *keys)
+        .withColumn("_block", block)
+        .repartition(partitions, *keys, "_block")
+        for side, block in ((rows, every_block), (partners, own_block))
+    )
+    return left.join(right, [*keys, "_block"]).drop("_blocks", "_block")
+
+
 def counted_join(rows: DataFrame, details: DataFrame, key: str) -> DataFrame:
     """The inner join of two frames of distinct rows and their ``copies``, in the same form."""
     joined = lookup(rows, details.withColumnRenamed("copies", "_detail_copies"), key)

@@ -9,33 +9,35 @@ sorts last, where little is left, so it brings together hardly more sets than do
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracklake.operators.joins import count_copies, lookup
+from tracklake.operators.joins import block_join, count_copies, lookup
 from tracklake.sources.scratch import materialize
 
-# Sets that hold a member on equal terms are matched in blocks of about this many.
-_BLOCK_SIZE = 512
 # Keeps a bound that is a whole number from being floored to the number below.
 _SLACK = 1e-6
 
 
-def similar_sets(sets: DataFrame, threshold: float, block_size: int = _BLOCK_SIZE) -> DataFrame:
+def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     """All pairs of ``sets`` with a Jaccard similarity of at least ``threshold``.
 
     ``sets`` has an ``id`` and an array of distinct ``members``. The result has ``id_a < id_b``, the
-    sizes of their intersection and union as ``shared`` and ``combined``, and ``jaccard``.
+    sizes of their intersection and union as ``shared`` and ``combined``, and ``jaccard``. Equal
+    sets are matched once, under the smallest of their ids, and only listed singly at the end.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    sets = materialize(sets.select("id", "members"))
-    pairs = _candidates(materialize(_postings(sets, threshold)), block_size)
+    sets = materialize(sets.select("id", F.sort_array("members").alias("members")))
+    originals = materialize(sets.groupBy("members").agg(F.min("id").alias("id")))
+    copies = lookup(sets, originals.toDF("members", "original"), "members").select("original", "id")
+    candidates = _candidates(materialize(_postings(originals, threshold)))
+    pairs = _verified(candidates, originals, threshold)
     for side in ("a", "b"):
-        pairs = lookup(pairs, sets.toDF(f"id_{side}", f"members_{side}"), f"id_{side}")
-    return (
-        pairs.withColumn("shared", F.size(F.array_intersect("members_a", "members_b")).cast("long"))
-        .withColumn("combined", F.size("members_a") + F.size("members_b") - F.col("shared"))
-        .withColumn("jaccard", F.try_divide("shared", "combined"))
-        .where(F.col("jaccard") >= threshold)
-        .select("id_a", "id_b", "shared", "combined", "jaccard")
+        pairs = block_join(pairs, copies.toDF(side, f"id_{side}"), side)
+    return pairs.where((F.col("a") != F.col("b")) | (F.col("id_a") < F.col("id_b"))).select(
+        F.least("id_a", "id_b").alias("id_a"),
+        F.greatest("id_a", "id_b").alias("id_b"),
+        "shared",
+        "combined",
+        "jaccard",
     )
 
 
@@ -59,27 +61,36 @@ def _postings(sets: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _candidates(postings: DataFrame, block_size: int) -> DataFrame:
-    """The pairs of sets that are within each other's reach at a common member.
+def _candidates(postings: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` of sets that are within each other's reach at a common member.
 
     Postings of one member, size and reach form a class. A posting is tested against classes rather
     than their postings, so pairs that fail the filter are never formed.
     """
     kind = ["member", "small_size", "small_reach"]
     smaller = postings.where(F.col("reach") >= F.col("size")).toDF("small_id", *kind)
-    classes = smaller.groupBy(*kind).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    blocks = lookup(smaller, classes, *kind).withColumn(
-        "block", F.pmod(F.xxhash64("small_id"), "blocks")
-    )
     probes = (
-        lookup(postings, classes, "member")
+        lookup(postings, smaller.select(*kind).distinct(), "member")
         .where(F.col("size").between(F.col("small_size"), F.col("small_reach")))
         .where(F.col("small_size") <= F.col("reach"))
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     )
     return (
-        probes.join(blocks, [*kind, "block"])
+        block_join(probes, smaller, *kind)
         .where(F.struct("size", "id") > F.struct("small_size", "small_id"))
-        .select(F.least("id", "small_id").alias("id_a"), F.greatest("id", "small_id").alias("id_b"))
+        .select(F.col("small_id").alias("a"), F.col("id").alias("b"))
         .distinct()
     )
+
+
+def _verified(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The candidates that are similar enough, and each non-empty set paired with itself."""
+    pairs = candidates.union(sets.select("id", "id"))
+    for side in ("a", "b"):
+        pairs = lookup(pairs, sets.select("id", "members").toDF(side, f"members_{side}"), side)
+    return (
+        pairs.withColumn("shared", F.size(F.array_intersect("members_a", "members_b")).cast("long"))
+        .withColumn("combined", F.size("members_a") + F.size("members_b") - F.col("shared"))
+        .withColumn("jaccard", F.try_divide("shared", "combined"))
+        .where(F.col("jaccard") >= threshold)
+        .select("a", "b", "shared", "combined", "jaccard")
+    )
