@@ -121,6 +121,16 @@ def test_unreadable_snapshots_are_set_aside_once(spark, data, output_dir):
     )
 
 
+def test_staged_batches_that_piled_up_are_loaded_once(spark, data, output_dir):
+    staging, warehouse = StagingArea(spark, output_dir), Warehouse(spark, output_dir)
+    for run in range(3):
+        data.add(raw_snapshots=[rows.snapshot(run, [rows.item("s1")])])
+        staging.stage(Tables(spark, data.path).raw_snapshots)
+        if run > 0:
+            warehouse.load_staged_batches(staging)
+    assert_same_rows(warehouse.table(SONG).select("snapshot_id"), [(0,), (1,), (2,)])
+
+
 def test_a_bad_record_rejects_its_file(spark, data, output_dir):
     data.add(staged_files=SONG_FILES)
     for _ in range(2):
@@ -157,15 +167,12 @@ def test_a_repeated_header_loads_as_an_artist(spark, data):
 
 
 def test_a_refresh_survives_a_stop_at_every_stage(spark, odd_dir, output_dir):
-    stops = [
-        "/song/batch=import",
-        "/transformed_data/_commits/",
-        "/songs_data/",
-        "/artist/batch=snapshots",
-        "/_commits/files",
-        "/load_history/",
-    ]
-    for stop in stops:
+    before_any_commit = "/_commits/"
+    # The next run dies again while it finishes the moves, each time one step further on.
+    within_commits = ["/batch=", "/songs_data/", "/load_history/", "/song/batch=import"]
+    between_staging_and_loading = "/_commits/snapshots"
+    within_loading = "/artist/batch=snapshots"
+    for stop in (before_any_commit, *within_commits, between_staging_and_loading, within_loading):
         with stopped_before_move(stop):
             queries.refresh_warehouse(spark, odd_dir, output_dir)
     for _ in range(2):

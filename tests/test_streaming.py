@@ -49,7 +49,7 @@ def test_a_stopped_stream_neither_loses_nor_doubles_rows(spark, data, output_dir
 
 def test_a_stream_goes_on_through_full_copies_of_its_table(spark, data, output_dir, monkeypatch):
     monkeypatch.setattr("tracklake.sources.keyed_table._MAX_CHANGES", 1)
-    monkeypatch.setattr("tracklake.sources.tables._STREAM_OPTIONS", {"maxFilesPerTrigger": 1})
+    monkeypatch.setattr("tracklake.sources.tables._BYTES_PER_CORE", 1)
     for delivery in deliveries(3):
         data.add(song=delivery["song"])
     result = queries.stream_current_songs(spark, data.path, output_dir)

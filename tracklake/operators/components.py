@@ -52,8 +52,11 @@ def _random_merge(edges: DataFrame, seed: int) -> DataFrame:
     def draw(column: str) -> Column:
         return F.xxhash64(F.lit(seed), column).alias(f"{column}_draw")
 
-    # Nested, so that it is shipped by value and executors need not have this package.
     def lowest_connected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Number the nodes by draw, then hang higher roots under lower ones along the edges.
+
+        Being nested, this is shipped by value, and executors need not have the package.
+        """
         while held := list(islice(batches, _BATCHES_IN_MEMORY)):
             ends = pa.concat_arrays([batch[end] for end in "ab" for batch in held])
             draws = np.concatenate([batch[f"{end}_draw"] for end in "ab" for batch in held])

@@ -15,6 +15,7 @@ from tracklake.plans.ingest.landing import LandingArea, bundle_snapshots, landed
 from tracklake.plans.ingest.staging import StagingArea
 from tracklake.plans.ingest.warehouse import Warehouse
 from tracklake.schemas import ALBUM, ARTIST, SONG, Entity
+from tracklake.session import run_concurrently
 from tracklake.sources.catalog import create_namespace, create_or_replace_table, namespace_of
 from tracklake.sources.loose_files import write_files
 from tracklake.sources.scratch import scratch_folder
@@ -134,19 +135,28 @@ def refresh_warehouse(
 ) -> DataFrame:
     """Transform the pending snapshots, load everything staged, and count each table.
 
-    A warehouse in another folder than ``data_dir`` starts as a copy of the tables there. Each stage
-    commits on its own and skips what it has done, so a stopped run is simply run again.
+    A warehouse in another folder than ``data_dir`` starts as a copy of the tables there. The three
+    sources are taken side by side. Each stage commits on its own and skips what it has done, so a
+    stopped run is simply run again.
     """
     tables = Tables(spark, data_dir)
     root = output_dir or scratch_folder(spark)
     staging, warehouse = StagingArea(spark, root), Warehouse(spark, root)
-    if tables.location(SONG.table) not in (None, warehouse.store.path(SONG.table)):
-        warehouse.import_tables(tables.warehouse)
-    if tables.has("raw_snapshots"):
-        staging.stage(tables.raw_snapshots)
-    warehouse.load_staged_batches(staging)
-    if tables.has("staged_files"):
-        warehouse.load_files(tables.staged_files)
+
+    def take_tables() -> None:
+        if tables.location(SONG.table) not in (None, warehouse.store.path(SONG.table)):
+            warehouse.import_tables(tables.warehouse)
+
+    def take_snapshots() -> None:
+        if tables.has("raw_snapshots"):
+            staging.stage(tables.raw_snapshots)
+        warehouse.load_staged_batches(staging)
+
+    def take_files() -> None:
+        if tables.has("staged_files"):
+            warehouse.load_files(tables.staged_files)
+
+    run_concurrently(spark, [take_tables, take_snapshots, take_files])
     return warehouse.row_counts()
 
 

@@ -36,7 +36,10 @@ def saved_model(store: Store, catalog: Callable[[], DataFrame]) -> PopularityMod
 
 
 def score_catalog(catalog: DataFrame, model: PopularityModel) -> DataFrame:
-    """Each current song's ``actual`` and ``predicted`` popularity, and the ``residual``."""
+    """Each current song's ``actual`` and ``predicted`` popularity, and the ``residual``.
+
+    The model may have learned from these songs, so the residuals are no measure of its accuracy.
+    """
     residual = (F.col(LABEL) - F.col("predicted")).alias("residual")
     actual = F.col(LABEL).alias("actual")
     return model.predict(catalog).select("song_id", actual, "predicted", residual)

@@ -35,9 +35,13 @@ def run_concurrently(spark: SparkSession, actions: Sequence[Callable[[], T]]) ->
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached inside the block. Lineage stays, so lost blocks are recomputed."""
+    """Keep ``rows`` cached inside the block. Lineage stays, so lost blocks are recomputed.
+
+    The cache is filled first. Actions that start side by side would each set out to fill it.
+    """
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -6,7 +6,7 @@ commits them all. Each output then moves to ``<dataset>/batch=<name>``, where an
 it as an ordinary partition. After a stop before the rename nothing is visible; after a later one,
 the next job to open the folder finishes the moves. Nothing is overwritten or deleted.
 
-Like a streaming checkpoint, a store needs atomic renames and one writer at a time.
+Like a streaming checkpoint, a store needs atomic renames, and one writer per kind of batch.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,7 +15,6 @@ from typing import Protocol
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tracklake.session import run_concurrently
@@ -147,8 +146,8 @@ class Store:
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets the optimizer drop the joins against them."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(*nulls).limit(0)
+    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
+    return spark.range(0).selectExpr(*nulls).limit(0)
 
 
 def _save(output: DataFrame | Saveable, path: str) -> None:

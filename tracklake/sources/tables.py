@@ -24,11 +24,10 @@ SCHEMAS = {
 # The folders whose files can stand for a table.
 _FILE_AREAS = {"raw_snapshots": f"{RAW_FOLDER}/{PENDING_FOLDER}", "staged_files": STAGING_FOLDER}
 
-_STREAM_OPTIONS = {
-    "maxFilesPerTrigger": 1000,
-    # By default a stream ignores files dated a week before its newest, such as restored backups.
-    "maxFileAge": "36500d",
-}
+# A micro-batch takes about one full split per core, so a long backlog is worked off in pieces.
+_BYTES_PER_CORE = 128 * 1024 * 1024
+# By default a stream ignores files dated a week before its newest one, such as restored backups.
+_NO_AGE_LIMIT = "36500d"
 
 
 class Tables:
@@ -94,7 +93,9 @@ class Tables:
 
     def stream(self, name: str) -> DataFrame:
         """A table as a stream of its present and future files."""
-        return self._read(name, lambda: self._spark.readStream.options(**_STREAM_OPTIONS))
+        batch_bytes = _BYTES_PER_CORE * self._spark.sparkContext.defaultParallelism
+        limits = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": _NO_AGE_LIMIT}
+        return self._read(name, lambda: self._spark.readStream.options(**limits))
 
     def _batch(self, name: str) -> DataFrame:
         return self._read(name, lambda: self._spark.read)
