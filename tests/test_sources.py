@@ -120,6 +120,13 @@ def write_file(root: Path, key: str, text: str) -> None:
     (root / key).write_text(text, encoding="utf-8")
 
 
+@pytest.mark.parametrize("stamp", ["2025-01-03T08:00:05.25", "2025-01-03 08_00_05"])
+def test_a_file_name_may_spell_out_its_time(spark, tmp_path, stamp):
+    write_file(tmp_path, f"raw_data/to_process/raw_{stamp}.json", "{}")
+    snapshots = Tables(spark, str(tmp_path)).raw_snapshots
+    assert rows_of(snapshots, "snapshot_at", "body") == [(datetime(2025, 1, 3, 8, 0, 5), "{}")]
+
+
 def test_single_files_stand_in_for_their_tables(spark, tmp_path):
     root = tmp_path / "my bucket"
     document = json.dumps({"Hits é": {"items": [rows.item("s1")]}}, indent=1, ensure_ascii=False)

@@ -10,6 +10,8 @@ PENDING_FOLDER = "to_process"
 ARCHIVE_FOLDER = "processed"
 STAGING_FOLDER = "transformed_data"
 
+_STAMP = r"(\d{4})-?(\d\d)-?(\d\d)[T ](\d\d)[:_]?(\d\d)[:_]?(\d\d)"
+
 
 def last_path_segment(path: Column) -> Column:
     """The text after the last slash, or all of it if there is none."""
@@ -23,10 +25,9 @@ def run_label(snapshot_at: Column, snapshot_id: Column) -> Column:
 
 
 def run_time_of(file_key: Column) -> Column:
-    """The time in a file name's :func:`run_label`; null if it has none."""
-    stamp = F.regexp_extract(last_path_segment(file_key), r"\d{8}T\d{6}", 0)
-    spelled_out = F.regexp_replace(stamp, r"(....)(..)(..)T(..)(..)(..)", "$1-$2-$3 $4:$5:$6")
-    return spelled_out.try_cast("timestamp_ntz")
+    """The time in a file's name, with or without separators; null if it has none."""
+    stamp = F.regexp_extract(last_path_segment(file_key), _STAMP, 0)
+    return F.regexp_replace(stamp, _STAMP, "$1-$2-$3 $4:$5:$6").try_cast("timestamp_ntz")
 
 
 def run_id_of(file_key: Column) -> Column:

@@ -28,6 +28,12 @@ Reader = DataFrameReader | DataStreamReader
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
+# Other tools put times in file names, and Hadoop's local checksum layer fails on colons.
+_ALLOW_COLONS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def read_snapshot_files(reader: Reader, root: str) -> DataFrame:
     """The ``.json`` files in the pending folder under the URI ``root``, as ``raw_snapshots``.
@@ -80,7 +86,7 @@ def _read_files(reader: Reader, root: str, folder: str, pattern: str) -> DataFra
     files = (
         reader.format("binaryFile")
         .schema(_BINARY_FILES)
-        .options(recursiveFileLookup=True, pathGlobFilter=pattern)
+        .options(recursiveFileLookup=True, pathGlobFilter=pattern, **_ALLOW_COLONS)
         .load(f"{root}/{folder}")
         .where(~F.col("_metadata.file_path").rlike("/batch=[^/]*/[^/]*$"))
     )
