@@ -27,7 +27,9 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
         raise ValueError("threshold must be above 0 and at most 1")
     sets = materialize(sets.select("id", F.sort_array("members").alias("members")))
     originals = materialize(sets.groupBy("members").agg(F.min("id").alias("id")))
-    copies = lookup(sets, originals.toDF("members", "original"), "members").select("original", "id")
+    copies = materialize(
+        lookup(sets, originals.toDF("members", "original"), "members").select("original", "id")
+    )
     candidates = _candidates(materialize(_postings(originals, threshold)))
     pairs = _verified(candidates, originals, threshold)
     for side in ("a", "b"):
