@@ -7,8 +7,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from tracklake.sources.tables import SCHEMAS
-
 _SPARK_TYPES = {
     "VARCHAR": "string",
     "INTEGER": "int",
@@ -23,11 +21,9 @@ _SPARK_TYPES = {
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the tables of ``data_dir`` as views."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            files = path if path.is_file() else path / "*.parquet"
-            connection.read_parquet(str(files)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path if path.is_file() else path / "*.parquet"
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 

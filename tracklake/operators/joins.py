@@ -17,6 +17,10 @@ WEIGHT = "decimal(38,0)"
 
 _BLOCK_SIZE = 64
 
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+# What a hash table spends on a row besides its values.
+_ROW_OVERHEAD_BYTES = 48
+
 
 def count_copies(rows: DataFrame, columns: Sequence[str], name: str = "copies") -> DataFrame:
     """The distinct combinations of ``columns``, with how often each occurs as ``name``."""
@@ -39,6 +43,17 @@ def lookup(rows: DataFrame, details: DataFrame, *keys: str, how: str = "inner")
     )
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a written ``table`` for broadcast if its measured size allows; else it is shuffled.
+
+    Adaptive execution would find out too, but only after the other side's shuffle has begun, which
+    is costly when that side holds whole documents.
+    """
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
+    size = table.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
+
+
 def block_join(rows: DataFrame, partners: DataFrame, *keys: str) -> DataFrame:
     """An inner join in which a key may be hot on both sides, so that the output dwarfs the input.
 

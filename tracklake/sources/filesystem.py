@@ -35,6 +35,14 @@ class FileSystem:
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
+    def write(self, path: str, content: bytes) -> None:
+        """Create a small file. Nothing is ever overwritten."""
+        stream = self._fs.create(self._path(path), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def move(self, source: str, target: str) -> None:
         """Rename ``source`` to ``target``. Nothing is ever overwritten."""
         if self.exists(target):
