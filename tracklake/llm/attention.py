@@ -56,8 +56,11 @@ class AttentionNetwork:
         """Small random weights, with attention leaning towards the nearest positions."""
         size = sum(math.prod(dimensions) for dimensions in _layout(shape))
         parameters = np.random.default_rng(seed).normal(0, 0.1, size).astype(np.float32)
-        places = np.arange(shape.context)
-        _split(shape, parameters).position_bias[:] = -0.5 * np.abs(places[:, None] - places)
+        weights, places = _split(shape, parameters), np.arange(shape.context)
+        # Were these as small as the rest, hardly any gradient would pass through the attention.
+        weights.embedding[:] *= 5
+        weights.value[:] *= 2.5
+        weights.position_bias[:] = -0.5 * np.abs(places[:, None] - places)
         return parameters
 
     def log_probabilities(self, windows: np.ndarray, classes: np.ndarray) -> np.ndarray:

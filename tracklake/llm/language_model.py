@@ -162,8 +162,8 @@ def _fit_vocabulary(corpus: TokenizedCorpus, shape: Shape) -> Vocabulary:
     for _ in range(12):
         profiles = np.eye(shape.classes)[class_of].T @ counts + 0.1
         class_of = (counts @ np.log(profiles / profiles.sum(axis=1, keepdims=True)).T).argmax(axis=1)
-        # No class may be left empty, or the probability given to it would be lost.
-        class_of[by_frequency[-shape.classes :]] = np.arange(shape.classes)
+        # The commonest tokens stay apart, so the network can tell them apart and no class is empty.
+        class_of[by_frequency[: shape.classes]] = np.arange(shape.classes)
 
     own = by_frequency[: shape.inputs - shape.classes]
     input_of = class_of.copy()
