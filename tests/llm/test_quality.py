@@ -9,8 +9,9 @@ from tests.support.compare import assert_same_rows, rows_of
 from tests.support.frames import executed_plan, frame
 from tracklake.llm import queries, recipe
 from tracklake.llm.documents import labelled_examples
-from tracklake.llm.ordinal import OrdinalModel, SparseMatrix
+from tracklake.llm.ordinal import OrdinalModel
 from tracklake.llm.quality import drop_low_quality, fit_quality_model, grade_documents
+from tracklake.llm.ragged import SparseMatrix
 
 
 def ratings(spark, rows):

@@ -5,12 +5,21 @@ import math
 import numpy as np
 import pytest
 
-from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, fold_of, numbered, prose, sample_rows
-from tests.support.compare import rows_of
+from tests.llm.corpora import (
+    LONG_TEXT,
+    ODD_ROWS,
+    documents,
+    fold_of,
+    numbered,
+    prose,
+    sample_rows,
+    words_of,
+)
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.frames import frame
 from tracklake.llm import queries
 from tracklake.llm.block_max import BlockMaxIndex
-from tracklake.llm.ordinal import SparseMatrix
+from tracklake.llm.ragged import SparseMatrix
 from tracklake.llm.toxicity import score_toxicity
 
 
@@ -53,11 +62,14 @@ def test_abuse_is_found_anywhere_with_exact_cosines_as_evidence(spark):
     found = {row.doc_id: row for row in scored}
     assert min(found[500].score, found[501].score) > 0.9
     assert (found[500].examples, found[501].examples) == ([0, 6, 12], [2, 8, 14])
-    grr, bah = (1 + math.log((1 + len(scored)) / (1 + texts)) for texts in (42, 41))
-    twice = (1 + math.log(2)) * grr
-    cosine = (twice * grr + bah * bah) / math.hypot(twice, bah) / math.hypot(grr, bah)
+    idf = 1 + np.log((1 + len(scored)) / (1 + np.array([42, 41, len(scored) - 4])))
+    own, example = (1 + np.log([[2, 1, 2], [1, 1, 6]])) * idf
+    cosine = np.dot(own, example) / math.hypot(*own) / math.hypot(*example)
     assert found[501].cosines == pytest.approx([cosine] * 3)
-    assert all(found[row[0]].score < 0.1 and found[row[0]].examples == [] for row in ODD_ROWS)
+    odd = [row for row in scored if row.doc_id not in range(502)]
+    assert all(row.score < 0.1 for row in odd)
+    clean = [(doc_id, [3, 4, 5] if words_of(text) else []) for doc_id, text, _ in ODD_ROWS]
+    assert_same_rows([(row.doc_id, row.examples) for row in odd], clean)
 
 
 @pytest.mark.parametrize(("marks", "score"), [([], 1 / 2), ([(903, 0)], 1 / 3), ([(903, 1)], 2 / 3)])

@@ -6,8 +6,7 @@ block. These bound what any row of a block can score, so most blocks are never o
 
 import numpy as np
 
-from tracklake.llm.ordinal import SparseMatrix
-from tracklake.llm.ragged import ranges, run_starts
+from tracklake.llm.ragged import SparseMatrix, ranges, run_starts
 
 _BLOCK_ROWS = 32
 _FIRST_BLOCKS = 8
@@ -17,8 +16,9 @@ class BlockMaxIndex:
     """An index of the rows of a matrix whose entries are positive."""
 
     def __init__(self, matrix: SparseMatrix) -> None:
-        # Rows with the same heaviest term become neighbours, which makes the bounds tight.
-        by_weight = np.argsort(matrix.values, kind="stable")
+        # Rows with the same heaviest uncommon term become neighbours, which makes the bounds tight.
+        rarity = np.log(matrix.shape[0] / np.bincount(matrix.columns)[matrix.columns])
+        by_weight = np.argsort(matrix.values * rarity, kind="stable")
         heaviest = np.full(matrix.shape[0], matrix.shape[1])
         heaviest[matrix.rows[by_weight]] = matrix.columns[by_weight]
         self._row_at = np.argsort(heaviest, kind="stable")

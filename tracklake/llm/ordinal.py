@@ -9,22 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from tracklake.llm.optimize import minimize, sigmoid
-
-
-@dataclass(frozen=True)
-class SparseMatrix:
-    """A matrix of ``shape`` given by the ``rows``, ``columns`` and ``values`` of its entries."""
-
-    shape: tuple[int, int]
-    rows: np.ndarray
-    columns: np.ndarray
-    values: np.ndarray
-
-    def times(self, vector: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, self.values * vector[self.columns], self.shape[0])
-
-    def transposed_times(self, vector: np.ndarray) -> np.ndarray:
-        return np.bincount(self.columns, self.values * vector[self.rows], self.shape[1])
+from tracklake.llm.ragged import SparseMatrix
 
 
 @dataclass(frozen=True)

@@ -17,8 +17,8 @@ from tracklake.llm.documents import (
     text_bytes,
     without_listed,
 )
-from tracklake.llm.ordinal import OrdinalModel, SparseMatrix
-from tracklake.llm.ragged import from_lists, owners_of, to_lists
+from tracklake.llm.ordinal import OrdinalModel
+from tracklake.llm.ragged import SparseMatrix, from_lists, owners_of, to_lists
 from tracklake.llm.tasks import Batches, blocks, map_batches
 from tracklake.llm.words import Words, scramble
 

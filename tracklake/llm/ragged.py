@@ -1,6 +1,7 @@
 """NumPy helpers for many short lists that are stored end to end in one array."""
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -48,3 +49,19 @@ def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     if isinstance(lists, pa.ChunkedArray):
         lists = lists.combine_chunks()
     return lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+
+
+@dataclass(frozen=True)
+class SparseMatrix:
+    """A matrix of ``shape`` given by the ``rows``, ``columns`` and ``values`` of its entries."""
+
+    shape: tuple[int, int]
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, self.values * vector[self.columns], self.shape[0])
+
+    def transposed_times(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self.columns, self.values * vector[self.rows], self.shape[1])

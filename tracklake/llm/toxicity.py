@@ -1,13 +1,16 @@
 """Toxicity scores from the labelled examples that are nearest by exact TF-IDF cosine.
 
-Abuse is a few words in a long text, so over all words the nearest example would merely share a topic.
-As is usual for nearest-neighbour text classification (Yang and Pedersen, 1997), the vectors therefore
-hold the terms that the labels single out. A term is a word, or its first few bytes as a stem.
+Abuse is a few words in a long text, so over all words the nearest example would merely share a
+topic. As is usual for nearest-neighbour text classification (Yang and Pedersen, 1997), the vectors
+therefore hold only the terms that the labels single out. A term is a word cut to a short stem. One
+more term grows with the text's length, so that a passing mention and a tirade point different ways.
 
-The examples are bounded, so each task searches its own copy of their index and no text is shuffled.
+The examples are bounded, so each task searches its own copy of their index, and the corpus is never
+shuffled.
 """
 
 from dataclasses import dataclass, replace
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -18,16 +21,20 @@ from pyspark.sql import functions as F
 from tracklake.llm.block_max import BlockMaxIndex
 from tracklake.llm.documents import doc_id, labelled_examples, text_bytes
 from tracklake.llm.optimize import minimize, sigmoid
-from tracklake.llm.ordinal import SparseMatrix
-from tracklake.llm.ragged import from_lists, offsets_of, owners_of, to_lists
+from tracklake.llm.ragged import SparseMatrix, from_lists, offsets_of, owners_of, to_lists
 from tracklake.llm.tasks import Batches, blocks, map_batches
 from tracklake.llm.words import PUNCTUATION, WHITESPACE, Words
 from tracklake.sources.scratch import materialize
 
-_STEM_BYTES = (4, 6)
-# Weight that votes for "not toxic" in every ballot, so that distant neighbours alone decide little.
+_SHORT_STEM_BYTES, _LONG_STEM_BYTES = 4, 6
+# Added to every cosine distance, so that an identical example has a finite weight.
+_LEAST_DISTANCE = 0.01
+# Weight that votes "not toxic" in every ballot, so that an empty one has a result.
 _DOUBT = 0.5
 
+_VECTOR = "terms array<long>, counts array<long>"
+_BALLOT = "vote double, examples array<long>, cosines array<double>"
+
 
 def score_toxicity(
     documents: DataFrame,
@@ -43,28 +50,29 @@ def score_toxicity(
     ``labels`` has ``doc_id`` and ``toxic`` (1 or 0; null is ignored). At most ``max_examples``
     labelled texts are indexed, on the ``max_terms`` terms whose likelihood-ratio statistic for
     leaning toxic is greatest and at least ``min_association``. Document frequencies come from all
-    ``documents``. Neighbours vote with their squared cosine; of equally near ones the lesser id wins.
+    ``documents``. Neighbours vote by inverse distance; of equally near ones the lesser id wins.
 
-    A text without any of the terms, such as a null or empty one, has no neighbours and gets the score
-    of an empty ballot. With no labels at all, every score is 0.5.
+    A text that is null or has no words has no neighbours, and gets the score of a ballot without
+    toxic votes. With no labels at all, every score is 0.5.
     """
     marked = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("label"))
     examples = materialize(labelled_examples(documents, marked, max_examples))
     terms = _select_terms(examples, max_terms, min_association)
-    vectors = materialize(_term_vectors(documents.select(doc_id(), text_bytes()), terms))
-    example_vectors = materialize(_term_vectors(examples, terms))
+    texts = documents.select(doc_id(), text_bytes())
+    vectors = materialize(map_batches(texts, _count_terms, f"doc_id long, {_VECTOR}", terms))
+    labelled = "doc_id long, label boolean"
+    examples = materialize(map_batches(examples, _count_terms, f"{labelled}, {_VECTOR}", terms))
 
-    table = example_vectors.toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")])
-    idf = _inverse_frequencies(vectors, len(terms))
+    table = examples.toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")])
+    idf = _inverse_frequencies(vectors, len(terms) + 1)
     index = BlockMaxIndex(_unit_vectors(table, idf))
     panel = _Panel(index, idf, table["doc_id"].to_numpy(), table["label"].to_numpy(), k)
-    schema = "vote double, examples array<long>, cosines array<double>"
 
     others = replace(panel, skips_own_id=True)
-    ballots = map_batches(example_vectors, _vote, f"doc_id long, label boolean, {schema}", others)
+    ballots = map_batches(examples, _vote, f"{labelled}, {_BALLOT}", others)
     slope, intercept = _calibrate(ballots.select("vote", "label").toArrow())
     score = 1 / (1 + F.exp(-slope * F.col("vote") - intercept))
-    voted = map_batches(vectors, _vote, f"doc_id long, {schema}", panel)
+    voted = map_batches(vectors, _vote, f"doc_id long, {_BALLOT}", panel)
     return voted.select("doc_id", score.alias("score"), "examples", "cosines")
 
 
@@ -79,28 +87,23 @@ class _Panel:
     k: int
     skips_own_id: bool = False
 
-    def nearest(self, own_id: int, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
-        rows, cosines = self.index.search(terms, weights, self.k + self.skips_own_id)
-        if self.skips_own_id:
-            rows, cosines = rows[self.ids[rows] != own_id], cosines[self.ids[rows] != own_id]
-        return rows[: self.k], cosines[: self.k]
+
+def _words_of(block: pa.RecordBatch) -> Words:
+    return Words.of(block["text"], separators=WHITESPACE + PUNCTUATION)
 
 
-def _terms_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Every occurrence of a term: the number of its text, and its hash."""
-    words = Words.of(texts, separators=WHITESPACE + PUNCTUATION)
-    owners, lengths = owners_of(words.counts), words.ends - words.starts
-    stemmed = [(owners[lengths > size], words.hashes(size)[lengths > size]) for size in _STEM_BYTES]
-    owners, hashes = map(np.concatenate, zip((owners, words.hashes()), *stemmed, strict=True))
-    return owners, hashes.view(np.int64)
+def _stems_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Every occurrence of a stem: the number of its text, and its hash."""
+    owners, long = owners_of(words.counts), words.ends - words.starts > _SHORT_STEM_BYTES
+    hashes = np.append(words.hashes(_SHORT_STEM_BYTES), words.hashes(_LONG_STEM_BYTES)[long])
+    return np.append(owners, owners[long]), hashes.view(np.int64)
 
 
 def _count_by_label(batches: Batches) -> Batches:
     for block in blocks(batches, size=4 * 1024 * 1024):
-        owners, hashes = _terms_of(block["text"])
+        owners, hashes = _stems_of(_words_of(block))
         numbers, terms = pd.factorize(hashes)
-        present, _ = np.unique(numbers * len(block) + owners, return_counts=True)
-        numbers, owners = np.divmod(present, len(block))
+        numbers, owners = np.divmod(pd.unique(numbers * len(block) + owners), len(block))
         toxic = block["label"].to_numpy(zero_copy_only=False)[owners]
         yield pa.record_batch(
             {
@@ -112,14 +115,13 @@ def _count_by_label(batches: Batches) -> Batches:
 
 
 def _select_terms(examples: DataFrame, max_terms: int, min_association: float) -> np.ndarray:
-    """The hashes of the terms that lean toxic, by the G-test of their presence against the label."""
+    """The hashes of the stems that lean toxic, by the G-test of presence against label."""
     sizes = examples.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
     all_toxic, all_clean = map(F.lit, sizes)
     toxic, clean = F.col("toxic"), F.col("clean")
 
-    def log_likelihood(first: Column, second: Column) -> Column:
-        parts = [F.when(n > 0, n * F.log(n / (first + second))).otherwise(0) for n in (first, second)]
-        return parts[0] + parts[1]
+    def log_likelihood(*counts: Column) -> Column:
+        return sum(F.when(n > 0, n * F.log(n / sum(counts))).otherwise(0) for n in counts)
 
     apart = log_likelihood(toxic, clean) + log_likelihood(all_toxic - toxic, all_clean - clean)
     selected = (
@@ -135,19 +137,17 @@ def _select_terms(examples: DataFrame, max_terms: int, min_association: float) -
     return np.sort(selected.toArrow()["term"].to_numpy())
 
 
-def _term_vectors(texts: DataFrame, terms: np.ndarray) -> DataFrame:
-    """``texts`` with the numbers of their ``terms`` and the ``counts`` in place of the text."""
-    schema = f"{texts.drop('text').schema.toNullable().toDDL()}, terms array<long>, counts array<long>"
-    return map_batches(texts, _count_terms, schema, terms)
-
-
-def _count_terms(batches: Batches, terms: np.ndarray) -> Batches:
-    index = pd.Index(terms)
+def _count_terms(batches: Batches, stems: np.ndarray) -> Batches:
+    """Replace each text by its term counts. A last term counts the doublings of its length."""
+    index = pd.Index(stems)
     for block in blocks(batches):
-        owners, hashes = _terms_of(block["text"])
+        words = _words_of(block)
+        owners, hashes = _stems_of(words)
         numbers = index.get_indexer(hashes)
         listed = np.flatnonzero(numbers >= 0)
-        cells, counts = np.unique(owners[listed] << 32 | numbers[listed], return_counts=True)
+        _, doublings = np.frexp(words.counts)
+        cells = [owners[listed] << 32 | numbers[listed], owners_of(doublings) << 32 | len(stems)]
+        cells, counts = np.unique(np.concatenate(cells), return_counts=True)
         lengths = np.bincount(cells >> 32, minlength=len(block))
         vectors = block.drop_columns("text")
         vectors = vectors.append_column("terms", to_lists(cells & 0xFFFFFFFF, lengths))
@@ -168,19 +168,24 @@ def _unit_vectors(vectors: pa.RecordBatch | pa.Table, idf: np.ndarray) -> Sparse
 
 
 def _vote(batches: Batches, panel: _Panel) -> Batches:
+    # Most texts have none of the stems, and so all have the same unit vector.
+    @lru_cache(maxsize=1024)
+    def search(terms: bytes, weights: bytes) -> tuple[np.ndarray, np.ndarray]:
+        return panel.index.search(np.frombuffer(terms, "i8"), np.frombuffer(weights), panel.k + 1)
+
     for batch in filter(len, batches):
-        queries = _unit_vectors(batch, panel.idf)
+        queries, found = _unit_vectors(batch, panel.idf), []
         offsets = offsets_of(np.bincount(queries.rows, minlength=len(batch))).tolist()
-        nobody = (np.zeros(0, np.int64), np.zeros(0))
-        found = [
-            panel.nearest(own_id, queries.columns[start:end], queries.values[start:end])
-            if start < end
-            else nobody
-            for own_id, start, end in zip(batch["doc_id"].to_pylist(), offsets, offsets[1:], strict=False)
-        ]
+        for number, own_id in enumerate(batch["doc_id"].to_pylist()):
+            own = slice(offsets[number], offsets[number + 1])
+            rows, cosines = search(queries.columns[own].tobytes(), queries.values[own].tobytes())
+            if panel.skips_own_id:
+                rows, cosines = rows[panel.ids[rows] != own_id], cosines[panel.ids[rows] != own_id]
+            found.append((rows[: panel.k], cosines[: panel.k]))
+
         lengths = np.array([len(rows) for rows, _ in found])
         rows, cosines = map(np.concatenate, zip(*found, strict=True))
-        owners, weights = owners_of(lengths), cosines * cosines
+        owners, weights = owners_of(lengths), 1 / (1 - cosines + _LEAST_DISTANCE)
         for_toxic = np.bincount(owners, weights * panel.toxic[rows], len(batch))
         votes = for_toxic / (np.bincount(owners, weights, len(batch)) + _DOUBT)
         voted = batch.drop_columns(["terms", "counts"]).append_column("vote", pa.array(votes))
