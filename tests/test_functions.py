@@ -5,7 +5,7 @@ import io
 import json
 from datetime import date, datetime
 
-from hypothesis import given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -141,6 +141,27 @@ def test_only_complete_objects_are_documents(spark):
     check(spark, playlist_names, dict.fromkeys([*cut_off, *others, broken_inside]))
 
 
+def strict_names(body):
+    try:
+        document = json.loads(body, object_pairs_hook=tuple, parse_constant=int)
+    except ValueError:
+        return None
+    return [name for name, _ in document] if isinstance(document, tuple) else None
+
+
+DOCUMENT = '{"A":{"items":[{"track":{"id":"s1","popularity":5,"x":[1.5,true]}}]},"B":null}'
+INSERTS = [*'{}[],:"\\ 0-e\n', "", ',"x":1', ',"end":"reached"}', '},"document":{', "NaN"]
+EDITS = st.tuples(st.integers(0, len(DOCUMENT)), st.integers(0, 3), st.sampled_from(INSERTS))
+
+
+@settings(max_examples=3, phases=[Phase.generate])
+@given(st.lists(EDITS, min_size=200, max_size=200))
+def test_damaged_documents_are_judged_as_by_a_strict_parser(spark, edits):
+    bodies = [DOCUMENT[:at] + text + DOCUMENT[at + cut :] for at, cut, text in edits]
+    bodies += [DOCUMENT[:at] + text + DOCUMENT[at:] for at in range(80) for text in INSERTS]
+    check(spark, playlist_names, {body: strict_names(body) for body in bodies})
+
+
 def test_a_payload_that_is_no_object_costs_only_itself(spark):
     body = json.dumps({"Down": "Service unavailable", "Up": {"items": [rows.item("s1")]}})
     [document] = evaluate(spark, json_text.decode_document, [body])

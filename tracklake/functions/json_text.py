@@ -1,13 +1,16 @@
 """Encoding and decoding of snapshot documents: JSON objects from playlist name to payload."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
-from tracklake.functions.arrays import let
-from tracklake.schemas import PAYLOAD, SNAPSHOT_DOCUMENT, TEXT, struct
+from tracklake.schemas import LINK_KEY, SNAPSHOT_DOCUMENT, TEXT, payload_schema, struct
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_ENVELOPE = struct(document=SNAPSHOT_DOCUMENT, end=TEXT)
+# The name of an envelope's last member, which no body can know and so none can imitate.
+_END = f"end_{uuid4().hex}"
 
 
 def encode_member(name: Column, payload: Column) -> Column:
@@ -22,25 +25,29 @@ def encode_document(members: Column) -> Column:
     return F.concat(F.lit("{"), F.concat_ws(",", members), F.lit("}"))
 
 
-def decode_document(body: Column) -> Column:
-    """The payloads of a body by playlist name, in document order.
+def decode_document(body: Column, link_key: str = LINK_KEY) -> Column:
+    """The payloads of a body by playlist name, in document order, with links from ``link_key``.
 
-    The result is null unless the body is one complete JSON object. ``from_json`` alone would
-    ignore trailing text and salvage parts of a broken document, so the body is parsed inside an
-    envelope whose last member is only reached when all before it is well formed. A payload that is
-    not an object reads as null, like a failed call, and does not cost the other playlists.
+    The result is null unless the body is one complete JSON object. A payload that is not an object
+    reads as null, like a failed call, and does not cost the other playlists.
     """
-    enveloped = F.concat(F.lit('{"document":'), body, F.lit(',"end":"reached"}'))
+    payload = payload_schema(link_key)
     member_by_member = F.transform_values(
-        F.from_json(body, "map<string,string>", _STRICT),
-        lambda _, payload: F.from_json(payload, PAYLOAD, _STRICT),
-    )
-    return let(
-        F.from_json(enveloped, _ENVELOPE, _STRICT),
-        lambda envelope: F.when(
-            envelope["end"].isNotNull(), F.coalesce(envelope["document"], member_by_member)
-        ),
+        F.from_json(body, "map<string,string>"), lambda _, member: F.from_json(member, payload)
     )
+    document = F.coalesce(F.from_json(body, MapType(TEXT, payload)), member_by_member)
+    return F.when(is_document(body), document).cast(SNAPSHOT_DOCUMENT)
+
+
+def is_document(body: Column) -> Column:
+    """Whether a body is exactly one JSON object. Nothing in it is decoded.
+
+    ``from_json`` alone would ignore trailing text, so the body is skimmed inside an envelope. The last
+    member is only reached if all before it is well formed, and the body must have added no other.
+    """
+    enveloped = F.concat(F.lit('{"document":'), body, F.lit(f',"{_END}":{{}}}}'))
+    members = F.map_keys(F.from_json(enveloped, MapType(TEXT, struct(**{_END: TEXT})), _STRICT))
+    return body.rlike(r"\A\s*\{") & members.eqNullSafe(F.lit(["document", _END]))
 
 
 def unreadable_reason(body: Column) -> Column:

@@ -11,15 +11,15 @@ from tracklake.functions.arrays import first_per_key
 from tracklake.functions.dates import parse_added_at, parse_release_date
 from tracklake.functions.json_text import decode_document, unreadable_reason
 from tracklake.functions.tracks import first_artist_id
-from tracklake.schemas import ALBUM, ARTIST, SNAPSHOT_TRACE, SONG, Entity
+from tracklake.schemas import ALBUM, ARTIST, LINK_KEY, SNAPSHOT_TRACE, SONG, Entity
 
 _TRACE = SNAPSHOT_TRACE.fieldNames()
 
 
-def decode_snapshots(raw_snapshots: DataFrame) -> DataFrame:
+def decode_snapshots(raw_snapshots: DataFrame, link_key: str = LINK_KEY) -> DataFrame:
     """Replace each ``body`` by its ``playlists``, or by ``unreadable_body`` if it has none."""
     return (
-        raw_snapshots.withColumn("playlists", decode_document(F.col("body")))
+        raw_snapshots.withColumn("playlists", decode_document(F.col("body"), link_key))
         .withColumn("unreadable_body", F.when(F.col("playlists").isNull(), F.col("body")))
         .drop("body")
     )

@@ -33,26 +33,35 @@ def struct(*bases: StructType, **fields: DataType) -> StructType:
     return StructType(inherited + [StructField(name, kind) for name, kind in fields.items()])
 
 
-_LINKS = struct(web=TEXT)
-_TRACK = struct(
-    id=TEXT,
-    name=TEXT,
-    duration_ms=INT,
-    popularity=INT,
-    external_urls=_LINKS,
-    artists=ArrayType(struct(id=TEXT, name=TEXT, href=TEXT)),
-    album=struct(
+# The member of ``external_urls`` that holds a link, unless a job is told of another.
+LINK_KEY = "web"
+
+
+def payload_schema(link_key: str = LINK_KEY) -> StructType:
+    """The fields that are read from the music service's answer for one playlist."""
+    links = struct(**{link_key: TEXT})
+    album = struct(
         id=TEXT,
         name=TEXT,
         release_date=TEXT,
         total_tracks=INT,
-        external_urls=_LINKS,
+        external_urls=links,
         artists=ArrayType(struct(id=TEXT)),
-    ),
-)
+    )
+    track = struct(
+        id=TEXT,
+        name=TEXT,
+        duration_ms=INT,
+        popularity=INT,
+        external_urls=links,
+        artists=ArrayType(struct(id=TEXT, name=TEXT, href=TEXT)),
+        album=album,
+    )
+    return struct(items=ArrayType(struct(added_at=TEXT, track=track)))
+
 
-# The music service's answer for one playlist, and a run's answers by playlist name.
-PAYLOAD = struct(items=ArrayType(struct(added_at=TEXT, track=_TRACK)))
+# One playlist's answer, and a run's answers by playlist name.
+PAYLOAD = payload_schema()
 SNAPSHOT_DOCUMENT = MapType(TEXT, PAYLOAD)
 
 PLAYLISTS = struct(
