@@ -11,6 +11,7 @@ _SPARK_TYPES = {
     "VARCHAR": "string",
     "INTEGER": "int",
     "BIGINT": "bigint",
+    "DECIMAL(38,0)": "decimal(38,0)",
     "DOUBLE": "double",
     "BOOLEAN": "boolean",
     "DATE": "date",

@@ -7,15 +7,20 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tracklake.sources.tables import SCHEMAS
+from tracklake.sources.tables import SCHEMAS, TRACED_TABLES
 
 
 class DataFolder:
-    """All input tables, empty at first. Each :meth:`add` is one more file in a table."""
+    """All input tables, empty at first. Each :meth:`add` is one more file in a table.
+
+    Every run counts as traced, so a table and its twin have the same files.
+    """
 
     def __init__(self, root: Path) -> None:
         self.path = str(root)
         self.add(**dict.fromkeys(SCHEMAS, ()))
+        for table, twin in TRACED_TABLES.items():
+            (root / f"{twin}.parquet").symlink_to(f"{table}.parquet")
 
     def add(self, **tables: Sequence[dict]) -> str:
         for table, rows in tables.items():
@@ -26,3 +31,8 @@ class DataFolder:
             pq.write_table(content, folder / f".{name}")
             (folder / f".{name}").rename(folder / name)
         return self.path
+
+
+def write_file(root: Path, key: str, text: str) -> None:
+    (root / key).parent.mkdir(parents=True, exist_ok=True)
+    (root / key).write_text(text, encoding="utf-8")

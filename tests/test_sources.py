@@ -2,7 +2,6 @@
 
 import json
 from datetime import datetime
-from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -11,10 +10,12 @@ from pyspark.sql import functions as F
 from tests.support import rows
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.faults import stopped_before_move
+from tests.support.folders import write_file
 from tests.support.frames import frame
 from tracklake.schemas import INT, LONG, TEXT, struct
 from tracklake.sources.catalog import create_or_replace_table
 from tracklake.sources.keyed_table import KeyedTable
+from tracklake.sources.ledger import Ledger
 from tracklake.sources.scratch import materialize, shared_folder
 from tracklake.sources.store import Store
 from tracklake.sources.tables import Tables
@@ -64,22 +65,49 @@ def test_a_batch_cannot_be_committed_twice(spark, output_dir):
     assert spark.read.parquet(f"{output_dir}/left").count() == 2
 
 
-def test_a_new_version_replaces_the_old_without_disturbing_its_readers(spark, output_dir):
-    old = Store(spark, output_dir).replace("report", spark.range(2))
-    new = Store(spark, output_dir).replace("report", spark.range(3))
-    assert (old.count(), new.count()) == (2, 3)
+@pytest.mark.parametrize(("stop", "size"), [("/_commits/", 2), ("/_replaced/", 3), ("/report", 3)])
+def test_any_reader_finds_one_version_even_after_a_stop(spark, output_dir, stop, size):
+    Store(spark, output_dir).replace("report", spark.range(2))
+    with stopped_before_move(stop):
+        Store(spark, output_dir).replace("report", spark.range(3))
+    store = Store(spark, output_dir)
+    assert_same_rows(spark.read.parquet(f"{output_dir}/report"), [(n,) for n in range(size)])
+    assert store.replace("report", spark.range(4)).count() == 4
+    assert spark.read.parquet(f"{output_dir}/_replaced/version-000000001/*").count() == 2
 
 
-def test_a_keyed_table_follows_its_upserts_through_full_copies(spark, output_dir, monkeypatch):
-    monkeypatch.setattr("tracklake.sources.keyed_table._MAX_CHANGES", 2)
+def test_a_keyed_table_follows_its_upserts_in_its_view_and_its_files(spark, output_dir, monkeypatch):
+    monkeypatch.setattr("tracklake.sources.keyed_table._MAX_CHANGES", 3)
     table = KeyedTable(Store(spark, output_dir), "t", struct(key=TEXT, value=INT), ["key"])
-    expected = {}
+    expected, dashboard = {}, spark.newSession()
     assert not table.exists() and table.read().isEmpty()
-    for changes in ({"a": 1, None: 2}, {"b": 3}, {"b": None, None: 4}, {"c": 5}, {}, {"a": 6}):
-        table.upsert(frame(spark, "key string, value int", changes.items()))
+    steps = ({"a": 1, None: 2}, {"b": 3}, {"b": None, None: 4}, {"c": 5}, {}, {"a": 6})
+    for number, changes in enumerate(steps):
+        table.upsert_lazily(frame(spark, "key string, value int", changes.items()), f"step-{number}")
+        if not expected:
+            view = table.create_view()
         expected |= changes
-        assert_same_rows(table.read(), expected.items())
-    assert len(table.store.batches_of("t")) == 2
+        assert_same_rows(dashboard.table(view), expected.items())
+    assert len(table.store.batches("fold")) == 1
+    assert_same_rows(table.read(), expected.items())
+    table.upsert(frame(spark, "key string, value int", [("c", 7)]))
+    assert_same_rows(spark.read.parquet(f"{output_dir}/t"), (expected | {"c": 7}).items())
+
+
+def test_a_ledger_stays_a_few_batches_and_forgets_nothing(spark, output_dir, monkeypatch):
+    monkeypatch.setattr("tracklake.sources.ledger._BATCHES_PER_MERGE", 2)
+    store = Store(spark, output_dir)
+    ledger = Ledger(store, "taken", IDS, "id")
+    for number in range(5):
+        store.commit(store.next_batch("take"), {"taken": spark.range(number, number + 1, 1, 1)})
+        if number == 3:
+            with stopped_before_move("/_replaced/", skip=2):
+                ledger.entries_for(spark.range(1))
+            Store(spark, output_dir)
+        assert ledger.entries_for(spark.range(0, 9, 1, 1)).count() == number + 1
+    assert len(store.batches_of("taken")) == 2
+    with ledger.unlisted(spark.range(3, 7)) as fresh:
+        assert_same_rows(fresh, [(5,), (6,)])
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark, configure, tmp_path):
@@ -115,11 +143,6 @@ def test_a_table_may_be_partitioned_by_its_own_columns(spark, data, tmp_path):
     assert_same_rows(Tables(spark, str(tmp_path)).song, rows_of(song))
 
 
-def write_file(root: Path, key: str, text: str) -> None:
-    (root / key).parent.mkdir(parents=True, exist_ok=True)
-    (root / key).write_text(text, encoding="utf-8")
-
-
 @pytest.mark.parametrize("stamp", ["2025-01-03T08:00:05.25", "2025-01-03 08_00_05"])
 def test_a_file_name_may_spell_out_its_time(spark, tmp_path, stamp):
     write_file(tmp_path, f"raw_data/to_process/raw_{stamp}.json", "{}")
@@ -136,7 +159,7 @@ def test_single_files_stand_in_for_their_tables(spark, tmp_path):
     write_file(root, named, document)
     write_file(root, unnamed, "{}")
     write_file(root, staged, rows.ARTIST_HEADER)
-    write_file(root, "transformed_data/artist_data/batch=snapshots-0/part.csv", "own")
+    write_file(root, "transformed_data/processed_snapshots/batch=snapshots-0/part.parquet", "log")
 
     tables = Tables(spark, str(root))
     snapshots = {row.file_key: row for row in tables.raw_snapshots.collect()}

@@ -10,6 +10,10 @@ PENDING_FOLDER = "to_process"
 ARCHIVE_FOLDER = "processed"
 STAGING_FOLDER = "transformed_data"
 
+# The logs that the transform keeps beside what it stages.
+PROCESSED_LOG = "processed_snapshots"
+UNREADABLE_LOG = "unreadable_snapshots"
+
 _STAMP = r"(\d{4})-?(\d\d)-?(\d\d)[T ](\d\d)[:_]?(\d\d)[:_]?(\d\d)"
 
 
@@ -30,6 +34,12 @@ def run_time_of(file_key: Column) -> Column:
     return F.regexp_replace(stamp, _STAMP, "$1-$2-$3 $4:$5:$6").try_cast("timestamp_ntz")
 
 
+def run_stamp_of(file_key: Column) -> Column:
+    """The digits of the time in a file's name, with its fraction of a second; null if it has none."""
+    stamp = F.regexp_extract(last_path_segment(file_key), rf"{_STAMP}(\.\d+)?", 0)
+    return F.nullif(F.regexp_replace(stamp, r"\D", ""), F.lit(""))
+
+
 def run_id_of(file_key: Column) -> Column:
     """The snapshot id in a file name's :func:`run_label`; null if it has none."""
     return F.regexp_extract(last_path_segment(file_key), r"\d{8}T\d{6}_(-?\d+)", 1).try_cast("long")

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of ``frames``, repeats included, with columns matched by name."""
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of ``frames``, repeats included, with columns matched by name or filled with null."""
+    return reduce(lambda rows, more: rows.unionByName(more, fill_missing), frames)
 
 
 def with_values(rows: DataFrame, *columns: str) -> DataFrame:

@@ -10,8 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.sources.scratch import materialize
-
 # Products of copy counts pass 64 bits long before the tables themselves do.
 WEIGHT = "decimal(38,0)"
 
@@ -44,7 +42,7 @@ def lookup(rows: DataFrame, details: DataFrame, *keys: str, how: str = "inner")
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a written ``table`` for broadcast if its measured size allows; else it is shuffled.
+    """Mark a written or cached ``table`` for broadcast if it is measured to be small.
 
     Adaptive execution would find out too, but only after the other side's shuffle has begun, which
     is costly when that side holds whole documents.
@@ -88,16 +86,10 @@ def without_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> D
     return rows.join(known, same, "left_anti")
 
 
-def not_in_ledger(documents: DataFrame, ledger: DataFrame, key: str) -> DataFrame:
-    """The documents whose ``key`` a written ledger does not list.
-
-    A ledger outgrows any broadcast, and a plain anti join would then shuffle every body. Only keys
-    are compared here. If all are new there is no join; if few are, Spark broadcasts them.
-    """
-    if not ledger.inputFiles():
-        return documents
-    keys = documents.select(key).distinct()
-    listed = materialize(ledger.select(key).join(keys, key, "left_semi"))
-    if listed.isEmpty():
+def one_per_key(documents: DataFrame, key: str, repeated: DataFrame) -> DataFrame:
+    """One document per ``key``. Only those whose key is among the ``repeated`` are shuffled."""
+    if repeated.isEmpty():
         return documents
-    return documents.join(materialize(keys.join(listed, key, "left_anti")), key, "left_semi")
+    repeated = broadcast_if_small(repeated)
+    copies = documents.join(repeated, key, "left_semi").dropDuplicates([key])
+    return documents.join(repeated, key, "left_anti").unionByName(copies)

@@ -11,6 +11,11 @@ def namespace_of(folder: str) -> str:
     return "tracklake_" + re.sub(r"\W", "_", folder.rsplit("/", 1)[-1], flags=re.ASCII)
 
 
+def files_in(location: str) -> str:
+    """SQL for the Parquet files under ``location``, which every query then lists afresh."""
+    return f"parquet.`{location.replace('`', '``')}`"
+
+
 def create_namespace(spark: SparkSession, name: str, location: str) -> None:
     """Create a namespace unless it exists."""
     spark.sql(

@@ -9,6 +9,7 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._uri = spark._jvm.java.net.URI
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._path(location).getFileSystem(settings)
 
@@ -22,9 +23,14 @@ class FileSystem:
     def is_file(self, path: str) -> bool:
         return self._fs.isFile(self._path(path))
 
-    def count(self, pattern: str) -> int:
-        """The number of paths that match ``pattern``."""
-        return len(self._fs.globStatus(self._path(pattern)) or [])
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
+    def describe(self, uri: str) -> tuple[str, int]:
+        """The path that an encoded URI stands for, and when it was modified, in milliseconds."""
+        status = self._fs.getFileStatus(self._path(self._uri(uri)))
+        return status.getPath().toString(), status.getModificationTime()
 
     def glob(self, pattern: str, last: int | None = None) -> list[str]:
         """The paths that match ``pattern`` in order, or only the ``last`` few of them."""

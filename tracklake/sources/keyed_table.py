@@ -1,25 +1,24 @@
 """A written table with one current row per key."""
 
 from collections.abc import Sequence
-from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tracklake.operators.joins import without_keys_of
-from tracklake.operators.latest import latest
-from tracklake.schemas import TEXT, struct
-from tracklake.sources.scratch import materialize
-from tracklake.sources.store import Outputs, Store
+from tracklake.sources.catalog import create_namespace, files_in, namespace_of
+from tracklake.sources.store import Outputs, Store, empty_frame
 
 _MAX_CHANGES = 16
+# An empty batch from which readers learn the columns while there are no changes.
+_NO_CHANGES = "batch=none"
 
 
 class KeyedTable:
-    """Upserts into Parquet, at a cost that follows the changes rather than the table.
+    """A plain Parquet table that takes upserts.
 
-    An upsert writes only the changed rows, and a read lays them over the last full copy. After a
-    number of such upserts the next one writes a full copy again, which keeps reads cheap.
+    Changed rows are first committed beside the table, and then folded into it. A batch job does both
+    at once. A stream folds only now and then and when it ends, so that a micro-batch costs what its
+    changes cost; meanwhile the view of :meth:`create_view` shows the current rows.
     """
 
     def __init__(self, store: Store, name: str, schema: StructType, keys: Sequence[str]) -> None:
@@ -29,48 +28,61 @@ class KeyedTable:
         self._keys = list(keys)
         self._changes = f"{name}_changes"
 
-    @classmethod
-    def open(cls, store: Store, name: str, keys: Sequence[str]) -> Self:
-        """A table that a job has written, with the schema that it was written with."""
-        return cls(store, name, store.current(name).schema, keys)
-
     def exists(self) -> bool:
         """Whether the table has been written to."""
-        return bool(self.store.batches_of(self.name, last=1))
+        return self.store.files.exists(self.store.path(self.name))
 
     def read(self) -> DataFrame:
-        """The table as it is now; later upserts do not show in the returned frame."""
-        copy, changes = self._live_batches()
-        rows = self.store.read(self.name, self._schema, copy)
-        if not changes:
-            return rows
-        changed = self.store.read(self._changes, struct(self._schema, batch=TEXT), changes)
-        values = [name for name in self._schema.fieldNames() if name not in self._keys]
-        return self._overlay(rows, latest(changed, self._keys, values, order=["batch"]))
-
-    def upsert(
-        self, rows: DataFrame, batch: str | None = None, alongside: Outputs | None = None
-    ) -> None:
-        """Insert or replace ``rows``, which are unique by key, in one commit with ``alongside``.
-
-        A caller that names its batches, such as a stream, must give names that sort in time order.
-        """
+        """The current rows. Read them before the next upsert, which may move their files."""
+        spark = self.store.spark
+        if self._unfolded():
+            return spark.sql(self._current_rows_sql())
+        return self.store.read(self.name, self._schema)
+
+    def upsert(self, rows: DataFrame, alongside: Outputs | None = None) -> None:
+        """Insert or replace ``rows``, which are unique by key, in one commit with ``alongside``."""
+        self._commit(rows, self.store.next_batch("upsert"), alongside or {})
+        self.fold()
+
+    def upsert_lazily(self, rows: DataFrame, batch: str) -> None:
+        """Take the ``rows`` of a stream's micro-batch. Batch names must sort in time order."""
+        self._commit(rows, batch, {})
+        if len(self._unfolded()) >= _MAX_CHANGES:
+            self.fold()
+
+    def fold(self) -> None:
+        """Rewrite the table with its changes. A reader finds the old or the new one, never a mix."""
+        if self._unfolded():
+            self.store.commit(self.store.next_batch("fold"), {}, self._whole(self.read()))
+
+    def create_view(self, namespace: str | None = None) -> str:
+        """Give the current rows a name in the SQL catalog, and return that name."""
+        spark, namespace = self.store.spark, namespace or namespace_of(self.store.folder)
+        create_namespace(spark, namespace, self.store.path("_namespace"))
+        spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{self.name} AS {self._current_rows_sql()}")
+        return f"{namespace}.{self.name}"
+
+    def _commit(self, rows: DataFrame, batch: str, alongside: Outputs) -> None:
         rows = rows.select(*self._schema.fieldNames())
-        copy, changes = self._live_batches()
-        if not copy:
-            own = {self.name: rows}
-        elif len(changes) < _MAX_CHANGES:
-            own = {self._changes: rows}
+        if self.exists():
+            self.store.commit(batch, {self._changes: rows, **alongside})
         else:
-            # The overlay reads the rows twice, and a stream's stateful plan should run only once.
-            own = {self.name: self._overlay(self.read(), materialize(rows))}
-        self.store.commit(batch or self.store.next_batch("upsert"), {**own, **(alongside or {})})
-
-    def _overlay(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
-        return without_keys_of(rows, changed, self._keys).unionByName(changed)
-
-    def _live_batches(self) -> tuple[list[str], list[str]]:
-        """The last full copy, if there is one, and the changes since."""
-        copy = self.store.batches_of(self.name, last=1)
-        changes = self.store.batches_of(self._changes, last=_MAX_CHANGES)
-        return copy, [batch for batch in changes if batch > copy[0]]
+            self.store.commit(batch, alongside, self._whole(rows))
+
+    def _whole(self, rows: DataFrame) -> Outputs:
+        no_changes = empty_frame(self.store.spark, self._schema)
+        return {self.name: rows, self._changes: None, f"{self._changes}/{_NO_CHANGES}": no_changes}
+
+    def _unfolded(self) -> list[str]:
+        return self.store.batches_of(self._changes)
+
+    def _current_rows_sql(self) -> str:
+        table, changes = (files_in(self.store.path(name)) for name in (self.name, self._changes))
+        columns = ", ".join(self._schema.fieldNames())
+        same_key = " AND ".join(f"stored.{key} <=> changed.{key}" for key in self._keys)
+        age = f"row_number() OVER (PARTITION BY {', '.join(self._keys)} ORDER BY batch DESC)"
+        return f"""
+            SELECT {columns} FROM {table} stored ANTI JOIN {changes} changed ON {same_key}
+            UNION ALL
+            SELECT {columns} FROM (SELECT *, {age} AS age FROM {changes}) WHERE age = 1
+        """

@@ -1,28 +1,24 @@
 """Folders of single JSON and CSV files, the form in which other tools exchange them.
 
-The reading functions take a batch or a stream reader. They leave out the batches that this library
-wrote into the same folders, and Spark's file sources pass over files of zero bytes.
+Every file counts, whatever its extension or size. As everywhere in Spark, names that start with a dot
+or an underscore are hidden, which is how a writer keeps an unfinished file out of sight.
 """
 
 import posixpath
 from collections.abc import Iterator
+from functools import cache
 from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tracklake.functions.dates import as_utc
-from tracklake.functions.paths import (
-    PENDING_FOLDER,
-    RAW_FOLDER,
-    STAGING_FOLDER,
-    run_id_of,
-    run_time_of,
-)
+from tracklake.functions.paths import run_id_of, run_stamp_of, run_time_of, table_of
+from tracklake.sources.filesystem import FileSystem
 
 Reader = DataFrameReader | DataStreamReader
 
@@ -35,14 +31,42 @@ _ALLOW_COLONS = {
 }
 
 
-def read_snapshot_files(reader: Reader, root: str) -> DataFrame:
-    """The ``.json`` files in the pending folder under the URI ``root``, as ``raw_snapshots``.
+def read_files(reader: Reader, root: str, folder: str, wanted: Column) -> DataFrame:
+    """``file_key``, ``modified_at`` and ``body`` of the files in a folder under the URI ``root``.
+
+    ``wanted`` picks files by their ``_metadata``. Spark's sources pass over :func:`empty_files`.
+    """
+    return _keyed(_scan(reader, f"{root}/{folder}").where(wanted), root)
+
+
+def empty_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """The files of zero bytes in a folder, in the form of :func:`read_files`."""
+    scan = _scan(spark.read, f"{root}/{folder}")
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+
+    def place(uri: str) -> Column:
+        """The listing and the scan differ in how many slashes follow the scheme."""
+        return F.regexp_replace(uri, ":/+", ":/")
+
+    scanned = scan.select(place("_metadata.file_path").alias("place"))
+    skipped = listed.join(scanned, place("uri") == F.col("place"), "left_anti").collect()
+    if not skipped:
+        return _keyed(scan.limit(0), root)
+    files = FileSystem(spark, root)
+    paths, times = zip(*[files.describe(row.uri) for row in skipped], strict=True)
+    found = spark.createDataFrame(pa.table({"path": paths, "millis": times}))
+    columns = {"modificationTime": F.timestamp_millis("millis"), "content": F.lit("")}
+    return _keyed(found.withColumns(columns), root)
+
+
+def as_snapshots(files: DataFrame) -> DataFrame:
+    """Files as ``raw_snapshots``.
 
     A file whose name does not tell its run gets an id hashed from its key, and its own time.
     """
     key = F.col("file_key")
-    return _read_files(reader, root, f"{RAW_FOLDER}/{PENDING_FOLDER}", "*.json").select(
-        F.coalesce(run_id_of(key), F.shiftrightunsigned(F.xxhash64(key), 1)).alias("snapshot_id"),
+    return files.select(
+        F.coalesce(run_id_of(key), _hashed_id(key)).alias("snapshot_id"),
         "file_key",
         F.coalesce(run_time_of(key), "modified_at").alias("snapshot_at"),
         F.col("modified_at").alias("landed_at"),
@@ -50,11 +74,16 @@ def read_snapshot_files(reader: Reader, root: str) -> DataFrame:
     )
 
 
-def read_staged_files(reader: Reader, root: str) -> DataFrame:
-    """The ``.csv`` files in the staging folder under the URI ``root``, as ``staged_files``."""
+def as_staged_files(files: DataFrame) -> DataFrame:
+    """Files as ``staged_files``. Only a stray file has no ``snapshot_id``.
+
+    If a name holds no id, one is hashed from its time stamp, which the three files of a run share,
+    or failing that from its key.
+    """
     key = F.col("file_key")
-    files = _read_files(reader, root, STAGING_FOLDER, "*.csv")
-    return files.select("file_key", run_id_of(key).alias("snapshot_id"), "modified_at", "body")
+    run = F.coalesce(run_id_of(key), _hashed_id(F.coalesce(run_stamp_of(key), key)))
+    snapshot_id = F.when(table_of(key).isNotNull(), run).alias("snapshot_id")
+    return files.select("file_key", snapshot_id, "modified_at", "body")
 
 
 def write_files(documents: DataFrame, root: str) -> None:
@@ -67,12 +96,13 @@ def write_files(documents: DataFrame, root: str) -> None:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, folder = fs.FileSystem.from_uri(uri)
+        create_folder = cache(files.create_dir)
         for batch in batches:
             for key, body in zip(batch["file_key"], batch["body"], strict=True):
                 parent, name = posixpath.split(f"{folder}/{key}")
                 if files.get_file_info(f"{parent}/{name}").type == fs.FileType.NotFound:
                     draft = f"{parent}/_{uuid4().hex}"
-                    files.create_dir(parent)
+                    create_folder(parent)
                     with files.open_output_stream(draft) as stream:
                         stream.write(body.as_buffer())
                     files.move(draft, f"{parent}/{name}")
@@ -82,14 +112,16 @@ def write_files(documents: DataFrame, root: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
-def _read_files(reader: Reader, root: str, folder: str, pattern: str) -> DataFrame:
-    files = (
-        reader.format("binaryFile")
-        .schema(_BINARY_FILES)
-        .options(recursiveFileLookup=True, pathGlobFilter=pattern, **_ALLOW_COLONS)
-        .load(f"{root}/{folder}")
-        .where(~F.col("_metadata.file_path").rlike("/batch=[^/]*/[^/]*$"))
-    )
+def _hashed_id(text: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(text), 1)
+
+
+def _scan(reader: Reader, folder: str) -> DataFrame:
+    reader = reader.format("binaryFile").schema(_BINARY_FILES)
+    return reader.options(recursiveFileLookup=True, **_ALLOW_COLONS).load(folder)
+
+
+def _keyed(files: DataFrame, root: str) -> DataFrame:
     return files.select(
         F.substr("path", F.lit(len(root) + 2)).alias("file_key"),
         as_utc(F.col("modificationTime")).alias("modified_at"),

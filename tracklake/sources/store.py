@@ -4,13 +4,16 @@ Spark commits one write at a time, but a job's tables, quarantine and ledger hav
 together. A job therefore writes its outputs to a private folder, and one rename into ``_commits``
 commits them all. Each output then moves to ``<dataset>/batch=<name>``, where any Spark reader finds
 it as an ordinary partition. After a stop before the rename nothing is visible; after a later one,
-the next job to open the folder finishes the moves. Nothing is overwritten or deleted.
+the next job to open the folder finishes the moves. An output can instead take the place of a whole
+folder, which then moves to ``_replaced``. Nothing is overwritten or deleted.
 
 Like a streaming checkpoint, a store needs atomic renames, and one writer per kind of batch.
 """
 
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import count
 from typing import Protocol
 from uuid import uuid4
 
@@ -32,7 +35,8 @@ class Saveable(Protocol):
 Outputs = Mapping[str, DataFrame | Saveable]
 
 _VERSION = "version"
-VERSION_PATTERN = f"batch={_VERSION}-*"
+# Within a commit, this leads the name of a replacement and stands for the slashes of its path.
+_REPLACES = "+"
 
 
 def batch_name(kind: str, number: int) -> str:
@@ -70,17 +74,34 @@ class Store:
         Take it before reading a ledger. Of two overlapping runs, the second then fails to commit
         instead of adding the same rows again.
         """
-        return batch_name(kind, self.files.count(self._commit(f"{kind}-*")))
+
+        def is_free(number: int) -> bool:
+            return not self.has_batch(batch_name(kind, number))
+
+        # Numbers have no gaps, so a search finds the end without listing every commit ever made.
+        bound = next(2**power for power in count() if is_free(2**power))
+        return batch_name(kind, bisect_left(range(bound), True, key=is_free))
 
     def has_batch(self, batch: str) -> bool:
         return self.files.exists(self._commit(batch))
 
-    def commit(self, batch: str, outputs: Outputs) -> None:
-        """Add ``batch`` to every dataset in ``outputs``, or to none if a write fails."""
+    def commit(
+        self,
+        batch: str,
+        outputs: Outputs,
+        replacements: Mapping[str, DataFrame | None] | None = None,
+    ) -> None:
+        """Add ``batch`` to every dataset in ``outputs``, or to none if a write fails.
+
+        With it, each folder named in ``replacements`` gives way to the given rows, or to nothing.
+        """
         draft = f"{self.folder}/_drafts/{uuid4().hex}"
+        named = {
+            f"/{place}".replace("/", _REPLACES): rows for place, rows in (replacements or {}).items()
+        }
         run_concurrently(
             self.spark,
-            [partial(_save, output, f"{draft}/{dataset}") for dataset, output in outputs.items()],
+            [partial(self._save, rows, f"{draft}/{name}") for name, rows in (named | outputs).items()],
         )
         self.files.move(draft, self._commit(batch))
         self._publish(batch)
@@ -104,15 +125,20 @@ class Store:
         return reader.parquet(*paths).select(*schema.fieldNames())
 
     def add_version(self, outputs: Outputs) -> None:
-        """Commit ``outputs`` as the successors of the versions written before."""
-        self.commit(self.next_batch(_VERSION), outputs)
+        """Commit ``outputs`` as the successors of the versions written before.
+
+        A table replaces its predecessor, so that any reader finds exactly one version at its path.
+        A model is kept beside the earlier ones, which running jobs may still be using.
+        """
+        tables = {name: rows for name, rows in outputs.items() if isinstance(rows, DataFrame)}
+        models = {name: model for name, model in outputs.items() if name not in tables}
+        self.commit(self.next_batch(_VERSION), models, tables)
 
     def current_path(self, dataset: str) -> str:
-        """Where the newest version of a dataset lies."""
-        versions = self.batches_of(dataset, last=1)
-        if not versions:
+        """Where the newest version of a table or model lies."""
+        if not self.files.exists(self.path(dataset)):
             raise FileNotFoundError(f"no version of {self.path(dataset)} has been written")
-        return self.path(dataset, versions[-1])
+        return self.path(dataset, *self.batches_of(dataset, _VERSION, last=1))
 
     def current(self, dataset: str) -> DataFrame:
         """The newest version of a table."""
@@ -122,7 +148,7 @@ class Store:
         """Write a new version of several tables together, and return them as read back."""
         self.add_version(tables)
         return {
-            name: self.spark.read.schema(rows.schema).parquet(self.current_path(name))
+            name: self.spark.read.schema(rows.schema).parquet(self.path(name))
             for name, rows in tables.items()
         }
 
@@ -133,25 +159,37 @@ class Store:
     def _commit(self, batch: str) -> str:
         return f"{self.folder}/_commits/{batch}"
 
+    def _save(self, output: DataFrame | Saveable | None, path: str) -> None:
+        if output is None:
+            self.files.write(path, b"")
+        elif isinstance(output, DataFrame):
+            output.write.parquet(path)
+        else:
+            output.save(path)
+
     def _publish(self, batch_pattern: str) -> None:
         for path in self.files.glob(f"{self._commit(batch_pattern)}/*"):
-            _, batch, dataset = path.rsplit("/", 2)
+            _, batch, name = path.rsplit("/", 2)
             try:
-                self.files.move(path, self.path(dataset, batch))
+                if name.startswith(_REPLACES):
+                    self._replace(path, name.replace(_REPLACES, "/"), batch)
+                else:
+                    self.files.move(path, self.path(name, batch))
             except OSError:
                 # Someone who has just opened the store may have finished the move first.
                 if self.files.exists(path):
                     raise
 
+    def _replace(self, source: str, place: str, batch: str) -> None:
+        target, name = f"{self.folder}{place}", source.rsplit("/", 1)[1]
+        retired = f"{self.folder}/_replaced/{batch}/{name}"
+        # In this order, the checks cannot mistake a replacement that is already in place for the old.
+        if self.files.exists(target) and self.files.exists(source) and not self.files.exists(retired):
+            self.files.move(target, retired)
+        self.files.move(source, f"{retired}.done" if self.files.is_file(source) else target)
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets the optimizer drop the joins against them."""
     nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
     return spark.range(0).selectExpr(*nulls).limit(0)
-
-
-def _save(output: DataFrame | Saveable, path: str) -> None:
-    if isinstance(output, DataFrame):
-        output.write.parquet(path)
-    else:
-        output.save(path)

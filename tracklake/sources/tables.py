@@ -1,17 +1,20 @@
 """The input tables of a data folder, read with their declared schemas."""
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tracklake import schemas
-from tracklake.functions.paths import PENDING_FOLDER, RAW_FOLDER, STAGING_FOLDER
+from tracklake.functions import paths
 from tracklake.schemas import ALBUM, ARTIST, ENTITIES, SONG, Entity
+from tracklake.sources import loose_files
 from tracklake.sources.filesystem import FileSystem
-from tracklake.sources.loose_files import Reader, read_snapshot_files, read_staged_files
-from tracklake.sources.store import VERSION_PATTERN
+from tracklake.sources.loose_files import Reader
 
 SCHEMAS = {
     "playlists": schemas.PLAYLISTS,
@@ -21,10 +24,35 @@ SCHEMAS = {
     **{entity.table: entity.table_schema for entity in ENTITIES},
 }
 
-# The folders whose files can stand for a table.
-_FILE_AREAS = {"raw_snapshots": f"{RAW_FOLDER}/{PENDING_FOLDER}", "staged_files": STAGING_FOLDER}
+# Where a data folder keeps the runs that it still holds at every stage.
+TRACED_TABLES = {
+    "playlist_fetches": "traced_fetches",
+    "raw_snapshots": "traced_snapshots",
+    "staged_files": "traced_files",
+    **{entity.table: f"traced_{entity.table}" for entity in ENTITIES},
+}
+
+
+class _FileArea(NamedTuple):
+    """A folder whose files can stand for a table, and a pattern for the library's own among them."""
+
+    folder: str
+    own_files: str
+    as_table: Callable[[DataFrame], DataFrame]
+
+
+_FILE_AREAS = {
+    "raw_snapshots": _FileArea(
+        f"{paths.RAW_FOLDER}/{paths.PENDING_FOLDER}", r"\.parquet$", loose_files.as_snapshots
+    ),
+    "staged_files": _FileArea(
+        paths.STAGING_FOLDER,
+        f"/({paths.PROCESSED_LOG}|{paths.UNREADABLE_LOG})/batch=[^/]*/[^/]*$",
+        loose_files.as_staged_files,
+    ),
+}
 
-# A micro-batch takes about one full split per core, so a long backlog is worked off in pieces.
+# A micro-batch or portion has about one full split per core, so a backlog is worked off in pieces.
 _BYTES_PER_CORE = 128 * 1024 * 1024
 # By default a stream ignores files dated a week before its newest one, such as restored backups.
 _NO_AGE_LIMIT = "36500d"
@@ -35,43 +63,54 @@ class Tables:
 
     A table is the Parquet file or folder ``<name>.parquet`` or ``<name>``, so that a job can read
     what another job wrote. Failing that, ``raw_snapshots`` is the content of the pending folder
-    and ``staged_files`` that of the staging folder.
+    and ``staged_files`` that of the staging folder. ``places`` gives tables other names to look for.
 
     Each table's files are listed once, so everything built on one ``Tables`` sees the same rows.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, **places: str) -> None:
         self._spark = spark
+        self._places = places
         self._files = FileSystem(spark, folder)
         self.folder = self._files.absolute(folder)
 
     @cached_property
     def playlists(self) -> DataFrame:
-        return self._batch("playlists")
+        return self.scan("playlists")
 
     @cached_property
     def playlist_fetches(self) -> DataFrame:
-        return self._batch("playlist_fetches")
+        return self.scan("playlist_fetches")
+
+    @cached_property
+    def whole_fetches(self) -> DataFrame:
+        """``playlist_fetches`` with every payload field that its files hold, declared or not."""
+        declared = self.playlist_fetches
+        if not declared.inputFiles():
+            return declared
+        stored = self._spark.read.parquet(self.location("playlist_fetches"), mergeSchema=True)
+        payload = stored.schema["payload"].dataType
+        return stored.to(schemas.struct(declared.drop("payload").schema, payload=payload))
 
     @cached_property
     def raw_snapshots(self) -> DataFrame:
-        return spread(self._batch("raw_snapshots"), "snapshot_id")
+        return self._documents("raw_snapshots")
 
     @cached_property
     def staged_files(self) -> DataFrame:
-        return spread(self._batch("staged_files"), "file_key")
+        return self._documents("staged_files")
 
     @cached_property
     def song(self) -> DataFrame:
-        return self._batch(SONG.table)
+        return self.scan(SONG.table)
 
     @cached_property
     def album(self) -> DataFrame:
-        return self._batch(ALBUM.table)
+        return self.scan(ALBUM.table)
 
     @cached_property
     def artist(self) -> DataFrame:
-        return self._batch(ARTIST.table)
+        return self.scan(ARTIST.table)
 
     @property
     def warehouse(self) -> dict[Entity, DataFrame]:
@@ -83,43 +122,71 @@ class Tables:
 
     def location(self, name: str) -> str | None:
         """Where a table lies, if the folder holds it."""
-        places = [f"{name}.parquet", f"{name}/{VERSION_PATTERN}", name]
+        stored_as = self._places.get(name, name)
+        places = [f"{stored_as}.parquet", stored_as]
         if name in _FILE_AREAS:
-            places.append(_FILE_AREAS[name])
-        for place in places:
-            if matches := self._files.glob(f"{self.folder}/{place}"):
-                return matches[-1]
-        return None
+            places.append(_FILE_AREAS[name].folder)
+        return next(filter(self._files.exists, (f"{self.folder}/{p}" for p in places)), None)
+
+    def scan(self, name: str, wanted: Column | None = None) -> DataFrame:
+        """A table as Spark scans it, or only those files whose ``_metadata`` is ``wanted``."""
+        return self._read(name, lambda: self._spark.read, F.lit(True) if wanted is None else wanted)
 
     def stream(self, name: str) -> DataFrame:
         """A table as a stream of its present and future files."""
         batch_bytes = _BYTES_PER_CORE * self._spark.sparkContext.defaultParallelism
         limits = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": _NO_AGE_LIMIT}
-        return self._read(name, lambda: self._spark.readStream.options(**limits))
-
-    def _batch(self, name: str) -> DataFrame:
-        return self._read(name, lambda: self._spark.read)
-
-    def _read(self, name: str, new_reader: Callable[[], Reader]) -> DataFrame:
-        location = self.location(name)
-        if location is None:
+        return self._read(name, lambda: self._spark.readStream.options(**limits), F.lit(True))
+
+    def portions(self, name: str) -> Iterator[DataFrame]:
+        """A table of documents in groups of files that each fit the cluster, as micro-batches do."""
+        portion_bytes = _BYTES_PER_CORE * self._spark.sparkContext.defaultParallelism
+        count = max(math.ceil(self._files.size(self._existing(name)) / portion_bytes), 1)
+        for number in range(count):
+            rows = self.scan(name, F.pmod(F.xxhash64("_metadata.file_path"), count) == number)
+            yield spread(rows if number else self.with_empty_files(name, rows), "file_key")
+
+    def with_empty_files(self, name: str, documents: DataFrame) -> DataFrame:
+        """Add the files of zero bytes, which no scan brings, if the table is a folder of files."""
+        if (area := self._area(name)) is None:
+            return documents
+        empty = loose_files.empty_files(documents.sparkSession, self.folder, area.folder)
+        return documents.unionByName(area.as_table(empty))
+
+    def _documents(self, name: str) -> DataFrame:
+        return spread(self.with_empty_files(name, self.scan(name)), "file_key")
+
+    def _existing(self, name: str) -> str:
+        if (location := self.location(name)) is None:
             raise FileNotFoundError(f"{self.folder} holds no table {name}")
-        if location.endswith(_FILE_AREAS["staged_files"]):
-            return read_staged_files(new_reader(), self.folder)
-        if location.endswith(_FILE_AREAS["raw_snapshots"]):
-            packed = self._parquet(
-                new_reader().option("pathGlobFilter", "*.parquet"), name, location
-            )
-            return packed.unionByName(read_snapshot_files(new_reader(), self.folder))
-        return self._parquet(new_reader(), name, location)
-
-    def _parquet(self, reader: Reader, name: str, location: str) -> DataFrame:
+        return location
+
+    def _area(self, name: str) -> _FileArea | None:
+        area = _FILE_AREAS.get(name)
+        return area if area and self._existing(name).endswith(area.folder) else None
+
+    def _read(self, name: str, new_reader: Callable[[], Reader], wanted: Column) -> DataFrame:
+        if (area := self._area(name)) is None:
+            return self._parquet(new_reader(), name, wanted)
+        loose = self._loose(area, new_reader(), wanted)
+        if name == "staged_files":
+            return loose
+        packed = self._parquet(new_reader().option("pathGlobFilter", "*.parquet"), name, wanted)
+        return packed.unionByName(loose)
+
+    def _loose(self, area: _FileArea, reader: Reader, wanted: Column) -> DataFrame:
+        wanted &= ~F.col("_metadata.file_path").rlike(area.own_files)
+        return area.as_table(loose_files.read_files(reader, self.folder, area.folder, wanted))
+
+    def _parquet(self, reader: Reader, name: str, wanted: Column) -> DataFrame:
+        location = self._existing(name)
         if isinstance(reader, DataStreamReader) and self._files.is_file(location):
             # A stream takes a folder or a pattern, so a single file is given as a pattern.
             location = f"{location[:-1]}[{location[-1]}]"
         # A stream has to know of the batch partitions of a store before the first one appears.
         schema = schemas.struct(SCHEMAS[name], batch=schemas.TEXT)
-        return reader.schema(schema).parquet(location).select(*SCHEMAS[name].fieldNames())
+        rows = reader.schema(schema).parquet(location).where(wanted)
+        return rows.select(*SCHEMAS[name].fieldNames())
 
 
 def spread(documents: DataFrame, key: str) -> DataFrame:
