@@ -90,7 +90,7 @@ def test_the_first_occurrence_in_a_snapshot_wins(spark, data):
     )
 
 
-def test_any_text_survives_staging(spark, data, output_dir):
+def test_any_text_but_the_null_word_survives_staging(spark, data, output_dir):
     texts = [None, "", "NULL", " a ", "a\r\nb", "\r", "\n", '"', '""', '"a"', "a\\", '\\"', "#x"]
     texts += ["\x00x", "\ufeffx", "a,b", "\t", "🎺", "\u2028", "song_id", "long " * 20_000]
     items = [
@@ -105,9 +105,11 @@ def test_any_text_survives_staging(spark, data, output_dir):
     snapshots = decode_snapshots(Tables(spark, data.path).raw_snapshots)
     for entity, records in extract_entities(snapshots).items():
         assert records.count() == len(texts)
-        assert_same_rows(staging.records(entity), rows_of(records))
+        staged = staging.records(entity)
+        assert_same_rows(staged, rows_of(records.to(staged.schema).replace("NULL", None)))
     files = list(Path(output_dir, "transformed_data", "songs_data").rglob("*.csv"))
-    assert files and all(file.read_bytes().startswith(rows.SONG_HEADER.encode()) for file in files)
+    unquoted = [file.read_bytes().replace(b'"', b"") for file in files]
+    assert files and all(text.startswith(rows.SONG_HEADER.encode()) for text in unquoted)
 
 
 def test_unreadable_snapshots_are_set_aside_once(spark, data, output_dir):
@@ -127,7 +129,7 @@ def test_staged_batches_that_piled_up_are_loaded_once(spark, data, output_dir):
         data.add(raw_snapshots=[rows.snapshot(run, [rows.item("s1")])])
         staging.stage(Tables(spark, data.path).raw_snapshots)
         if run > 0:
-            warehouse.load_staged_batches(staging)
+            warehouse.load_files(*staging.portions())
     assert_same_rows(warehouse.table(SONG).select("snapshot_id"), [(0,), (1,), (2,)])
 
 
@@ -146,6 +148,7 @@ def test_a_bad_record_rejects_its_file(spark, data, output_dir):
             ("failed", 0, 2, "bad_value"),
             ("failed", 0, 2, "field_count"),
             ("empty", 0, None, None),
+            ("stray", 0, None, None),
         ],
     )
 
@@ -170,8 +173,8 @@ def test_a_refresh_survives_a_stop_at_every_stage(spark, odd_dir, output_dir):
     before_any_commit = "/_commits/"
     # The next run dies again while it finishes the moves, each time one step further on.
     within_commits = ["/batch=", "/songs_data/", "/load_history/", "/song/batch=import"]
-    between_staging_and_loading = "/_commits/snapshots"
-    within_loading = "/artist/batch=snapshots"
+    between_staging_and_loading = "/_commits/files-000000001"
+    within_loading = "/artist/batch=files-000000001"
     for stop in (before_any_commit, *within_commits, between_staging_and_loading, within_loading):
         with stopped_before_move(stop):
             queries.refresh_warehouse(spark, odd_dir, output_dir)

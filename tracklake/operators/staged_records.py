@@ -2,6 +2,9 @@
 
 A file is one row, so its verdict is reached on the row's own array of records. Loading, with or
 without whole-file rejection, is a scan without a shuffle.
+
+A file belongs to one snapshot, unless its header goes on to name ``snapshot_id`` and ``snapshot_at``.
+Each record of such a packed file, as the transform writes them, carries these two fields itself.
 """
 
 from collections.abc import Sequence
@@ -14,12 +17,14 @@ from pyspark.sql import functions as F
 
 from tracklake.functions.arrays import count_where
 from tracklake.functions.csv_text import split_fields, split_records, typed_value
-from tracklake.functions.paths import staging_prefix, table_of
-from tracklake.schemas import ENTITIES, TEXT, Entity
+from tracklake.functions.paths import run_time_of, staging_prefix, table_of
+from tracklake.schemas import ENTITIES, SNAPSHOT_TRACE, TEXT, Entity
 
 # Records are numbered from 1, and the header is record 1.
 _FIRST_RECORD_NO = 2
 
+_PACKED_HEADER = r'\A[^\n]*,"?snapshot_id"?,"?snapshot_at"?\n'
+
 
 class OnError(StrEnum):
     """What a bad record costs: its whole file, or only itself."""
@@ -40,10 +45,16 @@ def parse_files(staged_files: DataFrame, entities: Sequence[Entity] = ENTITIES)
     after_header = F.filter(split_records(F.col("body")), lambda _, position: position > 0)
     records = F.transform(after_header, split_fields)
     checked = [F.when(belongs, _checked(records, entity)) for entity, belongs in in_folder.items()]
+    details = {
+        "table_name": table_of(key),
+        "snapshot_at": F.coalesce(run_time_of(key), "modified_at"),
+        "is_packed": F.col("body").rlike(_PACKED_HEADER),
+    }
     return (
         staged_files.where(reduce(or_, in_folder.values()))
-        .withColumns({"table_name": table_of(key), "records": F.coalesce(*checked)})
-        .drop("body")
+        .withColumns(details)
+        .withColumn("records", F.coalesce(*checked))
+        .drop("body", "is_packed")
     )
 
 
@@ -56,9 +67,14 @@ def loadable_records(files: DataFrame, entity: Entity, on_error: OnError) -> Dat
         typed_value(F.get("fields", position), field.dataType).alias(field.name)
         for position, field in enumerate(entity.schema)
     ]
+    trace = {
+        field.name: F.coalesce(F.get("fields", position).try_cast(field.dataType), field.name)
+        for position, field in enumerate(SNAPSHOT_TRACE, len(values))
+    }
     return (
         _explode_records(files.where(F.col("table_name") == entity.table), records)
         .where(~F.col("is_bad"))
+        .withColumns(trace)
         .select(*values, "record_no", *files.drop("records").columns)
     )
 
@@ -88,13 +104,16 @@ def bad_records(files: DataFrame) -> DataFrame:
 
 
 def file_verdicts(files: DataFrame, on_error: OnError) -> DataFrame:
-    """For each parsed file, whether it loads, how many rows it brings and where it first fails."""
+    """For each parsed file, whether it loads, how many rows it brings and where it first fails.
+
+    A file without a table is ``stray``.
+    """
     is_bad = F.col("records")["is_bad"]
     first_bad = F.nullifzero(F.array_position(is_bad, True)) - 1
     counted = files.withColumns(
         {
-            "rows_parsed": F.array_size("records").cast("long"),
-            "error_count": count_where(is_bad, lambda bad: bad).cast("long"),
+            "rows_parsed": F.zeroifnull(F.array_size("records")).cast("long"),
+            "error_count": F.zeroifnull(count_where(is_bad, lambda bad: bad)).cast("long"),
         }
     )
     parsed, errors = F.col("rows_parsed"), F.col("error_count")
@@ -102,7 +121,8 @@ def file_verdicts(files: DataFrame, on_error: OnError) -> DataFrame:
     if on_error is OnError.SKIP_FILE:
         loaded = F.when(errors == 0, parsed).otherwise(0)
     status = (
-        F.when(parsed == 0, "empty")
+        F.when(F.col("table_name").isNull(), "stray")
+        .when(parsed == 0, "empty")
         .when(errors == 0, "loaded")
         .when(loaded == 0, "failed")
         .otherwise("partially_loaded")
@@ -131,7 +151,7 @@ def _explode_records(files: DataFrame, records: Column) -> DataFrame:
 
 
 def _checked(records: Column, entity: Entity) -> Column:
-    width = len(entity.columns)
+    width = len(entity.columns) + F.when(F.col("is_packed"), len(SNAPSHOT_TRACE)).otherwise(0)
 
     def find_misfit(fields: Column) -> Column:
         misfits = [

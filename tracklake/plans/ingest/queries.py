@@ -1,7 +1,9 @@
 """Entry points of the ingestion jobs.
 
 A job reads the tables in ``data_dir`` and writes under ``output_dir``, by default a new folder in
-the cluster's shared folder. Run again on the same ``output_dir``, it takes only what is new.
+the cluster's shared folder. Run again on the same ``output_dir``, it takes only what is new. A
+backlog is committed portion by portion, so a stopped job loses one portion at most. ``link_key``
+names the member of ``external_urls`` that holds the links in the snapshots.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +12,12 @@ from pyspark.sql import functions as F
 from tracklake.functions.paths import PENDING_FOLDER, RAW_FOLDER
 from tracklake.operators import normalize
 from tracklake.operators.frames import union_all
+from tracklake.operators.joins import broadcast_if_small
 from tracklake.operators.staged_records import OnError, parse_files, record_fields
 from tracklake.plans.ingest.landing import LandingArea, bundle_snapshots, landed_members
 from tracklake.plans.ingest.staging import StagingArea
 from tracklake.plans.ingest.warehouse import Warehouse
-from tracklake.schemas import ALBUM, ARTIST, SONG, Entity
+from tracklake.schemas import ALBUM, ARTIST, LINK_KEY, SONG, Entity
 from tracklake.session import run_concurrently
 from tracklake.sources.catalog import create_namespace, create_or_replace_table, namespace_of
 from tracklake.sources.loose_files import write_files
@@ -35,7 +38,9 @@ def write_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Land each run as a JSON file of its own, for tools that need one, and list the playlists."""
     tables, store = Tables(spark, data_dir), Store(spark, output_dir)
     store.files.make_folder(store.path(f"{RAW_FOLDER}/{PENDING_FOLDER}"))
-    write_files(bundle_snapshots(_fetches(tables), tables.playlists), store.folder)
+    landed = broadcast_if_small(Tables(spark, store.folder).raw_snapshots.select("snapshot_id"))
+    fresh = _fetches(tables).join(landed, "snapshot_id", "left_anti")
+    write_files(bundle_snapshots(fresh, tables.playlists), store.folder)
     return read_snapshots(spark, store.folder)
 
 
@@ -51,15 +56,15 @@ def explode_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize.explode_items(_snapshots(spark, data_dir))
 
 
-def normalize_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_songs(spark: SparkSession, data_dir: str, link_key: str = LINK_KEY) -> DataFrame:
     """Extract one row per song and raw snapshot; the first occurrence wins."""
-    songs = normalize.extract_songs(_snapshots(spark, data_dir))
+    songs = normalize.extract_songs(_snapshots(spark, data_dir, link_key))
     return songs.select("snapshot_id", *SONG.columns)
 
 
-def normalize_albums(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_albums(spark: SparkSession, data_dir: str, link_key: str = LINK_KEY) -> DataFrame:
     """Extract one row per album and raw snapshot, with release dates standardised."""
-    albums = normalize.extract_albums(_snapshots(spark, data_dir))
+    albums = normalize.extract_albums(_snapshots(spark, data_dir, link_key))
     return albums.select("snapshot_id", *ALBUM.columns)
 
 
@@ -70,11 +75,12 @@ def normalize_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transform_snapshots(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, link_key: str = LINK_KEY
 ) -> DataFrame:
     """Stage each pending snapshot as song, album and artist CSV, and list the staged records."""
-    staging = StagingArea(spark, output_dir or scratch_folder(spark))
-    staging.stage(Tables(spark, data_dir).raw_snapshots)
+    staging = StagingArea(spark, output_dir or scratch_folder(spark), link_key)
+    for portion in Tables(spark, data_dir).portions("raw_snapshots"):
+        staging.stage(portion)
     return staging.listing()
 
 
@@ -131,7 +137,7 @@ def load_songs_continue(
 
 
 def refresh_warehouse(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, link_key: str = LINK_KEY
 ) -> DataFrame:
     """Transform the pending snapshots, load everything staged, and count each table.
 
@@ -141,7 +147,7 @@ def refresh_warehouse(
     """
     tables = Tables(spark, data_dir)
     root = output_dir or scratch_folder(spark)
-    staging, warehouse = StagingArea(spark, root), Warehouse(spark, root)
+    staging, warehouse = StagingArea(spark, root, link_key), Warehouse(spark, root)
 
     def take_tables() -> None:
         if tables.location(SONG.table) not in (None, warehouse.store.path(SONG.table)):
@@ -149,37 +155,43 @@ def refresh_warehouse(
 
     def take_snapshots() -> None:
         if tables.has("raw_snapshots"):
-            staging.stage(tables.raw_snapshots)
-        warehouse.load_staged_batches(staging)
+            for portion in tables.portions("raw_snapshots"):
+                staging.stage(portion)
 
     def take_files() -> None:
-        if tables.has("staged_files"):
-            warehouse.load_files(tables.staged_files)
+        if tables.location("staged_files") not in (None, staging.store.folder):
+            for portion in tables.portions("staged_files"):
+                warehouse.load_files(portion)
 
     run_concurrently(spark, [take_tables, take_snapshots, take_files])
+    for portion in staging.portions():
+        warehouse.load_files(portion)
     return warehouse.row_counts()
 
 
-def ingest_fetches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_fetches(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, link_key: str = LINK_KEY
+) -> DataFrame:
     """Take fetched playlists all the way: land, transform, archive, load, and count each table."""
     tables = Tables(spark, data_dir)
     root = output_dir or scratch_folder(spark)
-    landing, staging = LandingArea(spark, root), StagingArea(spark, root)
+    landing, staging = LandingArea(spark, root), StagingArea(spark, root, link_key)
     warehouse = Warehouse(spark, root)
     landing.land(_fetches(tables), tables.playlists)
     landing.transform_and_archive(staging)
-    warehouse.load_staged_batches(staging)
+    for portion in staging.portions():
+        warehouse.load_files(portion)
     return warehouse.row_counts().select(
         "table_name", F.col("rows_after").alias("row_count"), "distinct_ids"
     )
 
 
 def _fetches(tables: Tables) -> DataFrame:
-    return spread(tables.playlist_fetches, "snapshot_id")
+    return spread(tables.whole_fetches, "snapshot_id")
 
 
-def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return normalize.decode_snapshots(Tables(spark, data_dir).raw_snapshots)
+def _snapshots(spark: SparkSession, data_dir: str, link_key: str = LINK_KEY) -> DataFrame:
+    return normalize.decode_snapshots(Tables(spark, data_dir).raw_snapshots, link_key)
 
 
 def _load_table(
@@ -192,6 +204,7 @@ def _load_table(
 ) -> DataFrame:
     warehouse = Warehouse(spark, output_dir or scratch_folder(spark))
     table = warehouse.create_table(entity, namespace)
-    warehouse.load_files(Tables(spark, data_dir).staged_files, [entity], on_error)
+    for portion in Tables(spark, data_dir).portions("staged_files"):
+        warehouse.load_files(portion, [entity], on_error)
     spark.catalog.refreshTable(table)
     return spark.table(table).select("file_key", *entity.columns)

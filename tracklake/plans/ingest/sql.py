@@ -75,7 +75,8 @@ NORMALIZE_ARTISTS = f"SELECT * EXCLUDE (snapshot_at) FROM {SNAPSHOT_ARTISTS}"
 TRANSFORM_SNAPSHOTS = " UNION ALL ".join(
     f"""
     SELECT snapshot_id, '{entity.label}' AS entity,
-           {entity.id_column} AS entity_id, {entity.name_column} AS entity_name,
+           nullif({entity.id_column}, 'NULL') AS entity_id,
+           nullif({entity.name_column}, 'NULL') AS entity_name,
            'transformed_data/{entity.label}_data/{entity.label}_transformed_'
                || strftime(snapshot_at, '%Y%m%dT%H%M%S') || '_' || snapshot_id AS batch_name
     FROM {records}
