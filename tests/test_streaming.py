@@ -13,7 +13,6 @@ from tests.support.faults import stopped_before_move
 from tests.support.odd_data import OddData
 from tracklake.plans.ingest.landing import LandingArea
 from tracklake.plans.ingest.staging import StagingArea
-from tracklake.sources.keyed_table import KeyedTable
 from tracklake.sources.store import Store
 from tracklake.streaming import queries, sql
 
@@ -22,6 +21,7 @@ STOPS = {
     "stream_transform_snapshots": "/artist_data/",
     "archive_processed_snapshots": "/raw_data/processed/",
     "stream_auto_ingest": "/load_history/",
+    "stream_staging_handoff": "/warehouse/song/batch=",
     "stream_snapshots_to_dashboard": "/song/batch=",
     "stream_load_monitor": "/_commits/",
     "stream_current_songs": "/song_status_changes/",
@@ -54,7 +54,8 @@ def test_a_stream_goes_on_through_full_copies_of_its_table(spark, data, output_d
         data.add(song=delivery["song"])
     result = queries.stream_current_songs(spark, data.path, output_dir)
     assert_matches_sql(result, sql.STREAM_CURRENT_SONGS, data.path)
-    assert len(Store(spark, output_dir).batches_of("song_status")) == 2
+    assert len(Store(spark, output_dir).batches("fold")) == 3
+    assert_same_rows(spark.read.parquet(f"{output_dir}/song_status"), rows_of(result))
 
 
 def test_aggregation_state_is_kept_on_disk_without_changing_the_session(spark, data, output_dir):
@@ -113,14 +114,13 @@ def test_an_artist_from_a_later_snapshot_brings_in_earlier_songs(spark, data, ou
 
 
 def test_with_an_interval_the_flow_keeps_running(spark, data, output_dir):
-    arguments = (spark, data.path, output_dir, "200 milliseconds")
+    arguments = (spark, data.path, output_dir, "200 milliseconds", "flow")
     flow = Thread(target=queries.stream_snapshots_to_dashboard, args=arguments)
-    store = Store(spark, output_dir)
     flow.start()
     try:
         for run in range(2):
             data.add(raw_snapshots=[rows.snapshot(run, [rows.item(f"s{run}")])])
-            wait_until(lambda songs=run + 1: written_figures(store) == [("r1", songs, songs, 50.0)])
+            wait_until(lambda songs=run + 1: written_figures(spark) == [("r1", songs, songs, 50.0)])
     finally:
         for stream in spark.streams.active:
             stream.stop()
@@ -129,10 +129,10 @@ def test_with_an_interval_the_flow_keeps_running(spark, data, output_dir):
     assert rows_of(figures) == [("r1", 2, 2, 50.0)]
 
 
-def written_figures(store):
-    if not store.batches_of("artist_figures"):
+def written_figures(spark):
+    if not spark.catalog.tableExists("flow.artist_figures"):
         return []
-    return rows_of(KeyedTable.open(store, "artist_figures", ["artist_id"]).read())
+    return rows_of(spark.table("flow.artist_figures"))
 
 
 def wait_until(condition, seconds=120):

@@ -16,9 +16,13 @@ from tracklake.operators.frames import with_values
 from tracklake.operators.joins import lookup, without_keys_of
 from tracklake.schemas import DATE, INT, LONG, TEXT, TIMESTAMP, struct
 from tracklake.session import cached
+from tracklake.sources.ledger import Ledger
 from tracklake.sources.store import Outputs, Store
 from tracklake.streaming.figures import REFRESH_INTERVAL
 
+# Which batches of remembered rows hold a snapshot.
+_INDEX = struct(snapshot_id=LONG, rows_batch=TEXT)
+
 
 class SongsWithAlbums:
     """Each song with the album details of its own snapshot, whichever of them arrives first."""
@@ -50,7 +54,7 @@ class SongsWithAlbums:
 
     def add(self, arrivals: DataFrame, batch: str) -> None:
         """Append the pairs in which the song or the album is new."""
-        with _deduplicated(arrivals, self.store, self._DATASET) as (new, earlier, memory):
+        with _deduplicated(arrivals, self.store, self._DATASET, batch) as (new, earlier, memory):
             pairs = self._pairs(new, new.unionByName(earlier)).union(self._pairs(earlier, new))
             self.store.commit(batch, {self._DATASET: pairs, **memory})
 
@@ -83,7 +87,7 @@ class ArtistWindows:
 
     def add(self, arrivals: DataFrame, batch: str) -> None:
         """Append the totals of the new observations."""
-        with _deduplicated(arrivals, self.store, self._DATASET) as (new, _, memory):
+        with _deduplicated(arrivals, self.store, self._DATASET, batch) as (new, _, memory):
             totals = new.groupBy("artist_id", F.window("snapshot_at", REFRESH_INTERVAL)).agg(
                 F.col("window.start"),
                 F.count("*").alias("observations"),
@@ -108,15 +112,15 @@ class ArtistWindows:
 
 @contextmanager
 def _deduplicated(
-    arrivals: DataFrame, store: Store, dataset: str
+    arrivals: DataFrame, store: Store, dataset: str, batch: str
 ) -> Iterator[tuple[DataFrame, DataFrame, Outputs]]:
     """The arrivals not seen before, the earlier rows of their snapshots, and what to remember."""
-    seen_rows, seen_snapshots = f"{dataset}_seen_rows", f"{dataset}_seen_snapshots"
-    snapshots = arrivals.select("snapshot_id").distinct()
-    index = store.read(seen_snapshots, struct(snapshot_id=LONG, batch=TEXT))
-    related = index.join(snapshots, "snapshot_id", "left_semi").select("batch").distinct()
-    batch_names = [row.batch for row in related.collect()]
-    earlier = store.read(seen_rows, arrivals.schema, batch_names)
-    earlier = earlier.join(snapshots, "snapshot_id", "left_semi")
-    with cached(without_keys_of(arrivals.distinct(), earlier, arrivals.columns)) as new:
-        yield new, earlier, {seen_rows: new, seen_snapshots: new.select("snapshot_id").distinct()}
+    seen_rows = f"{dataset}_seen_rows"
+    index = Ledger(store, f"{dataset}_seen_snapshots", _INDEX, "snapshot_id")
+    with cached(arrivals.select("snapshot_id").distinct()) as snapshots:
+        related = index.entries_for(snapshots).select("rows_batch").distinct().collect()
+        earlier = store.read(seen_rows, arrivals.schema, [row.rows_batch for row in related])
+        earlier = earlier.join(snapshots, "snapshot_id", "left_semi")
+        with cached(without_keys_of(arrivals.distinct(), earlier, arrivals.columns)) as new:
+            entries = new.select("snapshot_id", F.lit(batch).alias("rows_batch")).distinct()
+            yield new, earlier, {seen_rows: new, index.dataset: entries}

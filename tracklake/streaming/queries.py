@@ -3,13 +3,13 @@
 A job streams the tables in ``data_dir`` into ``output_dir``, by default a new folder in the
 cluster's shared folder, and returns its output as read back. It ends once it has taken what has
 arrived, unless it is given an ``interval`` such as ``"1 minute"`` at which to keep looking. Started
-again on the same ``output_dir``, it goes on where it stopped.
+again on the same ``output_dir``, it goes on where it stopped. A job that keeps a table current
+also shows it as a view in ``namespace``, by default one named after ``output_dir``.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tracklake.operators.frames import union_all
 from tracklake.operators.normalize import decode_snapshots
@@ -18,7 +18,7 @@ from tracklake.plans.ingest.staging import StagingArea
 from tracklake.plans.ingest.warehouse import Warehouse
 from tracklake.plans.maintenance.rebuilds import current_catalog
 from tracklake.plans.modelling.curation import saved_model, score_snapshots
-from tracklake.schemas import ENTITIES
+from tracklake.schemas import ENTITIES, LINK_KEY
 from tracklake.sources.keyed_table import KeyedTable
 from tracklake.sources.scratch import scratch_folder
 from tracklake.sources.store import Store
@@ -35,26 +35,32 @@ from tracklake.streaming.runner import (
 
 
 def stream_transform_snapshots(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    link_key: str = LINK_KEY,
 ) -> DataFrame:
     """Stage each snapshot as three CSV batches when it arrives, and count what each one staged."""
-    staging = StagingArea(spark, output_dir or scratch_folder(spark))
-    snapshots = Tables(spark, data_dir).stream("raw_snapshots")
-    await_all(
-        for_each_delivery(snapshots, "snapshot_id", staging.stage, staging.store, "stage", interval)
-    )
+    staging = StagingArea(spark, output_dir or scratch_folder(spark), link_key)
+    tables = Tables(spark, data_dir)
+    await_all(for_each_delivery(tables, "raw_snapshots", staging.stage, staging.store, interval))
     return staging.snapshot_totals()
 
 
 def archive_processed_snapshots(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    link_key: str = LINK_KEY,
 ) -> DataFrame:
     """Stage each arriving snapshot and then move it to the archive; unreadable ones stay pending.
 
     The job works on its own copy of the pending snapshots, and never touches ``data_dir``.
     """
     tables, root = Tables(spark, data_dir), output_dir or scratch_folder(spark)
-    landing, staging = LandingArea(spark, root), StagingArea(spark, root)
+    landing, staging = LandingArea(spark, root), StagingArea(spark, root, link_key)
     if landing.store.folder.rsplit("/", 1)[0] == tables.folder:
         raise ValueError("the job's own pending area must not be the one that it watches")
 
@@ -62,10 +68,7 @@ def archive_processed_snapshots(
         landing.admit(snapshots)
         landing.transform_and_archive(staging)
 
-    snapshots = tables.stream("raw_snapshots")
-    await_all(
-        for_each_delivery(snapshots, "snapshot_id", process, landing.store, "admit", interval)
-    )
+    await_all(for_each_delivery(tables, "raw_snapshots", process, landing.store, interval))
     return landing.inventory()
 
 
@@ -74,12 +77,8 @@ def stream_auto_ingest(
 ) -> DataFrame:
     """Load each newly staged CSV file into its warehouse table, once, and list the loaded rows."""
     warehouse = Warehouse(spark, output_dir or scratch_folder(spark))
-    files = Tables(spark, data_dir).stream("staged_files")
-    await_all(
-        for_each_delivery(
-            files, "file_key", warehouse.load_files, warehouse.store, "load", interval
-        )
-    )
+    tables, store = Tables(spark, data_dir), warehouse.store
+    await_all(for_each_delivery(tables, "staged_files", warehouse.load_files, store, interval))
     return union_all(
         warehouse.table(entity).select(
             F.lit(entity.table).alias("table_name"),
@@ -91,40 +90,77 @@ def stream_auto_ingest(
     )
 
 
+def stream_staging_handoff(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, link_key: str = LINK_KEY
+) -> DataFrame:
+    """Run the transformer and then the loaders as separate streams, and list all loaded records.
+
+    They share nothing but the staging folder. The loaders also take the files that other tools have
+    staged in ``data_dir``.
+    """
+    root = output_dir or scratch_folder(spark)
+    staging_dir, warehouse_dir = f"{root}/staging", f"{root}/warehouse"
+    stream_transform_snapshots(spark, data_dir, staging_dir, link_key=link_key)
+    for folder in (data_dir, staging_dir):
+        if Tables(spark, folder).has("staged_files"):
+            stream_auto_ingest(spark, folder, warehouse_dir)
+
+    song, album, artist = (
+        rows.select(F.lit(entity.table).alias("table_name"), "snapshot_id", *entity.columns)
+        .withColumnsRenamed({entity.id_column: "entity_id", entity.name_column: "entity_name"})
+        .withColumnRenamed("external_url", "url")
+        for entity, rows in Tables(spark, warehouse_dir).warehouse.items()
+    )
+    with_songs = artist.unionByName(song, allowMissingColumns=True)
+    return with_songs.unionByName(album, allowMissingColumns=True)
+
+
 def stream_snapshots_to_dashboard(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    namespace: str | None = None,
+    link_key: str = LINK_KEY,
 ) -> DataFrame:
     """Stream snapshots into the warehouse, and the warehouse into the songs-per-artist figures."""
-    warehouse = Warehouse(spark, output_dir or scratch_folder(spark))
-    store, snapshots = warehouse.store, Tables(spark, data_dir).stream("raw_snapshots")
-    loading = for_each_delivery(
-        snapshots, "snapshot_id", warehouse.load_snapshots, store, "load_snapshots", interval
-    )
+    warehouse = Warehouse(spark, output_dir or scratch_folder(spark), link_key)
+    tables, store = Tables(spark, data_dir), warehouse.store
+    loading = for_each_delivery(tables, "raw_snapshots", warehouse.load_snapshots, store, interval)
     if interval is None:
         await_all(loading)
     loaded = Tables(spark, store.folder)
     artists = figures.artist_figures(loaded.stream("song"), loaded.stream("artist"))
     table = KeyedTable(store, "artist_figures", artists.schema, ["artist_id"])
-    await_all(loading, upsert_into(artists, table, interval))
-    return table.read()
+    return _keep_current(artists, table, interval, namespace, loading)
 
 
 def stream_load_monitor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    namespace: str | None = None,
 ) -> DataFrame:
     """Keep count of rows, late rows and the worst load delay per table and refresh interval."""
     tables = Tables(spark, data_dir)
     windows = figures.load_monitor({entity: tables.stream(entity.table) for entity in ENTITIES})
     keys = ["table_name", "window_start"]
-    return _keep_current(windows, keys, Store(spark, output_dir), "load_monitor", interval)
+    table = KeyedTable(Store(spark, output_dir), "load_monitor", windows.schema, keys)
+    return _keep_current(windows, table, interval, namespace)
 
 
 def stream_current_songs(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    namespace: str | None = None,
 ) -> DataFrame:
     """Keep one current row per song, with its peak and first sighting, as rows arrive unordered."""
     songs = figures.current_songs(Tables(spark, data_dir).stream("song"))
-    return _keep_current(songs, ["song_id"], Store(spark, output_dir), "song_status", interval)
+    table = KeyedTable(Store(spark, output_dir), "song_status", songs.schema, ["song_id"])
+    return _keep_current(songs, table, interval, namespace)
 
 
 def stream_artist_popularity_windows(
@@ -162,8 +198,12 @@ def stream_score_songs(
 
 
 def _keep_current(
-    aggregates: DataFrame, keys: Sequence[str], store: Store, name: str, interval: str | None
+    aggregates: DataFrame,
+    table: KeyedTable,
+    interval: str | None,
+    namespace: str | None,
+    *upstream: StreamingQuery,
 ) -> DataFrame:
-    table = KeyedTable(store, name, aggregates.schema, keys)
-    await_all(upsert_into(aggregates, table, interval))
+    await_all(*upstream, upsert_into(aggregates, table, interval, namespace))
+    table.fold()
     return table.read()

@@ -7,12 +7,16 @@ arrived and ends.
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tracklake.operators.joins import one_per_key
+from tracklake.session import cached
 from tracklake.sources.keyed_table import KeyedTable
 from tracklake.sources.store import Store, batch_name
+from tracklake.sources.tables import Tables, spread
 
 # Without watermarks state grows with the keys, so it is kept on disk and checkpointed as changes.
 _STATE_ON_DISK = {
@@ -25,27 +29,31 @@ _STATE_ON_DISK = {
 
 _POLL_SECONDS = 1
 
+_DOCUMENT_KEYS = {"raw_snapshots": "snapshot_id", "staged_files": "file_key"}
+
 
 def for_each_delivery(
-    documents: DataFrame,
-    key: str,
+    tables: Tables,
+    table: str,
     handle: Callable[[DataFrame], None],
     store: Store,
-    name: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Pass each micro-batch of documents to ``handle``, with one row per ``key``.
+    """Pass each micro-batch of a table of documents to ``handle``, with one row per document.
 
-    ``handle`` must skip the keys that it has taken before, which makes both a replayed micro-batch
-    and a document that is delivered again harmless.
+    ``handle`` must skip the documents that it has taken before, which makes both a replayed
+    micro-batch and a repeated delivery harmless. Each data folder has a checkpoint of its own, so
+    one store can be fed from several.
     """
+    key = _DOCUMENT_KEYS[table]
 
     def handle_batch(batch: DataFrame, _: int) -> None:
-        cores = batch.sparkSession.sparkContext.defaultParallelism
-        partitions = max(cores, batch.rdd.getNumPartitions())
-        handle(batch.repartition(partitions, key).dropDuplicates([key]))
+        with cached(batch.groupBy(key).count().where("count > 1").select(key)) as repeated:
+            documents = one_per_key(spread(batch, key), key, repeated)
+            handle(tables.with_empty_files(table, documents))
 
-    return _start(documents.writeStream.foreachBatch(handle_batch), store, name, interval)
+    name = f"{table}_{sha256(tables.folder.encode()).hexdigest()[:16]}"
+    return _start(tables.stream(table).writeStream.foreachBatch(handle_batch), store, name, interval)
 
 
 def for_each_batch(
@@ -73,10 +81,19 @@ def for_each_batch(
 
 
 def upsert_into(
-    aggregates: DataFrame, table: KeyedTable, interval: str | None = None
+    aggregates: DataFrame, table: KeyedTable, interval: str | None, namespace: str | None
 ) -> StreamingQuery:
-    """Keep ``table`` equal to a streaming aggregation, by writing the rows that change."""
-    return for_each_batch(aggregates, table.upsert, table.store, table.name, interval)
+    """Keep ``table`` and its view in ``namespace`` equal to a streaming aggregation."""
+
+    def commit(rows: DataFrame, batch: str) -> None:
+        is_first = not table.exists()
+        table.upsert_lazily(rows, batch)
+        if is_first:
+            table.create_view(namespace)
+
+    if table.exists():
+        table.create_view(namespace)
+    return for_each_batch(aggregates, commit, table.store, table.name, interval)
 
 
 def append_to(

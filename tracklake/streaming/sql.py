@@ -8,7 +8,8 @@ from tracklake.operators.sql import (
     SNAPSHOT_DOCUMENTS,
     SNAPSHOT_SONGS,
 )
-from tracklake.schemas import ENTITIES
+from tracklake.plans.ingest.sql import SNAPSHOT_RECORDS
+from tracklake.schemas import ALBUM, ARTIST, ENTITIES, SONG
 
 STREAM_TRANSFORM_SNAPSHOTS = f"""
 SELECT snapshot_id, count(*) AS song_rows, coalesce(any_value(albums), 0) AS album_rows,
@@ -78,3 +79,31 @@ SELECT DISTINCT snapshot_id, song_id, popularity, album_id, name AS album_name,
        total_tracks
 FROM song JOIN album USING (snapshot_id, album_id)
 """
+
+_LOADED = {
+    entity: f"""(
+        SELECT snapshot_id, {", ".join(entity.columns)} FROM {records}
+        UNION ALL
+        SELECT (SELECT any_value(snapshot_id) FROM staged_files WHERE file_key = accepted.file_key),
+               {", ".join(entity.columns)}
+        FROM {ACCEPTED_RECORDS[entity]} AS accepted
+    )"""
+    for entity, records in SNAPSHOT_RECORDS.items()
+}
+
+STREAM_STAGING_HANDOFF = f"""
+SELECT table_name, snapshot_id, nullif(COLUMNS('^(entity_id|entity_name|url)$'), 'NULL'),
+       duration_ms, popularity, song_added, nullif(COLUMNS('^(album|artist)_id$'), 'NULL'),
+       release_date, total_tracks
+FROM (SELECT 'song' AS table_name, snapshot_id, song_id AS entity_id, song_name AS entity_name, url,
+             duration_ms, popularity, song_added::DATE AS song_added, album_id, artist_id
+      FROM {_LOADED[SONG]}
+      UNION ALL BY NAME
+      SELECT 'album' AS table_name, snapshot_id, album_id AS entity_id, name AS entity_name, url,
+             release_date, total_tracks
+      FROM {_LOADED[ALBUM]}
+      UNION ALL BY NAME
+      SELECT 'artist' AS table_name, snapshot_id, artist_id AS entity_id,
+             artist_name AS entity_name, external_url AS url
+      FROM {_LOADED[ARTIST]})
+"""
