@@ -6,6 +6,7 @@ from importlib.util import find_spec
 import pytest
 
 from tests.support.compare import assert_matches_sql
+from tests.support.jobs import DATED_JOBS
 from tracklake.registry import JOBS
 
 
@@ -21,4 +22,4 @@ STATEMENTS = {name: statement for name in JOBS if (statement := statement_of(nam
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir", "empty_dir"])
 def test_job_matches_its_statement(spark, request, folder, name):
     data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(JOBS[name](spark, data_dir), STATEMENTS[name], data_dir)
+    assert_matches_sql(DATED_JOBS[name](spark, data_dir), STATEMENTS[name], data_dir)

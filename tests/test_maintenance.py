@@ -7,20 +7,37 @@ import pytest
 from tests.support import rows
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.faults import stopped_before_move
+from tracklake.plans.dated import PERIOD_START
 from tracklake.plans.maintenance import queries, sql
 from tracklake.plans.maintenance.merges import AlbumDimension, AlbumPerformance, CurrentSongs
 from tracklake.sources.store import Store
 from tracklake.sources.tables import Tables
 
-# The first run that is loaded after the jobs' default cutoff.
+# The first run that is loaded after the cutoff.
 LATER = 21
 
 
-@pytest.mark.parametrize("name", ["upsert_current_songs", "merge_staged_albums", "current_catalog"])
-def test_a_second_run_changes_nothing(spark, odd_dir, output_dir, name):
-    getattr(queries, name)(spark, odd_dir, output_dir)
-    again = getattr(queries, name)(spark, odd_dir, output_dir)
+@pytest.mark.parametrize(
+    ("name", "table", "options"),
+    [
+        ("upsert_current_songs", "current_songs", {"cutoff": PERIOD_START}),
+        ("merge_staged_albums", "album_dimension", {}),
+        ("current_catalog", "current_catalog", {}),
+    ],
+)
+def test_a_second_run_changes_nothing_for_any_reader(spark, odd_dir, output_dir, name, table, options):
+    getattr(queries, name)(spark, odd_dir, output_dir, **options)
+    again = getattr(queries, name)(spark, odd_dir, output_dir, **options)
     assert_matches_sql(again, getattr(sql, name.upper()), odd_dir)
+    assert_same_rows(spark.read.parquet(f"{output_dir}/{table}").select(again.columns), rows_of(again))
+
+
+def test_without_a_cutoff_a_merge_goes_on_from_its_last_run(spark, data, output_dir):
+    queries.upsert_current_songs(spark, data.add(song=[rows.song("first", LATER)]), output_dir)
+    # Only a row stamped within a day before the last one merged can still have been under way.
+    data.add(song=[rows.song("read before", 0), rows.song("slow", LATER - 1), rows.song("new", 30)])
+    merged = queries.upsert_current_songs(spark, data.path, output_dir)
+    assert_same_rows(merged.select("song_id"), [("first",), ("slow",), ("new",)])
 
 
 def test_a_stopped_merge_leaves_the_old_or_the_new_table(spark, data, output_dir):
@@ -39,10 +56,10 @@ def test_a_stopped_merge_leaves_the_old_or_the_new_table(spark, data, output_dir
         return table.read().select("song_id", "popularity", "action")
 
     with stopped_before_move("/_commits/", skip=1):
-        queries.upsert_current_songs(spark, data.path, output_dir)
+        queries.upsert_current_songs(spark, data.path, output_dir, PERIOD_START)
     assert_same_rows(stored(), [("late row", 10, "kept"), ("newer row", 20, "kept")])
     with stopped_before_move("/current_songs_changes/"):
-        queries.upsert_current_songs(spark, data.path, output_dir)
+        queries.upsert_current_songs(spark, data.path, output_dir, PERIOD_START)
     assert_same_rows(
         stored(),
         [("late row", 10, "kept"), ("newer row", None, "updated"), ("new song", 30, "inserted")],

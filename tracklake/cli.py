@@ -13,17 +13,14 @@ from tracklake.session import build_session
 # How each job parameter is given. An option that is left out keeps the job's default.
 _OPTIONS = {
     "output_dir": {"help": "where the job writes; reuse it to continue an earlier run"},
-    "namespace": {"help": "the catalog namespace of the loaded table"},
+    "namespace": {"help": "the catalog namespace of the job's tables and views"},
+    "link_key": {"help": "the member of external_urls that holds links; default web"},
     "interval": {"help": "keep running and look for new files this often, such as '1 minute'"},
     "cutoff": {
         "type": datetime.fromisoformat,
         "help": "take in the rows loaded from this UTC time",
     },
-    "as_of": {
-        "type": date.fromisoformat,
-        "default": None,
-        "help": "the report date; default today",
-    },
+    "as_of": {"type": date.fromisoformat, "help": "the report date; default today"},
 }
 
 

@@ -1,13 +1,16 @@
 """Stored tables that take in new rows without being rebuilt.
 
-Each merge writes only the rows that it changes, in one commit, and merging the same input again
-changes nothing.
+Each merge works out only the rows that it changes and commits them at once, and merging the same
+input again changes nothing.
 """
 
+from collections.abc import Iterable
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.operators.frames import with_values
+from tracklake.operators.frames import union_all, with_values
 from tracklake.operators.joins import without_keys_of
 from tracklake.operators.latest import RECENCY, current_albums, current_songs, latest
 from tracklake.operators.staged_records import OnError, bad_records, loadable_records, parse_files
@@ -15,8 +18,32 @@ from tracklake.plans.dashboard.views import album_totals
 from tracklake.schemas import ALBUM, BAD_RECORDS, INT, LONG, SONG, TEXT, TIMESTAMP, struct
 from tracklake.session import cached
 from tracklake.sources.keyed_table import KeyedTable
+from tracklake.sources.ledger import Ledger
 from tracklake.sources.store import Store
 
+# A load is stamped when it starts, so its rows may appear this long after their ``loaded_at``.
+_LONGEST_LOAD = timedelta(days=1)
+
+
+class Progress:
+    """How far a table has followed the warehouse's loads."""
+
+    def __init__(self, table: KeyedTable) -> None:
+        self._store = table.store
+        self._dataset = f"{table.name}_progress"
+
+    def resume_from(self) -> datetime | None:
+        """The load time from which rows may still be missing, if any have been taken in."""
+        mark = self._store.read(self._dataset, struct(loaded_at=TIMESTAMP)).first()
+        return mark and mark.loaded_at - _LONGEST_LOAD
+
+    def record(self, *merged: DataFrame) -> None:
+        """Note that the rows of ``merged`` are in. After a stop before this, they are merged again."""
+        stored = self._store.read(self._dataset, struct(loaded_at=TIMESTAMP))
+        times = union_all([stored, *[rows.select("loaded_at") for rows in merged]])
+        newest = times.agg(F.max("loaded_at").alias("loaded_at"))
+        self._store.add_version({self._dataset: with_values(newest, "loaded_at")})
+
 
 class CurrentSongs:
     """One row per song: its latest, with the ``action`` by which that row came in."""
@@ -49,10 +76,13 @@ class AlbumDimension:
 
     _VALUES = ALBUM.columns[1:]
     _QUARANTINE = "bad_album_records"
+    _ARRIVALS = "album_arrivals"
+    _ARRIVAL = struct(ALBUM.schema, seen_at=TIMESTAMP, file_key=TEXT, record_no=LONG)
 
     def __init__(self, store: Store) -> None:
         schema = struct(ALBUM.schema, seen_at=TIMESTAMP, action=TEXT)
         self.table = KeyedTable(store, "album_dimension", schema, ["album_id"])
+        self._files = Ledger(store, "album_files", struct(file_key=TEXT), "file_key")
 
     def initialize(self, album: DataFrame) -> None:
         """Fill the table from warehouse rows, unless it exists."""
@@ -66,24 +96,41 @@ class AlbumDimension:
         """The bad records of the files merged so far."""
         return self.table.store.read(self._QUARANTINE, BAD_RECORDS)
 
-    def merge_files(self, staged_files: DataFrame) -> None:
-        """Take in the good records of staged album files, and quarantine the bad ones.
+    def merge_files(self, portions: Iterable[DataFrame]) -> None:
+        """Take in the good records of the album files not merged yet, and quarantine the bad ones.
+
+        Each portion of files is parsed and reduced to its latest records in a commit of its own. All
+        of these are then merged at once, so the result does not depend on the portions.
 
         A newer record with unchanged values only moves ``seen_at``, so that a file from in between
         cannot undo it by arriving late.
         """
-        with cached(parse_files(staged_files, [ALBUM])) as files:
-            records = with_values(loadable_records(files, ALBUM, OnError.CONTINUE), "album_id")
-            arrivals = latest(
-                records.withColumnRenamed("modified_at", "seen_at"),
-                ["album_id"],
-                [*self._VALUES, "seen_at"],
-                order=["seen_at", "file_key", "record_no"],
-            )
-            newly_bad = bad_records(files).join(
-                self.quarantine(), ["file_key", "record_no"], "left_anti"
-            )
-            self.table.upsert(self._changes(arrivals), alongside={self._QUARANTINE: newly_bad})
+        store = self.table.store
+        for staged_files in portions:
+            self._take_files(staged_files)
+        if store.batches_of(self._ARRIVALS, last=1):
+            arrivals = self._latest(store.read(self._ARRIVALS, self._ARRIVAL))
+            self.table.upsert(self._changes(arrivals))
+            store.commit(store.next_batch("clear"), {}, {self._ARRIVALS: None})
+
+    def _take_files(self, staged_files: DataFrame) -> None:
+        batch = self.table.store.next_batch("arrivals")
+        with (
+            self._files.unlisted(staged_files) as fresh,
+            cached(parse_files(fresh, [ALBUM])) as files,
+        ):
+            if not files.isEmpty():
+                records = with_values(loadable_records(files, ALBUM, OnError.CONTINUE), "album_id")
+                outputs = {
+                    self._ARRIVALS: self._latest(records.withColumnRenamed("modified_at", "seen_at")),
+                    self._QUARANTINE: bad_records(files),
+                    self._files.dataset: files.select("file_key"),
+                }
+                self.table.store.commit(batch, outputs)
+
+    def _latest(self, records: DataFrame) -> DataFrame:
+        order = ["seen_at", "file_key", "record_no"]
+        return latest(records, ["album_id"], [*self._VALUES, *order], order)
 
     def _changes(self, arrivals: DataFrame) -> DataFrame:
         values = F.struct(*self._VALUES)

@@ -2,7 +2,7 @@
 
 Each writes under ``output_dir``, by default a new folder in the cluster's shared folder. A job with
 a ``cutoff`` takes in the rows loaded from then on. If its table does not exist yet, it first builds
-the table from the rows loaded before.
+the table from the rows loaded before. Without a cutoff it goes on from where its last run got to.
 """
 
 from datetime import datetime
@@ -10,24 +10,33 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.functions.dates import utc_literal
+from tracklake.functions.dates import EPOCH, utc_literal
 from tracklake.plans.maintenance import rebuilds
-from tracklake.plans.maintenance.merges import AlbumDimension, AlbumPerformance, CurrentSongs
+from tracklake.plans.maintenance.merges import (
+    AlbumDimension,
+    AlbumPerformance,
+    CurrentSongs,
+    Progress,
+)
 from tracklake.schemas import ALBUM, SONG
+from tracklake.sources.scratch import materialize
 from tracklake.sources.store import Store
 from tracklake.sources.tables import Tables
 
-CUTOFF = datetime(2025, 1, 13)
-
 
 def upsert_current_songs(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime = CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: datetime | None = None,
 ) -> DataFrame:
     """Merge newly loaded rows into a table with one current row per song."""
-    song, is_new = Tables(spark, data_dir).song, _loaded_since(cutoff)
-    songs = CurrentSongs(Store(spark, output_dir))
+    song, songs = Tables(spark, data_dir).song, CurrentSongs(Store(spark, output_dir))
+    progress = Progress(songs.table)
+    is_new = _loaded_since(cutoff or progress.resume_from())
     songs.initialize(song.where(~is_new))
     songs.merge(song.where(is_new))
+    progress.record(song.where(is_new))
     return songs.table.read().select(*SONG.columns, "snapshot_at", "action")
 
 
@@ -38,20 +47,25 @@ def merge_staged_albums(
     tables = Tables(spark, data_dir)
     albums = AlbumDimension(Store(spark, output_dir))
     albums.initialize(tables.album)
-    albums.merge_files(tables.staged_files)
+    albums.merge_files(tables.portions("staged_files"))
     return albums.table.read().select(*ALBUM.columns, "action")
 
 
 def incremental_album_performance(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime = CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: datetime | None = None,
 ) -> DataFrame:
     """Bring the stored album performance view up to date from newly loaded rows only."""
-    tables, is_new = Tables(spark, data_dir), _loaded_since(cutoff)
-    view = AlbumPerformance(Store(spark, output_dir))
+    tables, view = Tables(spark, data_dir), AlbumPerformance(Store(spark, output_dir))
+    progress = Progress(view.table)
+    is_new = _loaded_since(cutoff or progress.resume_from())
     if not view.table.exists():
         view.refresh(tables.album.where(~is_new), tables.song.where(~is_new))
-    before = view.table.read()
+    before = materialize(view.table.read())
     view.refresh(tables.album.where(is_new), tables.song.where(is_new))
+    progress.record(tables.album.where(is_new), tables.song.where(is_new))
     return view.compared_with(before)
 
 
@@ -78,5 +92,5 @@ def compact_warehouse(
     return rebuilds.compact_warehouse(tables.warehouse, store)
 
 
-def _loaded_since(cutoff: datetime) -> Column:
-    return F.col("loaded_at") >= utc_literal(cutoff)
+def _loaded_since(cutoff: datetime | None) -> Column:
+    return F.col("loaded_at") >= utc_literal(cutoff or EPOCH)

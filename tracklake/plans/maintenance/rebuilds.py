@@ -70,9 +70,14 @@ def compact(rows: DataFrame, entity: Entity) -> DataFrame:
 
 
 def compact_warehouse(tables: Mapping[Entity, DataFrame], store: Store) -> DataFrame:
-    """Write the compacted tables as one new version, and report what each day lost."""
+    """Write the compacted tables together, and report what each day lost.
+
+    Each is one batch of its table, so later loads can add theirs beside it. Compacting into the same
+    folder again replaces that batch only.
+    """
+    places = {entity: f"{entity.table}/batch=compacted" for entity in tables}
     written = store.replace_all(
-        {entity.table: compact(rows, entity) for entity, rows in tables.items()}
+        {places[entity]: compact(rows, entity) for entity, rows in tables.items()}
     )
 
     def tally(rows: DataFrame, entity: Entity, is_input: bool) -> DataFrame:
@@ -84,7 +89,7 @@ def compact_warehouse(tables: Mapping[Entity, DataFrame], store: Store) -> DataF
         )
 
     inputs = [tally(rows, entity, True) for entity, rows in tables.items()]
-    outputs = [tally(written[entity.table], entity, False) for entity in tables]
+    outputs = [tally(written[places[entity]], entity, False) for entity in tables]
     before, headers = F.count_if("is_input"), F.count_if("is_header")
     after = F.count_if(~F.col("is_input"))
     return (
