@@ -6,7 +6,8 @@ import pytest
 
 from tests.support import rows
 from tests.support.compare import rows_of
-from tracklake.plans.dashboard import publishing, queries, views
+from tracklake.plans.dashboard import catalog_views, publishing, queries, views
+from tracklake.sources.catalog import create_namespace
 from tracklake.sources.tables import Tables
 
 AS_OF = date(2024, 11, 11)
@@ -88,3 +89,14 @@ def test_publishing_again_replaces_the_views(spark, data, tables, output_dir):
     counts = dict(rows_of(queries.publish_views(spark, data.path, output_dir)))
     assert counts["top_albums_by_total_tracks"] == 4
     assert spark.table("top_albums_by_total_tracks").count() == 4
+
+
+def test_catalog_views_equal_the_session_views_and_follow_loads(spark, data, tables, output_dir):
+    create_namespace(spark, "live", output_dir)
+    catalog_views.create_views(spark, data.path, "live", AS_OF)
+    dashboard = spark.newSession()
+    assert {name: rows_of(dashboard.sql(f"SELECT * FROM live.{name}")) for name in EXPECTED} == EXPECTED
+    for name in publishing.register_views(tables.song, tables.album, tables.artist):
+        assert dashboard.table(f"live.{name}").dtypes == spark.table(name).dtypes
+    data.add(album=[rows.album("a4")])
+    assert dashboard.table("live.top_albums_by_total_tracks").count() == 4

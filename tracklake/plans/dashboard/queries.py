@@ -1,23 +1,27 @@
-"""Entry points of the dashboard's views and totals, over the warehouse tables in ``data_dir``."""
+"""Entry points of the dashboard's views and totals, over the warehouse tables in ``data_dir``.
 
-from datetime import date
+``as_of`` is the day that decides which songs are new, by default today.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import UTC, date, datetime, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.plans.dashboard import drilldowns, publishing, star, views
+from tracklake.functions.dates import utc_literal
+from tracklake.plans.dashboard import catalog_views, drilldowns, publishing, star, views
+from tracklake.plans.ingest.warehouse import Warehouse
+from tracklake.sources.catalog import namespace_of
+from tracklake.sources.scratch import scratch_folder
 from tracklake.sources.store import Store
 from tracklake.sources.tables import Tables
 
-# Reports are repeatable because they are dated. Pass ``as_of=None`` to follow the calendar.
-REPORT_DATE = date(2025, 1, 26)
-
 
 def publish_views(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    as_of: date | None = REPORT_DATE,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Publish the ten views for SQL, write their rows for the dashboard, and count them."""
     tables = Tables(spark, data_dir)
@@ -25,6 +29,43 @@ def publish_views(
     return publishing.publish(tables.song, tables.album, tables.artist, store, as_of)
 
 
+def live_catalog_views(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    namespace: str | None = None,
+    as_of: date | None = None,
+    cutoff: datetime | None = None,
+) -> DataFrame:
+    """Set up a warehouse with the ten views in a catalog, and total them before and after a load.
+
+    The tables start with the rows loaded before ``cutoff``, by default a day ago, and the views are
+    defined then. The other rows are appended, and show in the views as all later loads will.
+    """
+    tables, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir or scratch_folder(spark))
+    store = warehouse.store
+    namespace = namespace or namespace_of(store.folder)
+    is_later = F.col("loaded_at") >= utc_literal(cutoff or datetime.now(UTC) - timedelta(days=1))
+
+    def load(step: int, chosen: Column) -> None:
+        rows = {entity: table.where(chosen) for entity, table in tables.warehouse.items()}
+        warehouse.import_tables(rows, step)
+
+    def totals(phase: str) -> DataFrame:
+        return catalog_views.view_totals(spark, namespace).select(
+            "view_name", F.lit(phase).alias("phase"), "row_count", "measure_total"
+        )
+
+    load(0, ~is_later)
+    for entity in tables.warehouse:
+        warehouse.create_table(entity, namespace)
+    catalog_views.create_views(spark, store.folder, namespace, as_of)
+    if not store.files.exists(store.path("first_totals")):
+        store.add_version({"first_totals": totals("before")})
+    load(1, is_later)
+    return store.current("first_totals").unionByName(totals("after"))
+
+
 def top_5_artists_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five artists with the most entries among the 50 most popular songs."""
     tables = Tables(spark, data_dir)
@@ -71,7 +112,7 @@ def song_duration_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_vs_old_songs_performance(
-    spark: SparkSession, data_dir: str, as_of: date | None = REPORT_DATE
+    spark: SparkSession, data_dir: str, as_of: date | None = None
 ) -> DataFrame:
     """The popularity of songs added in the last 20 days against that of the rest."""
     return views.new_vs_old_songs_performance(Tables(spark, data_dir).song, as_of)
@@ -95,7 +136,7 @@ def rank_both_ends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_slicer_totals(
-    spark: SparkSession, data_dir: str, as_of: date | None = REPORT_DATE
+    spark: SparkSession, data_dir: str, as_of: date | None = None
 ) -> DataFrame:
     """The song measures for every combination of the recency, weekday and length filters."""
     return drilldowns.slicer_totals(Tables(spark, data_dir).song, as_of)
@@ -110,21 +151,16 @@ def release_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_song_artist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Songs joined to their artists, each distinct row once with its number of copies."""
     tables = Tables(spark, data_dir)
-    return _with_integer_copies(star.join_song_artist(tables.song, tables.artist))
+    return star.join_song_artist(tables.song, tables.artist)
 
 
 def join_album_song(spark: SparkSession, data_dir: str) -> DataFrame:
     """Songs joined to their albums, each distinct row once with its number of copies."""
     tables = Tables(spark, data_dir)
-    return _with_integer_copies(star.join_album_song(tables.album, tables.song))
+    return star.join_album_song(tables.album, tables.song)
 
 
 def join_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Songs joined to both albums and artists, each distinct row once with its number of copies."""
     tables = Tables(spark, data_dir)
-    return _with_integer_copies(star.join_star(tables.song, tables.album, tables.artist))
-
-
-def _with_integer_copies(joined: DataFrame) -> DataFrame:
-    """Dashboard tools take 64-bit integers at most; a greater count is shown as null."""
-    return joined.withColumn("copies", F.col("copies").try_cast("long"))
+    return star.join_star(tables.song, tables.album, tables.artist)

@@ -78,20 +78,34 @@ SELECT * EXCLUDE (popularity_rank_top, popularity_rank_bottom) FROM ({RANK_BOTH_
 WHERE least(popularity_rank_top, popularity_rank_bottom) <= 5
 """
 
+_VIEWS = {
+    "top_5_artists_view": TOP_5_ARTISTS_VIEW,
+    "bottom_5_artists_view": BOTTOM_5_ARTISTS_VIEW,
+    "album_performance_comparison": ALBUM_PERFORMANCE_COMPARISON,
+    "album_release_periods": ALBUM_RELEASE_PERIODS,
+    "listener_engagement_heatmap": LISTENER_ENGAGEMENT_HEATMAP,
+    "artist_contributions": ARTIST_CONTRIBUTIONS,
+    "song_duration_analysis": SONG_DURATION_ANALYSIS,
+    "new_vs_old_songs_performance": NEW_VS_OLD_SONGS_PERFORMANCE,
+    "top_albums_by_total_tracks": TOP_ALBUMS_BY_TOTAL_TRACKS,
+    "top_bottom_artists": TOP_BOTTOM_ARTISTS,
+}
+
 PUBLISH_VIEWS = " UNION ALL ".join(
     f"SELECT '{name}' AS view_name, count(*) AS row_count FROM ({view})"
-    for name, view in {
-        "top_5_artists_view": TOP_5_ARTISTS_VIEW,
-        "bottom_5_artists_view": BOTTOM_5_ARTISTS_VIEW,
-        "album_performance_comparison": ALBUM_PERFORMANCE_COMPARISON,
-        "album_release_periods": ALBUM_RELEASE_PERIODS,
-        "listener_engagement_heatmap": LISTENER_ENGAGEMENT_HEATMAP,
-        "artist_contributions": ARTIST_CONTRIBUTIONS,
-        "song_duration_analysis": SONG_DURATION_ANALYSIS,
-        "new_vs_old_songs_performance": NEW_VS_OLD_SONGS_PERFORMANCE,
-        "top_albums_by_total_tracks": TOP_ALBUMS_BY_TOTAL_TRACKS,
-        "top_bottom_artists": TOP_BOTTOM_ARTISTS,
-    }.items()
+    for name, view in _VIEWS.items()
+)
+
+LIVE_CATALOG_VIEWS = " UNION ALL ".join(
+    f"""
+    (WITH song AS (FROM main.song WHERE {loaded}), album AS (FROM main.album WHERE {loaded}),
+          artist AS (FROM main.artist WHERE {loaded})
+     SELECT '{name}' AS view_name, '{phase}' AS phase, count(*) AS row_count,
+            sum(COLUMNS('^(song_count|total_.*)$'))::BIGINT AS measure_total
+     FROM ({view}))
+    """
+    for name, view in _VIEWS.items()
+    for phase, loaded in {"before": "loaded_at < DATE '2025-01-13'", "after": "true"}.items()
 )
 
 DASHBOARD_SLICER_TOTALS = f"""
@@ -115,17 +129,18 @@ GROUP BY ROLLUP (release_year, release_month)
 """
 
 JOIN_SONG_ARTIST = """
-SELECT song_id, album_id, artist_id, duration_ms, popularity, artist_name, count(*) AS copies
+SELECT song_id, album_id, artist_id, duration_ms, popularity, artist_name,
+       count(*)::DECIMAL(38, 0) AS copies
 FROM song JOIN artist USING (artist_id) GROUP BY ALL
 """
 
 JOIN_ALBUM_SONG = """
 SELECT song_id, album_id, artist_id, duration_ms, popularity, name AS album_name, release_date,
-       total_tracks, count(*) AS copies
+       total_tracks, count(*)::DECIMAL(38, 0) AS copies
 FROM song JOIN album USING (album_id) GROUP BY ALL
 """
 
 JOIN_STAR = f"""
-SELECT pairs.* EXCLUDE (copies), artist_name, sum(copies)::BIGINT AS copies
+SELECT pairs.* EXCLUDE (copies), artist_name, sum(copies) AS copies
 FROM ({JOIN_ALBUM_SONG}) AS pairs JOIN artist USING (artist_id) GROUP BY ALL
 """

@@ -188,8 +188,10 @@ def worst_first() -> list[Column]:
 
 def _entries_per_name(song: DataFrame, artist: DataFrame, pool: int) -> DataFrame:
     entries = count_copies(semi_join_top_songs(song, pool), ["artist_id"])
+    # The artists of so few songs are few, and no other artist's rows need to be counted.
+    pooled = artist.join(F.broadcast(entries.select("artist_id")), "artist_id", "left_semi")
     return (
-        counted_join(entries, count_copies(artist, ["artist_id", "artist_name"]), "artist_id")
+        counted_join(entries, count_copies(pooled, ["artist_id", "artist_name"]), "artist_id")
         .groupBy("artist_name")
         .agg(F.sum("copies").cast("long").alias("song_count"))
     )

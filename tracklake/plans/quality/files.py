@@ -11,10 +11,10 @@ from tracklake.operators.normalize import all_items
 from tracklake.sources.scratch import materialize
 
 
-def snapshot_faults(snapshots: DataFrame) -> DataFrame:
+def snapshot_faults(snapshots: DataFrame, *keep: str) -> DataFrame:
     """Per decoded snapshot, a status and counts of what would degrade its transform.
 
-    The counts of an ``invalid`` snapshot are null.
+    The counts of an ``invalid`` snapshot are null. The columns in ``keep`` are passed on.
     """
     playlists = F.col("playlists")
     items = all_items(playlists)
@@ -46,6 +46,7 @@ def snapshot_faults(snapshots: DataFrame) -> DataFrame:
         "null_tracks",
         "null_song_ids",
         "no_album_artist",
+        *keep,
     )
 
 

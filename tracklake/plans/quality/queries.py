@@ -11,7 +11,6 @@ from tracklake.operators.normalize import decode_snapshots, unreadable_snapshots
 from tracklake.operators.staged_records import OnError, faulty_records, file_verdicts, parse_files
 from tracklake.plans.quality import files, refreshes
 from tracklake.plans.quality import tables as table_checks
-from tracklake.session import cached
 from tracklake.sources.store import Store
 from tracklake.sources.tables import Tables
 
@@ -25,12 +24,15 @@ def validate_snapshots(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Count the faults of each raw snapshot, and quarantine those that are not JSON objects."""
-    with cached(decode_snapshots(Tables(spark, data_dir).raw_snapshots)) as snapshots:
-        findings = {
-            "snapshot_faults": files.snapshot_faults(snapshots),
-            "invalid_snapshots": unreadable_snapshots(snapshots),
-        }
-        return Store(spark, output_dir).replace_all(findings)["snapshot_faults"]
+    snapshots = decode_snapshots(Tables(spark, data_dir).raw_snapshots)
+    kept = ("snapshot_at", "file_key", "unreadable_body")
+    # One pass leaves only counts and the rare broken body, so nothing the size of the input is held.
+    graded = materialize(files.snapshot_faults(snapshots, *kept))
+    findings = {
+        "snapshot_faults": graded.drop(*kept),
+        "invalid_snapshots": unreadable_snapshots(graded),
+    }
+    return Store(spark, output_dir).replace_all(findings)["snapshot_faults"]
 
 
 def list_staged_files(spark: SparkSession, data_dir: str) -> DataFrame:

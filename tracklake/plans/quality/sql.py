@@ -164,8 +164,9 @@ GROUP BY snapshot_id HAVING least(song_rows, album_rows, artist_rows) = 0 OR mis
 
 JOIN_FANOUT_REPORT = """
 SELECT artist_id, song_rows, coalesce(copies, 0) AS artist_rows,
-       song_rows * artist_rows AS song_artist_rows, coalesce(pairs, 0) AS song_album_rows,
-       song_album_rows * artist_rows AS star_rows
+       (song_rows::HUGEINT * artist_rows)::DECIMAL(38, 0) AS song_artist_rows,
+       coalesce(pairs, 0)::DECIMAL(38, 0) AS song_album_rows,
+       (song_album_rows::HUGEINT * artist_rows)::DECIMAL(38, 0) AS star_rows
 FROM (SELECT artist_id, count(*) AS song_rows FROM song WHERE artist_id IS NOT NULL GROUP BY ALL)
 LEFT JOIN (SELECT artist_id, count(*) AS copies FROM artist GROUP BY ALL) USING (artist_id)
 LEFT JOIN (SELECT artist_id, count(*) AS pairs FROM song JOIN album USING (album_id) GROUP BY ALL)

@@ -134,7 +134,7 @@ def incomplete_snapshots(tables: WarehouseTables) -> DataFrame:
 def join_fanout(song: DataFrame, album: DataFrame, artist: DataFrame) -> DataFrame:
     """Per artist, how many rows the plain joins of the tables would have, without building them.
 
-    A count that does not fit in 64 bits is null.
+    The join counts are decimals, since those of a hot artist pass 64 bits.
     """
     songs = count_copies(with_values(song, "artist_id"), ["artist_id", "album_id"], "song_rows")
     albums = count_copies(album, ["album_id"], "album_rows")
@@ -152,9 +152,9 @@ def join_fanout(song: DataFrame, album: DataFrame, artist: DataFrame) -> DataFra
             "artist_id",
             "song_rows",
             artist_rows.alias("artist_rows"),
-            (song_rows * artist_rows).try_cast("long").alias("song_artist_rows"),
-            F.col("pairs").try_cast("long").alias("song_album_rows"),
-            (F.col("pairs") * artist_rows).try_cast("long").alias("star_rows"),
+            (song_rows * artist_rows).alias("song_artist_rows"),
+            F.col("pairs").alias("song_album_rows"),
+            (F.col("pairs") * artist_rows).alias("star_rows"),
         )
     )
 
