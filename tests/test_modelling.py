@@ -16,9 +16,11 @@ from tests.support.odd_data import OddData
 from tracklake.operators.sql import CURRENT_SONGS, SNAPSHOT_SONGS
 from tracklake.plans.maintenance.queries import current_catalog
 from tracklake.plans.modelling import curation, examples, features, forecast, queries, sql
+from tracklake.plans.modelling.encoding import FeatureEncoding
 from tracklake.plans.modelling.forest import ForestSize, PopularityModel
 from tracklake.plans.modelling.validation import cross_validate
 from tracklake.registry import JOBS
+from tracklake.sources.scratch import materialize
 from tracklake.sources.store import Store
 from tracklake.sources.tables import Tables
 from tracklake.streaming.queries import stream_score_songs
@@ -91,12 +93,19 @@ def test_the_training_job_scores_and_reports_held_out_rows(spark, sample_dir, ou
     assert (metrics.mse, metrics.r2) == pytest.approx((mse(pairs), r2(pairs)))
     assert_same_rows(report("test_predictions"), test)
     assert (len(report("null_profile")), len(report("top_features"))) == (9, 10)
-    assert PopularityModel.load(store).forest.getNumTrees == 100
+    forest = PopularityModel.load(store).forest
+    assert (forest.getNumTrees, forest.getFeatureSubsetStrategy()) == (100, "all")
+    assert not forest.isSet("weightCol")
 
+    # Given the saved run, the reports need no input at all.
+    assert queries.popularity_model_metrics(spark, "nowhere", output_dir).collect() == [metrics]
+    assert queries.top_feature_importances(spark, "nowhere", output_dir).count() == 10
+    assert not queries.residual_profile(spark, "nowhere", output_dir).isEmpty()
 
-def test_the_residual_profile_adds_up_to_the_metrics(spark, odd_dir):
-    [metrics] = queries.popularity_model_metrics(spark, odd_dir).collect()
-    profile = queries.residual_profile(spark, odd_dir).collect()
+
+def test_the_residual_profile_adds_up_to_the_metrics(spark, odd_dir, output_dir):
+    [metrics] = queries.popularity_model_metrics(spark, odd_dir, output_dir).collect()
+    profile = queries.residual_profile(spark, odd_dir, output_dir).collect()
     tested = [row for row in profile if row.test_rows]
     assert metrics.frame_rows == sum(row.frame_rows for row in profile)
     assert metrics.frame_rows == len(query_rows(odd_dir, sql.TRAINING_FRAME))
@@ -122,6 +131,25 @@ def test_a_reloaded_model_predicts_the_same_without_labels(spark, songs, output_
     assert_same_rows(again, rows_of(model.predict(songs).drop("popularity")))
 
 
+def test_a_large_forest_is_the_same_on_any_number_of_cores(songs, monkeypatch):
+    copy = F.explode(F.sequence(F.lit(0), F.lit(52_000 // songs.count())))
+    many = materialize(songs.withColumn("n", copy).withColumn("song_id", F.concat("song_id", "n")))
+    predictions = []
+    for cores in (2, 16):
+        monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", cores)
+        predictions.append(rows_of(PopularityModel.fit(many, TINY_FOREST).predict(songs)))
+    assert_same_rows(*predictions)
+
+
+def test_a_known_song_is_encoded_without_its_own_label(spark, data):
+    data.add(song=[rows.song("low", popularity=10), rows.song("high", popularity=90)])
+    known = examples.song_examples(current_catalog(spark, data.path))
+    encoding, _ = FeatureEncoding.fit_encode(known)
+    encoded = rows_of(encoding.encode(known, out_of_fold=True), "song_id", "features")
+    # One example of the same artist, the other song, drawn halfway to the overall mean of 50.
+    assert {key: list(vector[-2:]) for key, vector in encoded} == {"low": [70, 1], "high": [30, 1]}
+
+
 def test_cross_validation_beats_the_mean_on_unseen_songs(spark, sample_dir, output_dir):
     result = queries.cross_validate_by_song(spark, sample_dir, output_dir).collect()
     assert_same_rows([row[:2] for row in result], query_rows(sample_dir, LABELLED_SONGS))

@@ -38,11 +38,12 @@ def saved_model(store: Store, catalog: Callable[[], DataFrame]) -> PopularityMod
 def score_catalog(catalog: DataFrame, model: PopularityModel) -> DataFrame:
     """Each current song's ``actual`` and ``predicted`` popularity, and the ``residual``.
 
-    The model may have learned from these songs, so the residuals are no measure of its accuracy.
+    No song's own label is among its features. The trees may still have been grown on these songs, so
+    the residuals are no measure of the model's accuracy.
     """
     residual = (F.col(LABEL) - F.col("predicted")).alias("residual")
     actual = F.col(LABEL).alias("actual")
-    return model.predict(catalog).select("song_id", actual, "predicted", residual)
+    return model.predict(catalog, out_of_fold=True).select("song_id", actual, "predicted", residual)
 
 
 def score_snapshots(snapshots: DataFrame, model: PopularityModel) -> DataFrame:
@@ -80,7 +81,8 @@ def optimize_lineups(
     lineups = materialize(item_examples(items, "playlist_id", *place))
     listed = latest(lineups, ["song_id"], [*_SONG_VALUES, "artist_id"], place)
     songs = listed.join(catalog, "song_id", "left_anti").union(catalog.select(*listed.columns))
-    scores = model.predict(songs).select("song_id", "song_name", "artist_id", "predicted")
+    predictions = model.predict(songs, out_of_fold=True)
+    scores = predictions.select("song_id", "song_name", "artist_id", "predicted")
     return suggest_swaps(lineups, materialize(scores), max_swaps)
 
 

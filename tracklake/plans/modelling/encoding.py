@@ -9,10 +9,11 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, MapType
 
+from tracklake.functions.arrays import array_total
 from tracklake.functions.hashing import stable_fold
 from tracklake.operators.joins import lookup
 from tracklake.plans.modelling.examples import LABEL, SEED, fill_missing
@@ -23,7 +24,7 @@ from tracklake.plans.modelling.features import (
     feature_ranges,
     numeric_features,
 )
-from tracklake.schemas import DOUBLE, LONG, TEXT, struct
+from tracklake.schemas import DOUBLE, INT, LONG, TEXT, struct
 from tracklake.session import run_concurrently
 from tracklake.sources.scratch import materialize
 
@@ -34,12 +35,15 @@ FEATURE_NAMES = [
 
 _INPUTS = ["duration_ms", "total_tracks", "song_added", "release_date", *CATEGORIES]
 _FOLDS = 10
+_NO_FOLD = 0
 # A name's mean is drawn towards the overall mean as if by this many average examples.
 _PRIOR_WEIGHT = 1.0
 
 _NAME = ["column_name", "category"]
 _FIGURES = ["total", "examples"]
-_NAMES_SCHEMA = struct(column_name=TEXT, category=TEXT, total=LONG, examples=LONG)
+_NAMES_SCHEMA = struct(
+    column_name=TEXT, category=TEXT, folds=MapType(INT, struct(total=LONG, examples=LONG))
+)
 _SUMMARY_SCHEMA = struct(
     example_count=LONG, mean_label=DOUBLE, **{name: ArrayType(DOUBLE) for name in SCALED_FEATURES}
 )
@@ -59,36 +63,46 @@ class FeatureEncoding:
         An example's names are described by the songs of other folds only. Its own song's labels
         would otherwise be part of its features, and the forest would learn to trust them too much.
         """
-        fold = stable_fold(["song_id"], _FOLDS, SEED, "name encoding")
-        filled = fill_missing(examples, *_INPUTS).withColumn("name_fold", fold)
+        filled = fill_missing(examples, *_INPUTS).withColumn("name_fold", _fold())
         overall = filled.agg(
             F.count("*").alias("example_count"),
             F.zeroifnull(F.avg(LABEL)).alias("mean_label"),
             *feature_ranges(),
         )
-        per_fold = (
+        per_name = (
             filled.unpivot([LABEL, "name_fold"], CATEGORIES, *_NAME)
             .groupBy(*_NAME, "name_fold")
-            .agg(F.sum(LABEL).alias("total"), F.count("*").alias("examples"))
-        )
-        summary, folds = run_concurrently(
-            examples.sparkSession, [overall.first, lambda: materialize(per_fold)]
+            .agg(F.struct(F.sum(LABEL).alias("total"), F.count("*").alias("examples")).alias("sums"))
+            .groupBy(*_NAME)
+            .agg(F.map_from_entries(F.collect_list(F.struct("name_fold", "sums"))).alias("folds"))
         )
-        encoding = cls(summary, folds.groupBy(*_NAME).agg(*[F.sum(f).alias(f) for f in _FIGURES]))
-        other_folds = folds.withColumns(
-            {f: F.sum(f).over(Window.partitionBy(*_NAME)) - F.col(f) for f in _FIGURES}
+        encoding = cls(
+            *run_concurrently(examples.sparkSession, [overall.first, lambda: materialize(per_name)])
         )
-        encoded = encoding._with_features(filled, other_folds, "name_fold")
-        return encoding, encoded.select(LABEL, "features")
+        return encoding, encoding.encode(examples, out_of_fold=True).select(LABEL, "features")
 
     @property
     def example_count(self) -> int:
         return self.summary.example_count
 
-    def encode(self, examples: DataFrame) -> DataFrame:
-        """Add ``features`` to examples with any nulls and any names. Their labels are not read."""
+    def encode(self, examples: DataFrame, out_of_fold: bool = False) -> DataFrame:
+        """Add ``features`` to examples with any nulls and any names. Their labels are not read.
+
+        With ``out_of_fold``, the fold that holds an example's song is left out of its names' figures.
+        """
         filled = fill_missing(examples.withColumn("_given", F.struct("*")), *_INPUTS)
-        return self._with_features(filled, self.names).select("_given.*", "features")
+        left_out = _fold() if out_of_fold else F.lit(_NO_FOLD)
+        features = list(numeric_features(self.summary).values())
+        prior = _PRIOR_WEIGHT * self.summary.mean_label
+        for column in CATEGORIES:
+            figures = self.names.where(F.col("column_name") == column).select(
+                F.col("category").alias(column), F.col("folds").alias(f"_{column}")
+            )
+            filled = lookup(filled, figures, column, how="left")
+            folds = F.map_values(F.map_filter(f"_{column}", lambda fold, _: fold != left_out))
+            total, count = (F.zeroifnull(array_total(folds[figure])) for figure in _FIGURES)
+            features += [(total + prior) / (count + _PRIOR_WEIGHT), count]
+        return filled.select("_given.*", array_to_vector(F.array(*features)).alias("features"))
 
     def save(self, path: str) -> None:
         values = [
@@ -105,14 +119,6 @@ class FeatureEncoding:
             spark.read.schema(_NAMES_SCHEMA).parquet(f"{path}/names"),
         )
 
-    def _with_features(self, filled: DataFrame, names: DataFrame, *fold: str) -> DataFrame:
-        features = list(numeric_features(self.summary).values())
-        prior = _PRIOR_WEIGHT * self.summary.mean_label
-        for column in CATEGORIES:
-            figures = names.where(F.col("column_name") == column).select(
-                F.col("category").alias(column), *fold, F.struct(*_FIGURES).alias(f"_{column}")
-            )
-            filled = lookup(filled, figures, column, *fold, how="left")
-            total, count = (F.zeroifnull(f"_{column}.{figure}") for figure in _FIGURES)
-            features += [(total + prior) / (count + _PRIOR_WEIGHT), count]
-        return filled.withColumn("features", array_to_vector(F.array(*features)))
+
+def _fold() -> Column:
+    return stable_fold(["song_id"], _FOLDS, SEED, "name encoding")

@@ -9,8 +9,8 @@ from tracklake.functions.dates import week_start
 from tracklake.operators.frames import with_values
 from tracklake.sources.scratch import materialize
 
-# A learned change is believed by n / (n + this) after n examples, so little data means no change.
-_EXAMPLES_TO_BELIEVE = 200
+# Weekly changes are mostly noise, so the ridge penalty on the standardised features is strong.
+_PENALTY = 1.0
 
 
 def weekly_history(song: DataFrame) -> DataFrame:
@@ -59,10 +59,10 @@ def forecast_latest_week(song: DataFrame) -> DataFrame:
     past = history.where(F.col("week_start") < latest_week)
     present = history.where(F.col("week_start") == latest_week)
     predicted = F.col("previous")
-    if examples := past.count():
-        regression = LinearRegression(labelCol="change", regParam=0.01, solver="normal")
+    if not past.isEmpty():
+        regression = LinearRegression(labelCol="change", regParam=_PENALTY, solver="normal")
         present = regression.fit(past).transform(present)
-        predicted += F.col("prediction") * (examples / (examples + _EXAMPLES_TO_BELIEVE))
+        predicted += F.col("prediction")
     return present.select(
         "song_id", "week_start", "previous", "actual", predicted.alias("predicted")
     )

@@ -21,6 +21,8 @@ MODEL_DATASET = "model"
 # Every partition sends statistics on all open tree nodes, so small ones cost more than they gain.
 _MIN_PARTITION_ROWS = 10_000
 _MAX_PARTITION_ROWS = 1_000_000
+# Up to this many partitions are of the smallest size; from then on they grow.
+_SMALL_PARTITIONS = 64
 
 
 @dataclass(frozen=True)
@@ -56,15 +58,19 @@ class PopularityModel:
         encoding, encoded = FeatureEncoding.fit_encode(examples)
         if not encoding.example_count:
             return [cls(encoding, None) for _ in sizes]
-        with cached(_in_stable_order(_weighted(encoded), encoding.example_count)) as training:
+        with cached(_in_stable_order(encoded, encoding.example_count)) as training:
             fits = [partial(_estimator(size, seed).fit, training) for size in sizes]
             return [cls(encoding, fit) for fit in run_concurrently(examples.sparkSession, fits)]
 
-    def predict(self, examples: DataFrame) -> DataFrame:
-        """Add ``predicted`` to examples, whatever nulls or unseen names they have."""
+    def predict(self, examples: DataFrame, out_of_fold: bool = False) -> DataFrame:
+        """Add ``predicted`` to examples, whatever nulls or unseen names they have.
+
+        Score songs ``out_of_fold`` if the model has learned from them, to keep their own labels out
+        of their features.
+        """
         if self.forest is None:
             return examples.withColumn("predicted", F.lit(None).cast("double"))
-        return self.forest.transform(self.encoding.encode(examples)).drop("features")
+        return self.forest.transform(self.encoding.encode(examples, out_of_fold)).drop("features")
 
     def top_features(self, k: int = 10) -> DataFrame:
         """The ``k`` features with the greatest share in the forest's reduction of error."""
@@ -95,33 +101,22 @@ class PopularityModel:
 def _estimator(size: ForestSize, seed: int) -> RandomForestRegressor:
     return RandomForestRegressor(
         labelCol=LABEL,
-        weightCol="weight",
         predictionCol="predicted",
         numTrees=size.trees,
         maxDepth=size.max_depth,
-        featureSubsetStrategy="onethird",
+        featureSubsetStrategy="all",
         seed=seed,
     )
 
 
-def _weighted(encoded: DataFrame) -> DataFrame:
-    """Merge examples with equal features into one, with their mean label and their count as weight.
-
-    A song recurs with each popularity it has had. No split can part such examples, and merging them
-    leaves every split's gain and every leaf's mean as it was.
-    """
-    return encoded.groupBy("features").agg(F.avg(LABEL).alias(LABEL), F.count("*").alias("weight"))
-
-
 def _in_stable_order(encoded: DataFrame, row_count: int) -> DataFrame:
-    """Place and sort rows by their values.
+    """Place and sort rows by their values, in partitions whose number follows from the rows alone.
 
     The forest draws its bootstrap samples by position. With positions fixed, a partition that is
-    recomputed after a loss gets the same samples, and so does a second run.
+    recomputed after a loss gets the same samples, and so does a run on any other cluster.
     """
-    cores = encoded.sparkSession.sparkContext.defaultParallelism
     partitions = max(
-        min(cores, math.ceil(row_count / _MIN_PARTITION_ROWS)),
+        min(_SMALL_PARTITIONS, math.ceil(row_count / _MIN_PARTITION_ROWS)),
         math.ceil(row_count / _MAX_PARTITION_ROWS),
     )
     return (

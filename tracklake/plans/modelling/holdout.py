@@ -61,6 +61,7 @@ class HoldoutRun:
                 "test_predictions": self._test,
                 "metrics": self.metrics(),
                 "top_features": self.model.top_features(),
+                "residual_profile": self.residual_profile(),
                 "null_profile": null_profile(self._frame),
             }
         )

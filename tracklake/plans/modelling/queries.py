@@ -67,19 +67,25 @@ def train_popularity_model(
     return run.scored()
 
 
-def popularity_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def popularity_model_metrics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Measure the popularity forest's mean squared error and R-squared on held-out rows."""
-    return HoldoutRun(training_frame(spark, data_dir)).metrics()
+    return _training_report(spark, data_dir, output_dir, "metrics")
 
 
-def top_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_feature_importances(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Name the ten features that matter most to the popularity forest."""
-    return HoldoutRun(training_frame(spark, data_dir)).model.top_features()
+    return _training_report(spark, data_dir, output_dir, "top_features").orderBy("importance_rank")
 
 
-def residual_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def residual_profile(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Summarise the held-out predictions and residuals by actual popularity."""
-    return HoldoutRun(training_frame(spark, data_dir)).residual_profile()
+    return _training_report(spark, data_dir, output_dir, "residual_profile")
 
 
 def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,5 +146,15 @@ def forecast_next_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_latest_week(Tables(spark, data_dir).song)
 
 
+def _training_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None, name: str
+) -> DataFrame:
+    """A report of the training run in ``output_dir``. A forest is fitted only if there is none."""
+    store = Store(spark, output_dir)
+    if not store.files.exists(store.path(name)):
+        train_popularity_model(spark, data_dir, store.folder)
+    return store.current(name)
+
+
 def _catalog(tables: Tables) -> DataFrame:
     return current_catalog(tables.song, tables.album, tables.artist)
