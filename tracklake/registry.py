@@ -5,6 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from tracklake.plans.audit import queries as audit
 from tracklake.plans.dashboard import queries as dashboard
 from tracklake.plans.estimates import queries as estimates
 from tracklake.plans.ingest import queries as ingest
@@ -20,6 +21,7 @@ _MODULES = (
     ingest,
     streaming,
     quality,
+    audit,
     maintenance,
     dashboard,
     trends,
