@@ -62,7 +62,7 @@ def test_the_census_shows_when_a_field_first_had_a_type(spark, data):
 def test_a_repair_reloads_only_faulty_batches_and_is_final(spark, data, output_dir):
     sound = [rows.artist("r1", run, artist_name="Artist r1") for run in range(4)]
     data.add(
-        raw_snapshots=[rows.snapshot(run, [rows.item("s1")] if run < 3 else "{") for run in range(4)],
+        raw_snapshots=[rows.snapshot(n, [rows.item("s1")] if n < 3 else "{") for n in range(4)],
         artist=[sound[0], sound[1], sound[1], sound[3], sound[3]],
     )
     with stopped_before_move("/artist/batch=repaired"):

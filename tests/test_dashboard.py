@@ -95,7 +95,7 @@ def test_catalog_views_equal_the_session_views_and_follow_loads(spark, data, tab
     create_namespace(spark, "live", output_dir)
     catalog_views.create_views(spark, data.path, "live", AS_OF)
     dashboard = spark.newSession()
-    assert {name: rows_of(dashboard.sql(f"SELECT * FROM live.{name}")) for name in EXPECTED} == EXPECTED
+    assert {name: rows_of(dashboard.table(f"live.{name}")) for name in EXPECTED} == EXPECTED
     for name in publishing.register_views(tables.song, tables.album, tables.artist):
         assert dashboard.table(f"live.{name}").dtypes == spark.table(name).dtypes
     data.add(album=[rows.album("a4")])

@@ -34,7 +34,7 @@ def artist_file(number):
     return rows.staged(f"artist_data/{number}", rows.ARTIST_HEADER, f"r{number},Ana,", run=number)
 
 
-def test_every_loader_takes_what_the_transform_staged_exactly_once(spark, data, tmp_path, output_dir):
+def test_every_loader_takes_what_the_transform_staged_once(spark, data, tmp_path, output_dir):
     staging = str(tmp_path / "staging")
     loaders = [ingest.load_song_table, streaming.stream_auto_ingest, ingest.refresh_warehouse]
     for run, load in enumerate(loaders):
@@ -64,13 +64,15 @@ def test_files_of_other_tools_are_all_listed_judged_and_traced(spark, tmp_path,
     assert_same_rows(history, [(f"transformed_data/{n}", f[1]) for n, f in files.items()])
     tables = Tables(spark, output_dir)
     runs = dict(rows_of(tables.album, "album_id", "snapshot_id"))
-    assert None not in runs.values() and runs["a2"] != runs["a1"] == tables.artist.first().snapshot_id
+    assert None not in runs.values()
+    assert runs["a2"] != runs["a1"] == tables.artist.first().snapshot_id
 
 
 def test_an_empty_snapshot_file_is_set_aside(spark, tmp_path, output_dir):
     write_file(tmp_path, "raw_data/to_process/nothing.JSON", "")
     ingest.transform_snapshots(spark, str(tmp_path), output_dir)
-    assert rows_of(StagingArea(spark, output_dir).intake.unreadable(), "reason") == [("empty_body",)]
+    set_aside = StagingArea(spark, output_dir).intake.unreadable()
+    assert rows_of(set_aside, "reason") == [("empty_body",)]
 
 
 def test_rows_loaded_after_a_compaction_count(spark, data, output_dir):
@@ -111,9 +113,11 @@ def test_undeclared_fields_land_and_links_are_read_by_their_key(spark, data, tmp
     folder = Path(data.add(playlists=[rows.playlist(1, "Hits")])).with_name("real")
     spark.read.parquet(f"{data.path}/playlists.parquet").write.parquet(str(folder / "playlists"))
     item["track"]["artists"][0]["href"] = "link"
-    pq.write_table(pa.Table.from_pylist([rows.fetch(1, 0, [item])]), folder / "playlist_fetches.parquet")
+    fetches = pa.Table.from_pylist([rows.fetch(1, 0, [item])])
+    pq.write_table(fetches, folder / "playlist_fetches.parquet")
     ingest.ingest_fetches(spark, str(folder), output_dir, link_key="app")
-    assert json.loads(LandingArea(spark, output_dir).archived().first().body) == {"Hits": {"items": [item]}}
+    landed = LandingArea(spark, output_dir).archived().first()
+    assert json.loads(landed.body) == {"Hits": {"items": [item]}}
     assert rows_of(Tables(spark, output_dir).song, "url") == [("app:s1",)]
 
 
@@ -137,5 +141,6 @@ def test_a_stream_shuffles_no_body_whose_key_is_unique(spark, data, output_dir,
     def handle(files):
         plans.append(executed_plan(files.select(F.length("body"))))
 
-    await_all(for_each_delivery(Tables(spark, data.path), "staged_files", handle, Store(spark, output_dir)))
+    tables, store = Tables(spark, data.path), Store(spark, output_dir)
+    await_all(for_each_delivery(tables, "staged_files", handle, store))
     assert plans and not any("Exchange" in plan for plan in plans)

@@ -25,11 +25,12 @@ LATER = 21
         ("current_catalog", "current_catalog", {}),
     ],
 )
-def test_a_second_run_changes_nothing_for_any_reader(spark, odd_dir, output_dir, name, table, options):
+def test_a_second_run_changes_nothing(spark, odd_dir, output_dir, name, table, options):
     getattr(queries, name)(spark, odd_dir, output_dir, **options)
     again = getattr(queries, name)(spark, odd_dir, output_dir, **options)
     assert_matches_sql(again, getattr(sql, name.upper()), odd_dir)
-    assert_same_rows(spark.read.parquet(f"{output_dir}/{table}").select(again.columns), rows_of(again))
+    plainly_read = spark.read.parquet(f"{output_dir}/{table}")
+    assert_same_rows(plainly_read.select(again.columns), rows_of(again))
 
 
 def test_without_a_cutoff_a_merge_goes_on_from_its_last_run(spark, data, output_dir):

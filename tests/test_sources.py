@@ -76,14 +76,15 @@ def test_any_reader_finds_one_version_even_after_a_stop(spark, output_dir, stop,
     assert spark.read.parquet(f"{output_dir}/_replaced/version-000000001/*").count() == 2
 
 
-def test_a_keyed_table_follows_its_upserts_in_its_view_and_its_files(spark, output_dir, monkeypatch):
+def test_upserts_show_in_the_view_and_in_the_files(spark, output_dir, monkeypatch):
     monkeypatch.setattr("tracklake.sources.keyed_table._MAX_CHANGES", 3)
     table = KeyedTable(Store(spark, output_dir), "t", struct(key=TEXT, value=INT), ["key"])
     expected, dashboard = {}, spark.newSession()
     assert not table.exists() and table.read().isEmpty()
     steps = ({"a": 1, None: 2}, {"b": 3}, {"b": None, None: 4}, {"c": 5}, {}, {"a": 6})
     for number, changes in enumerate(steps):
-        table.upsert_lazily(frame(spark, "key string, value int", changes.items()), f"step-{number}")
+        changed = frame(spark, "key string, value int", changes.items())
+        table.upsert_lazily(changed, f"step-{number}")
         if not expected:
             view = table.create_view()
         expected |= changes

@@ -2,12 +2,12 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
-from tracklake.registry import JOBS
+from tracklake.registry import JOBS, Jobs
 from tracklake.session import build_session
 
 # How each job parameter is given. An option that is left out keeps the job's default.
@@ -24,17 +24,18 @@ _OPTIONS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tracklake", description="Playlist analytics on Spark.")
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tracklake", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=description.splitlines()[0], description=description
         )
+        command.set_defaults(function=job)
         command.add_argument("data_dir", help="the folder of the input tables")
-        for parameter in list(inspect.signature(job).parameters)[2:]:
-            option = {"default": argparse.SUPPRESS, **_OPTIONS[parameter]}
+        for parameter in _options_of(job):
+            option = {"default": argparse.SUPPRESS, **_OPTIONS.get(parameter, {})}
             command.add_argument(f"--{parameter.replace('_', '-')}", **option)
         command.add_argument(
             "--save", metavar="PATH", help="write the result to a new Parquet folder"
@@ -45,15 +46,20 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the job that ``arguments`` name, and save or print its result."""
-    options = {name: value for name, value in vars(arguments).items() if name in _OPTIONS}
-    result = JOBS[arguments.job](spark, arguments.data_dir, **options)
+    job = arguments.function
+    options = {name: value for name, value in vars(arguments).items() if name in _options_of(job)}
+    result = job(spark, arguments.data_dir, **options)
     if arguments.save:
         result.write.parquet(arguments.save)
     else:
         result.show(arguments.show, truncate=40)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
+    arguments = build_parser(jobs).parse_args(argv)
     with build_session() as spark:
         run(spark, arguments)
+
+
+def _options_of(job: Callable) -> list[str]:
+    return list(inspect.signature(job).parameters)[2:]

@@ -42,8 +42,9 @@ def decode_document(body: Column, link_key: str = LINK_KEY) -> Column:
 def is_document(body: Column) -> Column:
     """Whether a body is exactly one JSON object. Nothing in it is decoded.
 
-    ``from_json`` alone would ignore trailing text, so the body is skimmed inside an envelope. The last
-    member is only reached if all before it is well formed, and the body must have added no other.
+    ``from_json`` alone would ignore trailing text, so the body is skimmed inside an envelope. The
+    last member is only reached if all before it is well formed, and the body must have added no
+    other.
     """
     enveloped = F.concat(F.lit('{"document":'), body, F.lit(f',"{_END}":{{}}}}'))
     members = F.map_keys(F.from_json(enveloped, MapType(TEXT, struct(**{_END: TEXT})), _STRICT))

@@ -35,7 +35,7 @@ def run_time_of(file_key: Column) -> Column:
 
 
 def run_stamp_of(file_key: Column) -> Column:
-    """The digits of the time in a file's name, with its fraction of a second; null if it has none."""
+    """The digits of the time in a file's name, fraction of a second included; null if none."""
     stamp = F.regexp_extract(last_path_segment(file_key), rf"{_STAMP}(\.\d+)?", 0)
     return F.nullif(F.regexp_replace(stamp, r"\D", ""), F.lit(""))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
-    """All rows of ``frames``, repeats included, with columns matched by name or filled with null."""
+    """All rows of ``frames``, repeats included, with columns matched by name or left null."""
     return reduce(lambda rows, more: rows.unionByName(more, fill_missing), frames)
 
 

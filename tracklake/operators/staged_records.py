@@ -3,8 +3,9 @@
 A file is one row, so its verdict is reached on the row's own array of records. Loading, with or
 without whole-file rejection, is a scan without a shuffle.
 
-A file belongs to one snapshot, unless its header goes on to name ``snapshot_id`` and ``snapshot_at``.
-Each record of such a packed file, as the transform writes them, carries these two fields itself.
+A file belongs to one snapshot, unless its header goes on to name ``snapshot_id`` and
+``snapshot_at``. Each record of such a packed file, as the transform writes them, carries these two
+fields itself.
 """
 
 from collections.abc import Sequence

@@ -21,8 +21,9 @@ _JSON_TYPES = {
 def field_census(raw_snapshots: DataFrame) -> DataFrame:
     """Per day, path within a payload and JSON type: its values, its snapshots, and its first day.
 
-    A payload's own path is ``$``; a member adds ``.name`` and an array element ``[]``. No schema can
-    describe fields that are not known yet, so each document is walked once and reduced to its counts.
+    A payload's own path is ``$``; a member adds ``.name`` and an array element ``[]``. No schema
+    can describe fields that are not known yet, so each document is walked once and reduced to its
+    counts.
     """
 
     def count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -27,8 +27,8 @@ def snapshot_funnel(
 ) -> DataFrame:
     """Per run: when it passed each stage and with how many distinct songs, and what went wrong.
 
-    Staging and load are passed once all three entities have arrived. ``lost_stage`` is the stage after
-    the last one passed, and ``delayed_stage`` the first that took more than an hour.
+    Staging and load are passed once all three entities have arrived. ``lost_stage`` is the stage
+    after the last one passed, and ``delayed_stage`` the first that took more than an hour.
     """
     events = _events(playlist_fetches, raw_snapshots, staged_files, warehouse)
     parts = (
@@ -74,7 +74,7 @@ def _events(
     staged_files: DataFrame,
     warehouse: Mapping[Entity, DataFrame],
 ) -> DataFrame:
-    """One row per call, document, file and warehouse row, with the ids of the songs that it holds."""
+    """One row per call, document, file and warehouse row, with the ids of its songs."""
 
     def event(rows: DataFrame, stage: str, **columns: Column) -> DataFrame:
         named = [column.alias(name) for name, column in columns.items()]

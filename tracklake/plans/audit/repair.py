@@ -20,9 +20,9 @@ def repair_warehouse(
 ) -> DataFrame:
     """Write the tables with every faulty batch reloaded, and report on each batch that was checked.
 
-    A batch is the rows of one table for one of the decoded ``snapshots``. It is faulty unless it holds
-    exactly the rows that a load of the snapshot gives. All other rows stay as they are. The three
-    tables and the unreadable snapshots are committed together.
+    A batch is the rows of one table for one of the decoded ``snapshots``. It is faulty unless it
+    holds exactly the rows that a load of the snapshot gives. All other rows stay as they are. The
+    three tables and the unreadable snapshots are committed together.
     """
     snapshots = materialize(snapshots)
     readable = with_values(snapshots, "playlists").select("snapshot_id")
@@ -31,7 +31,8 @@ def repair_warehouse(
         loaded = records.withColumn("loaded_at", utc_now()).to(entity.table_schema)
         expected, stored = loaded.replace(NULL_WORD, None), tables[entity]
         verdicts[entity] = materialize(_compare(stored, expected, entity, readable))
-        faulty = broadcast_if_small(verdicts[entity].where("action = 'reloaded'").select("snapshot_id"))
+        faulty = verdicts[entity].where(F.col("action") == "reloaded")
+        faulty = broadcast_if_small(faulty.select("snapshot_id"))
         kept = stored.join(faulty, "snapshot_id", "left_anti")
         reloaded = expected.join(faulty, "snapshot_id", "left_semi")
         outputs[_place(entity)] = kept.unionByName(reloaded).to(entity.table_schema)
@@ -49,7 +50,9 @@ def _place(entity: Entity) -> str:
     return f"{entity.table}/batch=repaired"
 
 
-def _compare(stored: DataFrame, expected: DataFrame, entity: Entity, checked: DataFrame) -> DataFrame:
+def _compare(
+    stored: DataFrame, expected: DataFrame, entity: Entity, checked: DataFrame
+) -> DataFrame:
     """Per ``checked`` snapshot, the rows left over when equal ones are paired off one to one."""
     sides = stored.withColumn("is_stored", F.lit(True)).unionByName(
         expected.withColumn("is_stored", F.lit(False))
@@ -57,7 +60,10 @@ def _compare(stored: DataFrame, expected: DataFrame, entity: Entity, checked: Da
     excess = F.col("stored") - F.col("expected")
     batches = (
         sides.groupBy("snapshot_id", *entity.columns)
-        .agg(F.count_if("is_stored").alias("stored"), F.count_if(~F.col("is_stored")).alias("expected"))
+        .agg(
+            F.count_if("is_stored").alias("stored"),
+            F.count_if(~F.col("is_stored")).alias("expected"),
+        )
         .groupBy("snapshot_id")
         .agg(
             F.sum("stored").alias("rows_before"),

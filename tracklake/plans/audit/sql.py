@@ -11,7 +11,9 @@ from tracklake.plans.ingest.sql import SNAPSHOT_RECORDS
 from tracklake.schemas import DATE, ENTITIES, SONG, TEXT, Entity
 from tracklake.sources.tables import TRACED_TABLES
 
-_WITH_TRACED = "WITH " + ", ".join(f"{name} AS (FROM {twin})" for name, twin in TRACED_TABLES.items())
+_WITH_TRACED = "WITH " + ", ".join(
+    f"{name} AS (FROM {twin})" for name, twin in TRACED_TABLES.items()
+)
 
 _LOADS = " UNION ALL ".join(
     f"SELECT snapshot_id, min(loaded_at) AS moment FROM {entity.table} GROUP BY ALL"
@@ -80,7 +82,9 @@ SELECT *, min(snapshot_date) OVER (PARTITION BY path, json_type) AS first_seen F
 
 def _repair(entity: Entity) -> str:
     as_loaded = {TEXT: "nullif({}, 'NULL')", DATE: "{}::DATE"}
-    values = ", ".join(as_loaded.get(field.dataType, "{}").format(field.name) for field in entity.schema)
+    values = ", ".join(
+        as_loaded.get(field.dataType, "{}").format(field.name) for field in entity.schema
+    )
     return f"""(
     WITH stored AS (SELECT snapshot_id AS id, {", ".join(entity.columns)} FROM {entity.table}),
          expected AS (SELECT snapshot_id AS id, {values} FROM {SNAPSHOT_RECORDS[entity]}),
@@ -92,7 +96,7 @@ def _repair(entity: Entity) -> str:
                  (SELECT count(*) FROM stored WHERE id = snapshot_id) AS rows_before,
                  (SELECT count(*) FROM surplus WHERE id = snapshot_id) AS surplus_rows,
                  (SELECT count(*) FROM missing WHERE id = snapshot_id) AS missing_rows
-          FROM {SNAPSHOT_DOCUMENTS})
+          FROM {SNAPSHOT_DOCUMENTS} WHERE document IS NOT NULL)
     )"""
 
 

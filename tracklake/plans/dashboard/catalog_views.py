@@ -1,8 +1,9 @@
 """The ten views as lasting objects of a SQL catalog, for dashboards in other sessions.
 
-A catalog stores a view as text, so these are the plans of :mod:`~tracklake.plans.dashboard.views` in
-Spark SQL: repeated rows are counted before any join. They name the tables' folders rather than
-catalog tables, whose file lists each session caches, so new loads show everywhere without a refresh.
+A catalog stores a view as text, so these are the plans of :mod:`~tracklake.plans.dashboard.views`
+in Spark SQL: repeated rows are counted before any join. They name the tables' folders rather than
+catalog tables, whose file lists each session caches, so new loads show everywhere without a
+refresh.
 """
 
 from datetime import date
@@ -48,7 +49,8 @@ _DEFINITIONS = {
     "album_performance_comparison": """
         SELECT album_id, album_name, total_popularity
         FROM (SELECT DISTINCT album_id, name AS album_name FROM {album})
-        JOIN (SELECT album_id, sum(DISTINCT popularity) AS total_popularity FROM {song} GROUP BY ALL)
+        JOIN (SELECT album_id, sum(DISTINCT popularity) AS total_popularity
+              FROM {song} GROUP BY ALL)
             USING (album_id)
         ORDER BY total_popularity DESC NULLS FIRST, album_id, album_name NULLS LAST
     """,
@@ -99,7 +101,7 @@ _DEFINITIONS = {
             SELECT artist_name,
                    try_divide(double(sum(weight * popularity)), double(sum(weight * rated)))
                        AS avg_popularity_score,
-                   try_divide(double(sum(weight * duration_ms)), double(sum(weight * timed))) / 60000
+                   try_divide(double(sum(weight * duration_ms)), 60000D * sum(weight * timed))
                        AS avg_song_duration_min,
                    sum(DISTINCT total_tracks) AS total_tracks_in_album
             FROM weighted GROUP BY artist_name

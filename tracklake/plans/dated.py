@@ -1,6 +1,7 @@
 """The jobs that follow the calendar, pinned to one reporting period so that runs can be compared.
 
-The period is the two weeks from Monday 13 January 2025. For any other date, call the jobs themselves.
+The period is the two weeks from Monday 13 January 2025. For any other date, call the jobs
+themselves.
 """
 
 from datetime import datetime, timedelta

@@ -38,7 +38,7 @@ class Progress:
         return mark and mark.loaded_at - _LONGEST_LOAD
 
     def record(self, *merged: DataFrame) -> None:
-        """Note that the rows of ``merged`` are in. After a stop before this, they are merged again."""
+        """Note that these rows are in. After a stop just before, they are merely merged again."""
         stored = self._store.read(self._dataset, struct(loaded_at=TIMESTAMP))
         times = union_all([stored, *[rows.select("loaded_at") for rows in merged]])
         newest = times.agg(F.max("loaded_at").alias("loaded_at"))
@@ -99,8 +99,8 @@ class AlbumDimension:
     def merge_files(self, portions: Iterable[DataFrame]) -> None:
         """Take in the good records of the album files not merged yet, and quarantine the bad ones.
 
-        Each portion of files is parsed and reduced to its latest records in a commit of its own. All
-        of these are then merged at once, so the result does not depend on the portions.
+        Each portion of files is parsed and reduced to its latest records in a commit of its own.
+        All of these are then merged at once, so the result does not depend on the portions.
 
         A newer record with unchanged values only moves ``seen_at``, so that a file from in between
         cannot undo it by arriving late.
@@ -121,8 +121,9 @@ class AlbumDimension:
         ):
             if not files.isEmpty():
                 records = with_values(loadable_records(files, ALBUM, OnError.CONTINUE), "album_id")
+                records = records.withColumnRenamed("modified_at", "seen_at")
                 outputs = {
-                    self._ARRIVALS: self._latest(records.withColumnRenamed("modified_at", "seen_at")),
+                    self._ARRIVALS: self._latest(records),
                     self._QUARANTINE: bad_records(files),
                     self._files.dataset: files.select("file_key"),
                 }

@@ -72,8 +72,8 @@ def compact(rows: DataFrame, entity: Entity) -> DataFrame:
 def compact_warehouse(tables: Mapping[Entity, DataFrame], store: Store) -> DataFrame:
     """Write the compacted tables together, and report what each day lost.
 
-    Each is one batch of its table, so later loads can add theirs beside it. Compacting into the same
-    folder again replaces that batch only.
+    Each is one batch of its table, so later loads can add theirs beside it. Compacting into the
+    same folder again replaces that batch only.
     """
     places = {entity: f"{entity.table}/batch=compacted" for entity in tables}
     written = store.replace_all(

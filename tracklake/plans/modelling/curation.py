@@ -38,8 +38,8 @@ def saved_model(store: Store, catalog: Callable[[], DataFrame]) -> PopularityMod
 def score_catalog(catalog: DataFrame, model: PopularityModel) -> DataFrame:
     """Each current song's ``actual`` and ``predicted`` popularity, and the ``residual``.
 
-    No song's own label is among its features. The trees may still have been grown on these songs, so
-    the residuals are no measure of the model's accuracy.
+    No song's own label is among its features. The trees may still have been grown on these songs,
+    so the residuals are no measure of the model's accuracy.
     """
     residual = (F.col(LABEL) - F.col("predicted")).alias("residual")
     actual = F.col(LABEL).alias("actual")

@@ -72,7 +72,8 @@ class FeatureEncoding:
         per_name = (
             filled.unpivot([LABEL, "name_fold"], CATEGORIES, *_NAME)
             .groupBy(*_NAME, "name_fold")
-            .agg(F.struct(F.sum(LABEL).alias("total"), F.count("*").alias("examples")).alias("sums"))
+            .agg(F.sum(LABEL).alias("total"), F.count("*").alias("examples"))
+            .withColumn("sums", F.struct(*_FIGURES))
             .groupBy(*_NAME)
             .agg(F.map_from_entries(F.collect_list(F.struct("name_fold", "sums"))).alias("folds"))
         )
@@ -88,7 +89,8 @@ class FeatureEncoding:
     def encode(self, examples: DataFrame, out_of_fold: bool = False) -> DataFrame:
         """Add ``features`` to examples with any nulls and any names. Their labels are not read.
 
-        With ``out_of_fold``, the fold that holds an example's song is left out of its names' figures.
+        With ``out_of_fold``, the fold that holds an example's song is left out of its names'
+        figures.
         """
         filled = fill_missing(examples.withColumn("_given", F.struct("*")), *_INPUTS)
         left_out = _fold() if out_of_fold else F.lit(_NO_FOLD)

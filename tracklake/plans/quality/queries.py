@@ -11,6 +11,7 @@ from tracklake.operators.normalize import decode_snapshots, unreadable_snapshots
 from tracklake.operators.staged_records import OnError, faulty_records, file_verdicts, parse_files
 from tracklake.plans.quality import files, refreshes
 from tracklake.plans.quality import tables as table_checks
+from tracklake.sources.scratch import materialize
 from tracklake.sources.store import Store
 from tracklake.sources.tables import Tables
 
@@ -26,7 +27,8 @@ def validate_snapshots(
     """Count the faults of each raw snapshot, and quarantine those that are not JSON objects."""
     snapshots = decode_snapshots(Tables(spark, data_dir).raw_snapshots)
     kept = ("snapshot_at", "file_key", "unreadable_body")
-    # One pass leaves only counts and the rare broken body, so nothing the size of the input is held.
+    # One pass leaves only counts and the rare broken body, so nothing the size of the input is
+    # held.
     graded = materialize(files.snapshot_faults(snapshots, *kept))
     findings = {
         "snapshot_faults": graded.drop(*kept),

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -31,12 +32,19 @@ _MODULES = (
     modelling,
 )
 
-# Every public function of a ``queries`` module is a job. It takes a session and a data folder.
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in _MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and function.__module__ == module.__name__
-    and not name.startswith("_")
-}
+Jobs = dict[str, Callable[..., DataFrame]]
+
+
+def jobs_of(*modules: ModuleType) -> Jobs:
+    """Every public function of a ``queries`` module. Each takes a session and a data folder."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+    }
+
+
+JOBS = jobs_of(*_MODULES)

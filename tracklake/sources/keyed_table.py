@@ -16,9 +16,9 @@ _NO_CHANGES = "batch=none"
 class KeyedTable:
     """A plain Parquet table that takes upserts.
 
-    Changed rows are first committed beside the table, and then folded into it. A batch job does both
-    at once. A stream folds only now and then and when it ends, so that a micro-batch costs what its
-    changes cost; meanwhile the view of :meth:`create_view` shows the current rows.
+    Changed rows are first committed beside the table, and then folded into it. A batch job does
+    both at once. A stream folds only now and then and when it ends, so that a micro-batch costs
+    what its changes cost; meanwhile the view of :meth:`create_view` shows the current rows.
     """
 
     def __init__(self, store: Store, name: str, schema: StructType, keys: Sequence[str]) -> None:
@@ -51,7 +51,7 @@ class KeyedTable:
             self.fold()
 
     def fold(self) -> None:
-        """Rewrite the table with its changes. A reader finds the old or the new one, never a mix."""
+        """Rewrite the table with its changes. Readers find the old or the new one, never a mix."""
         if self._unfolded():
             self.store.commit(self.store.next_batch("fold"), {}, self._whole(self.read()))
 

@@ -23,13 +23,18 @@ class Ledger:
     """A dataset that jobs append to, in their own commits, and look up by ``key``.
 
     A lookup costs what its keys cost, however long the job has been running. Batches are merged as
-    they pile up, so their number is logarithmic, and each merged batch is sorted, so a scan skips to
-    the range of the keys. Where keys rise with time only within sections, such as folders,
+    they pile up, so their number is logarithmic, and each merged batch is sorted, so a scan skips
+    to the range of the keys. Where keys rise with time only within sections, such as folders,
     ``section`` derives those from the key, and each gets its own range.
     """
 
     def __init__(
-        self, store: Store, dataset: str, schema: StructType, key: str, section: Column | None = None
+        self,
+        store: Store,
+        dataset: str,
+        schema: StructType,
+        key: str,
+        section: Column | None = None,
     ) -> None:
         self.dataset = dataset
         self._store = store

@@ -1,7 +1,7 @@
 """Folders of single JSON and CSV files, the form in which other tools exchange them.
 
-Every file counts, whatever its extension or size. As everywhere in Spark, names that start with a dot
-or an underscore are hidden, which is how a writer keeps an unfinished file out of sight.
+Every file counts, whatever its extension or size. As everywhere in Spark, names that start with a
+dot or an underscore are hidden, which is how a writer keeps an unfinished file out of sight.
 """
 
 import posixpath

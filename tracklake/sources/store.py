@@ -97,11 +97,13 @@ class Store:
         """
         draft = f"{self.folder}/_drafts/{uuid4().hex}"
         named = {
-            f"/{place}".replace("/", _REPLACES): rows for place, rows in (replacements or {}).items()
+            f"/{place}".replace("/", _REPLACES): rows
+            for place, rows in (replacements or {}).items()
         }
+        named.update(outputs)
         run_concurrently(
             self.spark,
-            [partial(self._save, rows, f"{draft}/{name}") for name, rows in (named | outputs).items()],
+            [partial(self._save, rows, f"{draft}/{name}") for name, rows in named.items()],
         )
         self.files.move(draft, self._commit(batch))
         self._publish(batch)
@@ -183,8 +185,10 @@ class Store:
     def _replace(self, source: str, place: str, batch: str) -> None:
         target, name = f"{self.folder}{place}", source.rsplit("/", 1)[1]
         retired = f"{self.folder}/_replaced/{batch}/{name}"
-        # In this order, the checks cannot mistake a replacement that is already in place for the old.
-        if self.files.exists(target) and self.files.exists(source) and not self.files.exists(retired):
+        # In this order, the checks cannot mistake a replacement that is already in place for the
+        # old.
+        exists = self.files.exists
+        if exists(target) and exists(source) and not exists(retired):
             self.files.move(target, retired)
         self.files.move(source, f"{retired}.done" if self.files.is_file(source) else target)
 

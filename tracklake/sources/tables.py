@@ -34,7 +34,7 @@ TRACED_TABLES = {
 
 
 class _FileArea(NamedTuple):
-    """A folder whose files can stand for a table, and a pattern for the library's own among them."""
+    """A folder whose files can stand for a table, except those that match ``own_files``."""
 
     folder: str
     own_files: str
@@ -62,8 +62,8 @@ class Tables:
     """The tables under ``folder``.
 
     A table is the Parquet file or folder ``<name>.parquet`` or ``<name>``, so that a job can read
-    what another job wrote. Failing that, ``raw_snapshots`` is the content of the pending folder
-    and ``staged_files`` that of the staging folder. ``places`` gives tables other names to look for.
+    what another job wrote. Failing that, ``raw_snapshots`` is the content of the pending folder and
+    ``staged_files`` that of the staging folder. ``places`` gives tables other names to look for.
 
     Each table's files are listed once, so everything built on one ``Tables`` sees the same rows.
     """
@@ -139,7 +139,7 @@ class Tables:
         return self._read(name, lambda: self._spark.readStream.options(**limits), F.lit(True))
 
     def portions(self, name: str) -> Iterator[DataFrame]:
-        """A table of documents in groups of files that each fit the cluster, as micro-batches do."""
+        """A table of documents in groups of files, each about the size of a micro-batch."""
         portion_bytes = _BYTES_PER_CORE * self._spark.sparkContext.defaultParallelism
         count = max(math.ceil(self._files.size(self._existing(name)) / portion_bytes), 1)
         for number in range(count):

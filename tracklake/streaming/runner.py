@@ -53,7 +53,8 @@ def for_each_delivery(
             handle(tables.with_empty_files(table, documents))
 
     name = f"{table}_{sha256(tables.folder.encode()).hexdigest()[:16]}"
-    return _start(tables.stream(table).writeStream.foreachBatch(handle_batch), store, name, interval)
+    writer = tables.stream(table).writeStream.foreachBatch(handle_batch)
+    return _start(writer, store, name, interval)
 
 
 def for_each_batch(
