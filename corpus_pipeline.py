@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracklake.cli import main
 from tracklake.llm import recipe
 from tracklake.llm.decontamination import drop_contaminated, find_leaks
 from tracklake.llm.documents import identity
@@ -42,7 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the rows into shards of near-equal bytes; by shard and slot they are in training order."""
+    """Cut the rows into shards of near-equal bytes. Shard and slot give the training order."""
     return shard_rows(docs, recipe.SHARDS, _stored_order(docs), recipe.stored_size())
 
 
@@ -70,3 +71,7 @@ def _stored_order(docs: DataFrame) -> Column:
     except AnalysisException:
         return identity()
     return F.struct(origin["file_name"], origin["row_index"])
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})

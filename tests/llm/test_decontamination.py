@@ -29,11 +29,12 @@ def test_containment_is_exact_and_ignores_case_and_punctuation(spark):
         f"{' '.join(words[:12])} {prose(500, 2)} {' '.join(words[12:])}",
         " ".join(reversed(words)),
     ]
-    assert_same_rows(leaks_in(spark, texts, [" ".join(words)]), [(0, 0, 1.0), (1, 0, 0.75), (3, 0, 0.8)])
+    found = leaks_in(spark, texts, [" ".join(words)])
+    assert_same_rows(found, [(0, 0, 1.0), (1, 0, 0.75), (3, 0, 0.8)])
 
 
 @pytest.mark.parametrize("item_words", [12, 204])
-def test_items_at_the_threshold_are_found_in_documents_of_every_size(spark, monkeypatch, item_words):
+def test_items_at_the_threshold_are_found_in_texts_of_every_size(spark, monkeypatch, item_words):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
     items = [prose(item_words, f"item {n}") for n in range(60)]
     quotes = [" ".join(item.split()[: 4 + (item_words - 4) * 3 // 4]) for item in items]
@@ -42,7 +43,8 @@ def test_items_at_the_threshold_are_found_in_documents_of_every_size(spark, monk
 
 
 def test_an_item_shorter_than_a_shingle_only_matches_itself(spark):
-    found = leaks_in(spark, ["Yes, sir!", "yes sir he said at last", "", None], ["yes sir", "", None])
+    texts = ["Yes, sir!", "yes sir he said at last", "", None]
+    found = leaks_in(spark, texts, ["yes sir", "", None])
     assert found == [(0, 0, 1.0)]
 
 
@@ -51,7 +53,8 @@ def test_odd_rows_are_flagged_one_by_one_and_dropped_with_their_columns(spark):
     tail = " ".join(LONG_TEXT.split()[-15:])
     items = [(1, tail), (1, tail), (None, ODD_ROWS[4][1]), (2, ODD_ROWS[6][1]), (2, ODD_ROWS[8][1])]
     leaks, leaky = find_leaks(table, benchmark(spark, items)), {3, 4, 5, 6, 8}
-    flags = [(row[0], n in leaky, int(n in leaky), float(n in leaky)) for n, row in enumerate(ODD_ROWS)]
+    counts = [int(n in leaky) for n in range(len(ODD_ROWS))]
+    flags = [(row[0], n > 0, n, float(n)) for row, n in zip(ODD_ROWS, counts, strict=True)]
     assert_same_rows(flag_contaminated(table, leaks), flags)
     clean = [row for n, row in enumerate(rows_of(table)) if n not in leaky]
     assert_same_rows(drop_contaminated(table, leaks), clean)

@@ -78,7 +78,8 @@ def test_the_sample_is_bounded_and_counts_copies_once(spark):
 
 
 def test_held_out_sample_documents_are_classified_well(spark, sample_dir):
-    corpus, labels = (recipe.read_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    corpus = recipe.read_table(spark, sample_dir, "documents")
+    labels = recipe.read_table(spark, sample_dir, "labels")
     known = labels.where("doc_id % 2 = 0").select("doc_id", F.col("quality").alias("grade"))
     graded = grade_documents(corpus, fit_quality_model(corpus, known), min_grade=1)
     held_out = graded.join(labels.where("doc_id % 2 = 1"), "doc_id").toPandas()

@@ -39,7 +39,7 @@ def assert_exact(spark, rows, length, **options):
     assert_same_rows(found, plain_removal(rows, length))
 
 
-@given(st.one_of(st.lists(st.integers(0, 1)), st.lists(st.integers(0, 3)), st.lists(st.integers(0, 999))))
+@given(st.one_of([st.lists(st.integers(0, largest)) for largest in (1, 3, 999)]))
 def test_suffixes_come_out_sorted(symbols):
     expected = sorted(range(len(symbols)), key=lambda start: symbols[start:])
     assert suffix_array(np.array(symbols, np.int64)).tolist() == expected
@@ -65,13 +65,15 @@ def test_a_passage_in_a_third_of_the_texts_is_split_without_loss(spark, monkeypa
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
     passage = prose(75, "common")
     texts = [
-        f"{prose(40, n)} {passage[n // 3 :] if n % 3 == 0 else ''} {prose(40, -n)}" for n in range(150)
+        f"{prose(40, n)} {passage[n // 3 :] if n % 3 == 0 else ''} {prose(40, -n)}"
+        for n in range(150)
     ]
-    assert_exact(spark, numbered(texts), 400, max_group=5)
+    assert_exact(spark, numbered(texts) + numbered(texts[:30]) * 6, 400, max_group=5)
 
 
 def test_odd_and_periodic_texts(spark):
-    texts = ["a" * 400, "b" * 401, "xyz " * 500 + "end", LONG_TEXT[261_900:262_700], prose(90, 1) * 2]
+    texts = ["a" * 400, "b" * 401, "xyz " * 500 + "end", prose(90, 1) * 2]
+    texts.append(LONG_TEXT[261_900:262_700])
     assert_exact(spark, ODD_ROWS + numbered(texts), 400)
 
 

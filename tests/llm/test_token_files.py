@@ -27,7 +27,8 @@ def encoders(request):
 
 def plain_stream(rows):
     tokenizer, start = Tokenizer.from_file(tokenizer_file(recipe.TOKENIZER)), 0
-    for doc_id, text, *_ in sorted(rows, key=lambda row: (row[0] is not None, row[0], row[1] or "")):
+    ordered = sorted(rows, key=lambda row: (row[0] is not None, row[0], row[1] or ""))
+    for doc_id, text, *_ in ordered:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
         yield doc_id, start, len(ids), np.array(ids, "<u4").tobytes()
         start += len(ids)

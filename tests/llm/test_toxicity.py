@@ -72,7 +72,7 @@ def test_abuse_is_found_anywhere_with_exact_cosines_as_evidence(spark):
     assert_same_rows([(row.doc_id, row.examples) for row in odd], clean)
 
 
-@pytest.mark.parametrize(("marks", "score"), [([], 1 / 2), ([(903, 0)], 1 / 3), ([(903, 1)], 2 / 3)])
+@pytest.mark.parametrize(("marks", "score"), [([], 0.5), ([(903, 0)], 1 / 3), ([(903, 1)], 2 / 3)])
 def test_labels_of_one_kind_or_none_give_one_smoothed_score(spark, marks, score):
     scored = rows_of(score_toxicity(documents(spark, ODD_ROWS), labels(spark, marks)), "score")
     assert [found for found, in scored] == pytest.approx([score] * len(ODD_ROWS), abs=1e-3)

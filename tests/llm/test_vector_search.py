@@ -74,7 +74,8 @@ def test_unusable_vectors_take_no_part_and_few_rows_are_all_returned(spark):
     table = vectors(spark, [*sound, *enumerate(broken, 3), (None, [1.0, 1.0])])
     assert_same_rows(
         VectorIndex.build(table).search(table),
-        [(0, 1, 1, 3.0), (0, 2, 2, -1.0), (1, 1, 0, 3.0), (1, 2, 2, -1.0), (2, 1, 0, -1.0), (2, 2, 1, -1.0)],
+        [(0, 1, 1, 3.0), (1, 1, 0, 3.0), (2, 1, 0, -1.0)]
+        + [(0, 2, 2, -1.0), (1, 2, 2, -1.0), (2, 2, 1, -1.0)],
     )
 
 
@@ -86,6 +87,7 @@ def test_without_candidates_nothing_is_found(spark, rows):
 
 def test_the_job_finds_nine_tenths_of_the_true_neighbours(spark, samples):
     folder = str(samples / "sf0.1")
-    matrix = np.array([row for _, row in sorted(sample_rows(folder, "embeddings", "vec_id", "embedding"))])
+    rows = sorted(sample_rows(folder, "embeddings", "vec_id", "embedding"))
+    matrix = np.array([embedding for _, embedding in rows])
     found = rows_of(queries.nearest_embeddings(spark, folder))
     assert recall(found, matrix, range(0, len(matrix), 20), k=20) >= 0.9

@@ -36,8 +36,10 @@ class BlockMaxIndex:
         self._run_maxima = np.maximum.reduceat(self._weights, self._run_starts)
         self._term_runs = np.searchsorted(terms[self._run_starts], np.arange(matrix.shape[1] + 1))
 
-    def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The best ``k`` rows that share a term with the query, and their scores; ties go by row."""
+    def search(
+        self, terms: np.ndarray, weights: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The best ``k`` rows that share a term with the query, and their scores; ties by row."""
         counts = self._term_runs[terms + 1] - self._term_runs[terms]
         runs, factors = ranges(self._term_runs[terms], counts), np.repeat(weights, counts)
         blocks = self._run_blocks[runs]

@@ -23,7 +23,8 @@ from tracklake.sources.scratch import materialize
 
 _WORD = r"[\p{L}\p{N}\p{M}]+"
 
-# Partition p holds the documents of at most 4 ** p shingles. No array is longer than the last one's.
+# Partition p holds the documents of at most 4 ** p shingles. No array is longer than the last
+# one's.
 _PARTITIONS = 17
 
 
@@ -76,7 +77,8 @@ def flag_contaminated(documents: DataFrame, leaks: DataFrame) -> DataFrame:
         documents.select(identity())
         .join(broadcast_if_small(materialize(found)), "doc", "left")
         .fillna(0, ["n_items", "containment"])
-        .select("doc.doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "containment")
+        .withColumn("contaminated", F.col("n_items") > 0)
+        .select("doc.doc_id", "contaminated", "n_items", "containment")
     )
 
 
@@ -127,7 +129,7 @@ def _bin_minima(sets: DataFrame, key: str, spare_bits: int) -> DataFrame:
 def _containments(
     documents: DataFrame, items: DataFrame, candidates: DataFrame, shingle_words: int
 ) -> DataFrame:
-    """The exact containment of each candidate pair. A document is shingled once for all its items."""
+    """The exact containment of each candidate pair. A document is shingled only once."""
     suspected = (
         lookup(candidates, items, "item")
         .groupBy("doc")

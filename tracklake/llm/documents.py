@@ -12,7 +12,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def whole_text() -> Column:
-    return F.coalesce(F.col("text"), F.lit("")).alias("text")
+    return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
 def text_bytes() -> Column:

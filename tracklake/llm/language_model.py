@@ -129,7 +129,7 @@ def _encode(batches: Batches, definition: str, end_id: int) -> Batches:
 
 
 def _unpack(block: pa.RecordBatch, end_id: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All ids of a block, the id before each, and each text's length. An end precedes every text."""
+    """A block's ids, the id before each, and each text's length. An end precedes every text."""
     kind = np.min_scalar_type(end_id)
     ids = np.frombuffer(b"".join(block["ids"].to_pylist()), kind).astype(np.int64)
     return ids, np.roll(ids, 1), pc.binary_length(block["ids"]).to_numpy() // kind.itemsize
@@ -161,7 +161,8 @@ def _fit_vocabulary(corpus: TokenizedCorpus, shape: Shape) -> Vocabulary:
     class_of = np.argsort(by_frequency) % shape.classes
     for _ in range(12):
         profiles = np.eye(shape.classes)[class_of].T @ counts + 0.1
-        class_of = (counts @ np.log(profiles / profiles.sum(axis=1, keepdims=True)).T).argmax(axis=1)
+        profiles /= profiles.sum(axis=1, keepdims=True)
+        class_of = (counts @ np.log(profiles).T).argmax(axis=1)
         # The commonest tokens stay apart, so the network can tell them apart and no class is empty.
         class_of[by_frequency[: shape.classes]] = np.arange(shape.classes)
 
@@ -173,7 +174,7 @@ def _fit_vocabulary(corpus: TokenizedCorpus, shape: Shape) -> Vocabulary:
 
 
 class _Windows(NamedTuple):
-    """A batch of windows: the text of each, and per position its input, target and whether it counts."""
+    """A batch of windows: the text of each, and every position's input, target and use."""
 
     text: np.ndarray
     inputs: np.ndarray
@@ -193,7 +194,8 @@ def _windows(
     for batch in np.array_split(order, math.ceil(len(order) * len(steps) / _POSITIONS_PER_BATCH)):
         text, number = texts[batch, None], numbers[batch, None]
         places = offsets[text] + number * stride + steps
-        # Positions past the end of a text hold other ids, which the causal mask keeps from mattering.
+        # Positions past the end of a text hold other ids, which the causal mask keeps from
+        # mattering.
         counted = (places < offsets[text + 1]) & ((steps >= overlap) | (number == 0))
         yield _Windows(
             text[:, 0], inputs.take(places, mode="clip"), ids.take(places, mode="clip"), counted

@@ -12,8 +12,8 @@ from tracklake.llm.ragged import offsets_of, ranges, run_starts
 from tracklake.llm.words import GOLDEN, Words, scramble
 
 _SHINGLES_AT_ONCE = 256
-# A pair at the threshold agrees on fewer minima than expected by this many standard deviations about
-# once in a million times.
+# A pair at the threshold agrees on fewer minima than expected by this many standard deviations
+# about once in a million times.
 _SIGNATURE_MARGIN = 5
 
 
@@ -22,8 +22,8 @@ class MinHash:
     """When two texts count as near copies, and how they are sought.
 
     Texts are linked if their sets of ``shingle_words`` words have a Jaccard similarity of at least
-    ``threshold``. With the default bands, a pair exactly at 0.75 shares none twice in 100,000 times,
-    and a pair at 0.8 once in ten million.
+    ``threshold``. With the default bands, a pair exactly at 0.75 shares none twice in 100,000
+    times, and a pair at 0.8 once in ten million.
     """
 
     shingle_words: int = 5

@@ -1,9 +1,10 @@
 """Near-duplicate documents by MinHash banding, with every link confirmed on the full shingle sets.
 
-Pairs are never listed. Texts with the same set are represented by one of them. Each bucket of a band
-is named after one member, its hub, and the buckets of a hub form a neighbourhood, so two texts that
-collide anywhere share a neighbourhood. Tasks compare bounded tiles of a neighbourhood and report only
-enough links to connect what they found; large-star and small-star then join these into components.
+Pairs are never listed. Texts with the same set are represented by one of them. Each bucket of a
+band is named after one member, its hub, and the buckets of a hub form a neighbourhood, so two texts
+that collide anywhere share a neighbourhood. Tasks compare bounded tiles of a neighbourhood and
+report only enough links to connect what they found; large-star and small-star then join these into
+components.
 
 A neighbourhood too large for one tile is first linked tile by tile through its hub, which settles a
 large group of near copies in linear time. Whatever is then still apart is compared exhaustively,
@@ -35,8 +36,8 @@ def find_near_duplicates(
     """For every row: ``doc``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
 
     The component is named by the least ``doc_id`` reachable over links, and that document is kept.
-    A text that is null or has no words links with nothing. Nor does a row without an id, which has no
-    component and is kept. Rows that share an id count as one node.
+    A text that is null or has no words links with nothing. Nor does a row without an id, which has
+    no component and is kept. Rows that share an id count as one node.
 
     ``tile_shingles`` is about how much one comparing task holds, and never changes the result.
     """
@@ -177,8 +178,9 @@ def _divided(crowd: DataFrame, tile_shingles: int) -> DataFrame:
 def _too_distinct(crowd: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     """The texts that share too few shingles with other components to be linked to any of them.
 
-    This is what becomes of texts that only collide over a common passage. A shingle found in a single
-    component is counted for the first and last text that have it, which can only be too cautious.
+    This is what becomes of texts that only collide over a common passage. A shingle found in a
+    single component is counted for the first and last text that have it, which can only be too
+    cautious.
     """
     labelled = texts.join(crowd.select("doc", "label").distinct(), "doc").drop("signature")
     schema = f"{IDENTITY}, label long, shingles array<long>"

@@ -76,7 +76,8 @@ def drop_low_quality(
 def text_features(texts: pa.Array) -> SparseMatrix:
     """Hashed words and word shapes, each weighing the root of its share of the text's words.
 
-    A shape is the kind of a word's first and last character, and whether it repeats the word before.
+    A shape is the kind of a word's first and last character, and whether it repeats the word
+    before.
     """
     words = Words.of(texts, lower=False)
     hashes, owners = words.hashes(), owners_of(words.counts)

@@ -1,19 +1,20 @@
 """Removing every long passage that occurs more than once, found with suffix arrays.
 
-A window is a run of ``length`` bytes. No task could hold the suffix array of a corpus, so windows are
-first dealt into groups in such a way that equal windows always meet:
-
-1. Each window chooses a core, a long substring of itself, by its content alone. Neighbouring windows
-   mostly choose the same one, and together form a segment.
-2. Only hashes of cores and segments are shuffled. A core that occurs once cannot be part of a repeat,
-   and copies of a segment are collapsed into one.
-3. Where different segments share a core, their bytes are fetched and laid end to end, with the core
-   as a single symbol. In their suffix array, equal windows are neighbours.
+A window is a run of ``length`` bytes. No task could hold the suffix array of a corpus, so windows
+are first dealt into groups in such a way that equal windows always meet:
+
+1. Each window chooses a core, a long substring of itself, by its content alone. Neighbouring
+   windows mostly choose the same one, and together form a segment.
+2. Only hashes of cores and segments are shuffled. A core that occurs once cannot be part of a
+   repeat, and copies of a segment are collapsed into one.
+3. Where different segments share a core, their bytes are fetched and laid end to end, with the
+   core as a single symbol. In their suffix array, equal windows are neighbours.
 """
 
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
@@ -94,7 +95,7 @@ def _shared_segments(documents: DataFrame, geometry: _Geometry) -> DataFrame:
     """
     texts = documents.select(identity(), text_bytes())
     segments = map_batches(texts, _find_segments, _SEGMENT, geometry)
-    apart = F.when(F.col("role") != _FOR_CORE, F.xxhash64("doc", "start"))
+    apart = F.when(F.col("role") != _FOR_CORE, F.xxhash64("doc", "start", "role"))
     line = Window.partitionBy("core", "apart").orderBy("content")
     everyone = line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     content = F.col("content")
@@ -114,7 +115,7 @@ def _shared_segments(documents: DataFrame, geometry: _Geometry) -> DataFrame:
 
 
 def _find_segments(batches: Batches, geometry: _Geometry) -> Batches:
-    for block in blocks(batches, size=_BLOCK_BYTES):
+    for block in map(_at_most_twice, blocks(batches, size=_BLOCK_BYTES)):
         pieces = [
             (row, *_segments_of(text, first, geometry))
             for row, text in enumerate(block["text"].to_pylist())
@@ -135,7 +136,8 @@ def _find_segments(batches: Batches, geometry: _Geometry) -> Batches:
 
         # Periodic text has a segment per period, so neighbouring mere copies are reported as one.
         mere_copy = role == _FOR_ITSELF
-        kept = np.flatnonzero(~np.append(False, mere_copy[1:] & mere_copy[:-1] & (np.diff(row) == 0)))
+        goes_on = mere_copy[1:] & mere_copy[:-1] & (np.diff(row) == 0)
+        kept = np.flatnonzero(~np.append(False, goes_on))
         yield pa.record_batch(
             {
                 "doc": block["doc"].take(row[kept]),
@@ -151,6 +153,13 @@ def _find_segments(batches: Batches, geometry: _Geometry) -> Batches:
         )
 
 
+def _at_most_twice(block: pa.RecordBatch) -> pa.RecordBatch:
+    """Spans are found per identity, so a third copy of a row would add nothing."""
+    identities = pa.Table.from_struct_array(block["doc"]).to_pandas(types_mapper=pd.ArrowDtype)
+    earlier = identities.groupby(list(identities), dropna=False).cumcount()
+    return block.filter(earlier.to_numpy() < 2)
+
+
 def _segments_of(text: bytes, first: int, geometry: _Geometry) -> tuple[np.ndarray, ...]:
     """Start, number of windows, bytes before the core, and the hashes of core and segment.
 

@@ -69,8 +69,9 @@ def balanced_parts(
 ) -> np.ndarray:
     """A part for each node, by label propagation under a limit on the parts' size.
 
-    Nodes start with the nearest of some randomly chosen ones. In each sweep half of them hold still,
-    lest neighbours swap for ever, and the others seek the part with most of their neighbours.
+    Nodes start with the nearest of some randomly chosen ones. In each sweep half of them hold
+    still, lest neighbours swap for ever, and the others seek the part with most of their
+    neighbours.
     """
     nodes = len(graph)
     capacity = int(np.ceil(_IMBALANCE * nodes / parts))

@@ -33,8 +33,8 @@ def shard_rows(
     largest shard, measured by the sum of ``size``. Within that capacity the shards are kept even,
     and none is empty unless there are fewer groups than shards.
 
-    A size that is null or below 1 counts as 1. Repeated rows all stay. Input columns named ``shard``
-    or ``slot`` are replaced, and all others are kept.
+    A size that is null or below 1 counts as 1. Repeated rows all stay. Input columns named
+    ``shard`` or ``slot`` are replaced, and all others are kept.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

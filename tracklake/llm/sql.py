@@ -1,4 +1,4 @@
-"""What the corpus jobs with an exact result compute, as plain DuckDB SQL that compares all pairs."""
+"""What two of the corpus jobs compute, as plain DuckDB SQL that compares all pairs."""
 
 NEAR_DUPLICATE_GROUPS = r"""
 WITH RECURSIVE words AS (

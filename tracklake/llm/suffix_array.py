@@ -48,7 +48,8 @@ def _lyndon_groups(symbols: np.ndarray) -> tuple[list[int], list[int]]:
         leaving: dict[tuple[int, int], list[int]] = {}
         for parent, extensions in children.items():
             leaving.setdefault((extensions, group_of[parent]), []).append(parent)
-        # The more often a prefix was extended the greater it is, so the sooner it takes the top slots.
+        # The more often a prefix was extended the greater it is, so the sooner it takes the top
+        # slots.
         for key in sorted(leaving, reverse=True):
             parents, old = leaving[key], key[1]
             sizes[old] -= len(parents)

@@ -44,9 +44,9 @@ def write_token_files(
 ) -> None:
     """Encode every text, close it with ``end_id``, and write all ids in ascending ``doc_id`` order.
 
-    A null or empty text is the end id alone. Null ids come first, rows of one id are ordered by their
-    text, and a repeated row is written each time. A shard ends with the document that fills it, so a
-    very long one makes a larger shard. The folder must not hold token files yet.
+    A null or empty text is the end id alone. Null ids come first, rows of one id are ordered by
+    their text, and a repeated row is written each time. A shard ends with the document that fills
+    it, so a very long one makes a larger shard. The folder must not hold token files yet.
     """
     ordered = (
         documents.select(doc_id(), text_bytes())
@@ -76,7 +76,8 @@ def read_range(spark: SparkSession, folder: str, start: int, end: int) -> DataFr
 
     Only the rules that overlap the range are expanded.
     """
-    overlaps = (F.col("start") < end) & (F.col("start") + F.col("size") > start) & F.lit(start < end)
+    last = F.least(F.col("start") + F.col("size"), F.lit(end))
+    overlaps = F.greatest("start", F.lit(start)) < last
     shards = _shards(spark, folder).where(overlaps)
     return map_batches(shards, _expand_range, "start long, ids binary", start, end)
 
@@ -85,7 +86,8 @@ def _shards(spark: SparkSession, folder: str) -> DataFrame:
     shards = spark.read.schema(_SHARD).parquet(f"{folder}/shards")
     # One row for each task that wrote.
     parts = F.broadcast(spark.read.schema(_PART).parquet(f"{folder}/parts"))
-    return shards.join(parts, "part").withColumn("start", F.col("part_start") + F.col("part_offset"))
+    start = F.col("part_start") + F.col("part_offset")
+    return shards.join(parts, "part").withColumn("start", start)
 
 
 def _compress(batches: Batches, definition: str, end_id: int, shard_text_bytes: int) -> Batches:

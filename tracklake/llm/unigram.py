@@ -27,8 +27,8 @@ def unigram_scores(
 
     Tokens are the words with A-Z in lower case, and then one end, so a null or empty text has one
     token. The result has ``doc``, ``n_tokens``, ``n_known`` (those seen in training),
-    ``train_tokens`` and ``base_score``, the log10 probability of the text. Without any training text
-    that score is 0. Repeated training rows count each time.
+    ``train_tokens`` and ``base_score``, the log10 probability of the text. Without any training
+    text that score is 0. Repeated training rows count each time.
 
     The commonest tokens, up to ``max_broadcast_tokens``, are looked up within the tasks. All others
     are joined, and as they are rare that join has no hot key.

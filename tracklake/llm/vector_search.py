@@ -1,8 +1,9 @@
 """Approximate maximum inner product search over learned partitions.
 
-A :class:`~tracklake.llm.router.Router` is fitted on a bounded sample and puts every row into one part.
-A query visits its most probable parts, and all rows there are ranked by their exact inner product.
-How many parts that takes is measured: trial queries are answered by brute force over all rows.
+A :class:`~tracklake.llm.router.Router` is fitted on a bounded sample and puts every row into one
+part. A query visits its most probable parts, and all rows there are ranked by their exact inner
+product. How many parts that takes is measured: trial queries are answered by brute force over all
+rows.
 """
 
 import math
@@ -28,9 +29,9 @@ _SCORES_AT_ONCE = 1 << 20
 class VectorIndex:
     """The written ``rows`` with their part, and the ``probes`` that gave the measured ``recall``.
 
-    A row takes no part if its id is null, or if its vector is null, zero, holds a null or non-finite
-    component, or has another length than most. Of several vectors under one id the least counts. With
-    no usable row there is no ``router``, and every search is empty.
+    A row takes no part if its id is null, or if its vector is null, zero, holds a null or
+    non-finite component, or has another length than most. Of several vectors under one id the least
+    counts. With no usable row there is no ``router``, and every search is empty.
     """
 
     rows: DataFrame
@@ -167,8 +168,8 @@ def _search_tiles(batches: Batches, k: int) -> Batches:
 def _best_matches(queries: pa.RecordBatch | pa.Table, rows: pa.RecordBatch, k: int) -> Batches:
     """The ``k`` best ``rows`` of each query.
 
-    A matrix product may round equal vectors differently. It therefore only draws up a shortlist, whose
-    scores are then summed component by component, so that they are the same in any task.
+    A matrix product may round equal vectors differently. It therefore only draws up a shortlist,
+    whose scores are then summed component by component, so that they are the same in any task.
     """
     ids, vectors = rows["vec_id"].to_numpy(), _matrix(rows)
     all_query_ids, all_queries = queries["vec_id"].to_numpy(), _matrix(queries)

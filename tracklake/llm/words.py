@@ -35,7 +35,7 @@ def eight_bytes_at(data: bytes) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Words:
-    """Word ``i`` is ``data[starts[i]:ends[i]]``, and text ``j`` has the next ``counts[j]`` words."""
+    """Word ``i`` is ``data[starts[i]:ends[i]]``; text ``j`` has the next ``counts[j]`` words."""
 
     data: bytes
     starts: np.ndarray
