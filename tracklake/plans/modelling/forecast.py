@@ -9,8 +9,8 @@ from tracklake.functions.dates import week_start
 from tracklake.operators.frames import with_values
 from tracklake.sources.scratch import materialize
 
-# Weekly changes are mostly noise, so the ridge penalty on the standardised features is strong.
-_PENALTY = 1.0
+# The ridge penalty. Momentum and excess are nearly collinear, and a strong one would blur them.
+_PENALTY = 0.01
 
 
 def weekly_history(song: DataFrame) -> DataFrame:
