@@ -3,7 +3,7 @@
 ``as_of`` is the day that decides which songs are new, by default today.
 """
 
-from datetime import UTC, date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,14 +39,14 @@ def live_catalog_views(
 ) -> DataFrame:
     """Set up a warehouse with the ten views in a catalog, and total them before and after a load.
 
-    The tables start with the rows loaded before ``cutoff``, by default a day ago, and the views are
+    The tables start with the rows loaded before ``cutoff``, by default all, and the views are
     defined then. The other rows are appended, and show in the views as all later loads will.
     """
     tables = Tables(spark, data_dir)
     warehouse = Warehouse(spark, output_dir or scratch_folder(spark))
     store = warehouse.store
     namespace = namespace or namespace_of(store.folder)
-    is_later = F.col("loaded_at") >= utc_literal(cutoff or datetime.now(UTC) - timedelta(days=1))
+    is_later = F.col("loaded_at") >= utc_literal(cutoff) if cutoff else F.lit(False)
 
     def load(step: int, chosen: Column) -> None:
         rows = {entity: table.where(chosen) for entity, table in tables.warehouse.items()}

@@ -52,8 +52,10 @@ class KeyedTable:
 
     def fold(self) -> None:
         """Rewrite the table with its changes. Readers find the old or the new one, never a mix."""
-        if self._unfolded():
-            self.store.commit(self.store.next_batch("fold"), {}, self._whole(self.read()))
+        if batches := self._unfolded():
+            is_changed = not self.store.read(self._changes, self._schema, batches).isEmpty()
+            table = {self.name: self.read()} if is_changed else {}
+            self.store.commit(self.store.next_batch("fold"), {}, table | self._no_changes())
 
     def create_view(self, namespace: str | None = None) -> str:
         """Give the current rows a name in the SQL catalog, and return that name."""
@@ -67,11 +69,11 @@ class KeyedTable:
         if self.exists():
             self.store.commit(batch, {self._changes: rows, **alongside})
         else:
-            self.store.commit(batch, alongside, self._whole(rows))
+            self.store.commit(batch, alongside, {self.name: rows} | self._no_changes())
 
-    def _whole(self, rows: DataFrame) -> Outputs:
-        no_changes = empty_frame(self.store.spark, self._schema)
-        return {self.name: rows, self._changes: None, f"{self._changes}/{_NO_CHANGES}": no_changes}
+    def _no_changes(self) -> dict[str, DataFrame | None]:
+        no_rows = empty_frame(self.store.spark, self._schema)
+        return {self._changes: None, f"{self._changes}/{_NO_CHANGES}": no_rows}
 
     def _unfolded(self) -> list[str]:
         return self.store.batches_of(self._changes)
