@@ -72,6 +72,14 @@ def test_abuse_is_found_anywhere_with_exact_cosines_as_evidence(spark):
     assert_same_rows([(row.doc_id, row.examples) for row in odd], clean)
 
 
+def test_an_everyday_word_that_merely_leans_toxic_is_no_term(spark):
+    # "the" is in every toxic text and in half of the clean ones.
+    known = numbered(["the grr", "the w1", "w2 w3"][n % 3] + f" n{n}" for n in range(300))
+    marks = labels(spark, [(n, int(n % 3 == 0)) for n in range(300)])
+    scored = score_toxicity(documents(spark, known), marks, k=2).where("doc_id IN (1, 2)")
+    assert rows_of(scored, "examples") == [([1, 2],)] * 2
+
+
 @pytest.mark.parametrize(("marks", "score"), [([], 0.5), ([(903, 0)], 1 / 3), ([(903, 1)], 2 / 3)])
 def test_labels_of_one_kind_or_none_give_one_smoothed_score(spark, marks, score):
     scored = rows_of(score_toxicity(documents(spark, ODD_ROWS), labels(spark, marks)), "score")

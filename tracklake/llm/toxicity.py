@@ -27,6 +27,9 @@ from tracklake.llm.words import PUNCTUATION, WHITESPACE, Words
 from tracklake.sources.scratch import materialize
 
 _SHORT_STEM_BYTES, _LONG_STEM_BYTES = 4, 6
+# Among many examples even a slight lean is significant, such as that of a language's everyday
+# words. A term must also be this many times more common in toxic texts than in clean ones.
+_MIN_LIFT = 3
 # Added to every cosine distance, so that an identical example has a finite weight.
 _LEAST_DISTANCE = 0.01
 # Weight that votes "not toxic" in every ballot, so that an empty one has a result.
@@ -128,7 +131,7 @@ def _select_terms(examples: DataFrame, max_terms: int, min_association: float) -
         map_batches(examples, _count_by_label, "term long, toxic long, clean long")
         .groupBy("term")
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-        .where(toxic * all_clean > clean * all_toxic)
+        .where(toxic * all_clean > _MIN_LIFT * clean * all_toxic)
         .withColumn("association", 2 * (apart - log_likelihood(all_toxic, all_clean)))
         .where(F.col("association") >= min_association)
         .orderBy(F.desc("association"), "term")
