@@ -77,6 +77,14 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert_same_rows(drop_near_duplicates(table), set(rows_of(table)[:-2]))
 
 
+def test_null_and_shared_ids_neither_hide_copies_nor_cost_other_texts(spark):
+    first, second, third = (prose(100, n) for n in range(3))
+    staying = [(1, first, "a"), (5, second, "a"), (None, third, "a")]
+    copies = [(5, edited(first, 1, 0), "a"), (None, edited(second, 1, 0), "a"), (None, third, "a")]
+    kept = drop_near_duplicates(documents(spark, staying + copies))
+    assert_same_rows(kept.select("doc_id", "text", "source"), staying)
+
+
 def test_no_documents_give_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 

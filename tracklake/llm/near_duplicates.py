@@ -36,8 +36,8 @@ def find_near_duplicates(
     """For every row: ``doc``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
 
     The component is named by the least ``doc_id`` reachable over links, and that document is kept.
-    A text that is null or has no words links with nothing. Nor does a row without an id, which has
-    no component and is kept. Rows that share an id count as one node.
+    A text that is null or has no words links with nothing. A null id counts as the greatest.
+    Different texts under one id are different documents, and a repeated row gets one verdict.
 
     ``tile_shingles`` is about how much one comparing task holds, and never changes the result.
     """
@@ -47,20 +47,20 @@ def find_near_duplicates(
     sets = materialize(
         sketches.where(F.col("digest").isNotNull())
         .groupBy("digest")
-        .agg(F.min(F.struct("doc", "n_shingles", "signature", "buckets")).alias("first"))
-        .select("digest", "first.*", F.xxhash64("first.doc").alias("member"))
+        .agg(_of_first(F.struct("doc", "n_shingles", "signature", "buckets")))
+        .select("digest", "first.*", F.monotonically_increasing_id().alias("node"))
     )
     roots = _components(documents, sets, minhash, tile_shingles)
 
-    representatives = sets.select("digest", F.col("doc.doc_id").alias("node"))
-    rooted = lookup(representatives, roots, "node", how="left")
-    own_id = F.col("doc.doc_id")
-    component = F.coalesce("root", "node", own_id)
-    return lookup(sketches, rooted, "digest", how="left").select(
+    rooted = lookup(sets.select("digest", "doc", "node"), roots, "node", how="left")
+    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "node")))
+    firsts = lookup(rooted, rooted.groupBy("root").agg(_of_first(F.col("doc"))), "root")
+    first = F.coalesce("first", "doc")
+    return lookup(sketches, firsts.select("digest", "first"), "digest", how="left").select(
         "doc",
         "n_shingles",
-        component.alias("component_id"),
-        component.eqNullSafe(own_id).alias("kept"),
+        first["doc_id"].alias("component_id"),
+        (first == F.col("doc")).alias("kept"),
     )
 
 
@@ -78,19 +78,23 @@ def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) ->
     return single.union(one_each.select("row.*"))
 
 
+def _of_first(value: Column) -> Column:
+    """``value`` of a group's document with the least id."""
+    return F.min_by(value, F.struct(F.col("doc.doc_id").isNull(), "doc")).alias("first")
+
+
 def _sketch(batches: Batches, minhash: MinHash) -> Batches:
-    """Sketch every text. Only one that can be linked gets a ``digest`` of its set."""
+    """Sketch every text. Only one with words gets a ``digest`` of its set."""
     for block in blocks(batches):
         sets = minhash.shingle_sets(block["text"])
         sizes = np.array([len(own) for own in sets])
         signatures = np.stack([minhash.signature(own) for own in sets])
-        nameless = block["doc"].field("doc_id").is_null().to_numpy(zero_copy_only=False)
         digests = [xxh3_128_digest(own) for own in sets]
         yield pa.record_batch(
             {
                 "doc": block["doc"],
                 "n_shingles": sizes,
-                "digest": pa.array(digests, pa.binary(), mask=nameless | (sizes == 0)),
+                "digest": pa.array(digests, pa.binary(), mask=sizes == 0),
                 # One byte of each minimum is enough to count agreements (Li and Koenig, 2010).
                 "signature": [own.tobytes() for own in signatures.astype(np.uint8)],
                 "buckets": to_lists(
@@ -105,47 +109,43 @@ def _components(
 ) -> DataFrame:
     """The ``root`` of each representative ``node`` that is linked to a lesser one."""
     members = materialize(_neighbourhoods(sets))
-    signed = sets.select("doc", "signature").join(members, "doc", "left_semi")
+    signed = sets.select("node", "doc", "signature").join(members, "doc", "left_semi")
     wanted = only_listed(documents, members).select(identity(), text_bytes())
-    texts = materialize(wanted.dropDuplicates(["doc"]).join(signed, "doc"))
+    texts = materialize(wanted.dropDuplicates(["doc"]).join(signed, "doc").drop("doc"))
 
     def links_in(tiles: DataFrame) -> DataFrame:
-        filled = lookup(tiles.select(*_TILE, "doc", "label", "probe"), texts, "doc").drop("doc")
+        filled = lookup(tiles.select(*_TILE, "node", "label", "probe"), texts, "node")
         return map_batches(grouped(filled, *_TILE), _link_tiles, "node long, root long", minhash)
 
     sizes = members.groupBy("hub").agg(_tiles_for(F.sum("weight"), tile_shingles).alias("tiles"))
-    members = materialize(lookup(members, sizes, "hub").withColumn("node", F.col("doc.doc_id")))
-    rows = F.when(F.col("is_hub"), _every("tiles")).otherwise(F.array(_own("tiles")))
+    members = materialize(lookup(members.drop("doc"), sizes, "hub"))
+    rows = F.when(F.col("node") == F.col("hub"), _every("tiles")).otherwise(F.array(_own("tiles")))
     diagonal = members.withColumn("row", F.explode(rows)).withColumns(
         {"column": F.col("row"), "label": F.col("node"), "probe": F.lit(True)}
     )
     roots = least_reachable(links_in(diagonal))
 
     crowd = lookup(members.where(F.col("tiles") > 1), roots, "node", how="left")
-    crowd = crowd.select("hub", "doc", "weight", F.coalesce("root", "node").alias("label"))
+    crowd = crowd.select("hub", "node", "weight", F.coalesce("root", "node").alias("label"))
     crowd = materialize(lookup(crowd, _divided(crowd, tile_shingles).select("hub"), "hub"))
     if crowd.isEmpty():
         return roots
-    crowd = materialize(crowd.join(_too_distinct(crowd, texts, minhash), "doc", "left_anti"))
+    crowd = materialize(crowd.join(_too_distinct(crowd, texts, minhash), "node", "left_anti"))
     further = materialize(links_in(_remaining_tiles(crowd, tile_shingles)))
     return roots if further.isEmpty() else least_reachable(roots.union(further))
 
 
 def _neighbourhoods(sets: DataFrame) -> DataFrame:
-    """Each ``hub`` with every ``doc`` of the buckets that it names, its own included."""
-    entries = sets.select("member", F.explode("buckets").alias("bucket"))
+    """Each ``hub`` with every ``node`` of the buckets that it names, its own included."""
+    entries = sets.select("node", F.explode("buckets").alias("bucket"))
     hubs = (
         entries.groupBy("bucket")
-        .agg(F.min("member").alias("hub"), F.count("*").alias("size"))
+        .agg(F.min("node").alias("hub"), F.count("*").alias("size"))
         .where(F.col("size") > 1)
     )
-    members = lookup(entries, hubs, "bucket").select("hub", "member").distinct()
-    return members.join(sets, "member").select(
-        "hub",
-        "doc",
-        (F.col("member") == F.col("hub")).alias("is_hub"),
-        (F.col("n_shingles") + _TEXT_WEIGHT).alias("weight"),
-    )
+    members = lookup(entries, hubs, "bucket").select("hub", "node").distinct()
+    weight = (F.col("n_shingles") + _TEXT_WEIGHT).alias("weight")
+    return members.join(sets, "node").select("hub", "node", "doc", weight)
 
 
 def _tiles_for(weight: Column, tile_shingles: int) -> Column:
@@ -153,7 +153,7 @@ def _tiles_for(weight: Column, tile_shingles: int) -> Column:
 
 
 def _own(count: str) -> Column:
-    return F.pmod(F.xxhash64("hub", "doc"), count)
+    return F.pmod(F.xxhash64("hub", "node"), count)
 
 
 def _every(count: str) -> Column:
@@ -182,20 +182,19 @@ def _too_distinct(crowd: DataFrame, texts: DataFrame, minhash: MinHash) -> DataF
     single component is counted for the first and last text that have it, which can only be too
     cautious.
     """
-    labelled = texts.join(crowd.select("doc", "label").distinct(), "doc").drop("signature")
-    schema = f"{IDENTITY}, label long, shingles array<long>"
-    shingled = map_batches(labelled, _list_shingles, schema, minhash)
-    sets = materialize(shingled.withColumn("number", F.monotonically_increasing_id()))
-    holders = F.array_distinct(F.array(F.min("number"), F.max("number")))
+    labelled = texts.join(crowd.select("node", "label").distinct(), "node").drop("signature")
+    schema = "node long, label long, shingles array<long>"
+    sets = materialize(map_batches(labelled, _list_shingles, schema, minhash))
+    holders = F.array_distinct(F.array(F.min("node"), F.max("node")))
     unshared = (
-        sets.select("number", "label", F.explode("shingles").alias("shingle"))
+        sets.select("node", "label", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
         .agg(F.when(F.min("label") == F.max("label"), holders).alias("holders"))
-        .select(F.explode("holders").alias("number"))
-        .groupBy("number")
+        .select(F.explode("holders").alias("node"))
+        .groupBy("node")
         .count()
     )
-    sizes = sets.select("doc", "number", F.size("shingles").alias("size")).join(unshared, "number")
+    sizes = sets.select("node", F.size("shingles").alias("size")).join(unshared, "node")
     return sizes.where((F.col("size") - F.col("count")) / F.col("size") < minhash.threshold)
 
 
@@ -203,7 +202,7 @@ def _list_shingles(batches: Batches, minhash: MinHash) -> Batches:
     for block in blocks(batches):
         sets = minhash.shingle_sets(block["text"])
         shingles = to_lists(np.concatenate(sets).view(np.int64), [len(own) for own in sets])
-        yield pa.record_batch({"doc": block["doc"], "label": block["label"], "shingles": shingles})
+        yield block.select(["node", "label"]).append_column("shingles", shingles)
 
 
 def _remaining_tiles(crowd: DataFrame, tile_shingles: int) -> DataFrame:
