@@ -130,16 +130,24 @@ def _containments(
     documents: DataFrame, items: DataFrame, candidates: DataFrame, shingle_words: int
 ) -> DataFrame:
     """The exact containment of each candidate pair. A document is shingled only once."""
+
+    def spelled(shingles: Column) -> Column:
+        """Spark intersects arrays of strings by hashing, but arrays of structs pair by pair."""
+        texts = F.transform(
+            shingles, lambda words: F.concat_ws(" ", *[words[str(n)] for n in range(shingle_words)])
+        )
+        return texts.alias("shingles")
+
     suspected = (
         lookup(candidates, items, "item")
         .groupBy("doc")
-        .agg(F.collect_list(F.struct("item_id", "shingles")).alias("items"))
+        .agg(F.collect_list(F.struct("item_id", spelled(F.col("shingles")))).alias("items"))
     )
     texts = only_listed(documents, candidates).select(identity(), whole_text()).distinct()
     shared = F.size(F.array_intersect("own", "shingles"))
     return (
         _with_words(texts.join(suspected, "doc"), F.struct("doc", "items").alias("pair"))
-        .select("pair.*", _shingles(shingle_words).alias("own"))
+        .select("pair.*", spelled(_shingles(shingle_words)).alias("own"))
         .select("doc", "own", F.inline("items"))
         .select("doc", "item_id", (shared / F.size("shingles")).alias("containment"))
     )
