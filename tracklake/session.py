@@ -16,6 +16,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A row can be a whole document, so the usual 4,096 rows per read could take gigabytes.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Jobs run the same plans portion after portion, and each stream in a session of its own. These
+    # two let them share compiled code and Python workers.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every expression takes longer than building the plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
