@@ -19,7 +19,7 @@ from xxhash import xxh3_128_digest
 
 from tracklake.llm.documents import IDENTITY, identity, only_listed, text_bytes, without_listed
 from tracklake.llm.minhash import MinHash
-from tracklake.llm.ragged import to_lists
+from tracklake.llm.ragged import owners_of, to_lists
 from tracklake.llm.stars import least_reachable
 from tracklake.llm.tasks import Batches, blocks, grouped, groups, map_batches
 from tracklake.operators.joins import lookup
@@ -182,27 +182,37 @@ def _too_distinct(crowd: DataFrame, texts: DataFrame, minhash: MinHash) -> DataF
     single component is counted for the first and last text that have it, which can only be too
     cautious.
     """
-    labelled = texts.join(crowd.select("node", "label").distinct(), "node").drop("signature")
-    schema = "node long, label long, shingles array<long>"
-    sets = materialize(map_batches(labelled, _list_shingles, schema, minhash))
-    holders = F.array_distinct(F.array(F.min("node"), F.max("node")))
+    members = crowd.select("node", "label", "weight").distinct()
+    labelled = texts.join(members, "node").select("node", "label", "text")
+    schema = "shingle long, first long, last long, least_label long, greatest_label long"
+    holders = F.array_distinct(F.array(F.min("first"), F.max("last")))
     unshared = (
-        sets.select("node", "label", F.explode("shingles").alias("shingle"))
+        map_batches(labelled, _shingle_holders, schema, minhash)
         .groupBy("shingle")
-        .agg(F.when(F.min("label") == F.max("label"), holders).alias("holders"))
+        .agg(F.when(F.min("least_label") == F.max("greatest_label"), holders).alias("holders"))
         .select(F.explode("holders").alias("node"))
         .groupBy("node")
         .count()
     )
-    sizes = sets.select("node", F.size("shingles").alias("size")).join(unshared, "node")
-    return sizes.where((F.col("size") - F.col("count")) / F.col("size") < minhash.threshold)
+    size = F.col("weight") - _TEXT_WEIGHT
+    return members.join(unshared, "node").where((size - F.col("count")) / size < minhash.threshold)
 
 
-def _list_shingles(batches: Batches, minhash: MinHash) -> Batches:
-    for block in blocks(batches):
+def _shingle_holders(batches: Batches, minhash: MinHash) -> Batches:
+    """One row per distinct shingle of a block, however many of its texts have that passage."""
+    for block in blocks(batches, size=4 * 1024 * 1024):
         sets = minhash.shingle_sets(block["text"])
-        shingles = to_lists(np.concatenate(sets).view(np.int64), [len(own) for own in sets])
-        yield block.select(["node", "label"]).append_column("shingles", shingles)
+        owners = block.select(["node", "label"]).take(owners_of([len(own) for own in sets]))
+        held = owners.append_column("shingle", pa.array(np.concatenate(sets).view(np.int64)))
+        extremes = held.to_pandas().groupby("shingle", as_index=False, sort=False)
+        yield pa.record_batch(
+            extremes.agg(
+                first=("node", "min"),
+                last=("node", "max"),
+                least_label=("label", "min"),
+                greatest_label=("label", "max"),
+            )
+        )
 
 
 def _remaining_tiles(crowd: DataFrame, tile_shingles: int) -> DataFrame:
