@@ -33,7 +33,8 @@ def plain_unigram_scores(rows, training):
 
 @pytest.fixture
 def network():
-    return AttentionNetwork(SMALL, 5 * AttentionNetwork.initial_parameters(SMALL, 0).astype(float))
+    size = len(AttentionNetwork.initial_parameters(SMALL, 0))
+    return AttentionNetwork(SMALL, np.random.default_rng(0).normal(0, 0.5, size))
 
 
 def test_the_gradient_matches_finite_differences(network):

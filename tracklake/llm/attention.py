@@ -50,6 +50,7 @@ class AttentionNetwork:
         self._weights = _split(shape, parameters)
         self._causal = np.tri(shape.context, dtype=parameters.dtype)
         self._all_ones = np.ones_like(self._causal)
+        self._embedding_cells = np.arange(shape.inputs * shape.width).reshape(shape.inputs, -1)
 
     @staticmethod
     def initial_parameters(shape: Shape, seed: int) -> np.ndarray:
@@ -72,7 +73,7 @@ class AttentionNetwork:
     def gradient(self, windows: np.ndarray, classes: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log probability at the positions ``counted``."""
         weights, seen = self._weights, self._forward(windows)
-        gradient = np.empty_like(self.parameters)
+        gradient = np.zeros_like(self.parameters)
         by = _split(self.shape, gradient)
         stacked = (*windows.shape, self.shape.width)
 
@@ -86,7 +87,7 @@ class AttentionNetwork:
         by_sum = by_logit.T @ weights.output
         by_sum *= 1 - np.square(seen.hidden, out=seen.hidden)
         by_value = (seen.attention.mT @ by_sum.reshape(stacked)).reshape(by_sum.shape)
-        by_score = by_sum.reshape(stacked) @ seen.values.reshape(stacked).mT
+        by_score = by_sum.reshape(stacked) @ seen.values.reshape(stacked).mT.copy()
         by_score -= self._row_sums(by_score * seen.attention)
         by_score *= seen.attention
         by_query = (by_score @ seen.embedded.reshape(stacked)).reshape(by_sum.shape)
@@ -97,8 +98,8 @@ class AttentionNetwork:
         by_sum += (by_score.mT @ seen.queries.reshape(stacked)).reshape(by_sum.shape)
         by_sum += by_value @ weights.value.T.copy()
         by_sum += by_query @ weights.query_key.T.copy()
-        for column, values in enumerate(by_sum.T.astype(np.float64, order="C")):
-            by.embedding[:, column] = np.bincount(windows.ravel(), values, self.shape.inputs)
+        cells = self._embedding_cells.take(windows.ravel(), axis=0)
+        np.add.at(by.embedding.ravel(), cells.ravel(), by_sum.ravel())
         return gradient
 
     def _forward(self, windows: np.ndarray) -> _Activations:
@@ -106,7 +107,8 @@ class AttentionNetwork:
         embedded = weights.embedding.take(windows.ravel(), axis=0)
         queries, values = embedded @ weights.query_key, embedded @ weights.value
 
-        attention = queries.reshape(stacked) @ embedded.reshape(stacked).mT
+        # Small products run faster with a copy of a transposed right factor than with a view.
+        attention = queries.reshape(stacked) @ embedded.reshape(stacked).mT.copy()
         attention += weights.position_bias
         np.exp(attention.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=attention), out=attention)
         attention *= self._causal

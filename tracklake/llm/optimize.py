@@ -8,6 +8,9 @@ import numpy as np
 # A loss and its gradient, as a function of the parameters.
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
+# How much of Adam's sums of gradients, and of their squares, carries over to the next step.
+_MOMENTUM, _MEMORY = 0.9, 0.99
+
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
@@ -52,15 +55,25 @@ class Adam:
 
     def __init__(self, parameters: np.ndarray) -> None:
         self._parameters = parameters
-        self._mean = np.zeros_like(parameters)
-        self._square = np.zeros_like(parameters)
+        self._sum = np.zeros_like(parameters)
+        self._squares = np.zeros_like(parameters)
         self._steps = 0
 
     def step(self, gradient: np.ndarray, rate: float) -> None:
+        """Take one step. ``gradient`` is used up as working space."""
         self._steps += 1
-        # The tiny addend keeps idle averages out of the slow, denormal range of floats.
-        gradient = gradient + 1e-15
-        self._mean += 0.1 * (gradient - self._mean)
-        self._square += 0.01 * (gradient * gradient - self._square)
-        unbiased = rate * (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
-        self._parameters -= unbiased * self._mean / (np.sqrt(self._square) + 1e-8)
+        # The tiny addend keeps idle sums out of the slow, denormal range of floats.
+        gradient += 1e-15
+        self._sum *= _MOMENTUM
+        self._sum += gradient
+        self._squares *= _MEMORY
+        self._squares += np.square(gradient, out=gradient)
+        move = np.sqrt(self._squares, out=gradient)
+        move += 1e-7
+        np.divide(self._sum, move, out=move)
+        move *= rate * self._total_weight(_MEMORY) ** 0.5 / self._total_weight(_MOMENTUM)
+        self._parameters -= move
+
+    def _total_weight(self, decay: float) -> float:
+        """What a decaying sum has to be divided by to give a mean."""
+        return (1 - decay**self._steps) / (1 - decay)

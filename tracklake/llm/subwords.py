@@ -15,7 +15,7 @@ from tracklake.llm.words import Words
 _ENTRY = np.dtype([("hash", "u8"), ("start", "i4"), ("count", "i4")])
 _SLOT_BITS = 22
 _CACHED_IDS = 12 << 20
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 32
 
 # A tokenizer that encodes this text as it does the text's words one by one is taken to always do
 # so.
