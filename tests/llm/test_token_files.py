@@ -17,6 +17,7 @@ from tracklake.llm.subwords import SubwordEncoder, read_definition, tokenizer_fi
 from tracklake.llm.token_files import read_documents, read_range, write_token_files
 
 PIECES = [*" \t\n\r\x0b\x1c\x85 ́\x00aZ1'.!ÉΣİ東🙂", "'s", "<|endoftext|>", "longerword"]
+PIECES += [",", "end. ", "Next, "]
 
 
 @pytest.fixture(scope="module", params=[recipe.TOKENIZER, "byte_bpe_50k.json"])

@@ -48,7 +48,9 @@ class SubwordEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        word_by_word = [token for word in _PROBE.split() for token in self._ids_of(word)]
+        probe = _cacheable_words(pa.array([_PROBE]))
+        words = [probe.data[start:end] for start, end in zip(probe.starts, probe.ends, strict=True)]
+        word_by_word = [token for word in words for token in self._ids_of(word.decode())]
         self._by_word = word_by_word == self._ids_of(_PROBE)
         if self._by_word:
             self._tokenizer.add_special_tokens(["\n"])
@@ -71,7 +73,7 @@ class SubwordEncoder:
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._used > _CACHED_IDS:
             self._forget()
-        words = Words.of(texts, lower=False)
+        words = _cacheable_words(texts)
         hashes = words.hashes()
         slots = (hashes >> (64 - _SLOT_BITS)).view(np.int64)
         entries = self._entries.take(slots)
@@ -108,6 +110,20 @@ class SubwordEncoder:
         self._used = 0
 
 
+def _cacheable_words(texts: pa.Array) -> Words:
+    """The words of ``texts``. A final stop or comma after a letter A-Z is a word of its own, which
+    spares tokenizing most words three times over."""
+    words = Words.of(texts, lower=False)
+    data = np.frombuffer(words.data, np.uint8)
+    last, before = data[words.ends - 1], data[words.ends - 2] | 0x20
+    is_mark = (last == ord(".")) | (last == ord(","))
+    split = np.flatnonzero(is_mark & (before >= ord("a")) & (before <= ord("z")))
+    cuts = words.ends[split] - 1
+    starts, ends = np.insert(words.starts, split + 1, cuts), np.insert(words.ends, split, cuts)
+    added = np.diff(np.searchsorted(split, offsets_of(words.counts)))
+    return Words(words.data, starts, ends, words.counts + added)
+
+
 @lru_cache(maxsize=1)
 def shared_encoder(definition: str) -> SubwordEncoder:
     """One encoder per worker process, so that its cache serves one task after another."""
