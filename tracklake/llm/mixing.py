@@ -8,6 +8,8 @@ source reaches the document's middle. Sorting by that time interleaves the sourc
 Everything here is built from Spark's own functions.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ def place_documents(
     budget: float = 1.0,
     max_epochs: int = 3,
     seed: int = 0,
+    columns: Sequence[str] = ("*",),
 ) -> DataFrame:
     """Decide how often and when each document is trained on.
 
@@ -36,15 +39,15 @@ def place_documents(
     times its own words; the others make up for that, by weight. Each comes within half a document
     of its target.
 
-    Every input row, repeated or not, gives one row: the input ``row`` as a struct, its ``size`` in
-    words, its source's ``source_size`` and ``target``, and one of its ``positions`` in [0, 1] for
-    each time that it is taken. A text that is null or has no words is never taken.
+    Every input row, repeated or not, gives one row: its ``columns`` as the struct ``row``, its
+    ``size`` in words, its source's ``source_size`` and ``target``, and one of its ``positions`` in
+    [0, 1] for each time that it is taken. A text that is null or has no words is never taken.
     """
     # Slices of the seeded order let a large source be summed by many tasks. They are ranges of the
     # draw, so their number has no bearing on the result.
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = documents.select(
-        F.struct("*").alias("row"),
+        F.struct(*columns).alias("row"),
         F.struct("source").alias("stream"),
         word_count().alias("size"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),

@@ -27,9 +27,7 @@ from tracklake.sources.tables import spread
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the curriculum takes, in the order of first use."""
     documents = read_table(spark, data_dir, "documents")
-    placed = place_documents(
-        documents.select("doc_id", "text", "source"), recipe.curriculum(documents)
-    )
+    placed = place_documents(documents, recipe.curriculum(documents), columns=["doc_id"])
     report = placed.select(
         "row.doc_id",
         "size",
