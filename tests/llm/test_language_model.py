@@ -66,11 +66,12 @@ def test_windows_score_each_token_once_with_its_context(spark, overlap):
 
     def token_by_token(ids):
         inputs = vocabulary.input_of[[corpus.end_id, *ids]]
+        shares = model.shares.log_probabilities(np.append(corpus.end_id, ids[:-1]), ids)
         for place, token in enumerate(ids):
             first = max(place - overlap, 0) // (16 - overlap) * (16 - overlap)
             window = np.resize(inputs[first : place + 1], (1, 16))
             scores = network.log_probabilities(window, np.full((1, 16), vocabulary.class_of[token]))
-            yield (scores[0, place - first] + vocabulary.log_share[token]) / math.log(10)
+            yield (scores[0, place - first] + shares[place]) / math.log(10)
 
     packed = rows_of(corpus.rows, "doc.doc_id", "ids")
     expected = {doc_id: sum(token_by_token(np.frombuffer(ids, "u2"))) for doc_id, ids in packed}
@@ -78,6 +79,23 @@ def test_windows_score_each_token_once_with_its_context(spark, overlap):
     assert found == pytest.approx(expected, rel=1e-5)
 
 
+def test_a_class_is_shared_out_completely_and_by_what_went_before(spark):
+    # With so few inputs and classes, most tokens share both with others.
+    texts = ["red wine green tea " * 200, prose(300, "filler"), "many other words appear once"]
+    corpus = tokenized(spark, numbered(texts))
+    model = train_language_model(corpus, Shape(inputs=20, classes=2), rounds=1)
+    first_text = dict(rows_of(corpus.rows, "doc.doc_id", "ids"))[0]
+    red, wine, green, tea = np.frombuffer(first_text, "u2")[:4]
+    ids, unseen = np.arange(corpus.end_id + 1), 40_000
+    after = {
+        previous: np.exp(model.shares.log_probabilities(np.full_like(ids, previous), ids))
+        for previous in (red, green, unseen, corpus.end_id)
+    }
+    for shares in after.values():
+        assert np.bincount(model.vocabulary.class_of, shares) == pytest.approx([1, 1], rel=1e-5)
+    assert min(after[red][wine], after[green][tea]) > 0.99
+
+
 def test_the_model_learns_what_only_attention_can_see(spark):
     # The last word depends on the first, three positions back.
     fitting = ["cat of the milk", "dog of the bone"]
@@ -123,3 +141,9 @@ def test_the_job_learns_from_nine_tenths_and_generalises(spark, sample_dir):
     totals = report.groupby("held_out")[["score", "n_subwords"]].sum()
     seen, unseen = totals.score / totals.n_subwords
     assert unseen > -2.3 and unseen == pytest.approx(seen, rel=0.1)
+
+
+def test_held_out_text_is_likelier_than_under_word_counts(spark, samples):
+    report = queries.language_model_scores(spark, str(samples / "sf0.1")).where("held_out")
+    score, base_score = report.agg(F.sum("score"), F.sum("base_score")).first()
+    assert score > 0.97 * base_score

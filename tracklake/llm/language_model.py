@@ -2,7 +2,7 @@
 
 A softmax over a whole vocabulary would cost a thousand times more than the rest of the network, so
 the output is factored (Goodman, 2001): the network predicts the class of the next token, and the
-token's share of its class comes from the corpus counts.
+token's share of its class comes from corpus counts (:mod:`~tracklake.llm.token_classes`).
 
 Every training token is learned from. The corpus is dealt into rounds; in each, replicas of the
 network train side by side on their own texts and are then averaged (McDonald, Hall and Mann, 2010).
@@ -26,10 +26,9 @@ from tracklake.llm.optimize import Adam
 from tracklake.llm.ragged import offsets_of, owners_of, ranges
 from tracklake.llm.subwords import read_definition, shared_encoder, vocabulary_size
 from tracklake.llm.tasks import Batches, blocks, map_batches
+from tracklake.llm.token_classes import ClassShares, Vocabulary
 from tracklake.sources.scratch import materialize
 
-# Tokens are put into classes by which of these many kinds of token they tend to follow.
-_CONTEXT_KINDS = 61
 _POSITIONS_PER_BATCH = 2048
 _REPLICAS_PER_SUM = 16
 _REPLICA = "replica int, tokens long, weighted binary"
@@ -45,23 +44,11 @@ class TokenizedCorpus(NamedTuple):
         return self._replace(rows=self.rows.where(condition))
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """For every id: the network input, the class, and the log of its share of that class."""
-
-    input_of: np.ndarray
-    class_of: np.ndarray
-    log_share: np.ndarray
-
-    @property
-    def end_id(self) -> int:
-        return len(self.class_of) - 1
-
-
 @dataclass(frozen=True)
 class LanguageModel:
     shape: Shape
     vocabulary: Vocabulary
+    shares: ClassShares
     parameters: np.ndarray
 
 
@@ -88,8 +75,9 @@ def train_language_model(
 
     Without any text the model keeps its random start, which is still a proper distribution.
     """
-    vocabulary = _fit_vocabulary(corpus, shape)
-    model = LanguageModel(shape, vocabulary, AttentionNetwork.initial_parameters(shape, seed))
+    pairs = _pair_counts(corpus)
+    vocabulary = Vocabulary.fit(pairs, corpus.end_id, shape)
+    parameters = AttentionNetwork.initial_parameters(shape, seed)
     tokens = corpus.rows.agg(F.sum("n_subwords")).first()[0] or 0
     replicas = math.ceil(tokens / rounds / tokens_per_replica)
     steps = epochs * rounds if tokens else 0
@@ -102,9 +90,9 @@ def train_language_model(
             .sortWithinPartitions("draw")
         )
         rate = learning_rate * (1 - step / steps)
-        trained = map_batches(dealt, _train_replica, _REPLICA, model, rate)
-        model = LanguageModel(shape, vocabulary, _average(trained, replicas, model.parameters))
-    return model
+        trained = map_batches(dealt, _train_replica, _REPLICA, shape, vocabulary, parameters, rate)
+        parameters = _average(trained, replicas, parameters)
+    return LanguageModel(shape, vocabulary, ClassShares.fit(pairs, vocabulary, shape), parameters)
 
 
 def score_texts(corpus: TokenizedCorpus, model: LanguageModel, overlap: int = 4) -> DataFrame:
@@ -128,90 +116,74 @@ def _encode(batches: Batches, definition: str, end_id: int) -> Batches:
         )
 
 
-def _unpack(block: pa.RecordBatch, end_id: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+class _Tokens(NamedTuple):
     """A block's ids, the id before each, and each text's length. An end precedes every text."""
-    kind = np.min_scalar_type(end_id)
-    ids = np.frombuffer(b"".join(block["ids"].to_pylist()), kind).astype(np.int64)
-    return ids, np.roll(ids, 1), pc.binary_length(block["ids"]).to_numpy() // kind.itemsize
 
+    ids: np.ndarray
+    previous: np.ndarray
+    lengths: np.ndarray
 
-def _count_contexts(batches: Batches, end_id: int) -> Batches:
-    counts = np.zeros((end_id + 1) * _CONTEXT_KINDS, np.int64)
-    for block in blocks(batches, "ids"):
-        ids, previous, _ = _unpack(block, end_id)
-        np.add.at(counts, ids * _CONTEXT_KINDS + previous % _CONTEXT_KINDS, 1)
-    cells = np.flatnonzero(counts)
-    yield pa.record_batch({"cell": cells, "count": counts[cells]})
 
+def _unpack(block: pa.RecordBatch, end_id: int) -> _Tokens:
+    ids = np.frombuffer(b"".join(block["ids"].to_pylist()), np.min_scalar_type(end_id))
+    return _Tokens(ids, np.roll(ids, 1), pc.binary_length(block["ids"]).to_numpy() // ids.itemsize)
 
-def _fit_vocabulary(corpus: TokenizedCorpus, shape: Shape) -> Vocabulary:
-    """Cluster tokens by what they follow, from counts over the whole corpus.
 
-    The most frequent tokens get an input of their own, and the rest share that of their class. The
-    table of counts is bounded by the size of the vocabulary.
-    """
-    ids = corpus.rows.select("ids")
-    partial = map_batches(ids, _count_contexts, "cell long, count long", corpus.end_id)
-    cells = partial.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.zeros((corpus.end_id + 1, _CONTEXT_KINDS))
-    counts.ravel()[cells["cell"].to_numpy()] = cells["count"].to_numpy()
-    frequency = counts.sum(axis=1) + 0.1
-    by_frequency = np.argsort(-frequency, kind="stable")
-
-    class_of = np.argsort(by_frequency) % shape.classes
-    for _ in range(12):
-        profiles = np.eye(shape.classes)[class_of].T @ counts + 0.1
-        profiles /= profiles.sum(axis=1, keepdims=True)
-        class_of = (counts @ np.log(profiles).T).argmax(axis=1)
-        # The commonest tokens stay apart, so the network can tell them apart and no class is empty.
-        class_of[by_frequency[: shape.classes]] = np.arange(shape.classes)
-
-    own = by_frequency[: shape.inputs - shape.classes]
-    input_of = class_of.copy()
-    input_of[own] = shape.classes + np.arange(len(own))
-    log_share = np.log(frequency / np.bincount(class_of, frequency)[class_of])
-    return Vocabulary(input_of, class_of, log_share)
+def _pair_counts(corpus: TokenizedCorpus) -> DataFrame:
+    """How often each ``token`` follows each ``previous`` one, in the whole corpus."""
+    schema = "previous long, token long, count long"
+    partial = map_batches(corpus.rows.select("ids"), _count_pairs, schema, corpus.end_id)
+    return materialize(partial.groupBy("previous", "token").agg(F.sum("count").alias("count")))
+
+
+def _count_pairs(batches: Batches, end_id: int) -> Batches:
+    size = end_id + 1
+    for block in blocks(batches, "ids", size=8 * 1024 * 1024):
+        ids, previous, _ = _unpack(block, end_id)
+        pairs = previous.astype(np.min_scalar_type(size * size)) * size + ids
+        pairs, counts = np.unique(pairs, return_counts=True)
+        previous, ids = np.divmod(pairs.astype(np.int64), size)
+        yield pa.record_batch({"previous": previous, "token": ids, "count": counts})
 
 
 class _Windows(NamedTuple):
-    """A batch of windows: the text of each, and every position's input, target and use."""
+    """A batch of windows: the text of each, and every position's input, next class and use."""
 
     text: np.ndarray
     inputs: np.ndarray
-    targets: np.ndarray
+    classes: np.ndarray
     counted: np.ndarray
 
 
 def _windows(
-    block: pa.RecordBatch, model: LanguageModel, overlap: int, shuffled: bool
+    tokens: _Tokens, vocabulary: Vocabulary, context: int, overlap: int, shuffled: bool
 ) -> Iterator[_Windows]:
-    ids, previous, lengths = _unpack(block, model.vocabulary.end_id)
-    inputs, offsets = model.vocabulary.input_of[previous], offsets_of(lengths)
-    steps, stride = np.arange(model.shape.context), model.shape.context - overlap
+    ids, previous, lengths = tokens
+    inputs, classes = vocabulary.input_of.take(previous), vocabulary.class_of.take(ids)
+    offsets, steps, stride = offsets_of(lengths), np.arange(context), context - overlap
     per_text = np.maximum(-((overlap - lengths) // stride), 1)
     texts, numbers = owners_of(per_text), ranges(0, per_text)
     order = np.random.default_rng(0).permutation(len(texts)) if shuffled else np.arange(len(texts))
-    for batch in np.array_split(order, math.ceil(len(order) * len(steps) / _POSITIONS_PER_BATCH)):
+    for batch in np.array_split(order, math.ceil(len(order) * context / _POSITIONS_PER_BATCH)):
         text, number = texts[batch, None], numbers[batch, None]
         places = offsets[text] + number * stride + steps
-        # Positions past the end of a text hold other ids, which the causal mask keeps from
-        # mattering.
         counted = (places < offsets[text + 1]) & ((steps >= overlap) | (number == 0))
-        yield _Windows(
-            text[:, 0], inputs.take(places, mode="clip"), ids.take(places, mode="clip"), counted
-        )
+        # Positions past a text's end hold other ids, which the causal mask keeps from mattering.
+        places = np.minimum(places, len(ids) - 1)
+        yield _Windows(text[:, 0], inputs.take(places), classes.take(places), counted)
 
 
-def _train_replica(batches: Batches, model: LanguageModel, rate: float) -> Batches:
+def _train_replica(
+    batches: Batches, shape: Shape, vocabulary: Vocabulary, parameters: np.ndarray, rate: float
+) -> Batches:
     """The parameters after one pass over a partition, times the number of its tokens."""
-    network = AttentionNetwork(model.shape, model.parameters.copy())
+    network = AttentionNetwork(shape, parameters.copy())
     optimizer, tokens = Adam(network.parameters), 0
     for block in blocks(batches, "ids"):
-        replica = block["replica"][:1]
-        for batch in _windows(block, model, overlap=0, shuffled=True):
-            classes = model.vocabulary.class_of[batch.targets]
-            optimizer.step(network.gradient(batch.inputs, classes, batch.counted), rate)
-            tokens += np.count_nonzero(batch.counted)
+        replica, texts = block["replica"][:1], _unpack(block, vocabulary.end_id)
+        for batch in _windows(texts, vocabulary, shape.context, overlap=0, shuffled=True):
+            optimizer.step(network.gradient(batch.inputs, batch.classes, batch.counted), rate)
+        tokens += len(texts.ids)
     if tokens:
         weighted = (tokens * network.parameters.astype(np.float64)).tobytes()
         yield pa.record_batch({"replica": replica, "tokens": [tokens], "weighted": [weighted]})
@@ -244,11 +216,12 @@ def _average(trained: DataFrame, replicas: int, otherwise: np.ndarray) -> np.nda
 def _score(batches: Batches, model: LanguageModel, overlap: int) -> Batches:
     network, vocabulary = AttentionNetwork(model.shape, model.parameters), model.vocabulary
     for block in blocks(batches, "ids"):
-        scores = np.zeros(len(block))
-        for batch in _windows(block, model, overlap, shuffled=False):
-            of_class = network.log_probabilities(batch.inputs, vocabulary.class_of[batch.targets])
-            of_token = of_class + vocabulary.log_share[batch.targets]
-            np.add.at(scores, batch.text, np.einsum("ij,ij->i", of_token, batch.counted))
+        texts = _unpack(block, vocabulary.end_id)
+        within_class = model.shares.log_probabilities(texts.previous, texts.ids)
+        scores = np.add.reduceat(within_class, offsets_of(texts.lengths)[:-1])
+        for batch in _windows(texts, vocabulary, model.shape.context, overlap, shuffled=False):
+            of_class = np.float64(network.log_probabilities(batch.inputs, batch.classes))
+            np.add.at(scores, batch.text, np.einsum("ij,ij->i", of_class, batch.counted))
         yield pa.record_batch(
             {"doc": block["doc"], "n_subwords": block["n_subwords"], "score": scores / np.log(10)}
         )
