@@ -37,6 +37,8 @@ class _Activations(NamedTuple):
     values: np.ndarray
     attention: np.ndarray
     hidden: np.ndarray
+    # What the soft sign divided by. Its inverse square is the slope.
+    damping: np.ndarray
     # Unnormalised probabilities, with a row per class and a column per position.
     odds: np.ndarray
 
@@ -48,6 +50,8 @@ class AttentionNetwork:
         self.shape = shape
         self.parameters = parameters
         self._weights = _split(shape, parameters)
+        self._gradient = np.zeros_like(parameters)
+        self._slopes = _split(shape, self._gradient)
         self._causal = np.tri(shape.context, dtype=parameters.dtype)
         self._all_ones = np.ones_like(self._causal)
         self._embedding_cells = np.arange(shape.inputs * shape.width).reshape(shape.inputs, -1)
@@ -65,16 +69,21 @@ class AttentionNetwork:
         return parameters
 
     def log_probabilities(self, windows: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """The natural log probability of ``classes``, given ``windows`` up to the same position."""
-        odds = self._forward(windows).odds
+        """The natural log probability of ``classes``, given ``windows`` up to the same position.
+
+        ``classes`` may cover only the last positions. The others then serve as context alone.
+        """
+        odds = self._forward(windows, first=windows.shape[1] - classes.shape[1]).odds
         chosen = odds.take(_cells(classes))
-        return np.log(chosen / odds.sum(axis=0)).reshape(windows.shape)
+        return np.log(chosen / odds.sum(axis=0)).reshape(classes.shape)
 
     def gradient(self, windows: np.ndarray, classes: np.ndarray, counted: np.ndarray) -> np.ndarray:
-        """The gradient of the mean negative log probability at the positions ``counted``."""
+        """The gradient of the mean negative log probability at the positions ``counted``.
+
+        The next call overwrites it.
+        """
         weights, seen = self._weights, self._forward(windows)
-        gradient = np.zeros_like(self.parameters)
-        by = _split(self.shape, gradient)
+        gradient, by = self._gradient, self._slopes
         stacked = (*windows.shape, self.shape.width)
 
         share = (counted.ravel() / np.count_nonzero(counted)).astype(gradient.dtype)
@@ -85,7 +94,7 @@ class AttentionNetwork:
         by.output_bias[:, 0] = by_logit @ np.ones_like(share)
 
         by_sum = by_logit.T @ weights.output
-        by_sum *= 1 - np.square(seen.hidden, out=seen.hidden)
+        by_sum /= np.square(seen.damping, out=seen.damping)
         by_value = (seen.attention.mT @ by_sum.reshape(stacked)).reshape(by_sum.shape)
         by_score = by_sum.reshape(stacked) @ seen.values.reshape(stacked).mT.copy()
         by_score -= self._row_sums(by_score * seen.attention)
@@ -98,28 +107,35 @@ class AttentionNetwork:
         by_sum += (by_score.mT @ seen.queries.reshape(stacked)).reshape(by_sum.shape)
         by_sum += by_value @ weights.value.T.copy()
         by_sum += by_query @ weights.query_key.T.copy()
+        by.embedding.fill(0)
         cells = self._embedding_cells.take(windows.ravel(), axis=0)
         np.add.at(by.embedding.ravel(), cells.ravel(), by_sum.ravel())
         return gradient
 
-    def _forward(self, windows: np.ndarray) -> _Activations:
-        weights, stacked = self._weights, (*windows.shape, self.shape.width)
+    def _forward(self, windows: np.ndarray, first: int = 0) -> _Activations:
+        """Predict at the positions from ``first`` on."""
+        weights, width = self._weights, self.shape.width
+        stacked = (len(windows), -1, width)
         embedded = weights.embedding.take(windows.ravel(), axis=0)
-        queries, values = embedded @ weights.query_key, embedded @ weights.value
+        asking = embedded.reshape(stacked)[:, first:].reshape(-1, width)
+        queries, values = asking @ weights.query_key, embedded @ weights.value
 
         # Small products run faster with a copy of a transposed right factor than with a view.
         attention = queries.reshape(stacked) @ embedded.reshape(stacked).mT.copy()
-        attention += weights.position_bias
+        attention += weights.position_bias[first:]
         np.exp(attention.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=attention), out=attention)
-        attention *= self._causal
+        attention *= self._causal[first:]
         attention /= self._row_sums(attention)
 
-        hidden = (attention @ values.reshape(stacked)).reshape(embedded.shape)
-        hidden += embedded
-        np.tanh(hidden, out=hidden)
+        hidden = (attention @ values.reshape(stacked)).reshape(asking.shape)
+        hidden += asking
+        damping = np.abs(hidden)
+        damping += 1
+        hidden /= damping
         odds = weights.output @ hidden.T
         odds += weights.output_bias
-        return _Activations(embedded, queries, values, attention, hidden, np.exp(odds, out=odds))
+        np.exp(odds, out=odds)
+        return _Activations(embedded, queries, values, attention, hidden, damping, odds)
 
     def _row_sums(self, squares: np.ndarray) -> np.ndarray:
         """Each row's sum in all its cells. On short rows a product is far faster than ``sum``."""

@@ -147,7 +147,10 @@ def _count_pairs(batches: Batches, end_id: int) -> Batches:
 
 
 class _Windows(NamedTuple):
-    """A batch of windows: the text of each, and every position's input, next class and use."""
+    """A batch of windows, with the text and the inputs of each.
+
+    ``classes`` are those to predict after the overlap, and ``counted`` unless the text has ended.
+    """
 
     text: np.ndarray
     inputs: np.ndarray
@@ -160,17 +163,22 @@ def _windows(
 ) -> Iterator[_Windows]:
     ids, previous, lengths = tokens
     inputs, classes = vocabulary.input_of.take(previous), vocabulary.class_of.take(ids)
-    offsets, steps, stride = offsets_of(lengths), np.arange(context), context - overlap
+    offsets, stride = offsets_of(lengths), context - overlap
     per_text = np.maximum(-((overlap - lengths) // stride), 1)
     texts, numbers = owners_of(per_text), ranges(0, per_text)
+    starts, ends = offsets[texts] + numbers * stride, offsets[texts + 1]
     order = np.random.default_rng(0).permutation(len(texts)) if shuffled else np.arange(len(texts))
-    for batch in np.array_split(order, math.ceil(len(order) * context / _POSITIONS_PER_BATCH)):
-        text, number = texts[batch, None], numbers[batch, None]
-        places = offsets[text] + number * stride + steps
-        counted = (places < offsets[text + 1]) & ((steps >= overlap) | (number == 0))
-        # Positions past a text's end hold other ids, which the causal mask keeps from mattering.
-        places = np.minimum(places, len(ids) - 1)
-        yield _Windows(text[:, 0], inputs.take(places), classes.take(places), counted)
+    # A text's first window overlaps with nothing.
+    overlaps = np.where(numbers[order] > 0, overlap, 0)
+    for first in np.unique(overlaps):
+        alike = order[overlaps == first]
+        for batch in np.array_split(alike, math.ceil(len(alike) * context / _POSITIONS_PER_BATCH)):
+            places = starts[batch, None] + np.arange(context)
+            counted = places[:, first:] < ends[batch, None]
+            # Past a text's end lie other ids, which the causal mask keeps from mattering.
+            places = np.minimum(places, len(ids) - 1)
+            wanted = classes.take(places[:, first:])
+            yield _Windows(texts[batch], inputs.take(places), wanted, counted)
 
 
 def _train_replica(

@@ -49,7 +49,7 @@ class Vocabulary:
             profiles = np.eye(shape.classes)[class_of].T @ counts + _PSEUDO_COUNT
             profiles /= profiles.sum(axis=1, keepdims=True)
             class_of = (counts @ np.log(profiles).T).argmax(axis=1)
-            # The commonest tokens stay apart, so the network tells them apart and no class is empty.
+            # The commonest tokens stay apart, which also leaves no class empty.
             class_of[by_frequency[: shape.classes]] = np.arange(shape.classes)
 
         own = by_frequency[: shape.inputs - shape.classes]
