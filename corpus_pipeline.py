@@ -70,7 +70,10 @@ def _stored_order(docs: DataFrame) -> Column:
         origin = docs.metadataColumn("_metadata")
     except AnalysisException:
         return identity()
-    return F.struct(origin["file_name"], origin["row_index"])
+    # A name holds the numbers of its task and of the task's file. Both can outgrow their padding.
+    name = origin["file_name"]
+    task = F.regexp_extract(name, r"^part-(\d+)", 1).try_cast("long")
+    return F.struct(task, F.length(name), name, origin["row_index"])
 
 
 if __name__ == "__main__":
