@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,3 +60,12 @@ def test_odd_and_empty_corpora_run_through(spark, tmp_path, rows):
 def test_rows_from_no_file_are_sharded_by_id(spark):
     sharded = corpus_pipeline.cut_into_shards(spark, documents(spark, CLEAN[::-1]), "")
     assert rows_of(sharded.orderBy("shard", "slot"), "doc_id") == [(n,) for n in range(90)]
+
+
+def test_the_order_holds_when_file_numbers_outgrow_their_padding(spark, tmp_path):
+    files = [(20_000, 0), (99_999, 999), (99_999, 1_000), (100_000, 0)]
+    for place, (task, file) in enumerate(files):
+        rows = pa.table({"doc_id": [-2 * place, -2 * place - 1], "text": ["a", "b"]})
+        pq.write_table(rows, tmp_path / f"part-{task:05}-job-c{file:03}.parquet")
+    sharded = corpus_pipeline.cut_into_shards(spark, spark.read.parquet(str(tmp_path)), "")
+    assert rows_of(sharded.orderBy("shard", "slot"), "doc_id") == [(-n,) for n in range(8)]
