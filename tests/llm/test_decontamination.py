@@ -42,6 +42,14 @@ def test_items_at_the_threshold_are_found_in_texts_of_every_size(spark, monkeypa
     assert_same_rows(leaks_in(spark, texts, items), [(n, n, 0.75) for n in range(60)])
 
 
+def test_items_that_share_a_stock_phrase_are_verified_in_batches(spark):
+    items = [f"which of the following is {prose(15, f'item {n}')}" for n in range(40)]
+    texts = [" ".join(items[::2]), f"{prose(200, 0)} which of the following is {prose(200, 1)}"]
+    table, tests = documents(spark, numbered(texts)), benchmark(spark, enumerate(items))
+    found = rows_of(find_leaks(table, tests, batch_shingles=50), "doc.doc_id", "item_id")
+    assert_same_rows(found, [(0, n) for n in range(0, 40, 2)])
+
+
 def test_an_item_shorter_than_a_shingle_only_matches_itself(spark):
     texts = ["Yes, sir!", "yes sir he said at last", "", None]
     found = leaks_in(spark, texts, ["yes sir", "", None])

@@ -34,6 +34,7 @@ def find_leaks(
     shingle_words: int = 5,
     threshold: float = 0.75,
     miss_rate: float = 1e-9,
+    batch_shingles: int = 1 << 18,
 ) -> DataFrame:
     """The pairs of a ``doc`` and an ``item_id`` whose ``containment`` reaches ``threshold``.
 
@@ -41,6 +42,9 @@ def find_leaks(
     at the threshold is overlooked with a probability of about ``miss_rate`` at most. A text with
     fewer words than a shingle is one shingle, so such an item only matches a document of just those
     words. A text that is null or has no words matches nothing. Repeated rows count once.
+
+    A stock phrase can make every item a candidate for one document. They are verified in batches of
+    about ``batch_shingles``, which bounds a row's size and never changes the result.
     """
     items = materialize(
         _with_words(benchmark.select("item_id", "text").distinct(), F.col("item_id"))
@@ -48,8 +52,9 @@ def find_leaks(
         .select("item_id", F.array_distinct(_shingles(shingle_words)).alias("shingles"))
         .withColumn("item", F.xxhash64("item_id", "shingles"))
     )
-    fewest = items.agg(F.min(F.size("shingles"))).first()[0] or 1
-    spare_bits = _spare_bits(math.ceil(threshold * fewest), threshold, miss_rate)
+    fewest, total = items.agg(F.min(F.size("shingles")), F.sum(F.size("shingles"))).first()
+    spare_bits = _spare_bits(math.ceil(threshold * (fewest or 1)), threshold, miss_rate)
+    items = items.withColumn("batch", F.pmod("item", math.ceil((total or 1) / batch_shingles)))
 
     partition = F.explode(F.sequence(F.lit(0), F.lit(_PARTITIONS - 1))).alias("partition")
     item_sets = items.select("item", "shingles", partition).where(
@@ -129,7 +134,7 @@ def _bin_minima(sets: DataFrame, key: str, spare_bits: int) -> DataFrame:
 def _containments(
     documents: DataFrame, items: DataFrame, candidates: DataFrame, shingle_words: int
 ) -> DataFrame:
-    """The exact containment of each candidate pair. A document is shingled only once."""
+    """The exact containment of each candidate pair. A document is shingled once per batch."""
 
     def spelled(shingles: Column) -> Column:
         """Spark intersects arrays of strings by hashing, but arrays of structs pair by pair."""
@@ -140,7 +145,7 @@ def _containments(
 
     suspected = (
         lookup(candidates, items, "item")
-        .groupBy("doc")
+        .groupBy("doc", "batch")
         .agg(F.collect_list(F.struct("item_id", spelled(F.col("shingles")))).alias("items"))
     )
     texts = only_listed(documents, candidates).select(identity(), whole_text()).distinct()
