@@ -40,8 +40,7 @@ def quality_model(spark: SparkSession, data_dir: str) -> OrdinalModel:
 def curriculum(documents: DataFrame) -> DataFrame:
     """A schedule that starts with all sources alike and drifts steadily towards the favoured ones.
 
-    Over the whole of training, the sources in order of their names, null last, weigh 1, 2, 3, 1,
-    ...
+    Over the whole of training the sources weigh 1, 2, 3, 1 and so on, by name and with null last.
     """
     sources = documents.select("source").distinct()
     ranked = number_rows(sources, [F.asc_nulls_last("source")], "rank")

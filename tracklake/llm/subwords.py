@@ -17,8 +17,7 @@ _SLOT_BITS = 22
 _CACHED_IDS = 12 << 20
 _WORDS_PER_CALL = 32
 
-# A tokenizer that encodes this text as it does the text's words one by one is taken to always do
-# so.
+# A tokenizer that encodes this text as it does its words one by one is taken to always do so.
 _PROBE = " It's  a\tprobe,\n\n1 2 - - of\x0b\x0cwhite\r\nspace. "
 
 
