@@ -56,6 +56,19 @@ def test_a_position_sees_the_earlier_inputs_and_no_later_one(network):
     assert np.isclose(first, second, rtol=1e-12).tolist() == [True, True, False, False, False]
 
 
+def test_predicting_only_the_last_positions_changes_nothing(network):
+    random = np.random.default_rng(2)
+    windows, classes = random.integers(7, size=(6, 5)), random.integers(3, size=(6, 5))
+    everywhere = network.log_probabilities(windows, classes)
+    assert network.log_probabilities(windows, classes[:, 2:]) == pytest.approx(everywhere[:, 2:])
+
+
+def test_a_gradient_keeps_nothing_of_the_one_before(network):
+    windows, counted = np.arange(10).reshape(2, 5) % 7, np.ones((2, 5), bool)
+    first = network.gradient(windows, windows % 3, counted).copy()
+    assert np.array_equal(network.gradient(windows, windows % 3, counted), first)
+
+
 @pytest.mark.parametrize("overlap", [0, 4, 15])
 def test_windows_score_each_token_once_with_its_context(spark, overlap):
     texts = [None, *("a " * words for words in (14, 15, 16, 27, 28)), prose(40, 1)]

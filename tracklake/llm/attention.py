@@ -37,8 +37,6 @@ class _Activations(NamedTuple):
     values: np.ndarray
     attention: np.ndarray
     hidden: np.ndarray
-    # What the soft sign divided by. Its inverse square is the slope.
-    damping: np.ndarray
     # Unnormalised probabilities, with a row per class and a column per position.
     odds: np.ndarray
 
@@ -94,7 +92,7 @@ class AttentionNetwork:
         by.output_bias[:, 0] = by_logit @ np.ones_like(share)
 
         by_sum = by_logit.T @ weights.output
-        by_sum /= np.square(seen.damping, out=seen.damping)
+        by_sum *= np.abs(seen.hidden, out=seen.hidden) < 1
         by_value = (seen.attention.mT @ by_sum.reshape(stacked)).reshape(by_sum.shape)
         by_score = by_sum.reshape(stacked) @ seen.values.reshape(stacked).mT.copy()
         by_score -= self._row_sums(by_score * seen.attention)
@@ -102,11 +100,11 @@ class AttentionNetwork:
         by_query = (by_score @ seen.embedded.reshape(stacked)).reshape(by_sum.shape)
         by.position_bias[:] = by_score.sum(axis=0)
         by.value[:] = seen.embedded.T @ by_value
-        by.query_key[:] = seen.embedded.T @ by_query
+        by.query_key[:] = seen.embedded.T @ by_query / self.shape.width
 
         by_sum += (by_score.mT @ seen.queries.reshape(stacked)).reshape(by_sum.shape)
         by_sum += by_value @ weights.value.T.copy()
-        by_sum += by_query @ weights.query_key.T.copy()
+        by_sum += by_query @ (weights.query_key / self.shape.width).T.copy()
         by.embedding.fill(0)
         cells = self._embedding_cells.take(windows.ravel(), axis=0)
         np.add.at(by.embedding.ravel(), cells.ravel(), by_sum.ravel())
@@ -118,7 +116,8 @@ class AttentionNetwork:
         stacked = (len(windows), -1, width)
         embedded = weights.embedding.take(windows.ravel(), axis=0)
         asking = embedded.reshape(stacked)[:, first:].reshape(-1, width)
-        queries, values = asking @ weights.query_key, embedded @ weights.value
+        # Unscaled, a few steps would fix the attention before it has found what to look at.
+        queries, values = asking @ (weights.query_key / width), embedded @ weights.value
 
         # Small products run faster with a copy of a transposed right factor than with a view.
         attention = queries.reshape(stacked) @ embedded.reshape(stacked).mT.copy()
@@ -129,13 +128,10 @@ class AttentionNetwork:
 
         hidden = (attention @ values.reshape(stacked)).reshape(asking.shape)
         hidden += asking
-        damping = np.abs(hidden)
-        damping += 1
-        hidden /= damping
+        hidden.clip(-1, 1, out=hidden)
         odds = weights.output @ hidden.T
         odds += weights.output_bias
-        np.exp(odds, out=odds)
-        return _Activations(embedded, queries, values, attention, hidden, damping, odds)
+        return _Activations(embedded, queries, values, attention, hidden, np.exp(odds, out=odds))
 
     def _row_sums(self, squares: np.ndarray) -> np.ndarray:
         """Each row's sum in all its cells. On short rows a product is far faster than ``sum``."""

@@ -228,7 +228,7 @@ def _score(batches: Batches, model: LanguageModel, overlap: int) -> Batches:
         within_class = model.shares.log_probabilities(texts.previous, texts.ids)
         scores = np.add.reduceat(within_class, offsets_of(texts.lengths)[:-1])
         for batch in _windows(texts, vocabulary, model.shape.context, overlap, shuffled=False):
-            of_class = np.float64(network.log_probabilities(batch.inputs, batch.classes))
+            of_class = network.log_probabilities(batch.inputs, batch.classes).astype(np.float64)
             np.add.at(scores, batch.text, np.einsum("ij,ij->i", of_class, batch.counted))
         yield pa.record_batch(
             {"doc": block["doc"], "n_subwords": block["n_subwords"], "score": scores / np.log(10)}
