@@ -1,6 +1,7 @@
 """The block-max index against brute force, and toxicity scores by held-out accuracy."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -72,6 +73,22 @@ def test_abuse_is_found_anywhere_with_exact_cosines_as_evidence(spark):
     assert_same_rows([(row.doc_id, row.examples) for row in odd], clean)
 
 
+def test_abuse_is_found_in_a_language_with_few_toxic_labels(spark):
+    # Both languages and their insults are made up for this test.
+    insults = {"w": "grr", "z": "bah"}
+
+    def text(language, toxic, seed):
+        return f"{prose(20, seed, vocabulary=8).replace('w', language)} {insults[language] * toxic}"
+
+    known = [("w", 1)] * 40 + [("w", 0)] * 160 + [("z", 1)] * 3 + [("z", 0)] * 20
+    new = [(language, toxic) for language in insults for toxic in (0, 1)] * 5
+    table = documents(spark, numbered(text(*kind, n) for n, kind in enumerate(known + new)))
+    marks = labels(spark, [(n, toxic) for n, (_, toxic) in enumerate(known)])
+    scores = dict(rows_of(score_toxicity(table, marks), "doc_id", "score"))
+    flagged = Counter(kind for n, kind in enumerate(new, len(known)) if scores[n] >= 0.5)
+    assert flagged == {("w", 1): 5, ("z", 1): 5}
+
+
 def test_an_everyday_word_that_merely_leans_toxic_is_no_term(spark):
     # "the" is in every toxic text and in half of the clean ones.
     known = numbered(["the grr", "the w1", "w2 w3"][n % 3] + f" n{n}" for n in range(300))

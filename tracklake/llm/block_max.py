@@ -23,6 +23,7 @@ class BlockMaxIndex:
         heaviest[matrix.rows[by_weight]] = matrix.columns[by_weight]
         self._row_at = np.argsort(heaviest, kind="stable")
         self._blocks = -(-matrix.shape[0] // _BLOCK_ROWS)
+        self._least_rows = np.minimum.reduceat(self._row_at, np.arange(self._blocks) * _BLOCK_ROWS)
 
         places = np.argsort(self._row_at)[matrix.rows]
         order = np.lexsort((places, matrix.columns))
@@ -44,7 +45,7 @@ class BlockMaxIndex:
         runs, factors = ranges(self._term_runs[terms], counts), np.repeat(weights, counts)
         blocks = self._run_blocks[runs]
         bounds = np.bincount(blocks, factors * self._run_maxima[runs], self._blocks)
-        waiting = np.argsort(-bounds)[: np.count_nonzero(bounds)]
+        waiting = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
 
         rows, scores, count = np.zeros(0, np.int64), np.zeros(0), _FIRST_BLOCKS
         while len(waiting):
@@ -54,7 +55,12 @@ class BlockMaxIndex:
             if len(scores) >= k:
                 least = np.partition(scores, -k)[-k]
                 rows, scores = rows[scores >= least], scores[scores >= least]
+                best = np.lexsort((rows, -scores))[:k]
+                rows, scores = rows[best], scores[best]
                 waiting = waiting[bounds[waiting] >= least]
+                # A block that can only tie matters only if it has an earlier row.
+                earlier = self._least_rows[waiting] < rows[-1]
+                waiting = waiting[earlier | (bounds[waiting] > least)]
         best = np.lexsort((rows, -scores))[:k]
         return rows[best], scores[best]
 

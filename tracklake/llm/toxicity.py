@@ -5,6 +5,10 @@ topic. As is usual for nearest-neighbour text classification (Yang and Pedersen,
 therefore hold only the terms that the labels single out. A term is a word cut to a short stem. One
 more term grows with the text's length, so that a passing mention and a tirade point different ways.
 
+How strongly a term has to be tied to the label depends on the labels: the insults of a language
+with few of them stand out only weakly. So each example is voted on by the others under a range of
+cut-offs, and the one that predicts their labels best is taken.
+
 The examples are bounded, so each task searches its own copy of their index, and the corpus is never
 shuffled.
 """
@@ -34,6 +38,8 @@ _MIN_LIFT = 3
 _LEAST_DISTANCE = 0.01
 # Weight that votes "not toxic" in every ballot, so that an empty one has a result.
 _DOUBT = 0.5
+# Cut-offs whose losses over all examples differ by less than this many nats are equally good.
+_EQUAL_LOSS = 1.0
 
 _VECTOR = "terms array<long>, counts array<long>"
 _BALLOT = "vote double, examples array<long>, cosines array<double>"
@@ -45,35 +51,29 @@ def score_toxicity(
     k: int = 15,
     max_examples: int = 50_000,
     max_terms: int = 8_192,
-    min_association: float = 15.0,
 ) -> DataFrame:
     """For every row: ``doc_id``, a ``score`` that estimates the probability of being toxic, and as
     evidence the ids of its ``k`` nearest ``examples`` with their ``cosines``.
 
     ``labels`` has ``doc_id`` and ``toxic`` (1 or 0; null is ignored). At most ``max_examples``
-    labelled texts are indexed, on the ``max_terms`` terms whose likelihood-ratio statistic for
-    leaning toxic is greatest and at least ``min_association``. Document frequencies come from all
-    ``documents``. Neighbours vote by inverse distance; of equally near ones the lesser id wins.
+    labelled texts are indexed, on at most ``max_terms`` terms: those whose likelihood-ratio
+    statistic for leaning toxic reaches the cut-off that does best in leave-one-out ballots.
+    Document frequencies come from all ``documents``. Neighbours vote by inverse distance; of
+    equally near ones the lesser id wins.
 
     A text that is null or has no words has no neighbours, and gets the score of a ballot without
     toxic votes. With no labels at all, every score is 0.5.
     """
     marked = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("label"))
     examples = materialize(labelled_examples(documents, marked, max_examples))
-    terms = _select_terms(examples, max_terms, min_association)
+    terms, associations = _candidate_terms(examples, max_terms)
     texts = documents.select(doc_id(), text_bytes())
     vectors = materialize(map_batches(texts, _count_terms, f"doc_id long, {_VECTOR}", terms))
     labelled = "doc_id long, label boolean"
     examples = materialize(map_batches(examples, _count_terms, f"{labelled}, {_VECTOR}", terms))
 
-    table = examples.toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")])
     idf = _inverse_frequencies(vectors, len(terms) + 1)
-    index = BlockMaxIndex(_unit_vectors(table, idf))
-    panel = _Panel(index, idf, table["doc_id"].to_numpy(), table["label"].to_numpy(), k)
-
-    others = replace(panel, skips_own_id=True)
-    ballots = map_batches(examples, _vote, f"{labelled}, {_BALLOT}", others)
-    slope, intercept = _calibrate(ballots.select("vote", "label").toArrow())
+    panel, (slope, intercept) = _best_panel(examples, idf, associations, k)
     score = 1 / (1 + F.exp(-slope * F.col("vote") - intercept))
     voted = map_batches(vectors, _vote, f"doc_id long, {_BALLOT}", panel)
     return voted.select("doc_id", score.alias("score"), "examples", "cosines")
@@ -81,7 +81,10 @@ def score_toxicity(
 
 @dataclass(frozen=True)
 class _Panel:
-    """The indexed examples in order of their ``ids``, of which ``k`` vote on each text."""
+    """The indexed examples in order of their ``ids``, of which ``k`` vote on each text.
+
+    A term that is not in use has an ``idf`` of 0.
+    """
 
     index: BlockMaxIndex
     idf: np.ndarray
@@ -117,8 +120,8 @@ def _count_by_label(batches: Batches) -> Batches:
         )
 
 
-def _select_terms(examples: DataFrame, max_terms: int, min_association: float) -> np.ndarray:
-    """The hashes of the stems that lean toxic, by the G-test of presence against label."""
+def _candidate_terms(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the stems that lean toxic, and their G-statistics of presence against label."""
     sizes = examples.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
     all_toxic, all_clean = map(F.lit, sizes)
     toxic, clean = F.col("toxic"), F.col("clean")
@@ -133,11 +136,32 @@ def _select_terms(examples: DataFrame, max_terms: int, min_association: float) -
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
         .where(toxic * all_clean > _MIN_LIFT * clean * all_toxic)
         .withColumn("association", 2 * (apart - log_likelihood(all_toxic, all_clean)))
-        .where(F.col("association") >= min_association)
         .orderBy(F.desc("association"), "term")
         .limit(max_terms)
     )
-    return np.sort(selected.toArrow()["term"].to_numpy())
+    table = selected.toArrow().sort_by("term")
+    return table["term"].to_numpy(), table["association"].to_numpy()
+
+
+def _best_panel(
+    examples: DataFrame, idf: np.ndarray, associations: np.ndarray, k: int
+) -> tuple[_Panel, list[float]]:
+    """The panel under whose cut-off the examples predict each other best, and its calibration.
+
+    The cut-off is halved until it admits every stem. Of equally good ones the strictest wins.
+    """
+    table = examples.toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")])
+    ids, toxic = table["doc_id"].to_numpy(), table["label"].to_numpy()
+    _, levels = np.frexp(associations.clip(min=1))
+    schema, trials = f"doc_id long, label boolean, {_BALLOT}", []
+    for level in sorted(set(levels), reverse=True) or [0]:
+        in_use = idf * np.append(levels >= level, True)
+        panel = _Panel(BlockMaxIndex(_unit_vectors(table, in_use)), in_use, ids, toxic, k)
+        ballots = map_batches(examples, _vote, schema, replace(panel, skips_own_id=True))
+        line, loss = _calibrate(ballots.select("vote", "label").toArrow())
+        trials.append((loss, panel, line))
+    least = min(loss for loss, _, _ in trials)
+    return next((panel, line) for loss, panel, line in trials if loss < least + _EQUAL_LOSS)
 
 
 def _count_terms(batches: Batches, stems: np.ndarray) -> Batches:
@@ -166,6 +190,7 @@ def _inverse_frequencies(vectors: DataFrame, size: int) -> np.ndarray:
 def _unit_vectors(vectors: pa.RecordBatch | pa.Table, idf: np.ndarray) -> SparseMatrix:
     (terms, lengths), (counts, _) = from_lists(vectors["terms"]), from_lists(vectors["counts"])
     rows, weights = owners_of(lengths), (1 + np.log(counts)) * idf[terms]
+    rows, terms, weights = (column[weights > 0] for column in (rows, terms, weights))
     norms = np.sqrt(np.bincount(rows, weights * weights))
     return SparseMatrix((len(lengths), len(idf)), rows, terms, weights / norms[rows])
 
@@ -196,10 +221,10 @@ def _vote(batches: Batches, panel: _Panel) -> Batches:
         yield voted.append_column("cosines", to_lists(cosines, lengths))
 
 
-def _calibrate(ballots: pa.Table) -> list[float]:
+def _calibrate(ballots: pa.Table) -> tuple[list[float], float]:
     """Slope and intercept of a sigmoid from votes to probabilities, with Platt's smoothed targets.
 
-    Each example's vote was cast by the others.
+    Each example's vote was cast by the others. The loss that remains is returned as well.
     """
     ballots = ballots.sort_by([("vote", "ascending"), ("label", "ascending")])
     inputs = np.column_stack([ballots["vote"].to_numpy(), np.ones(len(ballots))])
@@ -211,4 +236,5 @@ def _calibrate(ballots: pa.Table) -> list[float]:
         loss = (np.logaddexp(0, logits) - targets * logits).sum()
         return loss, (sigmoid(logits) - targets) @ inputs
 
-    return minimize(objective, np.zeros(2)).tolist()
+    line = minimize(objective, np.zeros(2))
+    return line.tolist(), objective(line)[0]
