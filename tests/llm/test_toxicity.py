@@ -97,6 +97,14 @@ def test_an_everyday_word_that_merely_leans_toxic_is_no_term(spark):
     assert rows_of(scored, "examples") == [([1, 2],)] * 2
 
 
+def test_a_lower_lift_admits_a_word_that_merely_leans_toxic(spark):
+    known = numbered(["the w1", "the w1", "w1 w2"][n % 3] + "." * n for n in range(90))
+    marks = labels(spark, [(n, int(n % 3 == 0)) for n in range(90)])
+    for lift, nearest in [(3, [0, 1]), (1.5, [2, 5])]:
+        scored = score_toxicity(documents(spark, known), marks, k=2, min_lift=lift)
+        assert rows_of(scored.where("doc_id = 2"), "examples") == [(nearest,)]
+
+
 @pytest.mark.parametrize(("marks", "score"), [([], 0.5), ([(903, 0)], 1 / 3), ([(903, 1)], 2 / 3)])
 def test_labels_of_one_kind_or_none_give_one_smoothed_score(spark, marks, score):
     scored = rows_of(score_toxicity(documents(spark, ODD_ROWS), labels(spark, marks)), "score")

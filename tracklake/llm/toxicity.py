@@ -31,9 +31,6 @@ from tracklake.llm.words import PUNCTUATION, WHITESPACE, Words
 from tracklake.sources.scratch import materialize
 
 _SHORT_STEM_BYTES, _LONG_STEM_BYTES = 4, 6
-# Among many examples even a slight lean is significant, such as that of a language's everyday
-# words. A term must also be this many times more common in toxic texts than in clean ones.
-_MIN_LIFT = 3
 # Added to every cosine distance, so that an identical example has a finite weight.
 _LEAST_DISTANCE = 0.01
 # Weight that votes "not toxic" in every ballot, so that an empty one has a result.
@@ -51,6 +48,8 @@ def score_toxicity(
     k: int = 15,
     max_examples: int = 50_000,
     max_terms: int = 8_192,
+    *,
+    min_lift: float = 3.0,
 ) -> DataFrame:
     """For every row: ``doc_id``, a ``score`` that estimates the probability of being toxic, and as
     evidence the ids of its ``k`` nearest ``examples`` with their ``cosines``.
@@ -61,12 +60,16 @@ def score_toxicity(
     Document frequencies come from all ``documents``. Neighbours vote by inverse distance; of
     equally near ones the lesser id wins.
 
+    Among many examples even a slight lean is significant, such as that of a language's everyday
+    words. So a term must also be over ``min_lift`` times as common in toxic texts as in clean ones.
+    At 1 any lean will do; texts then share many terms, and searches take far longer.
+
     A text that is null or has no words has no neighbours, and gets the score of a ballot without
     toxic votes. With no labels at all, every score is 0.5.
     """
     marked = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("label"))
     examples = materialize(labelled_examples(documents, marked, max_examples))
-    terms, associations = _candidate_terms(examples, max_terms)
+    terms, associations = _candidate_terms(examples, max_terms, min_lift)
     texts = documents.select(doc_id(), text_bytes())
     vectors = materialize(map_batches(texts, _count_terms, f"doc_id long, {_VECTOR}", terms))
     labelled = "doc_id long, label boolean"
@@ -120,7 +123,9 @@ def _count_by_label(batches: Batches) -> Batches:
         )
 
 
-def _candidate_terms(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
+def _candidate_terms(
+    examples: DataFrame, max_terms: int, min_lift: float
+) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the stems that lean toxic, and their G-statistics of presence against label."""
     sizes = examples.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
     all_toxic, all_clean = map(F.lit, sizes)
@@ -134,7 +139,7 @@ def _candidate_terms(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, n
         map_batches(examples, _count_by_label, "term long, toxic long, clean long")
         .groupBy("term")
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-        .where(toxic * all_clean > _MIN_LIFT * clean * all_toxic)
+        .where(toxic * all_clean > min_lift * clean * all_toxic)
         .withColumn("association", 2 * (apart - log_likelihood(all_toxic, all_clean)))
         .orderBy(F.desc("association"), "term")
         .limit(max_terms)
