@@ -109,6 +109,27 @@ def test_a_class_is_shared_out_completely_and_by_what_went_before(spark):
     assert min(after[red][wine], after[green][tea]) > 0.99
 
 
+def test_tokens_that_share_an_input_keep_their_own_pair_counts(spark):
+    corpus = tokenized(spark, numbered(["red wine green tea " * 200, "of the " * 900]))
+    model = train_language_model(corpus, Shape(inputs=3, classes=1), rounds=1)
+    ids = np.frombuffer(dict(rows_of(corpus.rows, "doc.doc_id", "ids"))[0], "u2")[4:9]
+    assert len(set(model.vocabulary.input_of[ids])) == 1
+    assert np.exp(model.shares.log_probabilities(ids[:-1], ids[1:])).min() > 0.95
+
+
+def test_scores_are_the_same_however_pairs_are_looked_up(spark):
+    texts = ["red wine " * 50, prose(80, 0), None, prose(80, 0), "green tea " + prose(40, 1)]
+    corpus = tokenized(spark, numbered(texts))
+    training = corpus.where(F.col("doc.doc_id") < 3)
+    whole = train_language_model(training, rounds=1)
+    split = train_language_model(training, rounds=1, max_broadcast_pairs=5)
+    assert whole.rare_pairs is None and 0 < len(split.shares.common) <= 5
+    expected, found = (
+        dict(rows_of(score_texts(corpus, model), "doc.doc_id", "score")) for model in (whole, split)
+    )
+    assert found == pytest.approx(expected)
+
+
 def test_the_model_learns_what_only_attention_can_see(spark):
     # The last word depends on the first, three positions back.
     fitting = ["cat of the milk", "dog of the bone"]

@@ -11,7 +11,7 @@ The deal depends on the texts and a seed alone, so the model is the same on any
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 from tracklake.llm.attention import AttentionNetwork, Shape
 from tracklake.llm.documents import IDENTITY, identity, text_bytes
 from tracklake.llm.optimize import Adam
-from tracklake.llm.ragged import offsets_of, owners_of, ranges
+from tracklake.llm.ragged import offsets_of, owners_of, ranges, to_lists
 from tracklake.llm.subwords import read_definition, shared_encoder, vocabulary_size
 from tracklake.llm.tasks import Batches, blocks, map_batches
 from tracklake.llm.token_classes import ClassShares, Vocabulary
+from tracklake.operators.joins import lookup
 from tracklake.sources.scratch import materialize
 
 _POSITIONS_PER_BATCH = 2048
@@ -50,6 +51,7 @@ class LanguageModel:
     vocabulary: Vocabulary
     shares: ClassShares
     parameters: np.ndarray
+    rare_pairs: DataFrame | None = None
 
 
 def tokenize(documents: DataFrame, tokenizer_path: str) -> TokenizedCorpus:
@@ -70,9 +72,13 @@ def train_language_model(
     tokens_per_replica: int = 1_000_000,
     learning_rate: float = 0.02,
     seed: int = 0,
+    max_broadcast_pairs: int = 1 << 20,
 ) -> LanguageModel:
     """Learn from every token of ``corpus``, ``epochs`` times. Repeated rows count each time.
 
+    Every pair of neighbouring ids keeps its own count. The commonest, up to
+    ``max_broadcast_pairs``, are looked up within the scoring tasks, and all others are joined.
+
     Without any text the model keeps its random start, which is still a proper distribution.
     """
     pairs = _pair_counts(corpus)
@@ -92,7 +98,8 @@ def train_language_model(
         rate = learning_rate * (1 - step / steps)
         trained = map_batches(dealt, _train_replica, _REPLICA, shape, vocabulary, parameters, rate)
         parameters = _average(trained, replicas, parameters)
-    return LanguageModel(shape, vocabulary, ClassShares.fit(pairs, vocabulary, shape), parameters)
+    shares, rare_pairs = ClassShares.fit(pairs, vocabulary, shape, max_broadcast_pairs)
+    return LanguageModel(shape, vocabulary, shares, parameters, rare_pairs)
 
 
 def score_texts(corpus: TokenizedCorpus, model: LanguageModel, overlap: int = 4) -> DataFrame:
@@ -104,7 +111,16 @@ def score_texts(corpus: TokenizedCorpus, model: LanguageModel, overlap: int = 4)
     if not 0 <= overlap < model.shape.context:
         raise ValueError("the overlap must be shorter than the model's context")
     schema = f"{IDENTITY}, n_subwords long, score double"
-    return map_batches(corpus.rows, _score, schema, model, overlap)
+    if model.rare_pairs is None:
+        return map_batches(corpus.rows, _score, schema, model, overlap, False)
+
+    local, schema = replace(model, rare_pairs=None), f"{schema}, others array<long>"
+    scored = map_batches(corpus.rows, _score, schema, local, overlap, True)
+    rows = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
+    others = rows.select("row", F.explode("others").alias("pair"))
+    rare = lookup(others, model.rare_pairs, "pair").groupBy("row").agg(F.sum("gain").alias("gain"))
+    score = F.col("score") + F.coalesce("gain", F.lit(0.0)) / math.log(10)
+    return rows.join(rare, "row", "left").select("doc", "n_subwords", score.alias("score"))
 
 
 def _encode(batches: Batches, definition: str, end_id: int) -> Batches:
@@ -221,7 +237,7 @@ def _average(trained: DataFrame, replicas: int, otherwise: np.ndarray) -> np.nda
     return np.float32(np.frombuffer(total["weighted"][0].as_py()) / total["tokens"][0].as_py())
 
 
-def _score(batches: Batches, model: LanguageModel, overlap: int) -> Batches:
+def _score(batches: Batches, model: LanguageModel, overlap: int, lists_others: bool) -> Batches:
     network, vocabulary = AttentionNetwork(model.shape, model.parameters), model.vocabulary
     for block in blocks(batches, "ids"):
         texts = _unpack(block, vocabulary.end_id)
@@ -230,6 +246,10 @@ def _score(batches: Batches, model: LanguageModel, overlap: int) -> Batches:
         for batch in _windows(texts, vocabulary, model.shape.context, overlap, shuffled=False):
             of_class = network.log_probabilities(batch.inputs, batch.classes).astype(np.float64)
             np.add.at(scores, batch.text, np.einsum("ij,ij->i", of_class, batch.counted))
-        yield pa.record_batch(
-            {"doc": block["doc"], "n_subwords": block["n_subwords"], "score": scores / np.log(10)}
-        )
+        scored = block.select(["doc", "n_subwords"])
+        scored = scored.append_column("score", pa.array(scores / np.log(10)))
+        if lists_others:
+            places, pairs = model.shares.uncommon_pairs(texts.previous, texts.ids)
+            counts = np.diff(np.searchsorted(places, offsets_of(texts.lengths)))
+            scored = scored.append_column("others", to_lists(pairs, counts))
+        yield scored

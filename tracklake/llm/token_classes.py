@@ -1,22 +1,24 @@
 """The counted half of a class-factored language model.
 
 Tokens are clustered into the classes that the network predicts. Which token of a class comes next
-is estimated from how often each followed the same input in the corpus.
+is estimated from how often each followed the same token in the corpus.
 
 Both are fitted from a table of ``previous``, ``token`` and ``count``. It stays distributed; only
-sums whose number is bounded by the vocabulary or by the network's shape are collected.
+sums whose number is bounded by the vocabulary, and the commonest pairs, are collected.
 """
 
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.llm.attention import Shape
 from tracklake.llm.tasks import Batches, map_batches
+from tracklake.sources.scratch import materialize
 
 # Tokens are put into classes by which of these many kinds of token they tend to follow.
 _CONTEXT_KINDS = 61
@@ -62,58 +64,96 @@ class Vocabulary:
     def end_id(self) -> int:
         return len(self.class_of) - 1
 
+    def pairs(self, previous: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """Each two ids as one number."""
+        return previous.astype(np.int64) * len(self.class_of) + ids
+
 
 @dataclass(frozen=True)
 class ClassShares:
-    """A token's probability within its class, given the input before it.
+    """A token's probability within its class, given the token before it.
 
     The counts of pairs are smoothed towards the overall shares (Witten and Bell, 1991).
-    ``log_reserve`` is the weight left to those shares, by input and class. ``log_gains`` is what
-    their counts add for the ``seen`` pairs of inputs.
+    ``log_reserve`` is the weight left to those shares, by previous id and class. ``log_gains`` is
+    what their counts add for the ``common`` pairs.
     """
 
     vocabulary: Vocabulary
     log_reserve: np.ndarray
-    seen: np.ndarray
+    common: np.ndarray
     log_gains: np.ndarray
 
     @classmethod
-    def fit(cls, pairs: DataFrame, vocabulary: Vocabulary, shape: Shape) -> "ClassShares":
+    def fit(
+        cls, pairs: DataFrame, vocabulary: Vocabulary, shape: Shape, max_common: int
+    ) -> tuple["ClassShares", DataFrame | None]:
+        """The shares, and the ``pair`` and ``gain`` of any beyond the ``max_common`` commonest."""
         schema = "cell long, count long"
-        by_input = map_batches(pairs, _pairs_of_inputs, schema, vocabulary.input_of, shape.inputs)
-        seen, counts = _sum_by_cell(by_input)
-        before, after = np.divmod(seen, shape.inputs)
-        class_of_input = np.zeros(shape.inputs, np.int64)
-        class_of_input[vocabulary.input_of] = vocabulary.class_of
-        share_of_input = np.bincount(vocabulary.input_of, np.exp(vocabulary.log_share))
-
-        context = before * shape.classes + class_of_input[after]
-        variety = np.bincount(context, minlength=shape.inputs * shape.classes).clip(min=1)
-        log_reserve = -np.log1p(np.bincount(context, counts, len(variety)) / variety)
-        log_gains = np.log1p(counts / (variety[context] * share_of_input[after]))
-        return cls(vocabulary, log_reserve.reshape(shape.inputs, -1), seen, np.float32(log_gains))
+        cells = map_batches(pairs, _contexts, schema, vocabulary.class_of, shape.classes)
+        cells, sums = _sum_by_cell(cells)
+        counts = np.zeros((2, vocabulary.end_id + 1, shape.classes))
+        counts.ravel()[cells] = sums
+        variety = np.int32(counts[1].clip(min=1))
+        log_reserve = np.float32(-np.log1p(counts[0] / variety))
+
+        level = F.floor(4 * F.log2("count"))
+        distinct, least_common = 0, float("inf")
+        for number, size in sorted(pairs.groupBy(level).count().collect(), reverse=True):
+            distinct += size
+            if distinct <= max_common:
+                least_common = number
+        common, rare = (
+            map_batches(pairs.where(own), _gains, "pair long, gain double", vocabulary, variety)
+            for own in (level >= least_common, level < least_common)
+        )
+        table = common.toArrow()
+        shares = cls(vocabulary, log_reserve, table["pair"].to_numpy(), table["gain"].to_numpy())
+        return shares, materialize(rare) if distinct > max_common else None
 
     def log_probabilities(self, previous: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """The natural log of the share of each of ``ids``, after the same place of ``previous``."""
-        (inputs, classes), vocabulary = self.log_reserve.shape, self.vocabulary
-        before = vocabulary.input_of.take(previous)
+        """The natural log of the share of each of ``ids``, after the same place of ``previous``.
+
+        The gains of any :meth:`uncommon_pairs` that were seen in training remain to be added.
+        """
         return (
-            vocabulary.log_share.take(ids)
-            + self.log_reserve.take(before * classes + vocabulary.class_of.take(ids))
-            + self._gain_table.take(before * inputs + vocabulary.input_of.take(ids))
+            self.vocabulary.log_share.take(ids)
+            + self.log_reserve[previous, self.vocabulary.class_of.take(ids)]
+            + self._gain_at.take(self._index.get_indexer(self.vocabulary.pairs(previous, ids)))
         )
 
+    def uncommon_pairs(
+        self, previous: np.ndarray, ids: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The places whose pair is none of the ``common`` ones, and those pairs."""
+        pairs = self.vocabulary.pairs(previous, ids)
+        places = np.flatnonzero(self._index.get_indexer(pairs) < 0)
+        return places, pairs[places]
+
     @cached_property
-    def _gain_table(self) -> np.ndarray:
-        table = np.zeros(len(self.log_reserve) ** 2, np.float32)
-        table[self.seen] = self.log_gains
-        return table
+    def _index(self) -> pd.Index:
+        return pd.Index(self.common)
+
+    @cached_property
+    def _gain_at(self) -> np.ndarray:
+        # Place -1, that of a pair which is not listed, gains nothing.
+        return np.append(self.log_gains, 0.0)
+
+
+def _contexts(batches: Batches, class_of: np.ndarray, classes: int) -> Batches:
+    """What each pair adds to two tables by previous id and class: of tokens, and of their kinds."""
+    for batch in batches:
+        previous, ids, counts = (batch[name].to_numpy() for name in ("previous", "token", "count"))
+        cells = previous * classes + class_of[ids]
+        for table, added in enumerate([counts, np.ones_like(counts)]):
+            yield pa.record_batch({"cell": table * len(class_of) * classes + cells, "count": added})
 
 
-def _pairs_of_inputs(batches: Batches, input_of: np.ndarray, inputs: int) -> Batches:
+def _gains(batches: Batches, vocabulary: Vocabulary, variety: np.ndarray) -> Batches:
     for batch in batches:
-        before, after = (input_of[batch[name].to_numpy()] for name in ("previous", "token"))
-        yield pa.record_batch({"cell": before * inputs + after, "count": batch["count"]})
+        previous, ids, counts = (batch[name].to_numpy() for name in ("previous", "token", "count"))
+        reserved = variety[previous, vocabulary.class_of[ids]] * np.exp(vocabulary.log_share[ids])
+        gains = np.log1p(counts / reserved)
+        yield pa.record_batch({"pair": vocabulary.pairs(previous, ids), "gain": gains})
 
 
 def _sum_by_cell(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
