@@ -50,10 +50,12 @@ def test_items_that_share_a_stock_phrase_are_verified_in_batches(spark):
     assert_same_rows(found, [(0, n) for n in range(0, 40, 2)])
 
 
-def test_an_item_shorter_than_a_shingle_only_matches_itself(spark):
-    texts = ["Yes, sir!", "yes sir he said at last", "", None]
-    found = leaks_in(spark, texts, ["yes sir", "", None])
-    assert found == [(0, 0, 1.0)]
+def test_an_item_shorter_than_a_shingle_is_found_wherever_its_words_stand_in_a_row(spark):
+    texts = ["Yes, sir!", "yes sir he said at last", "", None, "sir yes, eyes sir, yes sirs"]
+    texts += [f"{prose(300, 0)} YES SIR {prose(300, 1)} yes sir"]
+    items = ["yes sir", "", None, "last", "he said at last", "sir he said", "sir he said at last"]
+    expected = [(0, 0), (1, 0), (5, 0), (1, 3), (1, 4), (1, 5), (1, 6)]
+    assert_same_rows(leaks_in(spark, texts, items), [(*pair, 1.0) for pair in expected])
 
 
 def test_odd_rows_are_flagged_one_by_one_and_dropped_with_their_columns(spark):

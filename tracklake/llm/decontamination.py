@@ -5,7 +5,8 @@ document around it is tiny. So documents are partitioned by size, and each parti
 long enough for the least similarity that containment implies at its upper bound (Zhu et al., "LSH
 Ensemble", 2016). Items are signed once for each partition. Signatures come from one permutation cut
 into bins (Li, Owen and Zhang, 2012), so a longer one costs no more to compute. An item and a
-document that agree on the minimum of any bin are then compared by their actual shingles.
+document that agree on the minimum of any bin are then compared by their actual shingles. Items
+that are shorter than a shingle are joined exactly to the documents' runs of as many words.
 
 Words are runs of letters and digits in lower case, so a change of case, spacing or punctuation does
 not hide an item. Everything here is built from Spark's own functions.
@@ -39,16 +40,16 @@ def find_leaks(
     """The pairs of a ``doc`` and an ``item_id`` whose ``containment`` reaches ``threshold``.
 
     Containment is the exact share of the item's distinct shingles that the document has too. A pair
-    at the threshold is overlooked with a probability of about ``miss_rate`` at most. A text with
-    fewer words than a shingle is one shingle, so such an item only matches a document of just those
-    words. A text that is null or has no words matches nothing. Repeated rows count once.
+    at the threshold is overlooked with a probability of about ``miss_rate`` at most. An item with
+    fewer words than a shingle is contained, wholly, in every document that has those words in a
+    row. A text that is null or has no words matches nothing. Repeated rows count once.
 
     A stock phrase can make every item a candidate for one document. They are verified in batches of
     about ``batch_shingles``, which bounds a row's size and never changes the result.
     """
+    worded = _with_words(benchmark.select("item_id", "text").distinct(), F.col("item_id"))
     items = materialize(
-        _with_words(benchmark.select("item_id", "text").distinct(), F.col("item_id"))
-        .where(F.size("words") > 0)
+        worded.where(F.size("words") >= shingle_words)
         .select("item_id", F.array_distinct(_shingles(shingle_words)).alias("shingles"))
         .withColumn("item", F.xxhash64("item_id", "shingles"))
     )
@@ -69,7 +70,12 @@ def find_leaks(
     collisions = _bin_minima(document_sets, "doc", spare_bits).join(index, "minimum")
     candidates = materialize(collisions.select("doc", "item").distinct())
     verified = _containments(documents, items, candidates, shingle_words)
-    return materialize(verified.where(F.col("containment") >= threshold))
+    leaks = verified.where(F.col("containment") >= threshold)
+
+    short = worded.where(F.size("words").between(1, shingle_words - 1))
+    if widths := short.agg(F.collect_set(F.size("words"))).first()[0]:
+        leaks = leaks.unionByName(_quotations(documents, short, widths))
+    return materialize(leaks)
 
 
 def flag_contaminated(documents: DataFrame, leaks: DataFrame) -> DataFrame:
@@ -104,6 +110,26 @@ def _shingles(width: int) -> Column:
     return F.arrays_zip(*[F.slice(words, first + 1, runs) for first in range(width)])
 
 
+def _spelled(shingles: Column, width: int) -> Column:
+    """Spark intersects arrays of strings by hashing, but arrays of structs pair by pair."""
+    return F.transform(
+        shingles, lambda words: F.concat_ws(" ", *[words[str(n)] for n in range(width)])
+    )
+
+
+def _quotations(documents: DataFrame, items: DataFrame, widths: list[int]) -> DataFrame:
+    """The leaks of ``items`` whose ``words``, of one of the ``widths``, stand in a row."""
+    phrases = materialize(items.select("item_id", F.array_join("words", " ").alias("phrase")))
+    runs = F.concat(*[_spelled(_shingles(width), width) for width in widths])
+    return (
+        _with_words(documents, identity())
+        .select("doc", F.explode(F.array_distinct(runs)).alias("phrase"))
+        .join(broadcast_if_small(phrases), "phrase")
+        .distinct()
+        .select("doc", "item_id", F.lit(1.0).alias("containment"))
+    )
+
+
 def _spare_bits(shared: int, threshold: float, miss_rate: float) -> int:
     """The base-2 logarithm of the number of bins per shingle of a partition's upper bound.
 
@@ -135,24 +161,17 @@ def _containments(
     documents: DataFrame, items: DataFrame, candidates: DataFrame, shingle_words: int
 ) -> DataFrame:
     """The exact containment of each candidate pair. A document is shingled once per batch."""
-
-    def spelled(shingles: Column) -> Column:
-        """Spark intersects arrays of strings by hashing, but arrays of structs pair by pair."""
-        texts = F.transform(
-            shingles, lambda words: F.concat_ws(" ", *[words[str(n)] for n in range(shingle_words)])
-        )
-        return texts.alias("shingles")
-
+    shingles = _spelled(F.col("shingles"), shingle_words).alias("shingles")
     suspected = (
         lookup(candidates, items, "item")
         .groupBy("doc", "batch")
-        .agg(F.collect_list(F.struct("item_id", spelled(F.col("shingles")))).alias("items"))
+        .agg(F.collect_list(F.struct("item_id", shingles)).alias("items"))
     )
     texts = only_listed(documents, candidates).select(identity(), whole_text()).distinct()
     shared = F.size(F.array_intersect("own", "shingles"))
     return (
         _with_words(texts.join(suspected, "doc"), F.struct("doc", "items").alias("pair"))
-        .select("pair.*", spelled(_shingles(shingle_words)).alias("own"))
+        .select("pair.*", _spelled(_shingles(shingle_words), shingle_words).alias("own"))
         .select("doc", "own", F.inline("items"))
         .select("doc", "item_id", (shared / F.size("shingles")).alias("containment"))
     )

@@ -42,13 +42,19 @@ WITH texts AS (
     SELECT DISTINCT is_item, id,
            unnest(list_transform(range(1, greatest(len(word) - 3, 2)),
                                  lambda i: array_to_string(word[i:i + 4], ' '))) AS shingle
-    FROM words WHERE len(word) > 0
+    FROM words WHERE len(word) >= 5
+), phrases AS (
+    SELECT DISTINCT is_item, id, ' ' || array_to_string(word, ' ') || ' ' AS phrase
+    FROM words WHERE len(word) > 0 AND (len(word) < 5 OR NOT is_item)
 ), items AS (
     SELECT id, shingle, count(*) OVER (PARTITION BY id) AS n FROM shingles WHERE is_item
 ), leaks AS (
     SELECT shingles.id AS doc_id, count(*) / items.n AS containment
     FROM shingles JOIN items USING (shingle) WHERE NOT is_item
     GROUP BY shingles.id, items.id, items.n HAVING count(*) / items.n >= 0.75
+    UNION ALL
+    SELECT whole.id, 1 FROM phrases whole JOIN phrases item ON contains(whole.phrase, item.phrase)
+    WHERE item.is_item AND NOT whole.is_item
 ), found AS (
     SELECT doc_id, count(*) AS n_items, max(containment) AS containment FROM leaks GROUP BY doc_id
 )
