@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from tests.llm.corpora import ODD_ROWS, documents, sample_rows
 from tests.support.compare import assert_same_rows, rows_of
 from tracklake.llm import queries, recipe, subwords
-from tracklake.llm.grammar import Grammar
+from tracklake.llm.grammar import MIN_USES, Grammar
 from tracklake.llm.subwords import SubwordEncoder, read_definition, tokenizer_file
 from tracklake.llm.token_files import read_documents, read_range, write_token_files
 
@@ -67,6 +67,21 @@ def test_rules_build_on_rules_from_the_most_frequent_pair():
     assert len(grammar.sequence) + 2 * len(grammar.left) < 40
 
 
+def test_a_repeated_passage_is_folded_whole_however_small_its_share():
+    passage, fillers = np.arange(500), np.arange(500, 100_500).reshape(MIN_USES, -1)
+    ids = np.concatenate([part for filler in fillers for part in (passage, filler)])
+    grammar = Grammar.compress(ids)
+    assert len(grammar.sequence) == fillers.size + MIN_USES
+    assert np.array_equal(grammar.expand(0, len(ids)), ids)
+
+
+@given(st.lists(st.tuples(st.lists(st.integers(0, 3), max_size=4), st.integers(1, 30))))
+def test_no_pair_that_would_pay_for_a_rule_is_left(runs):
+    ids = [token for phrase, times in runs for token in phrase * times]
+    left = "".join(map(chr, Grammar.compress(np.array(ids, np.uint32)).sequence))
+    assert all(left.count(left[n : n + 2]) < MIN_USES for n in range(len(left) - 1))
+
+
 def test_odd_rows_come_back_in_id_order_whole_and_by_range(spark, output_dir):
     path = tokenizer_file(recipe.TOKENIZER)
     write_token_files(documents(spark, ODD_ROWS), output_dir, path, end_id=1, shard_text_bytes=300)

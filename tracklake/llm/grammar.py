@@ -2,6 +2,7 @@
 
 Frequent pairs of neighbouring symbols are replaced by new symbols, again and again. To suit array
 operations, each round replaces many pairs at once; where two overlap, the more frequent one wins.
+This goes on until no pair has enough uses to pay for a rule.
 """
 
 from dataclasses import dataclass
@@ -11,11 +12,10 @@ import numpy as np
 import pandas as pd
 
 from tracklake.llm.ragged import offsets_of, ranges, run_starts
+from tracklake.llm.words import scramble
 
 # A rule costs two symbols and a length, so it pays from this many uses.
 MIN_USES = 4
-# Rounds end once one would shorten the sequence by less than this share.
-_MIN_GAIN = 0.02
 
 
 @dataclass(frozen=True)
@@ -38,16 +38,16 @@ class Grammar:
         terminals = int(sequence.max(initial=0)) + 1
         rules = np.zeros((2, 0), np.uint32)
         lengths = np.ones(terminals, np.uint32)
-        while len(sequence) > MIN_USES:
-            pairs, places, chosen = _replacements(sequence)
-            if len(places) == 0:
-                break
+        # A pair that is too rare stays so, whatever its symbols become part of.
+        unsettled = np.ones(max(len(sequence) - 1, 0), bool)
+        while len(starts := np.flatnonzero(unsettled)):
+            pairs, places, chosen, frequent = _replacements(sequence, starts)
+            unsettled[starts] = frequent
+            unsettled = np.delete(unsettled, places)
             sequence[places] = chosen + len(lengths)
             sequence = np.delete(sequence, places + 1)
             rules = np.hstack([rules, pairs])
             lengths = np.append(lengths, lengths[pairs].sum(axis=0, dtype=np.uint32))
-            if len(places) < _MIN_GAIN * len(sequence):
-                break
         return cls(terminals, *rules, lengths[terminals:], sequence)
 
     def expand(self, start: int, end: int) -> np.ndarray:
@@ -77,27 +77,37 @@ class Grammar:
         return offsets_of(self._symbol_lengths[self.sequence])
 
 
-def _replacements(sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The pairs that get a rule, the places where one is replaced, and which one stands at each."""
+def _replacements(sequence: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Among the pairs at ``starts``: those that get a rule, the places where one is replaced, which
+    one stands at each, and for every start whether its pair is frequent."""
     # Each two neighbouring 32-bit symbols, read as one number.
-    keys = np.ndarray(len(sequence) - 1, np.uint64, sequence, strides=(4,))
-    distinct, counts = np.unique(keys, return_counts=True)
-    frequent = np.flatnonzero(counts >= MIN_USES)
-    pairs = distinct[frequent[np.argsort(-counts[frequent], kind="stable")]]
+    keys = np.ndarray(len(sequence) - 1, np.uint64, sequence, strides=(4,))[starts]
+    apart = np.diff(starts) > 1
+    # Equal pairs only touch within a run of one symbol, where every second one has to give way.
+    touching = np.flatnonzero((keys[1:] == keys[:-1]) & ~apart) + 1
+    runs = np.diff(run_starts(touching - np.arange(len(touching))), append=len(touching))
+    yielding = touching[ranges(0, runs) % 2 == 0]
+
+    distinct, counts = np.unique(np.delete(keys, yielding), return_counts=True)
+    listed = np.flatnonzero(counts >= MIN_USES)
+    listed = listed[np.argsort(-counts[listed], kind="stable")]
+    pairs = distinct[listed]
+    # Ties go by hash. By value, a passage of rising ids would lose only one symbol at a time.
+    hashes = (scramble(pairs) >> 32).view(np.int64)
+    by_rank = np.argsort(hashes - (counts[listed] << 32), kind="stable")
     # The -1 of a pair that is not frequent wraps round to the last rank of all.
-    ranks = pd.Index(pairs).get_indexer(keys).astype(np.uint32)
+    ranks = pd.Index(pairs[by_rank]).get_indexer(keys).astype(np.uint32)
+    frequent = ranks < len(pairs)
+    ranks[yielding] = len(pairs)
 
     wins = ranks < len(pairs)
-    wins[1:] &= ranks[1:] <= ranks[:-1]
-    wins[:-1] &= ranks[:-1] <= ranks[1:]
-    # Winners only touch within a run of one symbol, where every second one has to give way.
-    touching = np.flatnonzero(wins[1:] & wins[:-1]) + 1
-    runs = np.diff(run_starts(touching - np.arange(len(touching))), append=len(touching))
-    wins[touching[ranges(0, runs) % 2 == 0]] = False
-
-    places = np.flatnonzero(wins)
-    ranks = ranks.take(places)
-    pays = np.bincount(ranks, minlength=len(pairs)) >= MIN_USES
-    paying = np.flatnonzero(pays.take(ranks))
-    numbers = (np.cumsum(pays) - 1).take(ranks.take(paying))
-    return pairs[pays].view(np.uint32).reshape(-1, 2).T, places.take(paying), numbers
+    wins[1:] &= apart | (ranks[1:] < ranks[:-1])
+    wins[:-1] &= apart | (ranks[:-1] < ranks[1:])
+
+    winners = np.flatnonzero(wins)
+    won = by_rank.take(ranks.take(winners))
+    pays = np.bincount(won, minlength=len(pairs)) >= MIN_USES
+    paying = np.flatnonzero(pays.take(won))
+    places = starts.take(winners.take(paying))
+    numbers = (np.cumsum(pays) - 1).take(won.take(paying))
+    return pairs[pays].view(np.uint32).reshape(-1, 2).T, places, numbers, frequent
