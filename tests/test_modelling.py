@@ -141,6 +141,16 @@ def test_a_large_forest_is_the_same_on_any_number_of_cores(songs, monkeypatch):
     assert_same_rows(*predictions)
 
 
+def test_many_examples_grow_the_same_trees_in_narrow_passes(songs, monkeypatch):
+    size = ForestSize(trees=20, max_depth=6)
+    wide = PopularityModel.fit(songs, size)
+    monkeypatch.setattr("tracklake.plans.modelling.forest._MAX_ROWS_FOR_WIDE_PASSES", 100)
+    narrow = PopularityModel.fit(songs, size)
+    assert narrow.forest.getMaxMemoryInMB() < wide.forest.getMaxMemoryInMB()
+    assert narrow.forest.featureImportances == wide.forest.featureImportances
+    assert set(narrow.predict(songs).collect()) == set(wide.predict(songs).collect())
+
+
 def test_a_known_song_is_encoded_without_its_own_label(spark, data):
     data.add(song=[rows.song("low", popularity=10), rows.song("high", popularity=90)])
     known = examples.song_examples(current_catalog(spark, data.path))

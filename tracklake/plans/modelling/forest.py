@@ -23,6 +23,11 @@ _MIN_PARTITION_ROWS = 10_000
 _MAX_PARTITION_ROWS = 1_000_000
 # Up to this many partitions are of the smallest size; from then on they grow.
 _SMALL_PARTITIONS = 64
+# A pass over the rows updates the statistics of its tree nodes at random, which is far quicker
+# while they fit a core's cache. That takes more passes, and so pays only beyond this many rows.
+# The trees come out the same however their nodes are divided among passes.
+_MAX_ROWS_FOR_WIDE_PASSES = _SMALL_PARTITIONS * _MIN_PARTITION_ROWS
+_NARROW_PASS_MB = 2
 
 
 @dataclass(frozen=True)
@@ -59,7 +64,8 @@ class PopularityModel:
         if not encoding.example_count:
             return [cls(encoding, None) for _ in sizes]
         with cached(_in_stable_order(encoded, encoding.example_count)) as training:
-            fits = [partial(_estimator(size, seed).fit, training) for size in sizes]
+            estimators = [_estimator(size, seed, encoding.example_count) for size in sizes]
+            fits = [partial(estimator.fit, training) for estimator in estimators]
             return [cls(encoding, fit) for fit in run_concurrently(examples.sparkSession, fits)]
 
     def predict(self, examples: DataFrame, out_of_fold: bool = False) -> DataFrame:
@@ -98,8 +104,8 @@ class PopularityModel:
         return cls(FeatureEncoding.load(store.spark, f"{path}/encoding"), forest)
 
 
-def _estimator(size: ForestSize, seed: int) -> RandomForestRegressor:
-    return RandomForestRegressor(
+def _estimator(size: ForestSize, seed: int, row_count: int) -> RandomForestRegressor:
+    estimator = RandomForestRegressor(
         labelCol=LABEL,
         predictionCol="predicted",
         numTrees=size.trees,
@@ -107,6 +113,9 @@ def _estimator(size: ForestSize, seed: int) -> RandomForestRegressor:
         featureSubsetStrategy="all",
         seed=seed,
     )
+    if row_count > _MAX_ROWS_FOR_WIDE_PASSES:
+        estimator.setMaxMemoryInMB(_NARROW_PASS_MB)
+    return estimator
 
 
 def _in_stable_order(encoded: DataFrame, row_count: int) -> DataFrame:
