@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows
-from tracklake.plans.ingest import landing
+from tracklake.plans.ingest import intake, landing
 from tracklake.registry import JOBS
 from tracklake.session import cached
 from tracklake.sources import tables
@@ -51,3 +51,9 @@ def test_small_shares_stay_where_they_are(spark, data, snapshots):
 def test_snapshots_are_admitted_in_bounded_shares(run_bounded):
     result = run_bounded("archive_processed_snapshots", [landing], raw_snapshots=SNAPSHOTS)
     assert sorted(row[:2] for row in result) == [(run, "archived") for run in range(DOCUMENTS)]
+
+
+def test_snapshots_are_transformed_in_bounded_shares(run_bounded):
+    result = run_bounded("transform_snapshots", [intake], raw_snapshots=SNAPSHOTS)
+    expected = [(run, key) for run in range(DOCUMENTS) for key in ("a1", "r1", "s1")]
+    assert sorted((row.snapshot_id, row.entity_id) for row in result) == expected
