@@ -57,3 +57,8 @@ def test_snapshots_are_transformed_in_bounded_shares(run_bounded):
     result = run_bounded("transform_snapshots", [intake], raw_snapshots=SNAPSHOTS)
     expected = [(run, key) for run in range(DOCUMENTS) for key in ("a1", "r1", "s1")]
     assert sorted((row.snapshot_id, row.entity_id) for row in result) == expected
+
+
+def test_snapshots_reach_the_dashboard_in_bounded_shares(run_bounded):
+    result = run_bounded("stream_snapshots_to_dashboard", [intake], raw_snapshots=SNAPSHOTS)
+    assert result == [("r1", DOCUMENTS, 1, 50)]
