@@ -62,3 +62,8 @@ def test_snapshots_are_transformed_in_bounded_shares(run_bounded):
 def test_snapshots_reach_the_dashboard_in_bounded_shares(run_bounded):
     result = run_bounded("stream_snapshots_to_dashboard", [intake], raw_snapshots=SNAPSHOTS)
     assert result == [("r1", DOCUMENTS, 1, 50)]
+
+
+def test_a_micro_batch_is_staged_in_bounded_shares(run_bounded):
+    result = run_bounded("stream_transform_snapshots", [intake], raw_snapshots=SNAPSHOTS)
+    assert sorted(result) == [(run, 1, 1, 1, 50) for run in range(DOCUMENTS)]
