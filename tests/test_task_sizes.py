@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows
-from tracklake.plans.ingest import intake, landing
+from tracklake.plans.ingest import intake, landing, warehouse
+from tracklake.plans.maintenance import merges
 from tracklake.registry import JOBS
 from tracklake.session import cached
 from tracklake.sources import tables
@@ -67,3 +68,16 @@ def test_snapshots_reach_the_dashboard_in_bounded_shares(run_bounded):
 def test_a_micro_batch_is_staged_in_bounded_shares(run_bounded):
     result = run_bounded("stream_transform_snapshots", [intake], raw_snapshots=SNAPSHOTS)
     assert sorted(result) == [(run, 1, 1, 1, 50) for run in range(DOCUMENTS)]
+
+
+@pytest.mark.parametrize(
+    ("job", "module", "column"),
+    [("stream_auto_ingest", warehouse, "entity_id"), ("merge_staged_albums", merges, "album_id")],
+)
+def test_staged_files_are_parsed_in_bounded_shares(run_bounded, job, module, column):
+    keys = [f"a{number:03d}" for number in range(DOCUMENTS)]
+    files = [
+        rows.staged(f"album_data/{key}", rows.ALBUM_HEADER, f"{key},Album,2024-03-08,10,")
+        for key in keys
+    ]
+    assert sorted(row[column] for row in run_bounded(job, [module], staged_files=files)) == keys

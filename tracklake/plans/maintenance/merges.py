@@ -20,6 +20,7 @@ from tracklake.session import cached
 from tracklake.sources.keyed_table import KeyedTable
 from tracklake.sources.ledger import Ledger
 from tracklake.sources.store import Store
+from tracklake.sources.tables import spread_by_size
 
 # A load is stamped when it starts, so its rows may appear this long after their ``loaded_at``.
 _LONGEST_LOAD = timedelta(days=1)
@@ -117,7 +118,7 @@ class AlbumDimension:
         batch = self.table.store.next_batch("arrivals")
         with (
             self._files.unlisted(staged_files) as fresh,
-            cached(parse_files(fresh, [ALBUM])) as files,
+            cached(parse_files(spread_by_size(fresh, "file_key"), [ALBUM])) as files,
         ):
             if not files.isEmpty():
                 records = with_values(loadable_records(files, ALBUM, OnError.CONTINUE), "album_id")
