@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import rows
 from tests.support.compare import assert_same_rows, query_rows, rows_of
-from tests.support.frames import frame
+from tests.support.frames import executed_plan, frame
 from tests.support.odd_data import OddData
 from tracklake.operators.sql import CURRENT_SONGS, SNAPSHOT_SONGS
 from tracklake.plans.maintenance.queries import current_catalog
@@ -151,6 +151,12 @@ def test_many_examples_grow_the_same_trees_in_narrow_passes(songs, monkeypatch):
     assert set(narrow.predict(songs).collect()) == set(wide.predict(songs).collect())
 
 
+def test_a_names_folds_are_added_up_before_they_meet_its_examples(songs):
+    _, encoded = FeatureEncoding.fit_encode(songs)
+    per_example, per_name = executed_plan(encoded).split("Join", 1)
+    assert "lambdafunction" in per_name and "lambdafunction" not in per_example
+
+
 def test_a_known_song_is_encoded_without_its_own_label(spark, data):
     data.add(song=[rows.song("low", popularity=10), rows.song("high", popularity=90)])
     known = examples.song_examples(current_catalog(spark, data.path))

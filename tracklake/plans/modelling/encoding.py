@@ -96,13 +96,17 @@ class FeatureEncoding:
         left_out = _fold() if out_of_fold else F.lit(_NO_FOLD)
         features = list(numeric_features(self.summary).values())
         prior = _PRIOR_WEIGHT * self.summary.mean_label
+        # A name's folds are added up once, so that an example only has to take its own away.
+        folds = F.map_values("folds")
+        sums = F.struct("folds", *[array_total(folds[figure]).alias(figure) for figure in _FIGURES])
         for column in CATEGORIES:
             figures = self.names.where(F.col("column_name") == column).select(
-                F.col("category").alias(column), F.col("folds").alias(f"_{column}")
+                F.col("category").alias(column), sums.alias(f"_{column}")
             )
             filled = lookup(filled, figures, column, how="left")
-            folds = F.map_values(F.map_filter(f"_{column}", lambda fold, _: fold != left_out))
-            total, count = (F.zeroifnull(array_total(folds[figure])) for figure in _FIGURES)
+            name = F.col(f"_{column}")
+            own = F.try_element_at(name["folds"], left_out)
+            total, count = (F.zeroifnull(name[key]) - F.zeroifnull(own[key]) for key in _FIGURES)
             features += [(total + prior) / (count + _PRIOR_WEIGHT), count]
         return filled.select("_given.*", array_to_vector(F.array(*features)).alias("features"))
 
