@@ -8,7 +8,7 @@ from tests.support import rows
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.faults import stopped_before_move
 from tracklake.plans.dated import PERIOD_START
-from tracklake.plans.maintenance import queries, sql
+from tracklake.plans.maintenance import queries, rebuilds, sql
 from tracklake.plans.maintenance.merges import AlbumDimension, AlbumPerformance, CurrentSongs
 from tracklake.sources.store import Store
 from tracklake.sources.tables import Tables
@@ -122,6 +122,33 @@ def test_compaction_keeps_the_first_load_and_is_final(spark, data, output_dir):
     assert rows_of(queries.compact_warehouse(spark, output_dir), *figures) == [(2, 0, 0, 2)]
 
 
+def test_compaction_compares_only_the_snapshots_that_hold_a_repeat(spark, data, monkeypatch):
+    data.add(artist=[rows.artist("r1", run) for run in (0, 1, 1, 2)] + [rows.artist("artist_id")])
+    compared, compact = [], rebuilds.compact
+
+    def watched(table, entity):
+        compared.extend(rows_of(table, "snapshot_id"))
+        return compact(table, entity)
+
+    monkeypatch.setattr(rebuilds, "compact", watched)
+    report = queries.compact_warehouse(spark, data.path)
+    assert rows_of(report, "header_rows", "duplicate_rows", "rows_after") == [(1, 1, 3)]
+    assert compared == [(1,), (1,)]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [-1, 10_000])
+def test_compaction_keeps_different_rows_that_hash_alike(
+    spark, data, output_dir, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr("tracklake.operators.joins.MAX_BROADCAST_BYTES", broadcast_bytes)
+    # A hash passes over nulls, so it cannot tell which column a value is in.
+    named, nameless = rows.artist(None, artist_name="r1"), rows.artist("r1", artist_name=None)
+    data.add(artist=[named, nameless] + [rows.artist("r2", snapshot_id=None)] * 2)
+    queries.compact_warehouse(spark, data.path, output_dir)
+    kept = Tables(spark, output_dir).artist.select("artist_id", "artist_name")
+    assert_same_rows(kept, [(None, "r1"), ("r1", None), ("r2", "Artist")])
+
+
 def test_compaction_refuses_to_write_into_its_input(spark, data):
     with pytest.raises(ValueError, match="another folder"):
         queries.compact_warehouse(spark, data.path, data.path)

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tracklake.functions.dates import week_start
 from tracklake.operators.frames import union_all, with_values
-from tracklake.operators.joins import lookup
+from tracklake.operators.joins import fits_broadcast, lookup
 from tracklake.operators.latest import current_albums, current_artists, current_songs, latest
 from tracklake.operators.runs import merge_runs
 from tracklake.schemas import Entity
+from tracklake.session import cached
 from tracklake.sources.store import Store
 
 _ALBUM_DETAILS = ("name", "release_date", "total_tracks")
@@ -76,9 +77,13 @@ def compact_warehouse(tables: Mapping[Entity, DataFrame], store: Store) -> DataF
     same folder again replaces that batch only.
     """
     places = {entity: f"{entity.table}/batch=compacted" for entity in tables}
-    written = store.replace_all(
-        {places[entity]: compact(rows, entity) for entity, rows in tables.items()}
-    )
+    found = union_all(_snapshots_with_repeats(rows, entity) for entity, rows in tables.items())
+    with cached(found) as suspects:
+        compacted = {
+            places[entity]: _compact_suspects(rows, entity, suspects)
+            for entity, rows in tables.items()
+        }
+        written = store.replace_all(compacted)
 
     def tally(rows: DataFrame, entity: Entity, is_input: bool) -> DataFrame:
         return rows.select(
@@ -104,5 +109,31 @@ def compact_warehouse(tables: Mapping[Entity, DataFrame], store: Store) -> DataF
     )
 
 
+def _snapshots_with_repeats(rows: DataFrame, entity: Entity) -> DataFrame:
+    """``table_name`` and ``suspect_id`` of the snapshots in which two records hash alike."""
+    return (
+        rows.where(~_is_header(entity))
+        .groupBy("snapshot_id", F.xxhash64(*rows.drop("loaded_at").columns))
+        .count()
+        .where(F.col("count") > 1)
+        .select(F.lit(entity.table).alias("table_name"), F.col("snapshot_id").alias("suspect_id"))
+        .distinct()
+    )
+
+
+def _compact_suspects(rows: DataFrame, entity: Entity, suspects: DataFrame) -> DataFrame:
+    """:func:`compact` with a shuffle of only the ``suspects``, if a broadcast can name them.
+
+    Rows of different snapshots never merge, so the other snapshots just lose their header lines.
+    Hashes only choose what is compared in full, so a collision drops nothing.
+    """
+    own = suspects.where(F.col("table_name") == entity.table).select("suspect_id")
+    if not fits_broadcast(own):
+        return compact(rows, entity)
+    same = F.col("snapshot_id").eqNullSafe(F.col("suspect_id"))
+    suspect, clean = (rows.join(F.broadcast(own), same, how) for how in ("left_semi", "left_anti"))
+    return compact(suspect, entity).unionByName(clean.where(~_is_header(entity)))
+
+
 def _is_header(entity: Entity) -> Column:
     return F.col(entity.id_column).eqNullSafe(entity.id_column)
