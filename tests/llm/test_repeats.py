@@ -71,6 +71,14 @@ def test_a_passage_in_a_third_of_the_texts_is_split_without_loss(spark, monkeypa
     assert_exact(spark, numbered(texts) + numbered(texts[:30]) * 6, 400, max_group=5)
 
 
+def test_a_row_repeated_in_another_partition_goes_whole_despite_a_near_copy(spark):
+    rows = numbered(prose(100, n) for n in range(20))
+    near = [(100 + doc_id, f"<{text[1:-1]}>", source) for doc_id, text, source in rows]
+    first, second = (documents(spark, part).coalesce(1) for part in (rows + near, rows))
+    corpus = first.union(second.repartition(2))
+    assert_same_rows(remove_repeats(corpus), plain_removal(rows + near + rows, 400))
+
+
 def test_odd_and_periodic_texts(spark):
     texts = ["a" * 400, "b" * 401, "xyz " * 500 + "end", prose(90, 1) * 2]
     texts.append(LONG_TEXT[261_900:262_700])
