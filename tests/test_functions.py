@@ -4,6 +4,7 @@ import csv
 import io
 import json
 from datetime import date, datetime
+from itertools import product
 
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
@@ -167,3 +168,12 @@ def test_a_payload_that_is_no_object_costs_only_itself(spark):
     [document] = evaluate(spark, json_text.decode_document, [body])
     assert document["Up"].items[0].track.id == "s1"
     assert document["Down"] is None or document["Down"].items is None
+
+
+def test_quoted_records_split_as_they_do_field_by_field(spark, monkeypatch):
+    parts = ['"', ",", '","', " ", "NULL", "é", "\n"]
+    texts = ["".join(chosen) for size in range(5) for chosen in product(parts, repeat=size)]
+    records = [None, *texts, *[f'"{text}"' for text in texts]]
+    fields = evaluate(spark, csv_text.split_fields, records)
+    monkeypatch.setattr(csv_text, "_SIMPLY_QUOTED", "(?!)")
+    assert fields == evaluate(spark, csv_text.split_fields, records)
