@@ -15,6 +15,8 @@ from tracklake.session import cached
 from tracklake.sources import ledger
 from tracklake.sources.store import Store
 from tracklake.sources.tables import Tables
+from tracklake.streaming import queries as streaming
+from tracklake.streaming.runner import await_all
 
 ARTIST_FILE = rows.staged("artist_data/one", rows.ARTIST_HEADER, "r1,Ana,")
 
@@ -87,3 +89,37 @@ def test_new_keys_are_only_worked_out_if_some_are_listed(spark, output_dir, cach
     assert len(plans) == 1
     with taken.unlisted(frame(spark, "id long", [(0,), *keys])) as fresh:
         assert_same_rows(fresh, [(1,), (1,)])
+
+
+@pytest.mark.parametrize(
+    "job", [streaming.archive_processed_snapshots, streaming.stream_transform_snapshots]
+)
+def test_a_micro_batch_with_a_split_per_core_is_read_only_twice(
+    spark, data, output_dir, monkeypatch, job
+):
+    rows_read = []
+
+    def await_and_count(stream):
+        await_all(stream)
+        rows_read.append(sum(progress.numInputRows for progress in stream.recentProgress))
+
+    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 1)
+    monkeypatch.setattr(streaming, "await_all", await_and_count)
+    for run in range(2):
+        data.add(raw_snapshots=[rows.snapshot(run, [rows.item("s1")])])
+        result = job(spark, data.path, output_dir)
+    assert_same_rows(result.select("snapshot_id"), [(0,), (1,)])
+    assert rows_read == [2, 2]
+
+
+def test_repeated_and_incomplete_deliveries_each_find_their_place(spark, data, output_dir):
+    whole = rows.snapshot(0, [rows.item("s1")])
+    no_id, no_body = whole | {"snapshot_id": None}, rows.snapshot(1, "") | {"body": None}
+    data.add(raw_snapshots=[whole, no_id, no_body] * 2)
+    streaming.archive_processed_snapshots(spark, data.path, output_dir)
+    data.add(raw_snapshots=[whole, rows.snapshot(2, "{} and more")])
+    places = streaming.archive_processed_snapshots(spark, data.path, output_dir)
+    assert_same_rows(
+        places.select("snapshot_id", "status"),
+        [(0, "archived"), (None, "archived"), (None, "archived"), (1, "failed"), (2, "failed")],
+    )
