@@ -8,9 +8,10 @@ import pytest
 from tests.support import rows
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.frames import executed_plan, frame
-from tracklake.plans.ingest import intake, warehouse
-from tracklake.plans.ingest.queries import refresh_warehouse
-from tracklake.schemas import ARTIST, ENTITIES, LONG, struct
+from tracklake.plans.ingest import intake, landing, warehouse
+from tracklake.plans.ingest.queries import land_snapshots, refresh_warehouse
+from tracklake.plans.ingest.staging import StagingArea
+from tracklake.schemas import ARTIST, ENTITIES, LONG, SONG, struct
 from tracklake.session import cached
 from tracklake.sources import ledger
 from tracklake.sources.store import Store
@@ -123,3 +124,23 @@ def test_repeated_and_incomplete_deliveries_each_find_their_place(spark, data, o
         places.select("snapshot_id", "status"),
         [(0, "archived"), (None, "archived"), (None, "archived"), (1, "failed"), (2, "failed")],
     )
+
+
+@pytest.mark.parametrize(("others_pending", "validations"), [(False, 1), (True, 2)])
+def test_admitted_snapshots_are_validated_once_unless_others_are_pending(
+    spark, data, output_dir, cached_plans, others_pending, validations
+):
+    if others_pending:
+        data.add(playlists=[rows.playlist(1, "Hits")], playlist_fetches=[rows.fetch(1, 9, [])])
+        land_snapshots(spark, data.path, output_dir)
+    trailing_text = rows.snapshot(0, [rows.item("s3")])["body"] + " and more"
+    odd_member = {"Failed": 7, "Hits": {"items": [rows.item("s2")]}}
+    bodies = [[rows.item("s1")], odd_member, "{}", "", "[]", trailing_text]
+    data.add(raw_snapshots=[rows.snapshot(run, body) for run, body in enumerate(bodies)])
+    plans = cached_plans(landing, intake)
+    places = streaming.archive_processed_snapshots(spark, data.path, output_dir)
+
+    assert_same_rows(places.where("status != 'archived'").select("snapshot_id"), [(3,), (4,), (5,)])
+    songs = StagingArea(spark, output_dir).records(SONG).select("snapshot_id", "song_id")
+    assert_same_rows(songs, [(0, "s1"), (1, "s2")])
+    assert sum('{"document":' in plan for plan in plans) == validations

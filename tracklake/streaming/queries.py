@@ -65,8 +65,8 @@ def archive_processed_snapshots(
         raise ValueError("the job's own pending area must not be the one that it watches")
 
     def process(snapshots: DataFrame) -> None:
-        landing.admit(snapshots)
-        landing.transform_and_archive(staging)
+        admitted = landing.admit(snapshots)
+        landing.transform_and_archive(staging, admitted)
 
     await_all(for_each_delivery(tables, "raw_snapshots", process, landing.store, interval))
     return landing.inventory()
