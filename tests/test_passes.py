@@ -3,6 +3,8 @@
 The snapshots and files, broken ones included, are made up for the tests.
 """
 
+from pathlib import Path
+
 import pytest
 
 from tests.support import rows
@@ -144,3 +146,23 @@ def test_admitted_snapshots_are_validated_once_unless_others_are_pending(
     songs = StagingArea(spark, output_dir).records(SONG).select("snapshot_id", "song_id")
     assert_same_rows(songs, [(0, "s1"), (1, "s2")])
     assert sum('{"document":' in plan for plan in plans) == validations
+
+
+def test_the_totals_read_each_staged_file_once(spark, data, output_dir, configure):
+    data.add(raw_snapshots=[rows.snapshot(0, [rows.item("s1")])])
+    streaming.stream_transform_snapshots(spark, data.path, output_dir)
+    configure({"spark.sql.adaptive.enabled": "false"})
+    totals = StagingArea(spark, output_dir).snapshot_totals()
+    assert rows_of(totals) == [(0, 1, 1, 1, 50)]
+    scans = totals._jdf.queryExecution().executedPlan().collectLeaves()
+    read = [scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size())]
+    assert sum(read) == len(list(Path(output_dir).rglob("*.csv")))
+
+
+def test_odd_snapshots_are_totalled_under_any_folder_name(spark, data, tmp_path):
+    nameless = rows.item(None, (None, "r1"), popularity=None, album=None)
+    twice = rows.snapshot(0, [rows.item("s1"), rows.item("s1", popularity=9), nameless, nameless])
+    data.add(raw_snapshots=[twice, twice, rows.snapshot(1, [nameless]), rows.snapshot(2, "")])
+    folder = tmp_path / "my bucket/transformed_data/album_data/output"
+    totals = streaming.stream_transform_snapshots(spark, data.path, str(folder))
+    assert_same_rows(totals, [(0, 2, 1, 2, 50), (1, 1, 0, 2, None)])
